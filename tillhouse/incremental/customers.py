@@ -1,0 +1,40 @@
+"""The customer dimension, extended load by load so that a key once issued never changes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.functions.pseudonyms import pseudonym
+from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.numbering import number_rows
+from tillhouse.plans.star import FIRST_SALE_ORDER, first_sales
+from tillhouse.sources.batches import BatchTable
+
+_SCHEMA = "customer_key bigint, customer_ref string, customer_hash string, city string, state_full string"
+
+
+class GrowingCustomers:
+    """The dimension stored at `path`. Members are only ever added."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.members = BatchTable(spark, path, _SCHEMA)
+
+    def load(self, load_no: int, sales: DataFrame) -> None:
+        """Add the customers in `sales` that are not members yet, numbered on in the order of their first sales.
+
+        A load that is already stored is skipped, and one that was stopped has issued no keys.
+        """
+        if self.members.holds(load_no):
+            return
+        members = self.members.read()
+        highest_key = members.agg(F.max("customer_key")).collect()[0][0] or 0
+        buyers = first_sales(sales, "customer_ref", "city", "state_full")
+        newcomers = join_null_safe(buyers, members.select("customer_ref"), ["customer_ref"], "left_anti")
+        numbered = number_rows(newcomers, FIRST_SALE_ORDER, "customer_key", start=highest_key + 1)
+        hashed = numbered.withColumn("customer_hash", pseudonym(sales.sparkSession, "customer_ref"))
+        self.members.append(load_no, hashed.select(*members.drop("batch").columns))
+
+    def read(self) -> DataFrame:
+        """All members, each with the `load_no` that added it."""
+        return self.members.read().withColumn("load_no", F.col("batch").cast("int")).drop("batch")
