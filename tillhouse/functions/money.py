@@ -1,7 +1,8 @@
 """Rounding and adding up money.
 
-Amounts are stored as doubles that hold whole cents, but they are added as decimals. Totals are therefore
-exact and do not depend on how the rows are partitioned or on which task finishes first.
+Amounts are stored as doubles that hold whole cents, but they are added as integers. Totals are therefore
+exact and do not depend on how the rows are partitioned or on which task finishes first. Where a function takes
+an amount as text, that is a column name or a SQL expression.
 """
 
 from __future__ import annotations
@@ -9,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wide enough for the dearest sale that parsing lets through: a billion units at a billion euros.
-AMOUNT_TYPE = "decimal(21,2)"
+# A power of two, so that splitting a double into blocks and a rest loses nothing.
+_BLOCK_EUR = 2**24
 
 
 def cents(amount: Column) -> Column:
@@ -22,14 +23,15 @@ def cents(amount: Column) -> Column:
     return F.rint(amount * 100) / 100
 
 
-def exact(amount: str | Column) -> Column:
-    """An amount in whole cents as a decimal."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(AMOUNT_TYPE)
+def exact_sum(amount: str) -> Column:
+    """The sum of the amounts as a decimal, null if there are none.
 
-
-def exact_sum(amount: str | Column) -> Column:
-    """The decimal sum of the amounts, null if there are none."""
-    return F.sum(exact(amount))
+    Casting every row to a decimal would cost more than the rest of most reports, and cents alone overflow 64
+    bits on a mistyped sale. So whole blocks of euros and the cents left over are added up separately.
+    """
+    blocks = f"bigint(({amount}) / {_BLOCK_EUR}D)"
+    rest = f"bigint(rint((({amount}) - {blocks} * {_BLOCK_EUR}D) * 100))"
+    return F.expr(f"cast(sum({blocks}) AS decimal(19,0)) * {_BLOCK_EUR} + cast(sum({rest}) AS decimal(19,0)) * 0.01")
 
 
 def as_eur(total: str | Column) -> Column:
@@ -37,7 +39,7 @@ def as_eur(total: str | Column) -> Column:
     return F.coalesce(total, F.lit(0)).cast("double")
 
 
-def total_eur(amount: str | Column) -> Column:
+def total_eur(amount: str) -> Column:
     """The exact sum of the amounts as a double, 0 if there are none."""
     return as_eur(exact_sum(amount))
 

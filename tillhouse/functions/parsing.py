@@ -15,7 +15,7 @@ NA_TOKENS = (
 FIRST_VALID_DATE = "1677-09-22"
 LAST_VALID_DATE = "2262-04-11"
 
-NUMBER_LIMIT = 1e9
+NUMBER_LIMIT = 1_000_000_000
 WHITE_SPACE = " \t\r\n"
 
 _NUMBER = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
@@ -32,11 +32,11 @@ def na_to_null_sql(name: str) -> str:
 def number(name: str) -> Column:
     """The column as a double if it is a plain decimal number below a billion, such as ` 7 ` or `1e1`.
 
-    A cast alone would also accept `2d`, `inf` and hexadecimal notation.
+    A cast alone would also accept `2d`, `inf` and hexadecimal notation. The pattern is tested first because a
+    cast that fails costs far more than one that succeeds.
     """
-    text = F.col(name)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < NUMBER_LIMIT), value)
+    value = f"try_cast({name} AS double)"
+    return _if_matching(name, _NUMBER, f"if(abs({value}) < {NUMBER_LIMIT}, {value}, NULL)")
 
 
 def whole_number(name: str) -> Column:
@@ -46,11 +46,14 @@ def whole_number(name: str) -> Column:
 
 def valid_date(name: str) -> Column:
     """The column as a date if it is a real day written year-month-day, padded or not, and nothing else."""
-    text = F.col(name)
-    day = text.try_cast("date")
-    return F.when(text.rlike(_DATE) & day.between(FIRST_VALID_DATE, LAST_VALID_DATE), day)
+    day = f"try_cast({name} AS date)"
+    return _if_matching(name, _DATE, f"if({day} BETWEEN '{FIRST_VALID_DATE}' AND '{LAST_VALID_DATE}', {day}, NULL)")
 
 
 def says_true(name: str) -> Column:
     """Whether the column is the word `true`, in any case and with any white space around. Never null."""
-    return F.coalesce(F.col(name).rlike(_TRUE), F.lit(False))
+    return F.expr(f"coalesce({name} RLIKE r'{_TRUE}', false)")
+
+
+def _if_matching(name: str, pattern: str, value: str) -> Column:
+    return F.expr(f"if({name} RLIKE r'{pattern}', {value}, NULL)")

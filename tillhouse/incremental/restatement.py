@@ -31,9 +31,10 @@ class PublishedSales:
         """
         if self.editions.holds(edition):
             return
-        changes = self.ledger.apply(edition, delivery)
+        self.ledger.apply(edition, delivery)
         if self.editions.batches():
-            months = [month for (month,) in changes.select(month_start("sale_date")).distinct().collect()]
+            changed = self.ledger.changes([edition]).select(month_start("sale_date")).distinct()
+            months = [month for (month,) in changed.collect()]
             self.table.replace_months(months, self.ledger.sales(months))
         else:
             self.table.create(self.ledger.sales())

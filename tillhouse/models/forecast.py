@@ -32,13 +32,13 @@ def forecast_demand(sales: DataFrame, today: date) -> DataFrame:
     """Each SKU's forecast for the four weeks from `today`, beside its units in the four before and in those."""
     sold = sales.where("product_sku IS NOT NULL")
     ceiling = Distribution(sold.where(F.col("sale_date") < today), "quantity").quantile(QUANTITY_QUANTILE) or 0.0
-    plausible = F.least(F.greatest("quantity", F.lit(0.0)), F.lit(max(ceiling, 0.0)))
+    plausible = f"least(greatest(quantity, 0), {max(ceiling, 0.0)}D)"
     # Week 1 is the last week before today; weeks 0, -1, ... lie ahead and only fill `actual_units`.
     weeks = materialise(
         sold.withColumn("week", F.ceil(F.datediff(F.lit(today), "sale_date") / 7))
         .where(F.col("week") > -HORIZON_WEEKS)
         .groupBy("product_sku", "week")
-        .agg(total_units().alias("units"), total_units(plausible).cast("double").alias("demand")),
+        .agg(total_units().alias("units"), total_units(plausible).alias("demand")),
         "weeks",
     )
     history = weeks.where("week > 0")

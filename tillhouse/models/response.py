@@ -42,7 +42,7 @@ def fit_response(sales: DataFrame, spend: DataFrame) -> DataFrame:
     ceiling = Distribution(sales, "revenue_eur").quantile(REVENUE_QUANTILE) or 0.0
     sold = sales.groupBy("lead_source", F.trunc("sale_date", "week").alias("week")).agg(
         exact_sum("revenue_eur").alias("revenue"),
-        exact_sum(F.least(F.greatest("revenue_eur", F.lit(0.0)), F.lit(ceiling))).alias("response"),
+        exact_sum(f"least(greatest(revenue_eur, 0), {ceiling}D)").alias("response"),
     )
     spent = booked_spend(spend).select("lead_source", F.trunc("spend_date", "week").alias("week"), "spend_eur")
     weeks = (

@@ -1,36 +1,31 @@
-"""Pick one row or value per key by aggregation.
+"""Pick one row or value per key.
 
-Unlike a ranking window, an aggregate reduces every key inside each task before the shuffle, so a hot key
-sends one row per task rather than all of its rows to one place.
+Every key is reduced inside each task before the shuffle, so a hot key sends one row per task rather than all
+of its rows to one place. Spark sorts to do so, and is quick only while rows differ in their first eight bytes.
+Ids like `DE-CUST-100001` never do, so their hash goes first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
 def group_for_picking(rows: DataFrame, *keys: str) -> GroupedData:
-    """`groupBy(*keys)` for the minimum or maximum of a struct; the result has an extra `key_hash` column.
-
-    Spark sorts for such aggregates and is quick only while rows differ in their first eight bytes. Ids like
-    `DE-CUST-100001` never do, so their hash goes first.
-    """
+    """`groupBy(*keys)` for the minimum or maximum of a struct; the result has an extra `key_hash` column."""
     return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
 
 
-def least_per_key(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str | Column]) -> DataFrame:
+def least_per_key(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str]) -> DataFrame:
     """The keys and the `ranked_by` columns of each key's least row. Null is a key, and the least value."""
-    picked = group_for_picking(rows, *keys).agg(F.min(F.struct(*ranked_by)).alias("picked"))
-    return picked.select(*keys, "picked.*")
+    return _first_per_key(rows, keys, ranked_by, "ASC")
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str | Column]) -> DataFrame:
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str]) -> DataFrame:
     """The keys and the `ranked_by` columns of each key's greatest row. Null is a key, and the least value."""
-    picked = group_for_picking(rows, *keys).agg(F.max(F.struct(*ranked_by)).alias("picked"))
-    return picked.select(*keys, "picked.*")
+    return _first_per_key(rows, keys, ranked_by, "DESC")
 
 
 def commonest_values(rows: DataFrame, names: Sequence[str], weight: str | None = None) -> dict[str, str]:
@@ -48,3 +43,11 @@ def commonest_values(rows: DataFrame, names: Sequence[str], weight: str | None =
     )
     winners = counts.groupBy("name").agg(F.expr("min_by(value, struct(-count, value))"))
     return dict(winners.collect())
+
+
+def _first_per_key(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str], direction: str) -> DataFrame:
+    """Spark plans a filter on the row number as a limit per key, and applies it before the shuffle too."""
+    key_list = ", ".join(keys)
+    order = ", ".join(f"{name} {direction}" for name in ranked_by)
+    place = f"row_number() OVER (PARTITION BY xxhash64({key_list}), {key_list} ORDER BY {order}) AS place"
+    return rows.selectExpr(*keys, *ranked_by, place).where("place = 1").drop("place")

@@ -1,15 +1,15 @@
 """The demand-spike signal: a product's recent daily units against its longer average.
 
 Both averages run over selling days, not calendar days. Sales are reduced to one row per product and day
-first, so even a bestseller brings no more rows to its window than the calendar has days. Units are decimals
-and the averages are compared by cross-multiplying, so a tie is never mistaken for a spike.
+first, so even a bestseller brings no more rows to its window than the calendar has days. Units are added up
+as integers and the averages are compared by cross-multiplying, so a tie is never mistaken for a spike.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Selling days in the short and the long average, and how far the short one must exceed the long one.
@@ -18,44 +18,56 @@ LONG_DAYS = 30
 SPIKE_RATIO = Fraction(13, 10)
 CRITICAL_RATIO = Fraction(2)
 
-QUANTITY_TYPE = "decimal(22,12)"
-# Leaves the three digits that cross-multiplying needs within Spark's 38.
-UNITS_TYPE = "decimal(33,12)"
+# An exact number of units is held in two integer columns: whole units and billionths of a unit.
+UNIT_PARTS = ("whole", "billionths")
+_BILLION = 1_000_000_000
 
 
-def total_units(quantity: Column | None = None) -> Column:
-    """The exact sum of the quantities, 0 if there are none."""
-    quantity = F.col("quantity") if quantity is None else quantity
-    return F.coalesce(F.sum(quantity.cast(QUANTITY_TYPE)), F.lit(0)).cast(UNITS_TYPE)
+def unit_sums(quantity: str = "quantity") -> list[Column]:
+    """The sum of a column or SQL expression as the two `UNIT_PARTS`, 0 if there is nothing to add."""
+    return [F.expr(f"{total} AS {part}") for part, total in zip(UNIT_PARTS, _part_sums(quantity), strict=True)]
+
+
+def total_units(quantity: str = "quantity") -> Column:
+    """The same sum as one double."""
+    return F.expr(_as_units(*_part_sums(quantity)))
 
 
 def daily_demand(sales: DataFrame, product: str = "product_sku", day: str = "sale_date") -> DataFrame:
     """One row per product and selling day, with the columns of `with_signals`."""
-    return with_signals(sales.groupBy(product, day).agg(total_units().alias("units")), product, day)
+    return with_signals(sales.groupBy(product, day).agg(*unit_sums()), product, day)
 
 
 def with_signals(daily: DataFrame, product: str = "product_sku", day: str = "sale_date") -> DataFrame:
-    """Turn the `units` of each product and day into `units_sold`, `ma_7d`, `ma_30d`, `oos_risk` and `critical`.
+    """Turn the `UNIT_PARTS` of each product and day into `units_sold`, `ma_7d`, `ma_30d`, `oos_risk` and `critical`.
 
     A moving sum is the difference of two running totals, which costs the same for any window length.
     """
-    in_order = Window.partitionBy(product).orderBy(day)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    running = daily.withColumns(
-        {"running": F.sum("units").over(so_far).cast(UNITS_TYPE), "day_no": F.row_number().over(in_order)}
+    in_order = f"PARTITION BY {product} ORDER BY {day}"
+    lengths = {"short": SHORT_DAYS, "long": LONG_DAYS}
+    running = daily.selectExpr(
+        "*",
+        f"row_number() OVER ({in_order}) AS day_no",
+        *(f"sum({part}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS all_{part}" for part in UNIT_PARTS),
+    )
+    moving = running.selectExpr(
+        "*",
+        *(f"least(day_no, {days}) AS {name}_days" for name, days in lengths.items()),
+        *(
+            f"all_{part} - lag(all_{part}, {days}, 0) OVER ({in_order}) AS {name}_{part}"
+            for name, days in lengths.items()
+            for part in UNIT_PARTS
+        ),
+    )
+    return moving.selectExpr(
+        product,
+        day,
+        f"{_as_units(*UNIT_PARTS)} AS units_sold",
+        f"{_as_units('short_whole', 'short_billionths')} / short_days AS ma_7d",
+        f"{_as_units('long_whole', 'long_billionths')} / long_days AS ma_30d",
+        f"{_exceeds(SPIKE_RATIO)} AS oos_risk",
+        f"{_exceeds(CRITICAL_RATIO)} AS critical",
     )
-    windows = {}
-    for name, length in (("short", SHORT_DAYS), ("long", LONG_DAYS)):
-        windows[f"{name}_sum"] = F.col("running") - F.lag("running", length, 0).over(in_order)
-        windows[f"{name}_days"] = F.least("day_no", F.lit(length))
-    signals = {
-        "units_sold": F.expr("double(units)"),
-        "ma_7d": F.expr("double(short_sum) / short_days"),
-        "ma_30d": F.expr("double(long_sum) / long_days"),
-        "oos_risk": _exceeds(SPIKE_RATIO),
-        "critical": _exceeds(CRITICAL_RATIO),
-    }
-    return running.withColumns(windows).withColumns(signals).drop("units", "running", "day_no", *windows)
 
 
 def flagged_products(demand: DataFrame, product: str) -> DataFrame:
@@ -64,8 +76,20 @@ def flagged_products(demand: DataFrame, product: str) -> DataFrame:
     return products.selectExpr("count(*) AS active_skus", "count_if(flagged) AS oos_skus")
 
 
-def _exceeds(ratio: Fraction) -> Column:
-    return F.expr(
-        f"short_sum * cast(long_days * {ratio.denominator} AS decimal(3,0))"
-        f" > long_sum * cast(short_days * {ratio.numerator} AS decimal(3,0))"
+def _part_sums(quantity: str) -> tuple[str, str]:
+    """Full units are carried out of the billionths, which keeps those small in all later arithmetic."""
+    whole = f"coalesce(sum(bigint({quantity})), 0)"
+    billionths = f"coalesce(sum(bigint(rint((({quantity}) - bigint({quantity})) * {_BILLION}))), 0)"
+    return f"{whole} + {billionths} DIV {_BILLION}", f"{billionths} % {_BILLION}"
+
+
+def _as_units(whole: str, billionths: str) -> str:
+    return f"(({whole}) + ({billionths}) / {_BILLION})"
+
+
+def _exceeds(ratio: Fraction) -> str:
+    excess = (
+        f"short_{part} * long_days * {ratio.denominator} - long_{part} * short_days * {ratio.numerator}"
+        for part in UNIT_PARTS
     )
+    return f"{_as_units(*excess)} > 0"

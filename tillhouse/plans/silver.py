@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ FILLED_COLUMNS = ("channel", "payment_method", "lead_source")
 # What ranks the versions of a transaction, in order. The note would come last and is never kept, so it cannot
 # change the outcome and is not even read.
 VERSION_COLUMNS = [name for name in SOURCE_COLUMNS["sales_master"] if name not in ("transaction_id", "internal_note")]
+_UNDATED = "sale_date IS NULL AS undated"
 
 SALE_COLUMNS = (
     "transaction_id", "sale_date", "customer_ref", "product_sku", "store_code", "shipping_id",
@@ -52,14 +55,18 @@ def clean_sales(raw: DataFrame, *, prefer_valid_dates: bool = False) -> DataFram
     return finish(standardise(latest_versions(raw)))
 
 
-def version_rank() -> list[Column | str]:
-    """What the greatest version of a transaction is greatest in: its date as text, a missing one above all."""
-    return [F.isnull("sale_date").alias("undated"), *VERSION_COLUMNS]
+def ranked_version() -> Column:
+    """A raw row as a struct that is greatest for the version which `latest_versions` keeps."""
+    return F.expr(f"struct({_UNDATED}, {', '.join(VERSION_COLUMNS)})")
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
-    """The greatest version of each transaction, still as raw text. All rows without an id are one transaction."""
-    return greatest_per_key(raw, ["transaction_id"], version_rank()).drop("undated")
+    """The greatest version of each transaction, still as raw text. All rows without an id are one transaction.
+
+    Dates compare as text, and a missing one is above all others.
+    """
+    ranked = raw.selectExpr("*", _UNDATED)
+    return greatest_per_key(ranked, ["transaction_id"], ["undated", *VERSION_COLUMNS]).drop("undated")
 
 
 def standardise(versions: DataFrame) -> DataFrame:
@@ -71,11 +78,11 @@ def standardise(versions: DataFrame) -> DataFrame:
             "unit_price_eur": number("unit_price_eur"),
             "discount_rejected": discount_rejected(),
             "discount_code": F.when(~discount_rejected(), F.col("discount_code")),
-            "discount_rate": F.coalesce(_mapped("discount_code", DISCOUNT_RATES), F.lit(0.0)),
+            "discount_rate": _mapped("discount_code", DISCOUNT_RATES, otherwise="0D"),
             "return_status": F.coalesce(whole_number("return_status"), F.lit(0)),
             "is_wholesale": says_true("is_wholesale"),
             "postal_code": whole_number("postal_code"),
-            "state_full": F.coalesce(_mapped("state_name", STATE_NAMES), "state_name"),
+            "state_full": _mapped("state_name", STATE_NAMES, otherwise="state_name"),
         }
     )
     postal_code = F.col("postal_code")
@@ -96,7 +103,7 @@ def with_prices(sales: DataFrame) -> DataFrame:
 
 def discount_rejected() -> Column:
     """Whether the raw row names a discount code that is not in force. Never null."""
-    return F.coalesce(~F.col("discount_code").isin(*DISCOUNT_RATES), F.lit(False))
+    return F.expr(f"coalesce(discount_code NOT IN ({', '.join(map(repr, DISCOUNT_RATES))}), false)")
 
 
 def fill_gaps(sales: DataFrame) -> DataFrame:
@@ -109,7 +116,7 @@ def finish(standardised: DataFrame) -> DataFrame:
 
     The input is read three times, so it is computed once and stored first.
     """
-    sales = materialise(standardised.select(*SALE_COLUMNS, "regional_manager", "discount_rejected"), "sales")
+    sales = materialise(standardised.selectExpr(*SALE_COLUMNS, "regional_manager", "discount_rejected"), "sales")
     coded = encode_values(fill_gaps(sales), "regional_manager", "regional_manager_id", row_id="transaction_id")
     completed = coded.withColumns(
         {
@@ -121,9 +128,9 @@ def finish(standardised: DataFrame) -> DataFrame:
             "fx_rate_applied": F.lit(1.0),
         }
     )
-    return completed.select(*SALE_COLUMNS, *PSEUDONYMISED_COLUMNS, *BOOKKEEPING_COLUMNS)
+    return completed.selectExpr(*SALE_COLUMNS, *PSEUDONYMISED_COLUMNS, *BOOKKEEPING_COLUMNS)
 
 
-def _mapped(name: str, values: dict) -> Column:
-    entries = (F.lit(item) for entry in values.items() for item in entry)
-    return F.try_element_at(F.create_map(*entries), F.col(name))
+def _mapped(name: str, values: Mapping[str, str | float], otherwise: str) -> Column:
+    cases = " ".join(f"WHEN {text!r} THEN {value!r}" for text, value in values.items())
+    return F.expr(f"CASE {name} {cases} ELSE {otherwise} END")

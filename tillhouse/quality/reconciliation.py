@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total_eur
 from tillhouse.operators.frames import union_all
-from tillhouse.plans.demand import UNITS_TYPE, total_units
+from tillhouse.plans.demand import total_units
 from tillhouse.plans.marts import GROWTH_TARGET, raises_alert
 from tillhouse.warehouse.views import monthly_revenue
 
@@ -24,7 +24,7 @@ def reconcile_kpis(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     fact = tables["fact_sales"]
     revenue = total_eur("revenue_eur")
-    seo_revenue = total_eur(F.when(F.col("lead_source") == "SEO", F.col("revenue_eur")))
+    seo_revenue = total_eur("if(lead_source = 'SEO', revenue_eur, NULL)")
     from_fact = _figures(
         fact.withColumn("alerts", raises_alert(fact)),
         "fact_value",
@@ -41,7 +41,7 @@ def reconcile_kpis(tables: Mapping[str, DataFrame]) -> DataFrame:
         (tables["analytics_marketing"], {"revenue": revenue, "seo_revenue": seo_revenue, "orders": F.sum("orders")}),
         (monthly_revenue(fact, tables["dim_date"]), {"monthly_revenue": revenue}),
         (tables["analytics_clv_cac"], {"customer_revenue": total_eur("clv_eur")}),
-        (tables["analytics_inventory"], {"units": F.sum(F.col("units_sold").cast(UNITS_TYPE))}),
+        (tables["analytics_inventory"], {"units": total_units("units_sold")}),
         (tables["analytics_logistics_alerts"], {"p90_alerts": F.count("*")}),
         (tables["analytics_revenue_simulation"], {"uplift_target": total_eur("uplift_15pct_eur")}),
     ]

@@ -42,7 +42,7 @@ def kpi_summary(sales: DataFrame) -> DataFrame:
         F.avg("return_status").alias("return_rate"),
         F.avg("processing_time_days").alias("avg_processing_days"),
         F.avg("customer_feedback").alias("avg_feedback"),
-        total_eur(F.expr("if(is_wholesale, revenue_eur, NULL)")).alias("wholesale_eur"),
+        total_eur("if(is_wholesale, revenue_eur, NULL)").alias("wholesale_eur"),
         F.count_if("alerts").alias("p90_alerts"),
     )
     customers = sales.agg(F.count_distinct("customer_hash").alias("customers"))

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_eur, ratio
-from tillhouse.operators.frames import labels, union_all
+from tillhouse.operators.frames import labels, sums, union_all
 from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.plans.marts import raises_alert
 from tillhouse.privacy.audit import audit_tables, known_identifiers
 from tillhouse.reports.board import kpi_insights, quadrant_counts
-from tillhouse.reports.sales import FILTER_BITS, kpi_parts, sums, with_filters_off
+from tillhouse.reports.sales import FILTER_BITS, kpi_parts, with_filters_off
 from tillhouse.sources.storage import materialise
 
 PANELS = (

@@ -53,12 +53,13 @@ def vat_statement(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     skus = (
         sales.where("net_total_calc IS NOT NULL")
+        .withColumn("reduced_vat", cents(F.col("net_total_calc") * REDUCED_VAT))
         .groupBy("product_sku", month_start("sale_date").alias("month_start"))
         .agg(
             F.count("*").alias("orders"),
             exact_sum("net_total_calc").alias("net"),
             exact_sum("vat_amount").alias("charged"),
-            exact_sum(cents(F.col("net_total_calc") * REDUCED_VAT)).alias("reduced_vat"),
+            exact_sum("reduced_vat").alias("reduced_vat"),
         )
     )
     reduced = catalog.where(F.lower("category").isin(*REDUCED_CATEGORIES)).selectExpr("product_sku", "true AS reduced")
@@ -77,10 +78,11 @@ def vat_statement(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def price_waterfall(sales: DataFrame) -> DataFrame:
     """From list value through discount and VAT to revenue, per month and discount code, for priced sales."""
-    list_value = exact_sum(cents(F.col("unit_price_eur") * F.col("quantity")))
+    list_value = exact_sum("list_value")
     discount = list_value - exact_sum("net_total_calc")
     return (
         sales.where("revenue_eur IS NOT NULL")
+        .withColumn("list_value", cents(F.col("unit_price_eur") * F.col("quantity")))
         .groupBy(month_start("sale_date").alias("month_start"), "discount_code")
         .agg(
             F.count("*").alias("orders"),

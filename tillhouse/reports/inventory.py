@@ -89,12 +89,12 @@ def priority_skus(sales: DataFrame, count: int = PRIORITY_SKUS) -> DataFrame:
 def days_of_cover(sales: DataFrame, stock: DataFrame, report_date: date) -> DataFrame:
     """How long each SKU's last counted stock lasts at its sales rate of the 30 days up to `report_date`."""
     counted = _usable_counts(stock).where(F.col("count_date") <= report_date)
-    newest_first = F.datediff(F.lit(report_date), "count_date").alias("age")
-    latest = least_per_key(counted, ["product_sku"], [newest_first, "stock_on_hand", "count_date"])
+    aged = counted.withColumn("age", F.datediff(F.lit(report_date), "count_date"))
+    latest = least_per_key(aged, ["product_sku"], ["age", "stock_on_hand", "count_date"])
     demand = (
         sales.where(F.col("sale_date").between(report_date - timedelta(DEMAND_WINDOW_DAYS - 1), report_date))
         .groupBy("product_sku")
-        .agg((total_units().cast("double") / DEMAND_WINDOW_DAYS).alias("daily_demand"))
+        .agg((total_units() / DEMAND_WINDOW_DAYS).alias("daily_demand"))
     )
     return (
         latest.join(demand, "product_sku", "left")

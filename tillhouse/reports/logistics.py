@@ -43,7 +43,7 @@ def alert_breakdown(sales: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("orders"),
             F.count_if("alerts").alias("alert_count"),
-            total_eur(F.expr("if(alerts, revenue_eur, NULL)")).alias("revenue_eur"),
+            total_eur("if(alerts, revenue_eur, NULL)").alias("revenue_eur"),
         )
     )
     return channels.where("alert_count > 0").select(

@@ -9,8 +9,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import as_eur, exact_sum, ratio
-from tillhouse.operators.frames import union_all
+from tillhouse.functions.money import as_eur, exact_sum, ratio, total_eur
+from tillhouse.operators.frames import sums, union_all
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans.star import FACT_PARTITION
 
@@ -76,13 +76,13 @@ def geo_rollup(sales: DataFrame, dim_stores: DataFrame) -> DataFrame:
 
 def returns_by_segment(sales: DataFrame) -> DataFrame:
     """Return rate and returned revenue per lead source, channel and wholesale flag, against the overall rate."""
-    returned, revenue = F.col("return_status") == 1, F.col("revenue_eur")
+    returned = F.col("return_status") == 1
     segments = sales.groupBy("lead_source", "channel", "is_wholesale").agg(
         F.count("*").alias("orders"),
         F.count_if(returned).alias("returned_orders"),
         ratio(F.count_if(returned), F.count("*")).alias("return_rate"),
-        as_eur(exact_sum(F.when(returned, revenue))).alias("returned_revenue_eur"),
-        as_eur(exact_sum(F.when(~returned, revenue))).alias("kept_revenue_eur"),
+        total_eur("if(return_status = 1, revenue_eur, NULL)").alias("returned_revenue_eur"),
+        total_eur("if(return_status = 1, NULL, revenue_eur)").alias("kept_revenue_eur"),
     )
     overall_rate = sales.agg(F.avg(returned.cast("int"))).scalar()
     index = ratio("return_rate", overall_rate).alias("rate_index")
@@ -154,10 +154,5 @@ def kpi_parts() -> list[Column]:
     return [*_orders_and_revenue(), F.count("revenue_eur").alias("priced"), F.sum("return_status").alias("returns")]
 
 
-def sums(*names: str) -> list[Column]:
-    """The sum of each column under its own name."""
-    return [F.expr(f"sum({name}) AS {name}") for name in names]
-
-
 def _orders_and_revenue() -> list[Column]:
     return [F.count("*").alias("orders"), exact_sum("revenue_eur").alias("revenue")]

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Totals per product or customer compress so well that Spark's 1 MB would leave most cores without work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.sources.batches import BatchTable
@@ -82,6 +83,17 @@ class BatchedTable(LiveTable):
             self.store(batch, rows)
 
 
+def first_arrivals(feed: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Each key once, in the batch in which it first comes, with `figures` over its rows there. Needs update mode.
+
+    Unlike `dropDuplicates` on a stream, this reduces the copies of a hot key before the shuffle. The state notes
+    the start time of each key's first batch. A repeated batch keeps its start time, so it gives the same rows.
+    """
+    stamped = feed.withColumn("batch_start", F.current_timestamp())
+    seen = stamped.groupBy(*keys).agg(*figures, F.min("batch_start").alias("first_seen"))
+    return seen.where(F.col("first_seen") == F.current_timestamp()).drop("first_seen")
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are needed only for that moment."""

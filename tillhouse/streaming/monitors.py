@@ -55,9 +55,7 @@ class FeedQuality(BatchedTable):
 class DelayAlerts(BatchedTable):
     """One alert per transaction, raised by the first version to arrive with a delay, and never taken back.
 
-    The state notes for each transaction the start time of the batch in which it first qualified. A repeated
-    batch keeps its start time, so "first seen in this batch" picks out exactly the new alerts, at a cost that
-    depends on the batch alone. Deliveries must come in the order of `received_at`.
+    Deliveries must come in the order of `received_at`.
     """
 
     source = "sales_master"
@@ -70,21 +68,13 @@ class DelayAlerts(BatchedTable):
         self.last_written = BatchTable(spark, f"{folder}/alerts", schema)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return (
-            feed.where(f"transaction_id IS NOT NULL AND processing_time_days >= {DELAY_DAYS}")
-            .withColumn("batch_start", F.current_timestamp())
-            .groupBy("transaction_id")
-            .agg(
-                F.expr("min(struct(received_at, -processing_time_days AS negated_days)) AS earliest"),
-                F.min("batch_start").alias("first_seen"),
-            )
-            .where(F.col("first_seen") == F.current_timestamp())
-            .selectExpr(
-                "transaction_id",
-                "earliest.received_at AS alerted_at",
-                "-earliest.negated_days AS processing_time_days",
-                f"'{ALERT_TYPE}' AS alert_type",
-            )
+        delayed = feed.where(f"transaction_id IS NOT NULL AND processing_time_days >= {DELAY_DAYS}")
+        earliest = F.expr("min(struct(received_at, -processing_time_days AS negated_days)) AS earliest")
+        return first_arrivals(delayed, ["transaction_id"], earliest).selectExpr(
+            "transaction_id",
+            "earliest.received_at AS alerted_at",
+            "-earliest.negated_days AS processing_time_days",
+            f"'{ALERT_TYPE}' AS alert_type",
         )
 
     def store(self, batch: int, rows: DataFrame) -> None:

@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import as_eur, exact
+from tillhouse.functions.money import as_eur, exact_sum
 from tillhouse.incremental.ledger import SalesLedger
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import sums, union_all
 from tillhouse.operators.picking import greatest_per_key
-from tillhouse.plans.demand import UNITS_TYPE, total_units, with_signals
+from tillhouse.plans.demand import UNIT_PARTS, unit_sums, with_signals
 from tillhouse.sources.batches import BatchTable, KeyedTable
 from tillhouse.streaming.live import BatchedTable
 
 _TOTAL = "decimal(38,2)"
+_SIGNALS = "product_sku string, last_sale_date date, units_sold double, ma_7d double, ma_30d double, oos_risk boolean"
 
 
 class DailyRevenue(BatchedTable):
@@ -32,16 +33,19 @@ class DailyRevenue(BatchedTable):
         self.last_written = BatchTable(spark, f"{folder}/days", schema)
 
     def store(self, batch: int, rows: DataFrame) -> None:
-        sign = F.col("sign")
-        moves = self.ledger.apply(batch, rows).select(
-            "sale_date",
-            sign.alias("orders"),
-            exact(F.col("revenue_eur") * sign).alias("revenue_eur"),
-            exact(F.col("vat_amount") * sign).alias("vat_eur"),
-            (F.col("return_status") * sign).alias("returns"),
+        self.ledger.apply(batch, rows)
+        moves = (
+            self.ledger.changes([batch])
+            .groupBy("sale_date")
+            .agg(
+                F.sum("sign").alias("orders"),
+                exact_sum("revenue_eur * sign").alias("revenue_eur"),
+                exact_sum("vat_amount * sign").alias("vat_eur"),
+                F.expr("sum(return_status * sign) AS returns"),
+            )
         )
         days = union_all([self.last_written.read_newest(), moves]).groupBy("sale_date")
-        totals = days.agg(*(F.sum(name).alias(name) for name in moves.columns[1:]))
+        totals = days.agg(*sums("orders", "revenue_eur", "vat_eur", "returns"))
         self.last_written.append(batch, totals.where("orders > 0"))
 
     def read(self) -> DataFrame:
@@ -59,23 +63,23 @@ class DemandSpikes(BatchedTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.ledger = SalesLedger(spark, f"{folder}/ledger")
-        moves = f"product_sku string, sale_date date, sales bigint, units {UNITS_TYPE}"
+        moves = "product_sku string, sale_date date, sales bigint, whole bigint, billionths bigint"
         self.moves = BatchTable(spark, f"{folder}/moves", moves)
-        signals = "product_sku string, last_sale_date date, units_sold double, ma_7d double, ma_30d double, oos_risk boolean"
-        self.signals = KeyedTable(spark, f"{folder}/signals", signals, keys=["product_sku"])
+        self.signals = KeyedTable(spark, f"{folder}/signals", _SIGNALS, keys=["product_sku"])
         self.last_written = self.signals.log
 
     def store(self, batch: int, rows: DataFrame) -> None:
-        changes = self.ledger.apply(batch, rows).where("product_sku IS NOT NULL")
+        self.ledger.apply(batch, rows)
+        changes = self.ledger.changes([batch]).where("product_sku IS NOT NULL")
         moved = changes.groupBy("product_sku", "sale_date").agg(
-            F.sum("sign").alias("sales"), total_units(F.col("quantity") * F.col("sign")).alias("units")
+            F.sum("sign").alias("sales"), *unit_sums("quantity * sign")
         )
         touched = self.moves.append(batch, moved).select("product_sku").distinct()
         selling_days = (
             self.moves.read()
             .join(touched, "product_sku", "left_semi")
             .groupBy("product_sku", "sale_date")
-            .agg(F.sum("sales").alias("sales"), F.sum("units").alias("units"))
+            .agg(*sums("sales", *UNIT_PARTS))
             .where("sales > 0")
         )
         latest = greatest_per_key(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.batches import KeyedTable
 from tillhouse.sources.schemas import content_columns
-from tillhouse.streaming.live import LARGE_STATE_SETTINGS, BatchedTable
+from tillhouse.streaming.live import LARGE_STATE_SETTINGS, BatchedTable, first_arrivals
 
 # A pause of more than 30 minutes ends a visit.
 GAP_MICROSECONDS = 30 * 60 * 1_000_000
@@ -28,6 +28,7 @@ class WebVisits(BatchedTable):
     """One row per visit, open ones included. A late hit can extend a visit or join two of them."""
 
     source = "web_traffic"
+    output_mode = "update"
     settings = LARGE_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -37,14 +38,14 @@ class WebVisits(BatchedTable):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         hits = feed.where("visitor_id IS NOT NULL AND hit_at IS NOT NULL")
-        return hits.select(*content_columns(self.source)).dropDuplicates()
+        return first_arrivals(hits, content_columns(self.source))
 
     def store(self, batch: int, rows: DataFrame) -> None:
         pieces = visit_pieces(rows).persist()
         try:
             earliest = pieces.agg(F.min(F.unix_micros("first_hit_at"))).collect()[0][0] or 0
             # A visit's end only moves forward, so older visits can be left out before the log is resolved.
-            recent = self.visits.read(where=F.col("last_hit_at") >= F.timestamp_micros(F.lit(earliest - GAP_MICROSECONDS)))
+            recent = self.visits.read(where=F.expr(f"last_hit_at >= timestamp_micros({earliest - GAP_MICROSECONDS})"))
             touched = recent.join(pieces.select("visitor_id").distinct(), "visitor_id", "left_semi")
             self.visits.update(batch, removed=touched, written=merge_pieces(union_all([touched, pieces])))
         finally:
