@@ -9,6 +9,7 @@ from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import total_eur
 from tillhouse.incremental.ledger import SalesLedger
 from tillhouse.operators.frames import union_all
+from tillhouse.privacy.erasure import blank_customers, erasable
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.months import MONTH, MonthlyTable
 
@@ -20,24 +21,27 @@ class PublishedSales:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.ledger = SalesLedger(spark, f"{folder}/ledger")
-        self.table = MonthlyTable(spark, f"{folder}/sales")
+        self.table = MonthlyTable(spark, folder)
         self.editions = BatchTable(spark, f"{folder}/editions", _FIGURES)
 
-    def publish(self, edition: int, delivery: DataFrame) -> None:
+    def publish(self, edition: int, delivery: DataFrame, erasures: DataFrame | None = None) -> None:
         """Merge a delivery of raw sales and rewrite the months in which a transaction changed, and no others.
 
+        Months are rewritten from the ledger, so `erasures` must name every customer who is to stay erased.
         The edition's figures are read back from the table and stored last. Until they are, running this
         again repeats whatever is left to do; afterwards it does nothing.
         """
         if self.editions.holds(edition):
             return
         self.ledger.apply(edition, delivery)
-        if self.editions.batches():
-            changed = self.ledger.changes([edition]).select(month_start("sale_date")).distinct()
+        if self.table.exists():
+            # An earlier edition may have reached the ledger and been given up before it was published.
+            unpublished = set(self.ledger.entries.batches()) - set(self.editions.batches())
+            changed = self.ledger.changes(unpublished).select(month_start("sale_date")).distinct()
             months = [month for (month,) in changed.collect()]
-            self.table.replace_months(months, self.ledger.sales(months))
+            self.table.replace_months(months, _publishable(self.ledger.sales(months), erasures))
         else:
-            self.table.create(self.ledger.sales())
+            self.table.create(_publishable(self.ledger.sales(), erasures))
         figures = self.table.read().groupBy(F.col(MONTH).alias("month_start"))
         self.editions.append(
             edition, figures.agg(F.count("*").alias("orders"), total_eur("revenue_eur").alias("revenue_eur"))
@@ -65,3 +69,7 @@ class PublishedSales:
             .fillna(0)
             .withColumn("restated", F.col("changed_transactions") > 0)
         )
+
+
+def _publishable(sales: DataFrame, erasures: DataFrame | None) -> DataFrame:
+    return erasable(sales) if erasures is None else blank_customers(erasable(sales), erasures)

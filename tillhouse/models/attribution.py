@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.errors import SourceError
 from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.operators.numbering import number_rows
 from tillhouse.sources.storage import materialise
@@ -22,10 +23,11 @@ MAX_SOURCES = 2_000
 def attribute_conversions(web: DataFrame) -> DataFrame:
     """Per lead source: the paths that contain it, its removal effect, and its share of the conversions."""
     touches = _ordered_touches(web)
-    sources = materialise(touches.groupBy("lead_source").agg(F.count_distinct("visitor_id").alias("visitors")), "sources")
+    reach = touches.groupBy("lead_source").agg(F.count_distinct("visitor_id").alias("visitors"))
+    sources = materialise(reach, "sources")
     names = sorted(name for (name,) in sources.select("lead_source").limit(MAX_SOURCES + 1).collect())
     if len(names) > MAX_SOURCES:
-        raise ValueError(f"The hits name more than {MAX_SOURCES} lead sources; group them before attributing.")
+        raise SourceError(f"The hits name more than {MAX_SOURCES} lead sources; group them before attributing.")
 
     effects, credit = _solve(names, _steps(touches).collect())
     solved = pa.table(

@@ -58,7 +58,7 @@ def forecast_demand(sales: DataFrame, today: date) -> DataFrame:
 
 
 def expected_volume(volumes: dict[int, float]) -> float:
-    """The company's units in the coming weeks, from its units by weeks ago; without a year of history, the recent mean."""
+    """The company's coming units, from its units by weeks ago; without a year of history, the recent mean."""
     recent = _volume(volumes, 1, GROWTH_WEEKS)
     a_year_earlier = _volume(volumes, WEEKS_PER_YEAR + 1, WEEKS_PER_YEAR + GROWTH_WEEKS)
     oldest = max(volumes, default=1)

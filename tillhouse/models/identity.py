@@ -35,7 +35,8 @@ def resolve_identities(sales: DataFrame, crm: DataFrame) -> DataFrame:
     groups = accounts.groupBy("master_ref").agg(
         F.count("*").alias("group_size"), as_eur(F.sum("revenue")).alias("group_clv_eur")
     )
-    return look_up(accounts.select("customer_ref", "master_ref"), Lookup(groups, "master_ref"), spread_by="customer_ref")
+    members = accounts.select("customer_ref", "master_ref")
+    return look_up(members, Lookup(groups, "master_ref"), spread_by="customer_ref")
 
 
 def account_links(crm: DataFrame) -> DataFrame:

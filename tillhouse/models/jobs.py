@@ -32,19 +32,36 @@ def demand_forecast(spark: SparkSession, source_dir: str, today: date = LAST_QUA
     return forecast_demand(Lake(spark, source_dir).sales(), today)
 
 
-def return_risk_model(spark: SparkSession, source_dir: str, today: date = LAST_QUARTER) -> DataFrame:
-    """Learn which sales get returned, store the model, and score the later sales."""
+def return_risk_model(
+    spark: SparkSession, source_dir: str, today: date = LAST_QUARTER, model_dir: str | None = None
+) -> DataFrame:
+    """Learn which sales get returned, store the model in a new folder, and score the later sales."""
     lake = Lake(spark, source_dir)
     catalog = lake.source("product_catalog")
     earlier, later = _split(lake.sales(), today)
-    return risks.score_returns(later, catalog, _stored(lake, "return_model", risks.fit_return_model(earlier, catalog)))
+    model = _stored(risks.fit_return_model(earlier, catalog), model_dir or lake.new_folder("return_model"))
+    return risks.score_returns(later, catalog, model)
 
 
-def delay_risk_model(spark: SparkSession, source_dir: str, today: date = LAST_QUARTER) -> DataFrame:
-    """Learn which orders take nine days or more to process, store the model, and score the later sales."""
+def score_return_risk(spark: SparkSession, source_dir: str, model_dir: str) -> DataFrame:
+    """Score all sales of a source folder with a stored return model."""
+    lake = Lake(spark, source_dir)
+    return risks.score_returns(lake.sales(), lake.source("product_catalog"), PipelineModel.load(model_dir))
+
+
+def delay_risk_model(
+    spark: SparkSession, source_dir: str, today: date = LAST_QUARTER, model_dir: str | None = None
+) -> DataFrame:
+    """Learn which orders take nine days or more, store the model in a new folder, and score the later sales."""
     lake = Lake(spark, source_dir)
     earlier, later = _split(lake.sales(), today)
-    return risks.score_delays(later, _stored(lake, "delay_model", risks.fit_delay_model(earlier)))
+    model = _stored(risks.fit_delay_model(earlier), model_dir or lake.new_folder("delay_model"))
+    return risks.score_delays(later, model)
+
+
+def score_delay_risk(spark: SparkSession, source_dir: str, model_dir: str) -> DataFrame:
+    """Score all sales of a source folder with a stored delay model."""
+    return risks.score_delays(Lake(spark, source_dir).sales(), PipelineModel.load(model_dir))
 
 
 def churn_risk_model(spark: SparkSession, source_dir: str, today: date = LAST_HALF_YEAR) -> DataFrame:
@@ -79,8 +96,7 @@ def _split(sales: DataFrame, today: date) -> tuple[DataFrame, DataFrame]:
     return sales.where(F.col("sale_date") < today), sales.where(F.col("sale_date") >= today)
 
 
-def _stored(lake: Lake, name: str, model: PipelineModel) -> PipelineModel:
-    path = lake.new_folder(name)
+def _stored(model: PipelineModel, path: str) -> PipelineModel:
     model.save(path)
-    logger.info("Stored the model at %s; PipelineModel.load reads it for scoring later sales", path)
+    logger.info("Stored the model at %s", path)
     return model

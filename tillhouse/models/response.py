@@ -77,7 +77,7 @@ def plan_budgets(response: DataFrame) -> DataFrame:
     `shifted` moves money between sources without spending more. `target` is the cheapest plan that reaches
     the growth target; if none does within the trusted range, it is the largest, and `target_reached` is false.
     """
-    sources = materialise(response.withColumn("marginal_roas", F.expr("elasticity * revenue_eur / spend_eur")), "response")
+    sources = materialise(response.selectExpr("*", "elasticity * revenue_eur / spend_eur AS marginal_roas"), "response")
     first, last = (bound * STEPS_PER_LOG for bound in LOG_RETURN_RANGE)
     tried = sources.withColumn("step", F.expr(f"explode(sequence({first}, {last}))"))
     spend, revenue = _plan(F.col("step"))

@@ -45,7 +45,8 @@ def score_delays(sales: DataFrame, model: PipelineModel) -> DataFrame:
 def fit_churn_model(sales: DataFrame, today: date) -> PipelineModel:
     """Learn from the last six months before `today`: who, as seen at their start, did not buy during them."""
     history = sales.where(F.col("sale_date") < today)
-    return fit_classifier(_churn_features(history, F.add_months(F.lit(today), -CHURN_MONTHS)), CHURN_FEATURES, "churned")
+    examples = _churn_features(history, F.add_months(F.lit(today), -CHURN_MONTHS))
+    return fit_classifier(examples, CHURN_FEATURES, "churned")
 
 
 def score_churn(sales: DataFrame, today: date, model: PipelineModel) -> DataFrame:

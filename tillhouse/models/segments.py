@@ -1,24 +1,26 @@
 """Customer segments learnt from recency, frequency and value by k-means.
 
-One start of k-means can end in a poor split, and many starts over all customers are expensive. Spark therefore
-reduces the customers to a grid of weighted cells, whose number is fixed. The starts are tried on that summary,
-and Spark assigns every customer to the nearest centre of the best one.
+One start of k-means can end in a poor split, and many starts over all customers are expensive. The customers
+are therefore reduced to a grid of weighted cells, whose number is bounded. The starts are tried on that
+summary, and every customer is assigned to the nearest centre of the best one.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.functions.money import total_eur
 from tillhouse.sources.storage import materialise
 
 SEGMENTS = 4
 GRID_STEPS = 32
-STARTS = 12
-MAX_ITERATIONS = 50
-SEED = 0
+STARTS = 5
+# A start ends once no centre moves by more than this many standard deviations.
+TOLERANCE = 0.02
 
 TRAITS = ("recency_days", "orders", "clv_eur")
 
@@ -35,25 +37,28 @@ def segment_customers(sales: DataFrame) -> DataFrame:
         totals.select("customer_ref", F.datediff(last_day, "last").alias("recency_days"), "orders", "clv_eur"),
         "customers",
     )
-    position, cell = _position_and_cell(customers)
-    summary = sorted(customers.groupBy(*cell).agg(F.count("*"), *map(F.avg, position)).collect())
-    if not summary:
+    if customers.isEmpty():
         return customers.withColumn("segment_no", F.lit(1))
 
-    cells = np.array([row[len(cell) :] for row in summary], dtype=float)
-    centres = best_centres(cells[:, 1:], weights=cells[:, 0])
+    position, cell = _position_and_cell(customers)
+    cells = customers.groupBy(F.array(*cell).alias("cell")).agg(
+        F.count("*").alias("weight"), array_to_vector(F.array(*map(F.avg, position))).alias("features")
+    )
+    centres = _best_centres(materialise(cells.orderBy("cell"), "cells"))
     distances = F.array(
-        *(sum((axis - float(at)) ** 2 for axis, at in zip(position, centre, strict=True)) for centre in centres)
+        *(sum((axis - at) ** 2 for axis, at in zip(position, centre, strict=True)) for centre in centres)
     )
     return customers.withColumn("segment_no", F.array_position(distances, F.array_min(distances)).cast("int"))
 
 
-def best_centres(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The tightest of several weighted k-means solutions, ordered by their last coordinate, highest first."""
-    random = np.random.default_rng(SEED)
-    solutions = [_refine(points, weights, _spread_out(points, weights, random)) for _ in range(STARTS)]
-    best = min(solutions, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
-    return best[np.argsort(-best[:, -1], kind="stable")]
+def _best_centres(cells: DataFrame) -> list[list[float]]:
+    """The centres of the tightest of several k-means solutions, the most valuable first."""
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=SEGMENTS, weightCol="weight", tol=TOLERANCE, seed=seed).fit(cells)
+
+    best = min(map_concurrently(cells.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: -centre[-1])
 
 
 def _position_and_cell(customers: DataFrame) -> tuple[list[Column], list[Column]]:
@@ -66,27 +71,3 @@ def _position_and_cell(customers: DataFrame) -> tuple[list[Column], list[Column]
         position.append((log - mean) / deviation if varies else log * 0)
         cell.append(F.floor((log - low) / (high - low) * GRID_STEPS) if varies else log * 0)
     return position, cell
-
-
-def _spread_out(points: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Starting centres by k-means++; fewer than asked for if there are fewer distinct points."""
-    centres, pull = [], weights
-    while len(centres) < SEGMENTS and pull.sum() > 0:
-        centres.append(points[random.choice(len(points), p=pull / pull.sum())])
-        pull = weights * _distances(points, np.array(centres)).min(axis=1)
-    return np.array(centres)
-
-
-def _refine(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_ITERATIONS):
-        nearest = _distances(points, centres).argmin(axis=1)
-        members = [nearest == index for index in np.unique(nearest)]
-        moved = np.array([np.average(points[member], axis=0, weights=weights[member]) for member in members])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, np.newaxis] - centres) ** 2).sum(axis=2)

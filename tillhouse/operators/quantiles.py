@@ -28,11 +28,14 @@ class _Bucket(NamedTuple):
 
 
 class Distribution:
-    """The finite, non-null values of a numeric column. `rows` is read repeatedly, so pass a stored table."""
+    """The finite, non-null values of a numeric column. `rows` is read repeatedly, so pass a stored table.
 
-    def __init__(self, rows: DataFrame, name: str) -> None:
+    A value counts once, or as often as `weight`, a SQL expression for a positive whole number, says.
+    """
+
+    def __init__(self, rows: DataFrame, name: str, weight: str = "1") -> None:
         self._name = name
-        self._values = rows.selectExpr(f"cast({name} AS double) AS value").where("value IS NOT NULL")
+        self._values = rows.selectExpr(f"double({name}) AS value", f"{weight} AS weight").where("value IS NOT NULL")
         log_scale = F.expr(f"signum(value) * floor(log1p(abs(value)) * {LOG_BUCKETS})")
         self._buckets = _count_buckets(self._values, log_scale)
         self.size = sum(bucket.size for bucket in self._buckets)
@@ -69,5 +72,5 @@ class Distribution:
 
 
 def _count_buckets(values: DataFrame, bucket: Column) -> list[_Bucket]:
-    counted = values.groupBy(bucket).agg(F.min("value"), F.max("value"), F.count("value"))
-    return sorted(_Bucket(*row[1:]) for row in counted.collect())
+    counted = values.groupBy(bucket).agg(F.min("value"), F.max("value"), F.sum("weight"))
+    return sorted(_Bucket(low, high, int(size)) for _, low, high, size in counted.collect())

@@ -106,6 +106,11 @@ def discount_rejected() -> Column:
     return F.expr(f"coalesce(discount_code NOT IN ({', '.join(map(repr, DISCOUNT_RATES))}), false)")
 
 
+def postal_code_rejected() -> Column:
+    """Whether the raw row lacks a usable postal code. Never null."""
+    return ~F.coalesce(whole_number("postal_code"), F.lit(0)).between(*POSTAL_CODE_RANGE)
+
+
 def fill_gaps(sales: DataFrame) -> DataFrame:
     """Give sales without a channel, payment method or lead source the commonest one."""
     return sales.fillna(commonest_values(sales, FILLED_COLUMNS))

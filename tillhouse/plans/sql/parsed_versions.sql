@@ -31,7 +31,8 @@ SELECT
     CASE WHEN any_day BETWEEN DATE '1677-09-22' AND DATE '2262-04-11' THEN any_day END AS valid_day,
     numbers[1] AS units,
     numbers[2] AS price,
-    CAST(coalesce(trunc(numbers[3]), 0) AS INTEGER) AS returned,
+    numbers[3] AS return_number,
+    CAST(coalesce(trunc(return_number), 0) AS INTEGER) AS returned,
     CAST(trunc(numbers[4]) AS INTEGER) AS postal_number,
     price * (1 - discount_rate) AS net_price_eur,
     round_even(net_price_eur * units * 100, 0) / 100 AS net_total_calc,

@@ -17,12 +17,20 @@ def erasure_requests(crm: DataFrame) -> DataFrame:
 
 
 def erasable(sales: DataFrame) -> DataFrame:
-    """Cleaned sales with the `erased` flag that a table needs before `erase_customers` can work on it."""
+    """Cleaned sales with the `erased` flag that they need before customers can be erased from them."""
     return sales.withColumn("erased", F.lit(False))
 
 
+def blank_customers(sales: DataFrame, requests: DataFrame) -> DataFrame:
+    """The sales with those of the requested customers marked as erased and their identifying columns null."""
+    requested = Lookup(requests.withColumn("requested", F.lit(True)), "customer_ref")
+    marked = look_up(sales, requested, spread_by="transaction_id")
+    blanked = {name: F.expr(f"if(requested, NULL, {name})") for name in IDENTIFYING_COLUMNS}
+    return marked.withColumns({**blanked, "erased": F.expr("erased OR requested IS NOT NULL")}).drop("requested")
+
+
 def erase_customers(table: MonthlyTable, requests: DataFrame) -> None:
-    """Blank what identifies the requested customers, rewriting the files of only the months they bought in.
+    """Blank the requested customers in a stored table, rewriting the files of only the months they bought in.
 
     Once erased, a sale matches no request, so running this again finds nothing to do. If a run is stopped,
     the next one finishes it.
@@ -30,10 +38,4 @@ def erase_customers(table: MonthlyTable, requests: DataFrame) -> None:
     sales = table.read()
     buying_months = sales.select("customer_ref", MONTH).distinct().join(requests, "customer_ref", "left_semi")
     months = [month for (month,) in buying_months.select(MONTH).distinct().collect()]
-    if not months:
-        return
-    requested = Lookup(requests.withColumn("requested", F.lit(True)), "customer_ref")
-    marked = look_up(sales.where(F.col(MONTH).isin(months)), requested, spread_by="transaction_id")
-    blanked = {name: F.expr(f"if(requested, NULL, {name})") for name in IDENTIFYING_COLUMNS}
-    rewritten = marked.withColumns({**blanked, "erased": F.expr("erased OR requested IS NOT NULL")})
-    table.replace_months(months, rewritten.select(*sales.columns))
+    table.replace_months(months, blank_customers(sales.where(F.col(MONTH).isin(months)), requests))

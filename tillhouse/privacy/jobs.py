@@ -24,12 +24,15 @@ def gdpr_status_board(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.publish("gdpr_status_board", board)
 
 
-def customer_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Honour the CRM's erasure requests in the published sales table, and return that table."""
+def customer_erasure(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Honour the CRM's erasure requests in the published sales table, and return that table.
+
+    The table is the one in `table_dir`. If there is none yet, it is first published from the cleaned sales.
+    """
     lake = Lake(spark, source_dir)
-    table = MonthlyTable(spark, lake.new_folder("published_sales"))
-    table.create(erasable(lake.sales().select(*SALE_COLUMNS, "customer_hash")))
+    table = MonthlyTable(spark, table_dir or lake.new_folder("published_sales"))
+    if not table.exists():
+        table.create(erasable(lake.sales().select(*SALE_COLUMNS, "customer_hash")))
     erase_customers(table, erasure_requests(lake.source("crm_customers")))
-    return table.read().select(
-        "transaction_id", "erased", "customer_ref", "city", "postal_code_clean", "sale_date", "state_full", "revenue_eur"
-    )
+    identifying = ("customer_ref", "city", "postal_code_clean")
+    return table.read().select("transaction_id", "erased", *identifying, "sale_date", "state_full", "revenue_eur")

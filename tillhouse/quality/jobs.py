@@ -22,6 +22,11 @@ def lost_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.lost_transactions(Lake(spark, source_dir).source("sales_master"))
 
 
+def rejected_value_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group the raw values that cleaning rejects by their shape, to show what the sending systems should fix."""
+    return cleaning.rejected_patterns(Lake(spark, source_dir).source("sales_master"))
+
+
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test the keys of the raw sources and of the star schema for nulls and repeats."""
     lake = Lake(spark, source_dir)

@@ -26,7 +26,8 @@ def cohort_values(sales: DataFrame) -> DataFrame:
         .agg(exact_sum("revenue_eur").alias("revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_ref")))
     )
-    ages = months.groupBy("cohort_month", (month_number("month") - month_number("cohort_month")).alias("age_months")).agg(
+    age = month_number("month") - month_number("cohort_month")
+    ages = months.groupBy("cohort_month", age.alias("age_months")).agg(
         F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue")
     )
     so_far = Window.partitionBy("cohort_month").orderBy("age_months")

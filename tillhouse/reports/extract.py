@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import PersonalDataError
 from tillhouse.functions.money import as_eur, ratio
 from tillhouse.operators.frames import labels, sums, union_all
 from tillhouse.operators.joins import Lookup, look_up
@@ -51,10 +52,6 @@ INPUT_TABLES = (
 ALL_FILTERS_OFF = sum(FILTER_BITS.values())
 
 
-class PersonalDataError(ValueError):
-    """The extract would show personal data, so it was not made."""
-
-
 def dashboard_extract(tables: Mapping[str, DataFrame], raw_sales: DataFrame) -> DataFrame:
     """The extract, from the `INPUT_TABLES` by name.
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
-from tillhouse.functions.money import ratio, total_eur
-from tillhouse.operators.frames import grand_total, labels
+from tillhouse.functions.money import as_eur, exact_sum, ratio, total_eur
+from tillhouse.operators.frames import grand_total, labels, union_all
 from tillhouse.operators.joins import as_of
 from tillhouse.operators.picking import least_per_key
+from tillhouse.operators.quantiles import Distribution
 from tillhouse.plans.demand import daily_demand, total_units
 from tillhouse.sources.schemas import content_columns
 from tillhouse.sources.storage import materialise
@@ -24,15 +26,23 @@ PRIORITY_SKUS = 50
 
 DEMAND_WINDOW_DAYS = 30
 
+# The share of revenue that the SKUs of class A bring, and those of A and B together; the rest are class C.
+A_SHARE = Fraction(80, 100)
+AB_SHARE = Fraction(95, 100)
+# The highest coefficient of variation of weekly units in the classes X and Y; the rest are class Z.
+X_VARIATION = 0.5
+Y_VARIATION = 1.0
+
+_WORST_TIER = "CASE WHEN bool_or(critical) THEN 'Critical' WHEN bool_or(oos_risk) THEN 'High' ELSE 'Normal' END"
+
 
 def risk_tiers(sales: DataFrame) -> DataFrame:
     """Each SKU's tier by its worst demand spike, with the action to take."""
-    tier = "CASE WHEN bool_or(critical) THEN 'Critical' WHEN bool_or(oos_risk) THEN 'High' ELSE 'Normal' END"
     skus = (
         daily_demand(sales)
         .groupBy("product_sku")
         .agg(
-            F.expr(tier).alias("risk_tier"),
+            F.expr(_WORST_TIER).alias("risk_tier"),
             F.count("*").alias("selling_days"),
             F.count_if("oos_risk").alias("spike_days"),
         )
@@ -118,13 +128,8 @@ def stockout_losses(web: DataFrame, stock: DataFrame) -> DataFrame:
         .groupBy("product_sku", utc_day("hit_at").alias("day"))
         .agg(F.expr("count_if(hit_type = 'view') AS views"), F.expr("count_if(hit_type = 'purchase') AS purchases"))
     )
-    counts = (
-        _usable_counts(stock)
-        .groupBy("product_sku", F.col("count_date").alias("day"))
-        .agg((F.min("stock_on_hand") > 0).alias("in_stock"))
-    )
     skus = (
-        as_of(days, counts, "product_sku", "day", "in_stock")
+        as_of(days, _stock_states(stock), "product_sku", "day", "in_stock")
         .where("in_stock IS NOT NULL")
         .groupBy("product_sku")
         .agg(
@@ -134,10 +139,69 @@ def stockout_losses(web: DataFrame, stock: DataFrame) -> DataFrame:
             F.expr("sum(if(in_stock, 0, purchases)) AS purchases_out"),
         )
     )
-    missing = F.expr("cast(views_out AS decimal(18,0)) * purchases_in - cast(purchases_out AS decimal(18,0)) * views_in")
+    missing = F.expr("views_out::decimal(18,0) * purchases_in - purchases_out::decimal(18,0) * views_in")
     return skus.withColumn("lost_purchases", ratio(missing, "views_in"))
 
 
+def spike_backtest(sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """How often a SKU that was in stock at one count is out at the next, by its worst demand spike in between.
+
+    Counts and spikes form one timeline per SKU. Each count opens a period, which includes its own day.
+    """
+    by_day = Window.partitionBy("product_sku").orderBy("day")
+    counts = _stock_states(stock).withColumn("ran_out", F.when(F.col("in_stock"), ~F.lead("in_stock").over(by_day)))
+    spikes = daily_demand(sales).where("oos_risk OR critical").withColumnRenamed("sale_date", "day")
+    return (
+        union_all([counts, spikes])
+        .withColumn("period", F.count("in_stock").over(by_day))
+        .groupBy("product_sku", "period")
+        .agg(F.expr(_WORST_TIER).alias("risk_tier"), F.bool_or("ran_out").alias("ran_out"))
+        .where("ran_out IS NOT NULL")
+        .groupBy("risk_tier")
+        .agg(F.count("*").alias("periods"), F.count_if("ran_out").alias("stockouts"))
+        .withColumn("stockout_rate", ratio("stockouts", "periods"))
+    )
+
+
+def abc_xyz_classes(sales: DataFrame) -> DataFrame:
+    """Each SKU's class by its part in the revenue (ABC) and by how steady its weekly demand is (XYZ).
+
+    The ABC limits are quantiles weighted by revenue, so the SKUs need not be sorted and equal ones share a
+    class. A SKU's weeks run from its first sale to the last of all sales, and those without a sale count as 0.
+    """
+    last_week = sales.agg(F.trunc(F.max("sale_date"), "week")).scalar()
+    totals = (
+        sales.where("product_sku IS NOT NULL")
+        .groupBy("product_sku", F.trunc("sale_date", "week").alias("week"))
+        .agg(exact_sum("revenue_eur").alias("revenue"), total_units().alias("units"))
+        .groupBy("product_sku")
+        .agg(
+            as_eur(F.sum("revenue")).alias("revenue_eur"),
+            F.min("week").alias("first_week"),
+            F.expr("sum(units) AS units"),
+            F.expr("sum(units * units) AS squares"),
+        )
+        .withColumn("weeks", F.datediff(last_week, "first_week") / 7 + 1)
+        .selectExpr(
+            "product_sku",
+            "revenue_eur",
+            "units / weeks AS weekly_units",
+            "if(units > 0, sqrt(greatest(weeks * squares - units * units, 0)) / units, NULL) AS variation",
+        )
+    )
+    skus = materialise(totals, "skus")
+    revenue = Distribution(skus.where("revenue_eur > 0"), "revenue_eur", weight="(revenue_eur * 100)::decimal(28,0)")
+    abc = F.when(revenue.reaches(1 - A_SHARE), "A").when(revenue.reaches(1 - AB_SHARE), "B").otherwise("C")
+    xyz = F.when(F.col("variation") <= X_VARIATION, "X").when(F.col("variation") <= Y_VARIATION, "Y").otherwise("Z")
+    return skus.withColumns({"abc_class": abc, "xyz_class": xyz})
+
+
+def _stock_states(stock: DataFrame) -> DataFrame:
+    """Whether each SKU was `in_stock` on each `day` on which it was counted; of two counts the lower holds."""
+    days = _usable_counts(stock).groupBy("product_sku", F.col("count_date").alias("day"))
+    return days.agg((F.min("stock_on_hand") > 0).alias("in_stock"))
+
+
 def _usable_counts(stock: DataFrame) -> DataFrame:
     return stock.dropna(subset=["product_sku", "count_date", "stock_on_hand"])
 

@@ -148,6 +148,27 @@ def stockout_conversion_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.stockout_losses(*Lake(spark, source_dir).sources("web_traffic", "stock_levels").values())
 
 
+def spike_signal_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test the demand-spike signal against the stock counts: how much more often does stock run out after one?"""
+    lake = Lake(spark, source_dir)
+    return inventory.spike_backtest(lake.sales(), lake.source("stock_levels"))
+
+
+def sku_abc_xyz(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class every SKU by its revenue and by the steadiness of its demand, to set reorder priorities for all."""
+    return inventory.abc_xyz_classes(Lake(spark, source_dir).sales())
+
+
+def growth_target_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Track, month by month, how far each lead source is ahead of or behind its 15% growth target."""
+    return marketing.target_attainment(Lake(spark, source_dir).sales())
+
+
+def visit_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show per month how many shop visits each lead source brings, and how many bounce or end in a purchase."""
+    return marketing.visit_conversion(Lake(spark, source_dir).source("web_traffic"))
+
+
 def marketing_actual_roas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute acquisition cost and return on spend per lead source and month from the booked spend."""
     lake = Lake(spark, source_dir)

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import as_eur, exact_sum, ratio, total_eur
-from tillhouse.operators.frames import grand_total, union_all
+from tillhouse.functions.dates import month_start, utc_day
+from tillhouse.functions.money import as_eur, cents, exact_sum, ratio, total_eur
+from tillhouse.operators.frames import grand_total, sums, union_all
 from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.operators.picking import group_for_picking
 from tillhouse.operators.quantiles import MEDIAN, Distribution
-from tillhouse.plans.marts import quadrant
+from tillhouse.plans.marts import GROWTH_TARGET, quadrant
 from tillhouse.plans.star import FIRST_SALE_ORDER
+from tillhouse.plans.visits import all_visits
 from tillhouse.sources.storage import materialise
 
 
@@ -104,6 +105,49 @@ def source_penetration(sales: DataFrame, dim_customers: DataFrame) -> DataFrame:
     return shares.withColumn("weakness_rank", F.rank().over(Window.partitionBy("lead_source").orderBy("penetration")))
 
 
+def target_attainment(sales: DataFrame) -> DataFrame:
+    """Each lead source's monthly revenue against the same month a year earlier, raised by the growth target.
+
+    A month has a row if the source sold a year earlier, up to the last month in which anything was sold.
+    """
+    last_month = sales.agg(month_start(F.max("sale_date"))).scalar()
+    months = (
+        sales.groupBy("lead_source", month_start("sale_date").alias("month"))
+        .agg(total_eur("revenue_eur").alias("revenue"))
+        .selectExpr(
+            "lead_source",
+            "stack(2, month, revenue, NULL, add_months(month, 12), 0D, revenue)"
+            " AS (month_start, revenue_eur, baseline_eur)",
+        )
+        .groupBy("lead_source", "month_start")
+        .agg(*sums("revenue_eur", "baseline_eur"))
+        .where(F.col("baseline_eur").isNotNull() & (F.col("month_start") <= last_month))
+        .withColumn("target_eur", cents(F.col("baseline_eur") * float(1 + GROWTH_TARGET)))
+    )
+    year_to_date = Window.partitionBy("lead_source", F.year("month_start")).orderBy("month_start")
+    return months.withColumns(
+        {
+            "attainment": F.when(F.col("target_eur") > 0, ratio("revenue_eur", "target_eur")),
+            "ytd_surplus_eur": cents(F.sum(F.expr("revenue_eur - target_eur")).over(year_to_date)),
+        }
+    )
+
+
+def visit_conversion(web: DataFrame) -> DataFrame:
+    """Visits, bounces and purchases by the lead source that referred the visit (null if none) and its UTC month."""
+    return (
+        all_visits(web)
+        .groupBy(F.col("referral.lead_source"), month_start(utc_day("first_hit_at")).alias("month_start"))
+        .agg(
+            F.count("*").alias("visits"),
+            F.expr("count_if(hits = 1) AS bounced_visits"),
+            F.count_if("converted").alias("converted_visits"),
+            F.avg("hits").alias("avg_hits"),
+        )
+        .withColumn("conversion_rate", ratio("converted_visits", "visits"))
+    )
+
+
 def _monthly_spend(spend: DataFrame, month: str) -> DataFrame:
     months = booked_spend(spend).groupBy("lead_source", month_start("spend_date").alias(month))
     return months.agg(F.sum("spend_eur").alias("spend"))

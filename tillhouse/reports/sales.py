@@ -68,7 +68,8 @@ def geo_rollup(sales: DataFrame, dim_stores: DataFrame) -> DataFrame:
         as_eur(F.sum("revenue")).alias("revenue_eur"),
     ]
     level = F.when(F.grouping("store_code") == 0, "store").when(F.grouping("city") == 0, "city").otherwise("state")
-    places = stores.groupingSets(list(GEO_LEVELS.values()), *GEO_LEVELS["store"]).agg(level.alias("geo_level"), *figures)
+    nodes = stores.groupingSets(list(GEO_LEVELS.values()), *GEO_LEVELS["store"])
+    places = nodes.agg(level.alias("geo_level"), *figures)
     # Apart from the grouping sets, so that the country has its row even before the first sale.
     country = stores.agg(F.lit("national").alias("geo_level"), *figures)
     return union_all([places, country]).select("geo_level", *GEO_LEVELS["store"], "stores", "orders", "revenue_eur")

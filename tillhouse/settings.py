@@ -7,6 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tillhouse.errors import SettingError
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 LAKE_DIR = "spark.tillhouse.lake.dir"
 PSEUDONYM_SECRET = "spark.tillhouse.pseudonym.secret"
@@ -22,10 +24,6 @@ SESSION_DEFAULTS = {
 }
 
 
-class SettingError(RuntimeError):
-    """A setting that the job cannot do without is missing."""
-
-
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("tillhouse").config(map={**SESSION_DEFAULTS, **(settings or {})})

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
+from tillhouse.errors import SourceError
 from tillhouse.functions.parsing import na_to_null_sql
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.schemas import SOURCE_COLUMNS, source_schema
@@ -30,10 +31,6 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _WHOLE_NUMBER_TYPES = ("int", "bigint")
 
 
-class SourceError(ValueError):
-    """A source, or a column that it must have, is missing."""
-
-
 def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Where the source lies in `source_dir`."""
     for suffix in ("parquet", "csv"):
@@ -69,9 +66,9 @@ def profile_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(_profile(name, rows) for name, rows in sources.items())
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV parts with headers, replacing the table that was there."""
-    rows.write.mode("overwrite").options(**CSV_DIALECT, timestampFormat=CSV_TIMESTAMP_FORMAT).csv(path)
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of CSV parts with headers, in one of Spark's save modes."""
+    rows.write.mode(mode).options(**CSV_DIALECT, timestampFormat=CSV_TIMESTAMP_FORMAT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

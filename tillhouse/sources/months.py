@@ -6,31 +6,34 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.frames import labels
-from tillhouse.sources.storage import is_committed, read_table, write_table
+from tillhouse.sources.storage import is_committed, read_table, withdraw_table, write_table
 
 MONTH = "sale_month"
 
 
 class MonthlyTable:
-    """Rows with a `sale_date`, stored in one folder per month.
+    """Rows with a `sale_date`, stored as `<folder>/months` with one partition per month.
 
-    A replacement is first saved in full under `_pending` and only then copied over the months. Whatever stops
-    the copying, it can be redone from there, and every method does so before anything else.
+    A replacement is first saved in full under `<folder>/pending` and only then copied over the months. Whatever
+    stops the copying, it can be redone from there, and reading or replacing does so before anything else.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.path = path
-        self._pending_rows = f"{path}/_pending/rows"
-        self._pending_months = f"{path}/_pending/months"
+        self.path = f"{folder}/months"
+        self._pending_rows = f"{folder}/pending/rows"
+        self._pending_months = f"{folder}/pending/months"
+
+    def exists(self) -> bool:
+        """Whether the first state of the table has been published."""
+        return is_committed(self.spark, self.path)
 
     def create(self, rows: DataFrame) -> None:
         """Publish the first state of the table. An existing table is left as it is."""
-        if not is_committed(self.spark, self.path):
+        if not self.exists():
             write_table(_by_month(rows), self.path, partition_by=[MONTH])
 
     def read(self) -> DataFrame:
@@ -43,8 +46,8 @@ class MonthlyTable:
         self._finish_pending()
         if not months:
             return
-        write_table(_by_month(rows).where(F.col(MONTH).isin(*months)), self._pending_rows)
-        write_table(labels(self.spark, **{MONTH: months}).coalesce(1), self._pending_months)
+        write_table(_by_month(rows.where(month_start("sale_date").isin(*months))), self._pending_rows)
+        write_table(labels(self.spark, **{MONTH: months}), self._pending_months)
         self._finish_pending()
 
     def _finish_pending(self) -> None:
@@ -54,16 +57,12 @@ class MonthlyTable:
         months = read_table(self.spark, self._pending_months)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.path)
         for (emptied,) in months.join(rows.select(MONTH).distinct(), MONTH, "left_anti").collect():
-            _empty_out(rows.drop(MONTH), f"{self.path}/{MONTH}={emptied.isoformat()}")
+            rows.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{self.path}/{MONTH}={emptied.isoformat()}")
         # The saved rows are personal data and must not outlive their purpose.
-        _empty_out(months, self._pending_months)
-        _empty_out(rows, self._pending_rows)
+        withdraw_table(self.spark, self._pending_months)
+        withdraw_table(self.spark, self._pending_rows)
 
 
 def _by_month(rows: DataFrame) -> DataFrame:
     """Rebalancing gives each month few files, and splits a month that is too large for one task."""
     return rows.withColumn(MONTH, month_start("sale_date")).hint("rebalance", MONTH)
-
-
-def _empty_out(like: DataFrame, path: str) -> None:
-    like.limit(0).write.mode("overwrite").parquet(path)

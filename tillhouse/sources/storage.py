@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.settings import CHECKPOINT_DIR, SettingError
+from tillhouse.errors import SettingError
+from tillhouse.settings import CHECKPOINT_DIR
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -80,6 +81,11 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def withdraw_table(spark: SparkSession, path: str) -> None:
+    """Leave the table at `path` without rows and uncommitted, so that nothing relies on it until it is rewritten."""
+    spark.range(0).write.mode("overwrite").parquet(path)
+
+
 def commit(spark: SparkSession, path: str, schema: StructType) -> None:
     """Mark the table at `path` as complete. The marker appears by a rename, so it is whole or absent."""
     files, marker = _locate(spark, f"{path}/{COMMIT_MARKER}")

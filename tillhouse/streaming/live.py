@@ -41,15 +41,16 @@ class LiveTable(ABC):
         """The table as of the last finished batch."""
 
     def start(self, feed_dir: str, every: str | None = None) -> StreamingQuery:
-        """Continue where the last run ended: once through the files there now, or `every` so often, say `1 minute`."""
+        """Start the stream where the last run ended: once through the files there now, or `every` so often."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(feed_dir).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
         with _unless_set(self.spark, self.settings):
             return writer.start()
 
-    def catch_up(self, feed_dir: str) -> None:
-        """Process everything that has arrived since the last run, then stop."""
-        self.start(feed_dir).awaitTermination()
+    def follow(self, feed_dir: str, every: str | None = None) -> DataFrame:
+        """Run the stream until it has caught up or, with `every`, until it is stopped; then return the table."""
+        self.start(feed_dir, every).awaitTermination()
+        return self.read()
 
 
 class BatchedTable(LiveTable):

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
-from tillhouse.functions.parsing import number, valid_date, whole_number
+from tillhouse.functions.parsing import number, valid_date
 from tillhouse.plans.marts import ALERT_TYPE
-from tillhouse.plans.silver import POSTAL_CODE_RANGE, discount_rejected
+from tillhouse.plans.silver import discount_rejected, postal_code_rejected
 from tillhouse.plans.star import DELAY_DAYS
 from tillhouse.sources.batches import BatchTable
-from tillhouse.streaming.live import LARGE_STATE_SETTINGS, BatchedTable
+from tillhouse.streaming.live import LARGE_STATE_SETTINGS, BatchedTable, first_arrivals
 
 # A row is late if it arrives more than this many days after the sale.
 PUNCTUAL_DAYS = 2
@@ -39,7 +39,7 @@ class FeedQuality(BatchedTable):
             "missing_ids": F.isnull("transaction_id"),
             "invalid_dates": F.isnull("sale_day"),
             "late_rows": F.datediff("arrival_date", "sale_day") > PUNCTUAL_DAYS,
-            "invalid_postal": ~F.coalesce(whole_number("postal_code"), F.lit(0)).between(*POSTAL_CODE_RANGE),
+            "invalid_postal": postal_code_rejected(),
             "invalid_discounts": discount_rejected(),
             "unpriced_rows": number("quantity").isNull() | number("unit_price_eur").isNull(),
         }

@@ -1,23 +1,19 @@
 """Web hits grouped into visits as they arrive.
 
-Spark's session windows need a watermark, which drops late hits, and send all hits of a visitor to one task.
-Here hits are first reduced to pieces of visits per half-hour slot, which bounds what a crawler brings to its
-task, and the pieces are then merged with the stored visits that they may touch.
+Spark's session windows need a watermark, which drops late hits. Here each batch is reduced to pieces of visits,
+which are merged with the stored visits that they may touch, so no hit is ever too late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
+from tillhouse.plans.visits import GAP_MICROSECONDS, merge_pieces, usable_hits, visit_pieces
 from tillhouse.sources.batches import KeyedTable
-from tillhouse.sources.schemas import content_columns
 from tillhouse.streaming.live import LARGE_STATE_SETTINGS, BatchedTable, first_arrivals
 
-# A pause of more than 30 minutes ends a visit.
-GAP_MICROSECONDS = 30 * 60 * 1_000_000
-
 _SCHEMA = (
     "visitor_id bigint, first_hit_at timestamp, last_hit_at timestamp, hits bigint, converted boolean,"
     " referral struct<hit_at: timestamp, lead_source: string>"
@@ -37,8 +33,8 @@ class WebVisits(BatchedTable):
         self.last_written = self.visits.log
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        hits = feed.where("visitor_id IS NOT NULL AND hit_at IS NOT NULL")
-        return first_arrivals(hits, content_columns(self.source))
+        hits = usable_hits(feed)
+        return first_arrivals(hits, hits.columns)
 
     def store(self, batch: int, rows: DataFrame) -> None:
         pieces = visit_pieces(rows).persist()
@@ -55,36 +51,3 @@ class WebVisits(BatchedTable):
         return self.visits.read().select(
             "visitor_id", "first_hit_at", "last_hit_at", "hits", "converted", "referral.lead_source"
         )
-
-
-def visit_pieces(hits: DataFrame) -> DataFrame:
-    """One piece per visitor and half-hour slot; two hits in the same slot always belong to the same visit."""
-    single = hits.selectExpr(
-        "visitor_id",
-        f"unix_micros(hit_at) - pmod(unix_micros(hit_at), {GAP_MICROSECONDS}) AS slot",
-        "hit_at AS first_hit_at",
-        "hit_at AS last_hit_at",
-        "1L AS hits",
-        "hit_type <=> 'purchase' AS converted",
-        "if(lead_source IS NULL, NULL, struct(hit_at, lead_source)) AS referral",
-    )
-    return _combine(single.groupBy("visitor_id", "slot")).drop("slot")
-
-
-def merge_pieces(pieces: DataFrame) -> DataFrame:
-    """Join each visitor's pieces into visits wherever they overlap or lie at most the gap apart."""
-    in_order = Window.partitionBy("visitor_id").orderBy("first_hit_at", "last_hit_at")
-    reached = F.max(F.unix_micros("last_hit_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = pieces.withColumn("starts_visit", F.unix_micros("first_hit_at") - reached > GAP_MICROSECONDS)
-    numbered = marked.withColumn("visit_no", F.count_if("starts_visit").over(in_order))
-    return _combine(numbered.groupBy("visitor_id", "visit_no")).drop("visit_no")
-
-
-def _combine(pieces: GroupedData) -> DataFrame:
-    return pieces.agg(
-        F.min("first_hit_at").alias("first_hit_at"),
-        F.max("last_hit_at").alias("last_hit_at"),
-        F.sum("hits").alias("hits"),
-        F.bool_or("converted").alias("converted"),
-        F.min("referral").alias("referral"),
-    )

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.star import STAR_TABLES
 from tillhouse.warehouse.load import load_outcomes, load_warehouse
-from tillhouse.warehouse.views import VIEWS, create_view
+from tillhouse.warehouse.views import VIEWS, create_all_views, create_view
 
 
-def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the star schema into typed tables, set aside the sales that do not fit, and tell how each fared."""
     lake = Lake(spark, source_dir)
-    return load_outcomes(load_warehouse(lake.tables(*STAR_TABLES), lake.new_folder("warehouse")))
+    return load_outcomes(load_warehouse(lake.tables(*STAR_TABLES), warehouse_dir or lake.new_folder("warehouse")))
 
 
 def v_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,5 +41,11 @@ def v_clv_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _offer(spark, source_dir, "v_clv_summary")
 
 
+def sql(spark: SparkSession, source_dir: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement over the six tables of the star schema and the five views."""
+    create_all_views(Lake(spark, source_dir).tables(*STAR_TABLES))
+    return spark.sql(statement)
+
+
 def _offer(spark: SparkSession, source_dir: str, view: str) -> DataFrame:
     return create_view(view, Lake(spark, source_dir).tables(*VIEWS[view].tables))

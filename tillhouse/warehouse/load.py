@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
+from tillhouse.errors import ConstraintError
 from tillhouse.operators.frames import union_all
 from tillhouse.quality.constraints import KeyColumn, foreign_key_orphans, key_uniqueness
 from tillhouse.sources.storage import write_table
@@ -29,10 +30,6 @@ REJECT_REASONS = {
 }
 
 
-class ConstraintError(ValueError):
-    """A primary or foreign key does not hold, so nothing was published."""
-
-
 def load_warehouse(star: Mapping[str, DataFrame], warehouse_dir: str) -> dict[str, DataFrame]:
     """Publish the six tables and the quarantine under `warehouse_dir`, and return them as stored.
 
