@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -30,10 +29,9 @@ def expected(source_dir: str, name: str) -> pa.Table:
     return run_sql(source_dir, duckdb_sql(name))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, wanted: pa.Table, ignoring: Sequence[str] = ()) -> None:
-    """Same column names in the same order, apart from `ignoring`, and the same rows as often."""
+def assert_same_rows(actual: DataFrame | pa.Table, wanted: pa.Table) -> None:
+    """Same column names in the same order, and the same rows as often."""
     table = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    table = table.drop_columns(list(ignoring))
     assert table.column_names == wanted.column_names
     assert table.num_rows == wanted.num_rows
     for found, stated in zip(_sorted_rows(table), _sorted_rows(wanted), strict=True):
@@ -45,6 +43,18 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _sorted_rows(frame.toArrow())
 
 
+def by_key(frame: DataFrame, key: str, value: str) -> dict:
+    """One column of the rows by another, which must not repeat."""
+    rows = rows_of(frame.select(key, value))
+    assert len(dict(rows)) == len(rows)
+    return dict(rows)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Sorted by the exact columns first, so that rounding noise cannot change the order."""
     rows = list(zip(*(column.to_pylist() for column in table.columns), strict=True))
