@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +37,7 @@ class PublishedSales:
             return
         self.ledger.apply(edition, delivery)
         if self.table.exists():
-            # An earlier edition may have reached the ledger and been given up before it was published.
-            unpublished = set(self.ledger.entries.batches()) - set(self.editions.batches())
-            changed = self.ledger.changes(unpublished).select(month_start("sale_date")).distinct()
+            changed = self._changes(edition).select(month_start("sale_date")).distinct()
             months = [month for (month,) in changed.collect()]
             self.table.replace_months(months, _publishable(self.ledger.sales(months), erasures))
         else:
@@ -49,15 +49,14 @@ class PublishedSales:
 
     def restatement(self, edition: int) -> DataFrame:
         """Each month's figures before and after the edition, and the transactions that changed in it."""
-        previous = [number for number in self.editions.batches() if number < edition][-1:]
         before, after = (
             self.editions.read(numbers).selectExpr(
                 "month_start", f"orders AS orders_{when}", f"revenue_eur AS revenue_{when}_eur"
             )
-            for numbers, when in ((previous, "before"), ([edition], "after"))
+            for numbers, when in ((self._previous(edition), "before"), ([edition], "after"))
         )
         changed = (
-            self.ledger.changes([edition])
+            self._changes(edition)
             .groupBy(month_start("sale_date").alias("month_start"))
             .agg(F.count_distinct(F.struct("transaction_id")).alias("changed_transactions"))
         )
@@ -70,6 +69,15 @@ class PublishedSales:
             .withColumn("restated", F.col("changed_transactions") > 0)
         )
 
+    def _previous(self, edition: int) -> list[int]:
+        """The edition that was published last before this one, if any."""
+        return [number for number in self.editions.batches() if number < edition][-1:]
+
+    def _changes(self, edition: int) -> DataFrame:
+        """Includes earlier deliveries that reached the ledger but were given up before they were published."""
+        published = max(self._previous(edition), default=-math.inf)
+        return self.ledger.changes([batch for batch in self.ledger.entries.batches() if published < batch <= edition])
+
 
 def _publishable(sales: DataFrame, erasures: DataFrame | None) -> DataFrame:
     return erasable(sales) if erasures is None else blank_customers(erasable(sales), erasures)

@@ -37,14 +37,15 @@ def segment_customers(sales: DataFrame) -> DataFrame:
         totals.select("customer_ref", F.datediff(last_day, "last").alias("recency_days"), "orders", "clv_eur"),
         "customers",
     )
-    if customers.isEmpty():
-        return customers.withColumn("segment_no", F.lit(1))
-
     position, cell = _position_and_cell(customers)
-    cells = customers.groupBy(F.array(*cell).alias("cell")).agg(
+    grid = customers.groupBy(F.array(*cell).alias("cell")).agg(
         F.count("*").alias("weight"), array_to_vector(F.array(*map(F.avg, position))).alias("features")
     )
-    centres = _best_centres(materialise(cells.orderBy("cell"), "cells"))
+    cells = materialise(grid.orderBy("cell"), "cells")
+    if cells.count() < 2:
+        return customers.withColumn("segment_no", F.lit(1))
+
+    centres = _best_centres(cells)
     distances = F.array(
         *(sum((axis - at) ** 2 for axis, at in zip(position, centre, strict=True)) for centre in centres)
     )
