@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import csv
-import io
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -11,17 +9,10 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.made_up import raw_sales, sale
+from tests.plain_csv import read_with_python, summarise_with_python
 from tillhouse.errors import SourceError
-from tillhouse.functions.parsing import NA_TOKENS
 from tillhouse.sources.exports import read_source, write_csv
-from tillhouse.sources.landing import (
-    BYTE_ORDER_MARK,
-    SALES_FIELDS,
-    accepted_records,
-    file_summary,
-    ingest_files,
-    quarantined_records,
-)
+from tillhouse.sources.landing import BYTE_ORDER_MARK, accepted_records, file_summary, ingest_files, quarantined_records
 
 ODD_FILES = {
     "empty.csv": "",
@@ -63,34 +54,14 @@ def ingested(spark, folder, files):
     return ingest_files(spark, f"{folder}/landing", f"{folder}/table")
 
 
-def read_with_python(files):
-    """The accepted rows, and the name of the file for each quarantined record."""
-    csv.field_size_limit(max(map(len, files.values())))
-    accepted, quarantined = [], []
-    for name, text in files.items():
-        records = filter(None, csv.reader(io.StringIO(text.removeprefix(BYTE_ORDER_MARK), newline="")))
-        header = next(records, [])
-        for record in records:
-            if len(record) > len(header):
-                quarantined.append(name)
-            else:
-                fields = {column: text for column, text in zip(header, record, strict=False) if text not in NA_TOKENS}
-                accepted.append((name, *map(fields.get, SALES_FIELDS)))
-    return accepted, quarantined
-
-
 def test_landing_files_are_read_as_the_csv_module_reads_them(spark, small_dir, tmp_path):
     delivered = pq.read_table(f"{small_dir}/landing_files.parquet").to_pylist()
     files = ODD_FILES | {row["file_name"]: row["csv_text"] for row in delivered}
     records = ingested(spark, tmp_path, files)
 
-    accepted, quarantined = read_with_python(files)
+    accepted, _ = read_with_python(files)
     assert Counter(rows_of(accepted_records(records))) == Counter(accepted)
-    sizes = Counter(name for name, *_ in accepted)
-    transactions = Counter(name for name, found in {row[:2] for row in accepted} if found is not None)
-    assert rows_of(file_summary(records)) == [
-        (name, sizes[name], quarantined.count(name), transactions[name]) for name in sorted({*sizes, *quarantined})
-    ]
+    assert rows_of(file_summary(records)) == summarise_with_python(files)
 
 
 def test_the_quarantine_keeps_a_record_as_delivered_and_a_broken_file_harms_no_other(spark, tmp_path):

@@ -70,10 +70,12 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, spread_by: str) -> DataFrame:
+    """The hash of the keys leads the join condition because it sorts much faster than ids with a common prefix."""
+
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = join_null_safe(side, F.broadcast(hot_keys), lookup.keys, "left")
-        return marked.withColumn("salt", F.expr(salt)).drop("pieces")
+        return marked.selectExpr(*side.columns, f"xxhash64({', '.join(lookup.keys)}) AS key_hash", f"{salt} AS salt")
 
-    left = salted(rows, f"cast(pmod(xxhash64({spread_by}), coalesce(pieces, 1)) AS int)")
+    left = salted(rows, f"int(pmod(xxhash64({spread_by}), coalesce(pieces, 1)))")
     right = salted(lookup.table, "explode(sequence(0, coalesce(pieces, 1) - 1))")
-    return join_null_safe(left, right, [*lookup.keys, "salt"], "left").drop("salt")
+    return join_null_safe(left, right, ["key_hash", "salt", *lookup.keys], "left").drop("key_hash", "salt")

@@ -88,9 +88,18 @@ def dim_logistics(sales: DataFrame) -> DataFrame:
 
 def fact_sales(sales: DataFrame, **dimensions: DataFrame) -> DataFrame:
     """One row per sale with surrogate keys for natural ones, given the five dimensions by name."""
-    lookups = [Lookup(dimensions[name].select(*keys), keys.natural) for name, keys in DIMENSIONS.items()]
-    keyed = look_up(sales, *lookups, spread_by="transaction_id")
-    return keyed.select(*FACT_COLUMNS, F.year("sale_date").alias(FACT_PARTITION))
+
+    def members(name: str, *attributes: str) -> Lookup:
+        return Lookup(dimensions[name].select(*DIMENSIONS[name], *attributes), DIMENSIONS[name].natural)
+
+    # The pseudonym does not compress, so it joins last instead of going through every shuffle.
+    keyed = look_up(
+        sales.drop("customer_hash"),
+        *map(members, ("dim_date", "dim_stores", "dim_products", "dim_logistics")),
+        members("dim_customers", "customer_hash"),
+        spread_by="transaction_id",
+    )
+    return keyed.selectExpr(*FACT_COLUMNS, f"year(sale_date) AS {FACT_PARTITION}")
 
 
 def _dimension(sales: DataFrame, name: str, *attributes: str) -> DataFrame:
