@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.comparing import expected, plan_of, rows_of
 from tests.made_up import frame
-from tillhouse.errors import PersonalDataError
 from tillhouse.plans.lake import Lake
 from tillhouse.reports import board, customers, extract, jobs
 
@@ -78,13 +77,19 @@ def test_the_extract_has_all_panels_and_they_agree_under_every_filter_setting(sp
     assert alerts == expected(awkward_dir, "logistics_alerts_p90").num_rows
 
 
-def test_an_extract_that_would_show_a_name_is_refused(spark, awkward_dir):
+def test_the_extract_masks_personal_data_and_keeps_the_figures(spark, awkward_dir, cube):
     lake = Lake(spark, awkward_dir)
     tables = lake.tables(*extract.INPUT_TABLES)
-    # A made-up manager's name that has slipped into the wrong column.
-    tables["fact_sales"] = tables["fact_sales"].replace("Cash", "Mara Muster", "payment_method")
-    with pytest.raises(PersonalDataError, match="person_names"):
-        extract.dashboard_extract(tables, lake.source("sales_master"))
+    # A made-up name and address that have slipped into the wrong columns.
+    leaks = {"Cash": "Mara Muster", "App": "mail kim@example.test"}
+    tables["fact_sales"] = tables["fact_sales"].replace(leaks, subset=["payment_method", "channel"])
+    rows = extract.dashboard_extract(tables, lake.source("sales_master")).toArrow().to_pandas()
+
+    assert not rows.isin(leaks.values()).any(axis=None)
+    status = rows[rows.panel == "gdpr_status"].set_index("label").note.to_dict()
+    assert status == {"customer_refs": "PASS", "person_names": "MASKED", "contact_details": "MASKED"}
+    unfiltered = rows[(rows.filters_off == extract.ALL_FILTERS_OFF) & (rows.metric == "orders")]
+    assert set(unfiltered.groupby("panel").value.sum()) == {cube[extract.ALL_FILTERS_OFF, None, None, None, None][0]}
 
 
 def test_customer_estimates_are_close_at_every_grain(spark, medium_dir):

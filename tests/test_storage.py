@@ -36,6 +36,14 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     assert storage.read_table(spark, f"{tmp_path}/table").dtypes == [("a", "int"), ("b", "date")]
 
 
+def test_short_lived_scratch_frees_only_what_was_made_inside_it(spark):
+    outside = storage.materialise(spark.range(1), "outside")
+    with storage.short_lived_scratch(spark):
+        inside = storage.materialise(spark.range(1), "inside").inputFiles()
+    assert inside and not any(storage.exists(spark, file) for file in inside)
+    assert rows_of(outside) == [(0,)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

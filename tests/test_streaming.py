@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -26,8 +27,8 @@ class Feed:
     def deliver(self, source: str, rows: list[dict]) -> None:
         pq.write_table(source_table(source, rows), self.files / f"{len(list(self.files.iterdir()))}.parquet")
 
-    def run(self, job):
-        return job(self.spark, str(self.files), str(self.table))
+    def run(self, job, **options):
+        return job(self.spark, str(self.files), str(self.table), **options)
 
     def forget_last_commit(self) -> None:
         """As if the stream had died after storing a batch, but before Spark noted that in its checkpoint."""
@@ -81,6 +82,14 @@ def test_a_day_or_sku_that_loses_its_last_sale_loses_its_row(feed, job):
     assert feed.run(job).isEmpty()
 
 
+def test_a_backlog_can_be_worked_off_in_small_batches(feed, awkward_dir):
+    rows = awkward_sources()["sales_master"]
+    feed.deliver("sales_master", rows[:100])
+    feed.deliver("sales_master", rows[100:])
+    assert_same_rows(feed.run(jobs.stream_feed_quality, batch_files=1), expected(awkward_dir, "feed_quality"))
+    assert FeedQuality(feed.spark, str(feed.table)).last_written.batches() == [0, 1]
+
+
 def test_a_late_hit_joins_two_visits_and_a_resent_one_counts_once(feed):
     def hit(minute, **fields):
         return {"visitor_id": 1, "hit_at": FIRST_INSTANT + timedelta(minutes=minute), "hit_type": "view", **fields}
@@ -91,6 +100,14 @@ def test_a_late_hit_joins_two_visits_and_a_resent_one_counts_once(feed):
     assert rows_of(feed.run(jobs.stream_web_sessions)) == [(1, FIRST_INSTANT, hit(60)["hit_at"], 3, True, "SEO")]
 
 
+def test_a_file_with_an_old_timestamp_is_not_skipped(feed):
+    feed.deliver("sales_master", [sale("A")])
+    feed.run(jobs.stream_feed_quality)
+    feed.deliver("sales_master", [sale("B")])
+    os.utime(feed.files / "1.parquet", (1, 1))
+    assert rows_of(feed.run(jobs.stream_feed_quality).select("raw_rows")) == [(2,)]
+
+
 def test_each_landed_file_is_appended_once(feed):
     text = "transaction_id,city\nT1,Hof\nT1\nNA,Ulm\nT2,Ulm,surplus\n"
     (feed.files / "first.csv").write_text(text)

@@ -17,9 +17,5 @@ class ConstraintError(TillhouseError):
     """A primary or foreign key does not hold, so nothing was published."""
 
 
-class PersonalDataError(TillhouseError):
-    """An extract would show personal data, so it was not published."""
-
-
 class BatchOrderError(TillhouseError):
     """A new batch has a lower number than one that is already applied."""

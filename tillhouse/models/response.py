@@ -54,7 +54,7 @@ def fit_response(sales: DataFrame, spend: DataFrame) -> DataFrame:
         .withColumn("weeks", F.count_if("usable").over(Window.partitionBy("lead_source")))
         .where(F.col("weeks") >= MIN_WEEKS)
     )
-    compared = weeks.withColumns({"x": _against_the_week("spend"), "y": _against_the_week("response")})
+    compared = _against_the_week(weeks)
     sources = compared.groupBy("lead_source", "weeks").agg(
         as_eur(F.sum("revenue")).alias("revenue_eur"),
         as_eur(F.sum("spend")).alias("spend_eur"),
@@ -95,10 +95,18 @@ def plan_budgets(response: DataFrame) -> DataFrame:
     return sources.withColumns({**figures, "target_reached": F.lit(target_step is not None)})
 
 
-def _against_the_week(name: str) -> Column:
-    """The logarithm of a usable week's figure, less its mean over all sources in that week."""
-    log = F.when(F.col("usable"), F.log(name))
-    return log - F.avg(log).over(Window.partitionBy("week"))
+def _against_the_week(weeks: DataFrame) -> DataFrame:
+    """Add `x` and `y`: how much more than the others a source's spend and response stray from its usual level.
+
+    A source's own level goes first. Otherwise a tiny source would lower the mean of the weeks in which it
+    happens to be booked, and all others would seem to have spent and earned more in them.
+    """
+    logs = {"x": F.expr("if(usable, ln(spend), NULL)"), "y": F.expr("if(usable, ln(response), NULL)")}
+    compared = weeks.withColumns(logs)
+    for group in ("lead_source", "week"):
+        peers = Window.partitionBy(group)
+        compared = compared.withColumns({name: F.col(name) - F.avg(name).over(peers) for name in logs})
+    return compared
 
 
 def _plan(step: Column) -> tuple[Column, Column]:

@@ -32,7 +32,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int
     for index in range(max(sizes, default=0) + 1):
         shifts.append(next_number - (index << _POSITION_BITS))
         next_number += sizes.get(index, 0)
-    return ordered.withColumn(name, F.col(name) + F.get(F.lit(shifts), range_no))
+    shift = F.get(F.expr(f"array({', '.join(map(str, shifts))})"), range_no)
+    return ordered.withColumn(name, F.col(name) + shift)
 
 
 def encode_values(rows: DataFrame, column: str, name: str, row_id: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The lake: where the tables derived from a source folder are stored, so that later jobs need not derive them again."""
+"""The lake: the stored tables derived from a source folder, so that later jobs need not derive them again."""
 
 from __future__ import annotations
 
@@ -93,7 +93,8 @@ class Lake:
     def build(self, name: str) -> DataFrame:
         """Make a shared table anew from the stored tables before it, store it and return it."""
         recipe = RECIPES[name]
-        return self.publish(name, recipe.build(self), recipe.partition_by)
+        with storage.short_lived_scratch(self.spark):
+            return self.publish(name, recipe.build(self), recipe.partition_by)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store `rows` as the newest build of table `name` and return them as stored."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import WHITE_SPACE
 from tillhouse.functions.pseudonyms import pseudonym
 from tillhouse.operators.frames import labels, union_all
+from tillhouse.plans.silver import REDACTED_NOTE
 from tillhouse.privacy.erasure import erasure_requests
 
 # Columns that name or describe a person.
 PERSONAL_COLUMNS = frozenset({"customer_ref", "merged_into", "full_name", "email", "regional_manager", "internal_note"})
 
 # Shapes that give personal data away even inside longer text; they are matched against lower case.
-CUSTOMER_REF_PATTERN = r"de-cust-[0-9]"
-CONTACT_PATTERN = r"\S@[\w-]+\.\w|\btel\.? *[+0-9]|(?<![\w.-])(?:\+|0)[0-9]{2,5}[ /-][0-9]{3}"
+TELLTALE_PATTERNS = {
+    "customer_refs": r"de-cust-[0-9]",
+    "contact_details": r"\S@[\w-]+\.\w|\btel\.? *[+0-9]|(?<![\w.-])(?:\+|0)[0-9]{2,5}[ /-][0-9]{3}",
+}
 
-VALUE_CHECKS = ("customer_refs", "person_names", "contact_details", "open_erasures")
+LEAK_CHECKS = ("customer_refs", "person_names", "contact_details")
+VALUE_CHECKS = (*LEAK_CHECKS, "open_erasures")
 
 # From harmless to worst; the board as a whole has the worst status of its lines.
 STATUSES = ("PASS", "RESTRICTED", "ACTION REQUIRED", "FAIL")
@@ -54,8 +58,9 @@ def audit_tables(
     spark = identifiers.sparkSession
     personal_columns = [len(PERSONAL_COLUMNS & set(rows.columns)) for rows in tables.values()]
     lines = labels(spark, table_name=tables, personal_columns=personal_columns)
+    texts = examine_texts(tables, identifiers).groupBy("table_name")
     checks = (
-        lines.join(_value_findings(tables, identifiers), "table_name", "left")
+        lines.join(texts.agg(F.sum("count").alias("cells_checked"), *finding_counts()), "table_name", "left")
         .fillna(0)
         .unpivot(["table_name", "cells_checked"], ["personal_columns", *VALUE_CHECKS], "check_name", "findings")
     )
@@ -80,8 +85,11 @@ def audit_tables(
     )
 
 
-def _value_findings(tables: Mapping[str, DataFrame], identifiers: DataFrame) -> DataFrame:
-    """Equal cells are counted first, so that each distinct text is matched and joined once per table."""
+def examine_texts(tables: Mapping[str, DataFrame], identifiers: DataFrame) -> DataFrame:
+    """Each table's distinct texts, as `cell`, with their `count` and a flag for each of the `VALUE_CHECKS`.
+
+    Equal cells are counted first, so that each distinct text is matched and joined once per table.
+    """
 
     def cells(name: str) -> DataFrame:
         texts = ", ".join(column for column, kind in tables[name].dtypes if kind == "string")
@@ -89,14 +97,24 @@ def _value_findings(tables: Mapping[str, DataFrame], identifiers: DataFrame) ->
 
     texts = union_all(map(cells, tables)).dropna().groupBy("table_name", "cell").count()
     kinds = identifiers.groupBy("value").agg(*(F.expr(f"bool_or(kind = '{kind}') AS {kind}") for kind in VALUE_CHECKS))
-    matched = texts.withColumn("value", _comparable("cell")).join(kinds, "value", "left")
-    found = {kind: F.col(kind) for kind in VALUE_CHECKS}
-    found["customer_refs"] |= F.col("value").rlike(CUSTOMER_REF_PATTERN)
-    found["contact_details"] |= F.col("value").rlike(CONTACT_PATTERN)
-    return matched.groupBy("table_name").agg(
-        F.sum("count").alias("cells_checked"),
-        *(F.sum(F.when(hit, F.col("count"))).alias(kind) for kind, hit in found.items()),
-    )
+    matched = texts.withColumn("value", _comparable("cell")).join(kinds, "value", "left").fillna(False)
+    by_shape = {kind: F.col(kind) | F.col("value").rlike(pattern) for kind, pattern in TELLTALE_PATTERNS.items()}
+    return matched.withColumns(by_shape).drop("value")
+
+
+def finding_counts() -> list[Column]:
+    """The number of cells behind the rows of `examine_texts` that fail each check."""
+    return [F.expr(f"coalesce(sum(count) FILTER (WHERE {kind}), 0) AS {kind}") for kind in VALUE_CHECKS]
+
+
+def mask_texts(rows: DataFrame, columns: Sequence[str], leaks: DataFrame) -> DataFrame:
+    """Hide the distinct texts in `leaks.cell` wherever `columns` hold them. Different texts stay different."""
+    mask = F.concat_ws(" ", F.lit(REDACTED_NOTE), pseudonym(rows.sparkSession, "cell"))
+    masks = leaks.select("cell", mask.alias("mask"))
+    for name in columns:
+        marked = rows.join(masks.withColumnRenamed("cell", name), name, "left")
+        rows = marked.withColumn(name, F.coalesce("mask", name)).select(*rows.columns)
+    return rows
 
 
 def _comparable(name: str) -> Column:

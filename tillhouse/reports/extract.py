@@ -12,12 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import PersonalDataError
 from tillhouse.functions.money import as_eur, ratio
 from tillhouse.operators.frames import labels, sums, union_all
 from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.plans.marts import raises_alert
-from tillhouse.privacy.audit import audit_tables, known_identifiers
+from tillhouse.privacy.audit import LEAK_CHECKS, examine_texts, finding_counts, known_identifiers, mask_texts
 from tillhouse.reports.board import kpi_insights, quadrant_counts
 from tillhouse.reports.sales import FILTER_BITS, kpi_parts, with_filters_off
 from tillhouse.sources.storage import materialise
@@ -51,11 +50,14 @@ INPUT_TABLES = (
 
 ALL_FILTERS_OFF = sum(FILTER_BITS.values())
 
+# The columns that show text as it was entered at the till, where a name or an address can end up by mistake.
+SOURCE_TEXTS = ("state_full", "channel", "label")
+
 
 def dashboard_extract(tables: Mapping[str, DataFrame], raw_sales: DataFrame) -> DataFrame:
     """The extract, from the `INPUT_TABLES` by name.
 
-    The first fourteen panels are searched for personal data, and the outcome is the fifteenth.
+    The first fourteen panels are searched for personal data. What is found is masked, and counted on the fifteenth.
     """
     marketing = tables["analytics_marketing"]
     insights = kpi_insights(tables["silver_sales"], raw_sales).withColumnRenamed("sentence", "note")
@@ -79,11 +81,13 @@ def dashboard_extract(tables: Mapping[str, DataFrame], raw_sales: DataFrame) ->
     ]
     content = materialise(union_all(panels), "panels")
 
-    audit = materialise(audit_tables({"dashboard_extract": content}, known_identifiers(raw_sales)), "audit")
-    failed = sorted(check for (check,) in audit.where("status = 'FAIL'").select("check_name").collect())
-    if failed:
-        raise PersonalDataError(f"The dashboard extract fails the checks {', '.join(failed)}")
-    status = _fixed_panel("gdpr_status", audit.withColumnRenamed("status", "note"), "check_name", ["findings"])
+    texts = examine_texts({"extract": content.select(*SOURCE_TEXTS)}, known_identifiers(raw_sales))
+    leaks = materialise(texts.where(" OR ".join(LEAK_CHECKS)), "leaks")
+    checks = leaks.agg(*finding_counts()).unpivot([], list(LEAK_CHECKS), "check_name", "findings")
+    noted = checks.selectExpr("*", "if(findings = 0, 'PASS', 'MASKED') AS note")
+    status = _fixed_panel("gdpr_status", noted, "check_name", ["findings"])
+    if not leaks.isEmpty():
+        content = mask_texts(content, SOURCE_TEXTS, leaks)
 
     numbers = labels(content.sparkSession, panel=PANELS, panel_no=range(1, len(PANELS) + 1))
     extract = union_all([content, status]).join(numbers, "panel")

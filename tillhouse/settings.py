@@ -21,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Totals per product or customer compress so well that Spark's 1 MB would leave most cores without work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Batches and iterations repeat the same plans. These two let them, and restarted streams, reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -12,7 +12,9 @@ import tempfile
 import threading
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from tillhouse.settings import CHECKPOINT_DIR
 COMMIT_MARKER = "_COMMITTED"
 
 _scratch_lock = threading.Lock()
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -69,9 +72,24 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into scratch space. This cuts the lineage and survives the loss of executors."""
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    _short_lived.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread materialises inside the block when it ends. The block must store its own result."""
+    paths: list[str] = []
+    token = _short_lived.set(paths)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in paths:
+            files, location = _locate(spark, path)
+            files.delete(location, True)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write and commit a table in place of any earlier attempt at it, and return it as stored."""
     spark = rows.sparkSession

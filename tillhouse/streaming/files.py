@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tillhouse.sources.landing import OUTCOME, RECORD_SCHEMA, parse_files
 from tillhouse.streaming.live import LiveTable
@@ -16,9 +16,8 @@ class LandedSales(LiveTable):
     batches only, so each file is appended exactly once.
     """
 
-    def writer(self, feed_dir: str) -> DataStreamWriter:
-        # Without an age limit, a file that is copied in with an old timestamp is still picked up.
-        files = self.spark.readStream.option("maxFileAge", "36500d").text(feed_dir, wholetext=True)
+    def writer(self, reader: DataStreamReader, feed_dir: str) -> DataStreamWriter:
+        files = reader.text(feed_dir, wholetext=True)
         return parse_files(files).writeStream.format("parquet").partitionBy(OUTCOME).option("path", self._records)
 
     def read(self) -> DataFrame:

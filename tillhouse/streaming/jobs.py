@@ -1,7 +1,8 @@
 """Jobs that keep the table in `table_dir` current with the files that arrive in `feed_dir`.
 
 Each continues where its last run ended, processes what is there now and returns the table. Given `every`, such
-as `5 minutes`, it keeps running at that interval until its stream is stopped.
+as `5 minutes`, it keeps running at that interval until its stream is stopped. `batch_files` splits a backlog into
+batches of that many files.
 """
 
 from __future__ import annotations
@@ -15,31 +16,44 @@ from tillhouse.streaming.sales import DailyRevenue, DemandSpikes
 from tillhouse.streaming.visits import WebVisits
 
 
-def stream_sales_files(spark: SparkSession, feed_dir: str, table_dir: str, every: str | None = None) -> DataFrame:
+def stream_sales_files(
+    spark: SparkSession, feed_dir: str, table_dir: str, every: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """Append each arriving sales CSV file to the raw table exactly once, and count its records."""
-    return file_summary(LandedSales(spark, table_dir).follow(feed_dir, every))
+    return file_summary(LandedSales(spark, table_dir).follow(feed_dir, every, batch_files))
 
 
-def stream_feed_quality(spark: SparkSession, feed_dir: str, table_dir: str, every: str | None = None) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, feed_dir: str, table_dir: str, every: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """Count the bad dates, late rows, bad codes and unusable prices in the sales feed, by day of arrival."""
-    return FeedQuality(spark, table_dir).follow(feed_dir, every)
+    return FeedQuality(spark, table_dir).follow(feed_dir, every, batch_files)
 
 
-def stream_daily_revenue(spark: SparkSession, feed_dir: str, table_dir: str, every: str | None = None) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, feed_dir: str, table_dir: str, every: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """Keep revenue, orders and returns per sales day current as new, late and corrected sales arrive."""
-    return DailyRevenue(spark, table_dir).follow(feed_dir, every)
+    return DailyRevenue(spark, table_dir).follow(feed_dir, every, batch_files)
 
 
 def stream_delay_alerts(spark: SparkSession, feed_dir: str, table_dir: str, every: str | None = None) -> DataFrame:
-    """Raise one alert per transaction as soon as a version of it shows nine or more processing days."""
+    """Raise one alert per transaction as soon as a version of it shows nine or more processing days.
+
+    A backlog is one batch here: the files of a delivery need not be in the order of arrival.
+    """
     return DelayAlerts(spark, table_dir).follow(feed_dir, every)
 
 
-def stream_demand_spikes(spark: SparkSession, feed_dir: str, table_dir: str, every: str | None = None) -> DataFrame:
+def stream_demand_spikes(
+    spark: SparkSession, feed_dir: str, table_dir: str, every: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """Keep each SKU's moving averages and stock-out signal current as sales and corrections arrive."""
-    return DemandSpikes(spark, table_dir).follow(feed_dir, every)
+    return DemandSpikes(spark, table_dir).follow(feed_dir, every, batch_files)
 
 
-def stream_web_sessions(spark: SparkSession, feed_dir: str, table_dir: str, every: str | None = None) -> DataFrame:
+def stream_web_sessions(
+    spark: SparkSession, feed_dir: str, table_dir: str, every: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """Group arriving web hits into visits, with their lead source and whether they led to a purchase."""
-    return WebVisits(spark, table_dir).follow(feed_dir, every)
+    return WebVisits(spark, table_dir).follow(feed_dir, every, batch_files)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.exports import with_nulls
@@ -33,23 +33,30 @@ class LiveTable(ABC):
         self.folder = folder
 
     @abstractmethod
-    def writer(self, feed_dir: str) -> DataStreamWriter:
+    def writer(self, reader: DataStreamReader, feed_dir: str) -> DataStreamWriter:
         """The stream from the feed to the stored table."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
 
-    def start(self, feed_dir: str, every: str | None = None) -> StreamingQuery:
-        """Start the stream where the last run ended: once through the files there now, or `every` so often."""
+    def start(self, feed_dir: str, every: str | None = None, batch_files: int | None = None) -> StreamingQuery:
+        """Start the stream where the last run ended: once through the files there now, or `every` so often.
+
+        With `batch_files`, a backlog is worked off in batches of at most that many files, oldest first.
+        """
+        # Without an age limit, a file that is copied in with an old timestamp is still picked up.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if batch_files:
+            reader = reader.option("maxFilesPerTrigger", batch_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(feed_dir).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        writer = self.writer(reader, feed_dir).option("checkpointLocation", f"{self.folder}/checkpoint")
         with _unless_set(self.spark, self.settings):
-            return writer.start()
+            return writer.trigger(**trigger).start()
 
-    def follow(self, feed_dir: str, every: str | None = None) -> DataFrame:
+    def follow(self, feed_dir: str, every: str | None = None, batch_files: int | None = None) -> DataFrame:
         """Run the stream until it has caught up or, with `every`, until it is stopped; then return the table."""
-        self.start(feed_dir, every).awaitTermination()
+        self.start(feed_dir, every, batch_files).awaitTermination()
         return self.read()
 
 
@@ -72,8 +79,8 @@ class BatchedTable(LiveTable):
     def store(self, batch: int, rows: DataFrame) -> None:
         """Bring the stored tables up to date with one batch of the transformed feed."""
 
-    def writer(self, feed_dir: str) -> DataStreamWriter:
-        feed = with_nulls(self.spark.readStream.schema(source_schema(self.source)).parquet(feed_dir), self.source)
+    def writer(self, reader: DataStreamReader, feed_dir: str) -> DataStreamWriter:
+        feed = with_nulls(reader.schema(source_schema(self.source)).parquet(feed_dir), self.source)
         return self.transform(feed).writeStream.outputMode(self.output_mode).foreachBatch(self._store_once)
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:
