@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparing import by_key, plan_of, rows_of
 from tests.made_up import frame
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.joins import Lookup, as_of, join_null_safe, look_up
+from tillhouse.operators.joins import Lookup, as_of, join_null_safe, look_up, possible_matches
 from tillhouse.operators.numbering import INLINE_CODES, encode_values, number_rows
 from tillhouse.operators.picking import commonest_values, greatest_per_key, least_per_key
 from tillhouse.operators.quantiles import MEDIAN, Distribution
@@ -80,6 +80,16 @@ def test_look_up_spreads_a_hot_key_over_all_tasks_and_loses_nothing(spark):
     assert max(Counter(tasks).values()) < len(ids) / 4
 
 
+@pytest.mark.parametrize(("words", "most_kept"), [(1, 20_000), (100, 2_500), (2**22, 1_001)])
+def test_possible_matches_misses_no_key_however_full_its_filter_is(shuffling_spark, words, most_kept):
+    rows = shuffling_spark.range(20_000).selectExpr("id", "concat('TXN-', nullif(id, 0)) AS k")
+    kept = possible_matches(rows, rows.where("id < 1000"), "k", words)
+    assert "BroadcastHashJoin" in plan_of(kept)
+    ids = [no for no, _ in rows_of(kept)]
+    assert ids[:1000] == list(range(1000))
+    assert len(ids) <= most_kept
+
+
 def test_as_of_takes_the_latest_value_on_or_before_the_day(spark):
     days = frame(spark, "k string, day int", [("a", 1), ("a", 2), ("a", 4), ("a", 9), ("b", 9)])
     history = frame(spark, "k string, day int, rate int", [("a", 2, 20), ("a", 5, 50), ("a", 10, 99), ("c", 1, 1)])

@@ -14,6 +14,7 @@ from tests.made_up import FIRST_INSTANT, awkward_sources, sale, source_table
 from tests.stopping import stopped_before_commit
 from tillhouse.streaming import jobs
 from tillhouse.streaming.monitors import FeedQuality
+from tillhouse.streaming.visits import WebVisits
 
 
 class Feed:
@@ -100,6 +101,13 @@ def test_a_late_hit_joins_two_visits_and_a_resent_one_counts_once(feed):
     assert rows_of(feed.run(jobs.stream_web_sessions)) == [(1, FIRST_INSTANT, hit(60)["hit_at"], 3, True, "SEO")]
 
 
+def test_a_batch_of_hits_is_read_only_once(feed):
+    feed.deliver("web_traffic", [{"visitor_id": no, "hit_at": FIRST_INSTANT} for no in range(5)])
+    stream = WebVisits(feed.spark, str(feed.table)).start(str(feed.files))
+    stream.awaitTermination()
+    assert stream.lastProgress.numInputRows == stream.lastProgress.stateOperators[0].numRowsUpdated == 5
+
+
 def test_a_file_with_an_old_timestamp_is_not_skipped(feed):
     feed.deliver("sales_master", [sale("A")])
     feed.run(jobs.stream_feed_quality)

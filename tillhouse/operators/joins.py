@@ -13,6 +13,9 @@ from tillhouse.settings import shuffle_partitions
 # A hot key is split until each piece is at most this fraction of an average shuffle partition.
 PIECES_PER_PARTITION = 4
 
+# A Bloom filter has at most this many words of 64 bits. With 40 million keys, it lets about 6% of other rows pass.
+FILTER_WORDS = 2**22
+
 
 class Lookup:
     """A table with at most one row for each value of its key columns."""
@@ -44,6 +47,19 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame:
     return result
 
 
+def possible_matches(rows: DataFrame, others: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
+    """The rows whose `key` occurs in `others`, null included, and all rows of a few other keys.
+
+    This stands in for a semi join where surplus keys do no harm, and never shuffles `rows`. The keys of `others`
+    are broadcast as a Bloom filter of at most `words` rows, in which each key sets four bits of one word. More
+    keys make the filter less selective, not larger.
+    """
+    word = f"pmod(xxhash64({key}), {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {place}) & 63))" for place in (32, 40, 48, 56))
+    bloom = others.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or({bits}) AS present"))
+    return rows.join(F.broadcast(bloom), F.expr(f"word = {word} AND (({bits}) & ~present) = 0"), "left_semi")
+
+
 def as_of(days: DataFrame, history: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """Give each row of `days` the latest non-null `value` in `history` for its key, on or before its day.
 

@@ -52,7 +52,7 @@ def clean_sales(raw: DataFrame, *, prefer_valid_dates: bool = False) -> DataFram
     """
     if prefer_valid_dates:
         raw = raw.where(valid_date("sale_date").isNotNull())
-    return finish(standardise(latest_versions(raw)))
+    return _finish(_validate(latest_versions(raw)))
 
 
 def ranked_version() -> Column:
@@ -71,24 +71,7 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 
 def standardise(versions: DataFrame) -> DataFrame:
     """Parse, validate and price each version on its own, and drop those without a valid date."""
-    dated = versions.withColumn("sale_date", valid_date("sale_date")).where("sale_date IS NOT NULL")
-    parsed = dated.withColumns(
-        {
-            "quantity": number("quantity"),
-            "unit_price_eur": number("unit_price_eur"),
-            "discount_rejected": discount_rejected(),
-            "discount_code": F.when(~discount_rejected(), F.col("discount_code")),
-            "discount_rate": _mapped("discount_code", DISCOUNT_RATES, otherwise="0D"),
-            "return_status": F.coalesce(whole_number("return_status"), F.lit(0)),
-            "is_wholesale": says_true("is_wholesale"),
-            "postal_code": whole_number("postal_code"),
-            "state_full": _mapped("state_name", STATE_NAMES, otherwise="state_name"),
-        }
-    )
-    postal_code = F.col("postal_code")
-    padded = F.when(postal_code.between(*POSTAL_CODE_RANGE), F.lpad(postal_code.cast("string"), 5, "0"))
-    located = parsed.withColumn("postal_code_clean", F.coalesce(padded, F.lit(INVALID_POSTAL_CODE)))
-    return with_prices(located).drop("postal_code", "state_name", "tax_rate_mwst")
+    return with_prices(_validate(versions))
 
 
 def with_prices(sales: DataFrame) -> DataFrame:
@@ -116,14 +99,35 @@ def fill_gaps(sales: DataFrame) -> DataFrame:
     return sales.fillna(commonest_values(sales, FILLED_COLUMNS))
 
 
-def finish(standardised: DataFrame) -> DataFrame:
+def _validate(versions: DataFrame) -> DataFrame:
+    dated = versions.withColumn("sale_date", valid_date("sale_date")).where("sale_date IS NOT NULL")
+    parsed = dated.withColumns(
+        {
+            "quantity": number("quantity"),
+            "unit_price_eur": number("unit_price_eur"),
+            "discount_rejected": discount_rejected(),
+            "discount_code": F.when(~discount_rejected(), F.col("discount_code")),
+            "discount_rate": _mapped("discount_code", DISCOUNT_RATES, otherwise="0D"),
+            "return_status": F.coalesce(whole_number("return_status"), F.lit(0)),
+            "is_wholesale": says_true("is_wholesale"),
+            "postal_code": whole_number("postal_code"),
+            "state_full": _mapped("state_name", STATE_NAMES, otherwise="state_name"),
+        }
+    )
+    postal_code = F.col("postal_code")
+    padded = F.when(postal_code.between(*POSTAL_CODE_RANGE), F.lpad(postal_code.cast("string"), 5, "0"))
+    located = parsed.withColumn("postal_code_clean", F.coalesce(padded, F.lit(INVALID_POSTAL_CODE)))
+    return located.drop("received_at", "postal_code", "state_name", "tax_rate_mwst")
+
+
+def _finish(validated: DataFrame) -> DataFrame:
     """The steps that need to see all sales: fill gaps and code the managers. Personal text goes here.
 
     The input is read three times, so it is computed once and stored first.
     """
-    sales = materialise(standardised.selectExpr(*SALE_COLUMNS, "regional_manager", "discount_rejected"), "sales")
+    sales = materialise(validated, "sales")
     coded = encode_values(fill_gaps(sales), "regional_manager", "regional_manager_id", row_id="transaction_id")
-    completed = coded.withColumns(
+    completed = with_prices(coded).withColumns(
         {
             "customer_hash": pseudonym(sales.sparkSession, "customer_ref"),
             "internal_note_gdpr": F.lit(REDACTED_NOTE),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import WHITE_SPACE
 from tillhouse.functions.pseudonyms import pseudonym
-from tillhouse.operators.frames import labels, union_all
+from tillhouse.operators.frames import labels, sums, union_all
 from tillhouse.plans.silver import REDACTED_NOTE
 from tillhouse.privacy.erasure import erasure_requests
 
@@ -60,7 +60,9 @@ def audit_tables(
     lines = labels(spark, table_name=tables, personal_columns=personal_columns)
     texts = examine_texts(tables, identifiers).groupBy("table_name")
     checks = (
-        lines.join(texts.agg(F.sum("count").alias("cells_checked"), *finding_counts()), "table_name", "left")
+        union_all([lines, texts.agg(F.sum("count").alias("cells_checked"), *finding_counts())])
+        .groupBy("table_name")
+        .agg(*sums("cells_checked", "personal_columns", *VALUE_CHECKS))
         .fillna(0)
         .unpivot(["table_name", "cells_checked"], ["personal_columns", *VALUE_CHECKS], "check_name", "findings")
     )

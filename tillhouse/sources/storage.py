@@ -68,10 +68,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/scratch/{label}-{unique_name()}"
 
 
-def materialise(rows: DataFrame, label: str) -> DataFrame:
+def materialise(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into scratch space. This cuts the lineage and survives the loss of executors."""
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.partitionBy(list(partition_by)).parquet(path)
     _short_lived.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -94,7 +94,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Write and commit a table in place of any earlier attempt at it, and return it as stored."""
     spark = rows.sparkSession
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    writer.partitionBy(list(partition_by)).parquet(path)
     commit(spark, path, rows.schema)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import as_eur, exact_sum
 from tillhouse.incremental.ledger import SalesLedger
 from tillhouse.operators.frames import sums, union_all
+from tillhouse.operators.joins import possible_matches
 from tillhouse.operators.picking import greatest_per_key
 from tillhouse.plans.demand import UNIT_PARTS, unit_sums, with_signals
 from tillhouse.sources.batches import BatchTable, KeyedTable
@@ -55,7 +56,7 @@ class DailyRevenue(BatchedTable):
 class DemandSpikes(BatchedTable):
     """Each SKU's latest selling day with its moving averages and stock-out signal.
 
-    A batch stores how it moved the units of each SKU and day, and recomputes the signal of only those SKUs.
+    A batch stores how it moved the units of each SKU and day, and recomputes the signal of those SKUs.
     """
 
     source = "sales_master"
@@ -76,8 +77,7 @@ class DemandSpikes(BatchedTable):
         )
         touched = self.moves.append(batch, moved).select("product_sku").distinct()
         selling_days = (
-            self.moves.read()
-            .join(touched, "product_sku", "left_semi")
+            possible_matches(self.moves.read(), touched, "product_sku")
             .groupBy("product_sku", "sale_date")
             .agg(*sums("sales", *UNIT_PARTS))
             .where("sales > 0")

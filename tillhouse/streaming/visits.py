@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.visits import GAP_MICROSECONDS, merge_pieces, usable_hits, visit_pieces
 from tillhouse.sources.batches import KeyedTable
+from tillhouse.sources.storage import materialise, short_lived_scratch
 from tillhouse.streaming.live import LARGE_STATE_SETTINGS, BatchedTable, first_arrivals
 
 _SCHEMA = (
@@ -37,15 +38,13 @@ class WebVisits(BatchedTable):
         return first_arrivals(hits, hits.columns)
 
     def store(self, batch: int, rows: DataFrame) -> None:
-        pieces = visit_pieces(rows).persist()
-        try:
-            earliest = pieces.agg(F.min(F.unix_micros("first_hit_at"))).collect()[0][0] or 0
+        with short_lived_scratch(self.spark):
+            pieces = materialise(visit_pieces(rows), "pieces")
+            earliest = pieces.agg(F.min(F.unix_micros("first_hit_at"))).first()[0] or 0
             # A visit's end only moves forward, so older visits can be left out before the log is resolved.
             recent = self.visits.read(where=F.expr(f"last_hit_at >= timestamp_micros({earliest - GAP_MICROSECONDS})"))
             touched = recent.join(pieces.select("visitor_id").distinct(), "visitor_id", "left_semi")
             self.visits.update(batch, removed=touched, written=merge_pieces(union_all([touched, pieces])))
-        finally:
-            pieces.unpersist()
 
     def read(self) -> DataFrame:
         return self.visits.read().select(
