@@ -11,7 +11,7 @@ from tests.made_up import raw_sales, sale, write_sources
 from tests.stopping import stopped_before_commit
 from tillhouse.errors import BatchOrderError
 from tillhouse.incremental.customers import GrowingCustomers
-from tillhouse.incremental.jobs import publish_delivery, silver_incremental_upsert
+from tillhouse.incremental.jobs import publish_delivery, publish_landed_files, silver_incremental_upsert
 from tillhouse.incremental.ledger import SalesLedger
 from tillhouse.incremental.restatement import PublishedSales
 from tillhouse.plans.silver import standardise
@@ -98,3 +98,15 @@ def test_an_erased_customer_stays_erased_when_the_month_is_restated(spark, tmp_p
         publish_delivery(spark, write_sources(tmp_path / str(edition), **sources), f"{tmp_path}/table", edition)
     sales = PublishedSales(spark, f"{tmp_path}/table").table.read()
     assert by_key(sales, "transaction_id", "customer_ref") == {"A": None, "B": None, "C": "stayer"}
+
+
+def test_landed_files_are_cleaned_and_published(spark, empty_dir, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.csv").write_text("transaction_id,sale_date,customer_feedback\nA,2024-1-1,4.0\nB,2024-1-1,1,surplus")
+    (landing / "b.csv").write_text("unit_price_eur,quantity,sale_date,transaction_id\n100,2,2024-02-01,C")
+    publish_landed_files(spark, str(landing), empty_dir, f"{tmp_path}/table", edition=1)
+    sales = PublishedSales(spark, f"{tmp_path}/table").table.read()
+    assert rows_of(sales.select("transaction_id", "customer_feedback", "revenue_eur")) == [
+        ("A", 4, None), ("C", None, 238.0),
+    ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -12,7 +13,14 @@ from tests.made_up import raw_sales, sale
 from tests.plain_csv import read_with_python, summarise_with_python
 from tillhouse.errors import SourceError
 from tillhouse.sources.exports import read_source, write_csv
-from tillhouse.sources.landing import BYTE_ORDER_MARK, accepted_records, file_summary, ingest_files, quarantined_records
+from tillhouse.sources.landing import (
+    BYTE_ORDER_MARK,
+    SALES_FIELDS,
+    accepted_records,
+    file_summary,
+    ingest_files,
+    quarantined_records,
+)
 
 ODD_FILES = {
     "empty.csv": "",
@@ -39,6 +47,15 @@ def test_csv_columns_are_matched_by_header_and_typed(spark, tmp_path):
     assert rows_of(read_source(spark, str(tmp_path), "stock_levels")) == [(None, None, None, 3), ("A", None, -1, 4)]
 
 
+def test_an_older_export_has_short_headers_and_arrived_when_its_file_was_written(spark, tmp_path):
+    row = sale("A")
+    header = [{"sale_date": "Date", "state_name": "State"}.get(name, name.title()) for name in SALES_FIELDS]
+    export = tmp_path / "sales_master.csv"
+    export.write_text(",".join(header) + "\n" + ",".join(str(row.get(name, "")) for name in SALES_FIELDS))
+    os.utime(export, (0, row["received_at"].timestamp()))
+    assert rows_of(read_source(spark, str(tmp_path), "sales_master")) == rows_of(raw_sales(spark, row))
+
+
 def test_a_missing_source_or_column_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="exchange_rates is missing"):
         read_source(spark, str(tmp_path), "exchange_rates")

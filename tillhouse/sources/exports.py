@@ -28,6 +28,9 @@ CSV_DIALECT = {
 }
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Headers that older CSV exports use for two of the declared columns.
+SHORT_HEADERS = {"date": "sale_date", "state": "state_name"}
+
 _WHOLE_NUMBER_TYPES = ("int", "bigint")
 
 
@@ -61,6 +64,14 @@ def with_nulls(rows: DataFrame, name: str) -> DataFrame:
     return rows.selectExpr(*(na_to_null_sql(column) if kind == "string" else column for column, kind in columns))
 
 
+def with_whole_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """Read the text in the integer columns of source `name`. Spreadsheets write 3 as `3.0`; junk becomes null."""
+    integers = {column: kind for column, kind in SOURCE_COLUMNS[name].items() if kind in _WHOLE_NUMBER_TYPES}
+    return rows.withColumns(
+        {column: F.regexp_replace(column, r"\.0*\z", "").try_cast(kind) for column, kind in integers.items()}
+    )
+
+
 def profile_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     """For every column of every source: the source's rows and columns, and the column's missing values."""
     return union_all(_profile(name, rows) for name, rows in sources.items())
@@ -82,17 +93,19 @@ def _read_parquet_source(spark: SparkSession, path: str, name: str) -> DataFrame
 
 
 def _read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Columns are matched by their header. Whole numbers are read as text first, so that `3.0` is 3."""
-    header = read_csv(spark, path).columns
-    _require_columns(name, path, header)
+    """Columns are matched by their header. An export without arrival stamps arrived when its file was written."""
     declared = SOURCE_COLUMNS[name]
-    whole_numbers = {column: kind for column, kind in declared.items() if kind in _WHOLE_NUMBER_TYPES}
-    read_as = {**declared, **dict.fromkeys(whole_numbers, "string")}
-    schema = ", ".join(f"`{column}` {read_as.get(column.lower(), 'string')}" for column in header)
-    casts = {
-        column: F.regexp_replace(column, r"\.0*\z", "").try_cast(kind) for column, kind in whole_numbers.items()
-    }
-    return read_csv(spark, path, schema).withColumns(casts)
+    header = [title.lower() for title in read_csv(spark, path).columns]
+    renamed = {short: column for short, column in SHORT_HEADERS.items() if column not in header}
+    columns = [renamed.get(title, title) for title in header]
+    _require_columns(name, path, [*columns, "received_at"])
+
+    read_as = {column: kind for column, kind in declared.items() if kind not in _WHOLE_NUMBER_TYPES}
+    schema = ", ".join(f"`{title}` {read_as.get(renamed.get(title, title), 'string')}" for title in header)
+    rows = read_csv(spark, path, schema)
+    if "received_at" not in columns:
+        rows = rows.withColumn("received_at", F.col("_metadata.file_modification_time"))
+    return with_whole_numbers(rows.withColumnsRenamed(renamed), name)
 
 
 def _require_columns(name: str, path: str, found: Sequence[str]) -> None:

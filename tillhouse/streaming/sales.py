@@ -6,11 +6,13 @@ ledger and update themselves from the signed changes of each batch. No row is ev
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_eur, exact_sum
-from tillhouse.incremental.ledger import SalesLedger
+from tillhouse.incremental.ledger import LEDGER_COLUMNS, SalesLedger
 from tillhouse.operators.frames import sums, union_all
 from tillhouse.operators.joins import possible_matches
 from tillhouse.operators.picking import greatest_per_key
@@ -22,28 +24,41 @@ _TOTAL = "decimal(38,2)"
 _SIGNALS = "product_sku string, last_sale_date date, units_sold double, ma_7d double, ma_30d double, oos_risk boolean"
 
 
-class DailyRevenue(BatchedTable):
-    """Orders, revenue, VAT and returns per sales day. With one row per day, the table is stored whole each time."""
+class LedgerTable(BatchedTable):
+    """A live table that merges each batch of raw sales into its own ledger and follows the changes."""
 
     source = "sales_master"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.ledger = SalesLedger(spark, f"{folder}/ledger")
-        schema = f"sale_date date, orders bigint, revenue_eur {_TOTAL}, vat_eur {_TOTAL}, returns bigint"
-        self.last_written = BatchTable(spark, f"{folder}/days", schema)
+
+    @abstractmethod
+    def adjust(self, batch: int, changes: DataFrame) -> None:
+        """Update the stored tables by the sales that the batch added (`sign` 1) and took back (-1)."""
+
+    def transform(self, feed: DataFrame) -> DataFrame:
+        return feed.selectExpr(*LEDGER_COLUMNS)
 
     def store(self, batch: int, rows: DataFrame) -> None:
         self.ledger.apply(batch, rows)
-        moves = (
-            self.ledger.changes([batch])
-            .groupBy("sale_date")
-            .agg(
-                F.sum("sign").alias("orders"),
-                exact_sum("revenue_eur * sign").alias("revenue_eur"),
-                exact_sum("vat_amount * sign").alias("vat_eur"),
-                F.expr("sum(return_status * sign) AS returns"),
-            )
+        self.adjust(batch, self.ledger.changes([batch]))
+
+
+class DailyRevenue(LedgerTable):
+    """Orders, revenue, VAT and returns per sales day. With one row per day, the table is stored whole each time."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        schema = f"sale_date date, orders bigint, revenue_eur {_TOTAL}, vat_eur {_TOTAL}, returns bigint"
+        self.last_written = BatchTable(spark, f"{folder}/days", schema)
+
+    def adjust(self, batch: int, changes: DataFrame) -> None:
+        moves = changes.groupBy("sale_date").agg(
+            F.sum("sign").alias("orders"),
+            exact_sum("revenue_eur * sign").alias("revenue_eur"),
+            exact_sum("vat_amount * sign").alias("vat_eur"),
+            F.expr("sum(return_status * sign) AS returns"),
         )
         days = union_all([self.last_written.read_newest(), moves]).groupBy("sale_date")
         totals = days.agg(*sums("orders", "revenue_eur", "vat_eur", "returns"))
@@ -53,27 +68,24 @@ class DailyRevenue(BatchedTable):
         return self.last_written.read_newest().withColumns({name: as_eur(name) for name in ("revenue_eur", "vat_eur")})
 
 
-class DemandSpikes(BatchedTable):
+class DemandSpikes(LedgerTable):
     """Each SKU's latest selling day with its moving averages and stock-out signal.
 
     A batch stores how it moved the units of each SKU and day, and recomputes the signal of those SKUs.
     """
 
-    source = "sales_master"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.ledger = SalesLedger(spark, f"{folder}/ledger")
         moves = "product_sku string, sale_date date, sales bigint, whole bigint, billionths bigint"
         self.moves = BatchTable(spark, f"{folder}/moves", moves)
         self.signals = KeyedTable(spark, f"{folder}/signals", _SIGNALS, keys=["product_sku"])
         self.last_written = self.signals.log
 
-    def store(self, batch: int, rows: DataFrame) -> None:
-        self.ledger.apply(batch, rows)
-        changes = self.ledger.changes([batch]).where("product_sku IS NOT NULL")
-        moved = changes.groupBy("product_sku", "sale_date").agg(
-            F.sum("sign").alias("sales"), *unit_sums("quantity * sign")
+    def adjust(self, batch: int, changes: DataFrame) -> None:
+        moved = (
+            changes.where("product_sku IS NOT NULL")
+            .groupBy("product_sku", "sale_date")
+            .agg(F.sum("sign").alias("sales"), *unit_sums("quantity * sign"))
         )
         touched = self.moves.append(batch, moved).select("product_sku").distinct()
         selling_days = (
