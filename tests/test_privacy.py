@@ -12,7 +12,7 @@ from tests.made_up import frame, raw_sales, sale, source, write_sources
 from tests.stopping import Stopped
 from tillhouse.privacy.audit import audit_tables, known_identifiers
 from tillhouse.privacy.jobs import customer_erasure, gdpr_pseudonymise, gdpr_status_board
-from tillhouse.sources import months
+from tillhouse.sources.months import MonthlyTable
 
 
 def test_a_stopped_erasure_is_finished_by_the_next_run_and_leaves_no_trace_in_any_file(spark, tmp_path):
@@ -30,7 +30,7 @@ def test_a_stopped_erasure_is_finished_by_the_next_run_and_leaves_no_trace_in_an
         ],
     )
     table_dir = tmp_path / "table"
-    with mock.patch.object(months, "withdraw_table", side_effect=Stopped), pytest.raises(Stopped):
+    with mock.patch.object(MonthlyTable, "_record_nothing_pending", side_effect=Stopped), pytest.raises(Stopped):
         customer_erasure(spark, source_dir, str(table_dir))
     erased = customer_erasure(spark, source_dir, str(table_dir))
     assert rows_of(erased.select("transaction_id", "erased", "revenue_eur")) == [

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.frames import labels
-from tillhouse.sources.storage import is_committed, read_table, withdraw_table, write_table
+from tillhouse.sources.storage import is_committed, read_table, write_table
 
 MONTH = "sale_month"
 
@@ -58,9 +58,12 @@ class MonthlyTable:
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.path)
         for (emptied,) in months.join(rows.select(MONTH).distinct(), MONTH, "left_anti").collect():
             rows.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{self.path}/{MONTH}={emptied.isoformat()}")
-        # The saved rows are personal data and must not outlive their purpose.
-        withdraw_table(self.spark, self._pending_months)
-        withdraw_table(self.spark, self._pending_rows)
+        self._record_nothing_pending()
+
+    def _record_nothing_pending(self) -> None:
+        """The saved rows are personal data, which a later erasure must not leave behind."""
+        for path in (self._pending_months, self._pending_rows):
+            self.spark.range(0).write.mode("overwrite").parquet(path)
 
 
 def _by_month(rows: DataFrame) -> DataFrame:

@@ -99,9 +99,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def withdraw_table(spark: SparkSession, path: str) -> None:
-    """Leave the table at `path` without rows and uncommitted, so that nothing relies on it until it is rewritten."""
-    spark.range(0).write.mode("overwrite").parquet(path)
+def announce_table(spark: SparkSession, folder: str) -> str:
+    """Make a new, uncommitted entry under `folder`, which shows that work has begun, and return its path."""
+    path = f"{folder}/{unique_name()}"
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+    return path
 
 
 def commit(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -122,6 +125,12 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{COMMIT_MARKER}")
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of everything directly under `folder`."""
+    files, pattern = _locate(spark, f"{folder}/*")
+    return sorted(child.getPath().getName() for child in files.globStatus(pattern) or ())
+
+
 def committed_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the complete tables directly under `folder`."""
     files, pattern = _locate(spark, f"{folder}/*/{COMMIT_MARKER}")
