@@ -77,7 +77,7 @@ def test_look_up_spreads_a_hot_key_over_all_tasks_and_loses_nothing(spark):
     ids, found, tasks = zip(*rows_of(joined), strict=True)
     assert ids == tuple(range(12_000))
     assert found == tuple(0 if no % 2 == 0 else -no if no < 9_000 else None for no in ids)
-    assert max(Counter(tasks).values()) < len(ids) / 4
+    assert max(Counter(tasks).values()) < len(ids) / 7
 
 
 @pytest.mark.parametrize(("words", "most_kept"), [(1, 20_000), (100, 2_500), (2**22, 1_001)])

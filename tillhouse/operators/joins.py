@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import union_all
 from tillhouse.settings import shuffle_partitions
 
-# A hot key is split until each piece is at most this fraction of an average shuffle partition.
-PIECES_PER_PARTITION = 4
+# A key is hot if this many of its size would overfill an average shuffle partition.
+HOT_KEYS_PER_PARTITION = 4
 
 # A Bloom filter has at most this many words of 64 bits. With 40 million keys, it lets about 6% of other rows pass.
 FILTER_WORDS = 2**22
@@ -36,14 +36,14 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame:
     """Add the other columns of each lookup table to `rows`, as null-safe left joins.
 
     A table under the session's broadcast threshold needs no shuffle. With a larger one, the rows of hot keys
-    are spread over many tasks by `spread_by`, the comma-separated columns that tell the rows of a key apart.
+    are spread over all tasks by `spread_by`, the comma-separated columns that tell the rows of a key apart.
     """
     result = rows
     for lookup in lookups:
         if _will_be_broadcast(lookup.table):
             result = join_null_safe(result, lookup.table, lookup.keys, "left")
         else:
-            result = _salted_join(result, lookup, _hot_keys(rows, lookup.keys), spread_by)
+            result = _spread_join(result, lookup, _hot_keys(rows, lookup.keys), spread_by)
     return result
 
 
@@ -78,20 +78,28 @@ def _will_be_broadcast(table: DataFrame) -> bool:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more than 1/n of the rows, hence fewer than n of them, and the pieces each needs."""
-    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    """The keys with more than 1/n of the rows, hence fewer than n of them, each marked as `hot`."""
+    most_keys = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     all_rows = rows.agg(F.count("*")).scalar()
-    pieces = F.ceil(F.try_divide(F.count("*") * all_pieces, all_rows)).cast("int")
-    return rows.groupBy(*keys).agg(pieces.alias("pieces")).where("pieces > 1")
+    return rows.groupBy(*keys).agg((F.count("*") * most_keys > all_rows).alias("hot")).where("hot")
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, spread_by: str) -> DataFrame:
-    """The hash of the keys leads the join condition because it sorts much faster than ids with a common prefix."""
+def _spread_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, spread_by: str) -> DataFrame:
+    """Rows of hot keys get their values by broadcast, and so can go anywhere in the shuffle that serves the rest.
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = join_null_safe(side, F.broadcast(hot_keys), lookup.keys, "left")
-        return marked.selectExpr(*side.columns, f"xxhash64({', '.join(lookup.keys)}) AS key_hash", f"{salt} AS salt")
-
-    left = salted(rows, f"int(pmod(xxhash64({spread_by}), coalesce(pieces, 1)))")
-    right = salted(lookup.table, "explode(sequence(0, coalesce(pieces, 1) - 1))")
-    return join_null_safe(left, right, ["key_hash", "salt", *lookup.keys], "left").drop("key_hash", "salt")
+    The hash leads the join condition because it sorts much faster than ids with a common prefix.
+    """
+    keys = lookup.keys
+    hot_names = {name: f"hot_{name}" for name in lookup.table.columns if name not in keys}
+    hot_values = join_null_safe(lookup.table, F.broadcast(hot_keys), keys, "left_semi").withColumnsRenamed(hot_names)
+    marked = join_null_safe(rows, F.broadcast(hot_keys), keys, "left")
+    served = join_null_safe(marked, F.broadcast(hot_values), keys, "left")
+
+    key_hash = f"xxhash64({', '.join(keys)})"
+    joined = join_null_safe(
+        served.selectExpr("*", f"if(hot, xxhash64({spread_by}), {key_hash}) AS route"),
+        lookup.table.selectExpr("*", f"{key_hash} AS route"),
+        ["route", *keys],
+        "left",
+    )
+    return joined.selectExpr(*rows.columns, *(f"coalesce({hot}, {name}) AS {name}" for name, hot in hot_names.items()))
