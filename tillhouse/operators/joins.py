@@ -43,7 +43,7 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame:
         if _will_be_broadcast(lookup.table):
             result = join_null_safe(result, lookup.table, lookup.keys, "left")
         else:
-            result = _spread_join(result, lookup, _hot_keys(rows, lookup.keys), spread_by)
+            result = _spread_join(result, lookup, find_hot_keys(rows, lookup.keys), spread_by)
     return result
 
 
@@ -77,7 +77,7 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more than 1/n of the rows, hence fewer than n of them, each marked as `hot`."""
     most_keys = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     all_rows = rows.agg(F.count("*")).scalar()

@@ -35,6 +35,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` with its file system spelt out, so that it means the same on every machine."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It appears by a rename, so it is whole or absent."""
+    files, location = _locate(spark, path)
+    draft = location.suffix(f".{unique_name()}")
+    stream = files.create(draft)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+    if not files.rename(draft, location):
+        raise OSError(f"Could not create {path}")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of a file, or of all files under a folder."""
     files, location = _locate(spark, path)
@@ -108,16 +127,8 @@ def announce_table(spark: SparkSession, folder: str) -> str:
 
 
 def commit(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Mark the table at `path` as complete. The marker appears by a rename, so it is whole or absent."""
-    files, marker = _locate(spark, f"{path}/{COMMIT_MARKER}")
-    draft = marker.suffix(f".{unique_name()}")
-    stream = files.create(draft)
-    try:
-        stream.write(bytearray(schema.json().encode()))
-    finally:
-        stream.close()
-    if not files.rename(draft, marker):
-        raise OSError(f"Could not commit the table at {path}")
+    """Mark the table at `path` as complete."""
+    write_file(spark, f"{path}/{COMMIT_MARKER}", schema.json().encode())
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
