@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,14 @@ RELATIVE_TOLERANCE = 1e-12
 ABSOLUTE_TOLERANCE = 1e-9
 
 
+class Scan(NamedTuple):
+    """What one file scan of an executed query read."""
+
+    path: str
+    rows: int
+    tasks: int
+
+
 def run_sql(source_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the Parquet files in `source_dir`, as views of their names."""
     with duckdb.connect() as connection:
@@ -55,6 +65,25 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def file_scans(frame: DataFrame) -> list[Scan]:
+    """Run the query, and return its file scans with the rows that got past the files' own statistics."""
+    frame.collect()
+    return list(_scans_under(frame._jdf.queryExecution().executedPlan()))
+
+
+def _scans_under(node) -> Iterator[Scan]:
+    kind = node.getClass().getSimpleName()
+    if kind == "FileSourceScanExec":
+        path = node.relation().location().rootPaths().mkString(",")
+        yield Scan(path, node.metrics().apply("numOutputRows").value(), node.inputRDD().getNumPartitions())
+    elif kind == "AdaptiveSparkPlanExec":
+        yield from _scans_under(node.executedPlan())
+    elif kind.endswith("QueryStageExec"):
+        yield from _scans_under(node.plan())
+    for index in range(node.children().size()):
+        yield from _scans_under(node.children().apply(index))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Sorted by the exact columns first, so that rounding noise cannot change the order."""
     rows = list(zip(*(column.to_pylist() for column in table.columns), strict=True))

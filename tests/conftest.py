@@ -43,13 +43,21 @@ def shuffling_spark(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_dir() -> str:
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return folder
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(data_dir: str) -> str:
+    return f"{data_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_dir: str) -> str:
+    return f"{data_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")

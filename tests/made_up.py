@@ -83,7 +83,7 @@ def raw_sales(spark: SparkSession, *rows: dict) -> DataFrame:
 
 
 def write_sources(folder: Path, **rows: Sequence[dict]) -> str:
-    """A source folder with all nine sources; those not given are empty."""
+    """A source folder with all sources; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for name in SOURCE_COLUMNS:
         pq.write_table(source_table(name, rows.get(name, [])), folder / f"{name}.parquet")
@@ -198,4 +198,15 @@ def awkward_sources(seed: int = 1) -> dict[str, list[dict]]:
             lead_source=[*sources, None, None],
             product_sku=skus,
         ),
+        "supplier_terms": draw(
+            25, product_sku=skus, valid_from=[*days[::50], date(2026, 1, 1), None], lead_time_days=[-1, 0, 3, 9, None]
+        ),
+        "goods_receipts": draw(
+            60,
+            receipt_id=[1, 2, None],
+            product_sku=skus,
+            ordered_on=some_days,
+            received_on=[*some_days, date(2026, 1, 1)],
+            received_qty=[-3, 0, 40, 2_000_000_000, None],
+        ),
     }

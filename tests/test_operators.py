@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tests.comparing import by_key, plan_of, rows_of
 from tests.made_up import frame
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.joins import Lookup, as_of, join_null_safe, look_up, possible_matches
-from tillhouse.operators.numbering import INLINE_CODES, encode_values, number_rows
-from tillhouse.operators.picking import commonest_values, greatest_per_key, least_per_key
+from tillhouse.operators.joins import Lookup, as_of, join_null_safe, look_up
+from tillhouse.operators.numbering import encode_values, number_rows
+from tillhouse.operators.picking import commonest_of, greatest_per_key, least_per_key, value_counts
 from tillhouse.operators.quantiles import MEDIAN, Distribution
 
 
@@ -32,12 +32,12 @@ def test_picking_reduces_each_key_before_the_shuffle(spark):
 
 def test_commonest_value_skips_nulls_and_takes_the_smallest_of_a_tie(spark):
     rows = frame(spark, "a string, b string", [("y", None), ("x", None), (None, None), (None, None)])
-    assert commonest_values(rows, ["a", "b"]) == {"a": "x"}
+    assert commonest_of(value_counts(rows, ["a", "b"])) == {"a": "x"}
 
 
 def test_commonest_value_forgets_rows_that_were_taken_back(spark):
     rows = frame(spark, "a string, sign int", [("x", 1), ("x", 1), ("x", -1), ("x", -1), ("y", 1)])
-    assert commonest_values(rows, ["a"], weight="sign") == {"a": "y"}
+    assert commonest_of(value_counts(rows, ["a"], weight="sign")) == {"a": "y"}
 
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark):
@@ -51,7 +51,7 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
     assert len(numbered.inputFiles()) > 4
 
 
-@pytest.mark.parametrize("count", [0, 3, INLINE_CODES + 50])
+@pytest.mark.parametrize("count", [0, 3, 306])
 def test_values_are_coded_by_their_place_in_code_point_order(spark, count):
     names = ["\U0001d400", "ｚ", "Z", *(f"name {no}" for no in range(count))][:count]
     rows = frame(spark, "no int, name string", enumerate([None, *names, *names]))
@@ -80,14 +80,9 @@ def test_look_up_spreads_a_hot_key_over_all_tasks_and_loses_nothing(spark):
     assert max(Counter(tasks).values()) < len(ids) / 7
 
 
-@pytest.mark.parametrize(("words", "most_kept"), [(1, 20_000), (100, 2_500), (2**22, 1_001)])
-def test_possible_matches_misses_no_key_however_full_its_filter_is(shuffling_spark, words, most_kept):
-    rows = shuffling_spark.range(20_000).selectExpr("id", "concat('TXN-', nullif(id, 0)) AS k")
-    kept = possible_matches(rows, rows.where("id < 1000"), "k", words)
-    assert "BroadcastHashJoin" in plan_of(kept)
-    ids = [no for no, _ in rows_of(kept)]
-    assert ids[:1000] == list(range(1000))
-    assert len(ids) <= most_kept
+def test_coded_names_stay_out_of_the_plan(spark):
+    coded = encode_values(frame(spark, "no int, name string", [(1, "Mara Muster")]), "name", "code", row_id="no")
+    assert "Muster" not in plan_of(coded)
 
 
 def test_as_of_takes_the_latest_value_on_or_before_the_day(spark):

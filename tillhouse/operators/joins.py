@@ -13,8 +13,9 @@ from tillhouse.settings import shuffle_partitions
 # A key is hot if this many of its size would overfill an average shuffle partition.
 HOT_KEYS_PER_PARTITION = 4
 
-# A Bloom filter has at most this many words of 64 bits. With 40 million keys, it lets about 6% of other rows pass.
-FILTER_WORDS = 2**22
+# Hot keys are spotted in this share of the rows. That only decides where rows are sent, never what comes out.
+SPOTTING_SHARE = 0.01
+MIN_SIGHTINGS = 5
 
 
 class Lookup:
@@ -38,26 +39,31 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame:
     A table under the session's broadcast threshold needs no shuffle. With a larger one, the rows of hot keys
     are spread over all tasks by `spread_by`, the comma-separated columns that tell the rows of a key apart.
     """
-    result = rows
+    large = [lookup for lookup in lookups if not _will_be_broadcast(lookup.table)]
+    hot = dict(zip(large, hot_key_tests(rows, *(lookup.keys for lookup in large)), strict=True))
     for lookup in lookups:
-        if _will_be_broadcast(lookup.table):
-            result = join_null_safe(result, lookup.table, lookup.keys, "left")
+        if (is_hot := hot.get(lookup)) is None:
+            rows = join_null_safe(rows, lookup.table, lookup.keys, "left")
         else:
-            result = _spread_join(result, lookup, find_hot_keys(rows, lookup.keys), spread_by)
-    return result
+            rows = _spread_join(rows, lookup, is_hot, spread_by)
+    return rows
 
 
-def possible_matches(rows: DataFrame, others: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
-    """The rows whose `key` occurs in `others`, null included, and all rows of a few other keys.
+def hot_key_tests(rows: DataFrame, *key_lists: Sequence[str]) -> list[Column]:
+    """For each list of key columns, a test of whether a row's key is hot in `rows`. One pass serves them all.
 
-    This stands in for a semi join where surplus keys do no harm, and never shuffles `rows`. The keys of `others`
-    are broadcast as a Bloom filter of at most `words` rows, in which each key sets four bits of one word. More
-    keys make the filter less selective, not larger.
+    A hot key has more than 1/n of the rows, so a test holds fewer than n hashes, a few for each shuffle partition.
     """
-    word = f"pmod(xxhash64({key}), {words})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {place}) & 63))" for place in (32, 40, 48, 56))
-    bloom = others.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or({bits}) AS present"))
-    return rows.join(F.broadcast(bloom), F.expr(f"word = {word} AND (({bits}) & ~present) = 0"), "left_semi")
+    if not key_lists:
+        return []
+    hashes = [f"xxhash64({', '.join(keys)})" for keys in key_lists]
+    sightings = rows.selectExpr(*(f"{key} AS key_{no}" for no, key in enumerate(hashes))).sample(SPOTTING_SHARE, seed=0)
+    counted = sightings.select(F.posexplode(F.array(*sightings.columns))).groupBy("pos", "col").count()
+    most_keys = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    hot_from = F.greatest(counted.agg(F.sum("count")).scalar() / (most_keys * len(hashes)), F.lit(MIN_SIGHTINGS))
+    hot = counted.where(F.col("count") > hot_from).collect()
+    listed = (", ".join(f"{value}L" for place, value, _ in hot if place == no) for no in range(len(hashes)))
+    return [F.expr(f"{key} IN ({values})" if values else "false") for key, values in zip(hashes, listed, strict=True)]
 
 
 def as_of(days: DataFrame, history: DataFrame, key: str, day: str, value: str) -> DataFrame:
@@ -77,28 +83,19 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more than 1/n of the rows, hence fewer than n of them, each marked as `hot`."""
-    most_keys = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    all_rows = rows.agg(F.count("*")).scalar()
-    return rows.groupBy(*keys).agg((F.count("*") * most_keys > all_rows).alias("hot")).where("hot")
-
-
-def _spread_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, spread_by: str) -> DataFrame:
+def _spread_join(rows: DataFrame, lookup: Lookup, is_hot: Column, spread_by: str) -> DataFrame:
     """Rows of hot keys get their values by broadcast, and so can go anywhere in the shuffle that serves the rest.
 
     The hash leads the join condition because it sorts much faster than ids with a common prefix.
     """
     keys = lookup.keys
     hot_names = {name: f"hot_{name}" for name in lookup.table.columns if name not in keys}
-    hot_values = join_null_safe(lookup.table, F.broadcast(hot_keys), keys, "left_semi").withColumnsRenamed(hot_names)
-    marked = join_null_safe(rows, F.broadcast(hot_keys), keys, "left")
-    served = join_null_safe(marked, F.broadcast(hot_values), keys, "left")
+    served = join_null_safe(rows, F.broadcast(lookup.table.where(is_hot).withColumnsRenamed(hot_names)), keys, "left")
 
-    key_hash = f"xxhash64({', '.join(keys)})"
+    key_hash = F.xxhash64(*keys)
     joined = join_null_safe(
-        served.selectExpr("*", f"if(hot, xxhash64({spread_by}), {key_hash}) AS route"),
-        lookup.table.selectExpr("*", f"{key_hash} AS route"),
+        served.withColumn("route", F.when(is_hot, F.expr(f"xxhash64({spread_by})")).otherwise(key_hash)),
+        lookup.table.withColumn("route", key_hash),
         ["route", *keys],
         "left",
     )

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.sources.storage import materialise
 
-# Up to this many distinct values are coded from a list inside the plan; more are numbered and joined.
-INLINE_CODES = 256
-
 # `monotonically_increasing_id` is documented to hold the partition above 33 bits of row position.
 _POSITION_BITS = 33
 
@@ -36,14 +33,12 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int
     return ordered.withColumn(name, F.col(name) + shift)
 
 
-def encode_values(rows: DataFrame, column: str, name: str, row_id: str) -> DataFrame:
-    """Add `name`: the position from 0 of the row's text among the sorted distinct texts, -1 for null."""
-    distinct = rows.select(column).where(F.col(column).isNotNull()).distinct()
-    few = [value for (value,) in distinct.limit(INLINE_CODES + 1).collect()]
-    if len(few) <= INLINE_CODES:
-        position = F.array_position(F.lit(sorted(few)).cast("array<string>"), F.col(column)) - 1
-        coded = rows.withColumn(name, position)
-    else:
-        codes = number_rows(distinct, [column], name, start=0)
-        coded = look_up(rows, Lookup(codes, column), spread_by=row_id)
+def encode_values(rows: DataFrame, column: str, name: str, row_id: str, distinct: DataFrame | None = None) -> DataFrame:
+    """Add `name`: the position from 0 of the row's text among the sorted distinct texts, -1 for null.
+
+    A caller that has the `distinct` texts, as a table of one column, saves a pass over the rows. The texts stay in
+    tables and never enter a query plan, so they may be personal data.
+    """
+    texts = (rows.select(column).distinct() if distinct is None else distinct.toDF(column)).dropna()
+    coded = look_up(rows, Lookup(number_rows(texts, [column], name, start=0), column), spread_by=row_id)
     return coded.withColumn(name, F.coalesce(name, F.lit(-1)).cast("int"))

@@ -28,21 +28,23 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[s
     return _first_per_key(rows, keys, ranked_by, "DESC")
 
 
-def commonest_values(rows: DataFrame, names: Sequence[str], weight: str | None = None) -> dict[str, str]:
-    """The most frequent non-null value of each text column, the smallest on a tie, found in one pass.
+def value_counts(rows: DataFrame, names: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The `count` of each non-null `value` by the `name` of its text column, from one pass over the rows.
 
-    A row counts once, or as often as its `weight` column says. A column without any value has no entry.
+    A row counts once, or as often as its `weight` column says.
     """
-    counts = (
+    return (
         rows.selectExpr(*names, f"{weight or 1} AS weight")
         .unpivot("weight", list(names), "name", "value")
         .where("value IS NOT NULL")
         .groupBy("name", "value")
         .agg(F.sum("weight").alias("count"))
-        .where("count > 0")
     )
-    winners = counts.groupBy("name").agg(F.expr("min_by(value, struct(-count, value))"))
-    return dict(winners.collect())
+
+
+def commonest_of(counts: DataFrame) -> dict[str, str]:
+    """The most frequent value of each column in `value_counts`, the smallest on a tie. An empty column has none."""
+    return dict(counts.where("count > 0").groupBy("name").agg(F.expr("min_by(value, struct(-count, value))")).collect())
 
 
 def _first_per_key(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str], direction: str) -> DataFrame:
