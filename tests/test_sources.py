@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 import os
+import random
 from collections import Counter
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import rows_of
+from tests.comparing import file_scans, rows_of
 from tests.made_up import raw_sales, sale
-from tests.plain_csv import read_with_python, summarise_with_python
+from tests.plain_csv import BYTE_ORDER_MARK, read_with_python, summarise_with_python
 from tillhouse.errors import SourceError
-from tillhouse.sources.exports import read_source, write_csv
-from tillhouse.sources.landing import (
-    BYTE_ORDER_MARK,
-    SALES_FIELDS,
-    accepted_records,
-    file_summary,
-    ingest_files,
-    quarantined_records,
-)
+from tillhouse.plans.lake import Lake
+from tillhouse.settings import SOURCE_FILE
+from tillhouse.sources.csv_records import CsvTable
+from tillhouse.sources.exports import malformed_records, parse_source, well_formed, write_csv
+from tillhouse.sources.landing import SALES_FIELDS, accepted_records, file_summary, ingest_files, quarantined_records
 
 ODD_FILES = {
     "empty.csv": "",
@@ -29,9 +28,79 @@ ODD_FILES = {
     "widths.csv": "transaction_id,city\nT1\nT2,Ulm,surplus\nT3,Ulm,\n,\n \n\"\"\n",
     "quotes.csv": 'transaction_id,internal_note,City\nT1,"a, ""b""\r\n\nc\\",x\n"N/A", N/A,\nT3,5" disk,\n',
     "länge.csv": 'transaction_id,internal_note\nT1,"' + 'line,""\n' * 20_000 + '"\n',
+    "_b.csv": "transaction_id\nT1\n",
+    ".c.csv": "transaction_id\nT2\ntransaction_id\n",
+    "two [lines].csv": '"some\r\nthing",city\nx,"Ulm"er "Weg"\n',
 }
 
 
+def read_source(spark, source_dir, name):
+    return Lake(spark, source_dir).source(name)
+
+
+@pytest.fixture(scope="module")
+def splitting_spark(shuffling_spark):
+    session = shuffling_spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def tangled_csv(records):
+    """Fields that imitate records, stray quotes, and one field that is longer than several splits."""
+    draw = random.Random(records)
+    parts = ["a", "ü", ",", '""', "\n", "\r\n", "\r", "\nT0,x,y\n", " "]
+
+    def field():
+        quoted = '"' + "".join(draw.choices(parts, k=draw.randrange(7))) + '"'
+        return draw.choice([quoted, quoted, "plain", '5" disk', ""])
+
+    rows = [",".join([f"T{no}", *(field() for _ in range(draw.randrange(4)))]) for no in range(records)]
+    rows[records // 2] = 'long,"' + "T1,no quotes\n" * 1500 + '",end'
+    return "transaction_id,internal_note,city" + "".join(draw.choice(["\n", "\r\n", "\n\n"]) + row for row in rows)
+
+
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(splitting_spark, tmp_path):
+    text = tangled_csv(3000)
+    (tmp_path / "sales_master.csv").write_bytes(text.encode())
+    accepted, quarantined = read_with_python({"sales_master.csv": text})
+    assert file_scans(splitting_spark.read.text(str(tmp_path), lineSep="\n"))[0].tasks > 15
+
+    parsed = parse_source(splitting_spark, str(tmp_path), "sales_master", needed=["transaction_id"])
+    assert Counter(rows_of(well_formed(parsed).select(*SALES_FIELDS))) == Counter(row[1:] for row in accepted)
+    assert malformed_records({"sales_master": parsed}).count() == quarantined.total() > 0
+    landed = ingested(splitting_spark, tmp_path, {"sales_master.csv": text})
+    assert Counter(rows_of(accepted_records(landed))) == Counter(accepted)
+
+
+def test_a_file_without_quoted_line_breaks_is_read_straight_from_its_splits(splitting_spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("a,b\n" + '1,"x,y"\n' * 5000)
+    table = CsvTable(splitting_spark, f"{tmp_path}/plain.csv")
+    (scan,) = file_scans(table.records())
+    assert scan.path.endswith("plain.csv") and scan.tasks > 8 and table.count() == table.records().count() == 5000
+
+
+def test_quoted_line_ends_survive_and_overlong_records_are_reported(spark, tmp_path, caplog):
+    (tmp_path / "store_metadata.csv").write_bytes(b'store_code,city,state_name\r\nS1,"a\r\nb",x\r\nS2,Frankfurt, Main,Hessen\r\n')
+    lake = Lake(spark, str(tmp_path))
+    with caplog.at_level(logging.WARNING, "tillhouse"):
+        assert rows_of(lake.source("store_metadata")) == [("S1", "a\r\nb", "x", None, None)]
+    assert "1 records have more fields" in caplog.text
+    assert rows_of(malformed_records({"stores": lake.parsed("store_metadata")})) == [
+        ("stores", "store_metadata.csv", "S2,Frankfurt, Main,Hessen")
+    ]
+
+
+def test_times_without_a_zone_are_utc_and_a_source_may_have_any_file_name(shuffling_spark, tmp_path):
+    session = shuffling_spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    session.conf.set(SOURCE_FILE.format("web_traffic"), "Hits 2024.txt")
+    times = ["2024-01-02", "2024-01-02 00:00:00", "2024-01-02T01:00:00.000+01:00", "2024-01-02T00:00:00Z", "soon"]
+    (tmp_path / "Hits 2024.txt").write_text("\n".join(["hit_at", *times]))
+    hits = parse_source(session, str(tmp_path), "web_traffic", needed=["hit_at"])
+    assert rows_of(hits.select("hit_at")) == [(None,), *[(datetime(2024, 1, 2, tzinfo=UTC),)] * 4]
+
+
 def test_awkward_text_survives_a_round_trip_through_csv(shuffling_spark, tmp_path):
     notes = ['a, "b"', "ends with \\", '\\"', "two\nlines", "cr\rcrlf\r\n", "  padded ", " ", "#1", "Grüße" * 10_000]
     rows = raw_sales(shuffling_spark, *(sale(note, internal_note=note, customer_feedback=None) for note in notes))
@@ -85,4 +154,4 @@ def test_the_quarantine_keeps_a_record_as_delivered_and_a_broken_file_harms_no_o
     files = {"broken.csv": 'transaction_id,city\nT9,"never closed\n', "fine.csv": 'transaction_id\nT1\n"T2", x\r\n'}
     records = ingested(spark, tmp_path, files).where("file_name = 'fine.csv'")
     assert rows_of(accepted_records(records).select("transaction_id")) == [("T1",)]
-    assert rows_of(quarantined_records(records)) == [("fine.csv", 2, '"T2", x')]
+    assert rows_of(quarantined_records(records)) == [("fine.csv", 3, '"T2", x')]

@@ -12,9 +12,10 @@ from tests.comparing import rows_of
 from tests.made_up import frame, sale, write_sources
 from tests.stopping import Stopped, stopped_before_commit
 from tillhouse.errors import BatchOrderError, SettingError
+from tillhouse.plans import silver
 from tillhouse.plans.lake import Lake
 from tillhouse.settings import LAKE_DIR, PSEUDONYM_SECRET
-from tillhouse.sources import months, storage
+from tillhouse.sources import batches, months, storage
 from tillhouse.sources.batches import BatchTable, KeyedTable
 from tillhouse.sources.months import MonthlyTable
 
@@ -76,6 +77,25 @@ def test_a_keyed_table_removes_then_writes(spark, tmp_path):
     assert rows_of(table.read()) == [(None, 3), ("kept", 1)]
 
 
+def test_compaction_keeps_the_rows_and_leaves_few_tables_to_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACTED_TOGETHER", 2)
+    table, wanted = KeyedTable(spark, str(tmp_path), "k int, v int", keys=["k"]), {}
+
+    def update(batch):
+        removed, written = (frame(spark, "k int, v int", [(key, batch)]) for key in (batch * 3 % 5, batch % 5))
+        table.update(batch, removed, written)
+
+    for batch in range(9):
+        if batch == 4:
+            with stopped_before_commit("_compacted/batch=3"):
+                update(batch)
+        update(batch)
+        wanted.pop(batch * 3 % 5, None)
+        wanted[batch % 5] = batch
+        assert dict(rows_of(table.read())) == wanted
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=7", "batch=8"}
+
+
 @pytest.fixture
 def three_months(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path))
@@ -106,7 +126,7 @@ def test_a_stopped_replacement_has_no_effect_or_its_full_effect(three_months):
     assert rows_of(three_months.read().select("sale_date", "v")) == [(JANUARY, "old"), (FEBRUARY, "new")]
 
 
-def test_the_lake_reuses_a_table_until_the_sales_or_the_secret_change(spark, tmp_path):
+def test_the_lake_reuses_a_table_until_the_sales_the_rules_or_the_secret_change(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(LAKE_DIR, f"{tmp_path}/lake")
     source_dir = write_sources(tmp_path / "in", sales_master=[sale("T1")])
@@ -116,5 +136,7 @@ def test_the_lake_reuses_a_table_until_the_sales_or_the_secret_change(spark, tmp
 
     write_sources(tmp_path / "in", sales_master=[sale("T1"), sale("T2")])
     assert Lake(session, source_dir).sales().count() == 2
+    with mock.patch.object(silver, "STANDARD_VAT", 0.2):
+        assert rows_of(Lake(session, source_dir).sales().select("revenue_eur")) == [(120.0,)] * 2
     session.conf.set(PSEUDONYM_SECRET, "another made-up secret")
     assert Lake(session, source_dir).stored("silver_sales") is None

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import NamedTuple
@@ -12,10 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import __version__
 from tillhouse.concurrency import map_concurrently
-from tillhouse.plans import marts, silver, star
-from tillhouse.settings import LAKE_DIR, pseudonym_secret
-from tillhouse.sources import storage
-from tillhouse.sources.exports import read_source, read_sources, source_path
+from tillhouse.errors import SourceError
+from tillhouse.functions import parsing
+from tillhouse.plans import demand, marts, silver, star
+from tillhouse.plans.marts import MARTS
+from tillhouse.settings import LAKE_DIR, PUBLISHED_DIR, pseudonym_secret
+from tillhouse.sources import exports, storage
+from tillhouse.sources.months import MONTH, MonthlyTable, by_month
+
+# The public constants of these modules are the business rules: VAT, discount codes, thresholds and the like.
+RULE_MODULES = (parsing, silver, star, demand, marts)
 
 
 class Recipe(NamedTuple):
@@ -26,12 +33,8 @@ class Recipe(NamedTuple):
 
 
 RECIPES = {
-    "silver_sales": Recipe(lambda lake: silver.clean_sales(lake.source("sales_master"))),
-    "dim_date": Recipe(lambda lake: star.dim_date(lake.sales())),
-    "dim_customers": Recipe(lambda lake: star.dim_customers(lake.sales())),
-    "dim_products": Recipe(lambda lake: star.dim_products(lake.sales())),
-    "dim_stores": Recipe(lambda lake: star.dim_stores(lake.sales())),
-    "dim_logistics": Recipe(lambda lake: star.dim_logistics(lake.sales())),
+    "silver_sales": Recipe(lambda lake: by_month(lake.cleaned_sales()), [MONTH]),
+    **{name: Recipe(lambda lake, name=name: star.build_dimension(name, lake.sales())) for name in star.DIMENSIONS},
     "fact_sales": Recipe(
         lambda lake: star.fact_sales(lake.sales(), **lake.tables(*star.DIMENSIONS)), [star.FACT_PARTITION]
     ),
@@ -41,7 +44,6 @@ RECIPES = {
     "analytics_revenue_simulation": Recipe(lambda lake: marts.revenue_uplift(lake.table("analytics_marketing"))),
     "analytics_clv_cac": Recipe(lambda lake: marts.clv_cac_quadrant(lake.fact())),
 }
-MARTS = tuple(name for name in RECIPES if name.startswith("analytics_"))
 GOLD_TABLES = (*star.STAR_TABLES, *MARTS)
 
 
@@ -49,8 +51,11 @@ class Lake:
     """The sources in `source_dir` and the tables derived from them.
 
     Tables lie at `<lake>/<snapshot>/<table>/<build>`. The snapshot is named after the state of the raw sales
-    files, so changed sales never meet tables made from older ones. Each build has its own folder and counts
-    only once committed; a job that is run again after a stop therefore builds just what is still missing.
+    files and of the business rules, so no job meets tables made from older ones. Each build has its own folder and
+    counts only once committed; a job that is run again after a stop therefore builds just what is still missing.
+
+    Once there are published sales, which deliveries update and erasures blank, all tables derive from those
+    instead of from the raw sales, and every change to them starts a new snapshot.
 
     The lake is the folder in `spark.tillhouse.lake.dir`. Without that setting it lies in the application's
     scratch space and ends with the application.
@@ -60,15 +65,43 @@ class Lake:
         self.spark = spark
         self.source_dir = source_dir
         self._tables: dict[str, DataFrame] = {}
-        self._locks = {name: threading.Lock() for name in RECIPES}
+        self._locks = defaultdict(threading.Lock)
+
+    def parsed(self, name: str) -> DataFrame:
+        """All records of a raw source, malformed ones marked. A CSV export is parsed once and kept as Parquet."""
+        path = exports.source_path(self.spark, self.source_dir, name)
+        if exports.is_parquet(path):
+            return exports.parse_source(self.spark, self.source_dir, name)
+        folder = f"{self._root}/parsed/{name}-{_digest(_rules(), storage.fingerprint(self.spark, path))}"
+        with self._locks[name], storage.short_lived_scratch(self.spark):
+            if (records := self._newest(folder)) is None:
+                parsed = exports.parse_source(self.spark, self.source_dir, name)
+                records = storage.write_table(parsed, f"{folder}/{storage.unique_name()}")
+                exports.warn_of_malformed(name, exports.malformed_records({name: records}).count())
+            return records
+
+    def has_source(self, name: str) -> bool:
+        """Whether the source folder holds a source."""
+        try:
+            exports.source_path(self.spark, self.source_dir, name)
+        except SourceError:
+            return False
+        return True
 
     def source(self, name: str) -> DataFrame:
         """A raw source."""
-        return read_source(self.spark, self.source_dir, name)
+        return exports.well_formed(self.parsed(name))
 
     def sources(self, *names: str) -> dict[str, DataFrame]:
         """Several raw sources by name."""
-        return read_sources(self.spark, self.source_dir, names)
+        return dict(zip(names, map_concurrently(self.spark, self.source, names), strict=True))
+
+    def cleaned_sales(self) -> DataFrame:
+        """The rows for the silver table: the published sales if there are any, else the raw sales, cleaned anew."""
+        published = MonthlyTable(self.spark, self.published_dir)
+        if published.exists():
+            return silver.with_bookkeeping(published.read())
+        return silver.clean_sales(self.source("sales_master"))
 
     def table(self, name: str) -> DataFrame:
         """A shared table as stored. It is built first if the lake lacks it."""
@@ -102,18 +135,47 @@ class Lake:
 
     def stored(self, name: str) -> DataFrame | None:
         """The newest complete build of a table, if there is one."""
-        folder = f"{self.snapshot}/{name}"
-        builds = storage.committed_children(self.spark, folder)
-        return storage.read_table(self.spark, f"{folder}/{builds[-1]}") if builds else None
+        return self._newest(f"{self.snapshot}/{name}")
+
+    def stored_tables(self) -> dict[str, DataFrame]:
+        """All tables that any job has stored in this snapshot, by name."""
+        found = {name: self.stored(name) for name in storage.children(self.spark, self.snapshot)}
+        return {name: rows for name, rows in found.items() if rows is not None}
 
     def new_folder(self, name: str) -> str:
         """The path for a new build of `name`."""
         return f"{self.snapshot}/{name}/{storage.unique_name()}"
 
+    @cached_property
+    def published_dir(self) -> str:
+        """Where the published sales lie: in `spark.tillhouse.published.dir`, or else in the lake."""
+        return self.spark.conf.get(PUBLISHED_DIR, None) or f"{self._root}/published/{self._raw_state}"
+
     @cached_property
     def snapshot(self) -> str:
-        """The folder of all tables made from the raw sales as they are now, by this code and this secret."""
-        root = self.spark.conf.get(LAKE_DIR, None) or f"{storage.scratch_root(self.spark)}/lake"
-        sales_files = storage.fingerprint(self.spark, source_path(self.spark, self.source_dir, "sales_master"))
-        state = "\n".join([__version__, sales_files, pseudonym_secret(self.spark)])
-        return f"{root}/{hashlib.sha256(state.encode()).hexdigest()[:16]}"
+        """The folder of all tables made from the sales as they are now, under these rules and this secret."""
+        published = MonthlyTable(self.spark, self.published_dir)
+        sales = published.fingerprint() if published.exists() else self._raw_state
+        return f"{self._root}/{_digest(_rules(), sales, pseudonym_secret(self.spark))}"
+
+    @cached_property
+    def _raw_state(self) -> str:
+        files = storage.fingerprint(self.spark, exports.source_path(self.spark, self.source_dir, "sales_master"))
+        return _digest(files, pseudonym_secret(self.spark))
+
+    @cached_property
+    def _root(self) -> str:
+        return self.spark.conf.get(LAKE_DIR, None) or f"{storage.scratch_root(self.spark)}/lake"
+
+    def _newest(self, folder: str) -> DataFrame | None:
+        builds = storage.committed_children(self.spark, folder)
+        return storage.read_table(self.spark, f"{folder}/{builds[-1]}") if builds else None
+
+
+def _rules() -> str:
+    constants = ((name, value) for module in RULE_MODULES for name, value in vars(module).items())
+    return repr([__version__, *(item for item in constants if item[0].isupper() and len(item[0]) > 1)])
+
+
+def _digest(*parts: str) -> str:
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.functions.money import cents, exact_sum, mean_eur, ratio, total_eur
 from tillhouse.operators.quantiles import MEDIAN, Distribution
 from tillhouse.plans.demand import daily_demand
-from tillhouse.sources.storage import materialise
+from tillhouse.sources.storage import materialise, short_lived_scratch
 
 # Planning values: marketing spend as a share of revenue, the cost of winning a customer, the growth target.
 ASSUMED_SPEND_SHARE = Fraction(5, 100)
@@ -24,6 +26,35 @@ ALERT_TYPE = "PROCESSING_DELAY_P90"
 # Quadrant by (high value, low cost).
 QUADRANTS = {(True, True): "Star", (False, True): "Optimize", (True, False): "Develop", (False, False): "Churn"}
 
+# What marketing does with the customers of each quadrant.
+QUADRANT_STRATEGIES = {
+    "Star": "Loyalty programmes, VIP service",
+    "Optimize": "Upsell campaigns, bundle offers",
+    "Develop": "Win them through cheaper lead sources",
+    "Churn": "Spend no more on winning them",
+}
+
+MARTS = (
+    "analytics_inventory", "analytics_marketing", "analytics_logistics_alerts", "analytics_revenue_simulation",
+    "analytics_clv_cac",
+)
+
+
+def build_marts(fact: DataFrame, store: Callable[[str, DataFrame], DataFrame]) -> None:
+    """Build all five marts of a stored fact side by side. `store` saves one by name and returns it as stored."""
+    builders = {
+        "analytics_inventory": inventory_resilience,
+        "analytics_logistics_alerts": logistics_alerts,
+        "analytics_clv_cac": clv_cac_quadrant,
+        "analytics_revenue_simulation": lambda rows: revenue_uplift(store("analytics_marketing", marketing_attribution(rows))),
+    }
+
+    def build(name: str) -> None:
+        with short_lived_scratch(fact.sparkSession):
+            store(name, builders[name](fact))
+
+    map_concurrently(fact.sparkSession, build, builders)
+
 
 def inventory_resilience(fact: DataFrame) -> DataFrame:
     """Units, both moving averages and the spike flag for every product and selling day."""
@@ -55,17 +86,23 @@ def with_assumed_spend(sources: DataFrame) -> DataFrame:
     )
 
 
-def revenue_uplift(marketing: DataFrame) -> DataFrame:
-    """The growth target per lead source of the marketing mart. Target and increment are rounded separately."""
+def with_growth_target(sources: DataFrame) -> DataFrame:
+    """Add the revenue as baseline, its target and the increment. Target and increment are rounded separately."""
     baseline = F.col("revenue_eur")
-    return marketing.select(
-        "lead_source",
-        baseline.alias("baseline_revenue_eur"),
-        cents(baseline * float(1 + GROWTH_TARGET)).alias("uplift_15pct_eur"),
-        cents(baseline * float(GROWTH_TARGET)).alias("incremental_eur"),
+    return sources.withColumns(
+        {
+            "baseline_revenue_eur": baseline,
+            "uplift_15pct_eur": cents(baseline * float(1 + GROWTH_TARGET)),
+            "incremental_eur": cents(baseline * float(GROWTH_TARGET)),
+        }
     )
 
 
+def revenue_uplift(marketing: DataFrame) -> DataFrame:
+    """The growth target per lead source of the marketing mart."""
+    return with_growth_target(marketing.select("lead_source", "revenue_eur")).drop("revenue_eur")
+
+
 def uplift_totals(uplift: DataFrame) -> DataFrame:
     """One row: the total baseline, the total target and their difference."""
     gap = exact_sum("uplift_15pct_eur") - exact_sum("baseline_revenue_eur")

@@ -11,7 +11,7 @@ from tillhouse.functions.money import cents
 from tillhouse.functions.parsing import number, says_true, valid_date, whole_number
 from tillhouse.functions.pseudonyms import pseudonym
 from tillhouse.operators.numbering import encode_values
-from tillhouse.operators.picking import commonest_values, greatest_per_key
+from tillhouse.operators.picking import commonest_of, greatest_per_key, value_counts
 from tillhouse.sources.schemas import SOURCE_COLUMNS
 from tillhouse.sources.storage import materialise
 
@@ -94,9 +94,21 @@ def postal_code_rejected() -> Column:
     return ~F.coalesce(whole_number("postal_code"), F.lit(0)).between(*POSTAL_CODE_RANGE)
 
 
-def fill_gaps(sales: DataFrame) -> DataFrame:
-    """Give sales without a channel, payment method or lead source the commonest one."""
-    return sales.fillna(commonest_values(sales, FILLED_COLUMNS))
+def with_bookkeeping(sales: DataFrame) -> DataFrame:
+    """Priced sales with all the columns of the silver table. Sales from a ledger have no manager codes."""
+    completed = sales.withColumns(
+        {
+            "customer_hash": pseudonym(sales.sparkSession, "customer_ref"),
+            "internal_note_gdpr": F.lit(REDACTED_NOTE),
+            "tax_rate_mwst": F.lit(STANDARD_VAT),
+            "gross_total_calc": F.col("revenue_eur"),
+            "currency_normalised": F.lit(BASE_CURRENCY),
+            "fx_rate_applied": F.lit(1.0),
+        }
+    )
+    if "regional_manager_id" not in sales.columns:
+        completed = completed.withColumn("regional_manager_id", F.lit(None).cast("int"))
+    return completed.selectExpr(*SALE_COLUMNS, *PSEUDONYMISED_COLUMNS, *BOOKKEEPING_COLUMNS)
 
 
 def _validate(versions: DataFrame) -> DataFrame:
@@ -123,21 +135,16 @@ def _validate(versions: DataFrame) -> DataFrame:
 def _finish(validated: DataFrame) -> DataFrame:
     """The steps that need to see all sales: fill gaps and code the managers. Personal text goes here.
 
-    The input is read three times, so it is computed once and stored first.
+    Sales without a channel, payment method or lead source get the commonest one. The input is stored, so that
+    one narrow pass can count those values and list the managers.
     """
     sales = materialise(validated, "sales")
-    coded = encode_values(fill_gaps(sales), "regional_manager", "regional_manager_id", row_id="transaction_id")
-    completed = with_prices(coded).withColumns(
-        {
-            "customer_hash": pseudonym(sales.sparkSession, "customer_ref"),
-            "internal_note_gdpr": F.lit(REDACTED_NOTE),
-            "tax_rate_mwst": F.lit(STANDARD_VAT),
-            "gross_total_calc": F.col("revenue_eur"),
-            "currency_normalised": F.lit(BASE_CURRENCY),
-            "fx_rate_applied": F.lit(1.0),
-        }
-    )
-    return completed.selectExpr(*SALE_COLUMNS, *PSEUDONYMISED_COLUMNS, *BOOKKEEPING_COLUMNS)
+    counts = materialise(value_counts(sales, [*FILLED_COLUMNS, "regional_manager"]), "value-counts")
+    is_manager = F.col("name") == "regional_manager"
+    filled = sales.fillna(commonest_of(counts.where(~is_manager)))
+    managers = counts.where(is_manager).select("value")
+    coded = encode_values(filled, "regional_manager", "regional_manager_id", "transaction_id", managers)
+    return with_bookkeeping(with_prices(coded))
 
 
 def _mapped(name: str, values: Mapping[str, str | float], otherwise: str) -> Column:

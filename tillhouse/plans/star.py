@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_attributes
-from tillhouse.operators.joins import Lookup, look_up
+from tillhouse.operators.joins import Lookup, join_null_safe, look_up
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.picking import least_per_key
 
@@ -48,6 +48,14 @@ DIMENSIONS = {
 }
 STAR_TABLES = ("fact_sales", *DIMENSIONS)
 
+# What a member takes over from its first sale.
+FIRST_SALE_ATTRIBUTES = {
+    "dim_customers": ("customer_hash", "city", "state_full"),
+    "dim_products": (),
+    "dim_stores": ("city", "state_full"),
+    "dim_logistics": ("processing_time_days", "channel"),
+}
+
 
 def first_sales(sales: DataFrame, key: str, *attributes: str) -> DataFrame:
     """Each value of `key` with the date, id and `attributes` of its first sale."""
@@ -59,34 +67,27 @@ def is_delayed() -> Column:
     return F.coalesce(F.col("processing_time_days") >= DELAY_DAYS, F.lit(False))
 
 
-def dim_date(sales: DataFrame) -> DataFrame:
-    """The days that have sales, numbered in calendar order."""
-    days = number_rows(sales.select("sale_date").distinct(), ["sale_date"], "date_key")
-    return days.select("date_key", "sale_date").withColumns(calendar_attributes("sale_date"))
-
-
-def dim_customers(sales: DataFrame) -> DataFrame:
-    """Customers with their pseudonym and the place of their first sale."""
-    return _dimension(sales, "dim_customers", "customer_hash", "city", "state_full")
-
-
-def dim_products(sales: DataFrame) -> DataFrame:
-    """The products that were sold."""
-    return _dimension(sales, "dim_products")
+def build_dimension(name: str, sales: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The members of one of the `DIMENSIONS` in `sales`; with `known` members only the others, numbered on.
 
+    Days have their calendar attributes and shipments a delay flag.
+    """
+    surrogate, natural = DIMENSIONS[name]
+    attributes = FIRST_SALE_ATTRIBUTES.get(name, ())
+    if name == "dim_date":
+        members, order, derived = sales.select(natural).distinct(), [natural], calendar_attributes(natural)
+    else:
+        members, order = first_sales(sales, natural, *attributes), FIRST_SALE_ORDER
+        derived = {"is_delayed": is_delayed()} if name == "dim_logistics" else {}
+    highest_key = 0
+    if known is not None:
+        members = join_null_safe(members, known.select(natural), [natural], "left_anti")
+        highest_key = known.agg(F.max(surrogate)).first()[0] or 0
+    numbered = number_rows(members, order, surrogate, start=highest_key + 1)
+    return numbered.select(surrogate, natural, *attributes).withColumns(derived)
 
-def dim_stores(sales: DataFrame) -> DataFrame:
-    """Stores with the place of their first sale."""
-    return _dimension(sales, "dim_stores", "city", "state_full")
 
-
-def dim_logistics(sales: DataFrame) -> DataFrame:
-    """Shipments with the processing time and channel of their first sale, and the delay flag."""
-    shipments = _dimension(sales, "dim_logistics", "processing_time_days", "channel")
-    return shipments.withColumn("is_delayed", is_delayed())
-
-
-def fact_sales(sales: DataFrame, **dimensions: DataFrame) -> DataFrame:
+def fact_sales(sales: DataFrame, *other_columns: str, **dimensions: DataFrame) -> DataFrame:
     """One row per sale with surrogate keys for natural ones, given the five dimensions by name."""
 
     def members(name: str, *attributes: str) -> Lookup:
@@ -99,10 +100,4 @@ def fact_sales(sales: DataFrame, **dimensions: DataFrame) -> DataFrame:
         members("dim_customers", "customer_hash"),
         spread_by="transaction_id",
     )
-    return keyed.selectExpr(*FACT_COLUMNS, f"year(sale_date) AS {FACT_PARTITION}")
-
-
-def _dimension(sales: DataFrame, name: str, *attributes: str) -> DataFrame:
-    keys = DIMENSIONS[name]
-    members = number_rows(first_sales(sales, keys.natural, *attributes), FIRST_SALE_ORDER, keys.surrogate)
-    return members.select(*keys, *attributes)
+    return keyed.selectExpr(*FACT_COLUMNS, *other_columns, f"year(sale_date) AS {FACT_PARTITION}")

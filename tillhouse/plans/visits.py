@@ -6,7 +6,7 @@ of visits per half-hour slot, so that the calendar bounds what a visitor brings,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillhouse.sources.schemas import content_columns
@@ -25,27 +25,42 @@ def all_visits(web: DataFrame) -> DataFrame:
     return merge_pieces(visit_pieces(usable_hits(web).distinct()))
 
 
+def slot() -> Column:
+    """The half-hour `slot` of a hit. A visitor's hits in one slot always belong to the same visit and UTC day."""
+    return F.expr(f"unix_micros(hit_at) - pmod(unix_micros(hit_at), {GAP_MICROSECONDS}) AS slot")
+
+
+def slot_sources(web: DataFrame) -> DataFrame:
+    """For each `visitor_id` and `slot` with a hit, the `lead_source` of the visit that it is part of."""
+    referral = F.min("referral").over(Window.partitionBy("visitor_id", "visit_no"))
+    numbered = _number_visits(visit_pieces(usable_hits(web)))
+    return numbered.select("visitor_id", "slot", referral["lead_source"].alias("lead_source"))
+
+
 def visit_pieces(hits: DataFrame) -> DataFrame:
-    """One piece per visitor and half-hour slot; two hits in the same slot always belong to the same visit."""
-    single = hits.selectExpr(
+    """One piece per visitor and slot."""
+    single = hits.select("*", slot()).selectExpr(
         "visitor_id",
-        f"unix_micros(hit_at) - pmod(unix_micros(hit_at), {GAP_MICROSECONDS}) AS slot",
+        "slot",
         "hit_at AS first_hit_at",
         "hit_at AS last_hit_at",
         "1L AS hits",
         "hit_type <=> 'purchase' AS converted",
         "if(lead_source IS NULL, NULL, struct(hit_at, lead_source)) AS referral",
     )
-    return _combine(single.groupBy("visitor_id", "slot")).drop("slot")
+    return _combine(single.groupBy("visitor_id", "slot"))
 
 
 def merge_pieces(pieces: DataFrame) -> DataFrame:
     """Join each visitor's pieces into visits wherever they overlap or lie at most the gap apart."""
+    return _combine(_number_visits(pieces).groupBy("visitor_id", "visit_no")).drop("visit_no")
+
+
+def _number_visits(pieces: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("visitor_id").orderBy("first_hit_at", "last_hit_at")
     reached = F.max(F.unix_micros("last_hit_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = pieces.withColumn("starts_visit", F.unix_micros("first_hit_at") - reached > GAP_MICROSECONDS)
-    numbered = marked.withColumn("visit_no", F.count_if("starts_visit").over(in_order))
-    return _combine(numbered.groupBy("visitor_id", "visit_no")).drop("visit_no")
+    return marked.withColumn("visit_no", F.count_if("starts_visit").over(in_order))
 
 
 def _combine(pieces: GroupedData) -> DataFrame:

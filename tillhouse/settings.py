@@ -11,6 +11,8 @@ from tillhouse.errors import SettingError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 LAKE_DIR = "spark.tillhouse.lake.dir"
+PUBLISHED_DIR = "spark.tillhouse.published.dir"
+SOURCE_FILE = "spark.tillhouse.source.{}"
 PSEUDONYM_SECRET = "spark.tillhouse.pseudonym.secret"
 PSEUDONYM_SECRET_VARIABLE = "TILLHOUSE_PSEUDONYM_SECRET"
 

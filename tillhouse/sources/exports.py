@@ -1,11 +1,13 @@
-"""The nine raw sources, as CSV or Parquet exports, and CSV tables for other tools.
+"""The raw sources, as CSV or Parquet exports, and CSV tables for other tools.
 
-A source folder holds each source as `<name>.parquet` or `<name>.csv`, either one file or a folder of parts.
+A source folder holds each source as `<name>.parquet` or `<name>.csv`, either one file or a folder of parts. The
+setting `spark.tillhouse.source.<name>` gives a source another file name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,117 +16,157 @@ from tillhouse.concurrency import map_concurrently
 from tillhouse.errors import SourceError
 from tillhouse.functions.parsing import na_to_null_sql
 from tillhouse.operators.frames import union_all
-from tillhouse.sources.schemas import SOURCE_COLUMNS, source_schema
+from tillhouse.settings import SOURCE_FILE
+from tillhouse.sources.csv_records import CsvTable, fields, file_name
+from tillhouse.sources.schemas import CORE_SOURCES, SOURCE_COLUMNS, source_schema, used_columns
 from tillhouse.sources.storage import exists
 
-# Standard CSV: quotes are doubled, a backslash is data, quoted fields may span lines, nothing is trimmed.
-CSV_DIALECT = {
+logger = logging.getLogger(__name__)
+
+# Standard CSV: quotes are doubled, a backslash is data, nothing is trimmed.
+CSV_OPTIONS = {
     "header": True,
-    "multiLine": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Headers that older CSV exports use for two of the declared columns.
 SHORT_HEADERS = {"date": "sale_date", "state": "state_name"}
 
-_WHOLE_NUMBER_TYPES = ("int", "bigint")
+# A record with more fields than its header keeps its file's name and its text in this column.
+MALFORMED = "malformed"
+
+_ZONE = r"[0-9]:[0-9.]+ *(?:[A-Z]|[+-][0-9])"
 
 
 def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Where the source lies in `source_dir`."""
-    for suffix in ("parquet", "csv"):
-        path = f"{source_dir}/{name}.{suffix}"
-        if exists(spark, path):
+    configured = spark.conf.get(SOURCE_FILE.format(name), None)
+    candidates = [configured] if configured else [f"{name}.parquet", f"{name}.csv"]
+    for candidate in candidates:
+        if exists(spark, path := f"{source_dir}/{candidate}"):
             return path
-    raise SourceError(f"Source {name} is missing: {source_dir} holds neither {name}.parquet nor {name}.csv")
+    raise SourceError(f"Source {name} is missing: {source_dir} holds no {' and no '.join(candidates)}")
+
+
+def is_parquet(path: str) -> bool:
+    """Whether the source at `path` is Parquet; all others are read as CSV."""
+    return path.rstrip("/").endswith(".parquet")
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One source under its declared schema, with null in place of the NA tokens."""
+def parse_source(spark: SparkSession, source_dir: str, name: str, needed: Collection[str] | None = None) -> DataFrame:
+    """All records of a source under its declared schema, with null for NA tokens, and the `MALFORMED` column.
+
+    The export must have the `needed` columns, by default all that some job uses; others are null if it lacks them.
+    """
     path = source_path(spark, source_dir, name)
-    read = _read_parquet_source if path.endswith(".parquet") else _read_csv_source
-    return with_nulls(read(spark, path, name), name)
+    parse = _parse_parquet if is_parquet(path) else _parse_csv
+    return parse(spark, path, name, used_columns(name) if needed is None else needed)
 
 
-def read_sources(
-    spark: SparkSession, source_dir: str, names: Sequence[str] = tuple(SOURCE_COLUMNS)
+def parse_sources(
+    spark: SparkSession, source_dir: str, needed: Mapping[str, Collection[str]] | None = None
 ) -> dict[str, DataFrame]:
-    """Several sources by name, by default all nine."""
-    frames = map_concurrently(spark, lambda name: read_source(spark, source_dir, name), names)
-    return dict(zip(names, frames, strict=True))
+    """`parse_source` for the nine core sources, or for those in `needed`, by name."""
+    needed = dict.fromkeys(CORE_SOURCES) if needed is None else needed
+    frames = map_concurrently(spark, lambda name: parse_source(spark, source_dir, name, needed[name]), needed)
+    return dict(zip(needed, frames, strict=True))
 
 
-def with_nulls(rows: DataFrame, name: str) -> DataFrame:
-    """The declared columns of source `name`, from a table or a stream, with null in place of the NA tokens."""
-    columns = SOURCE_COLUMNS[name].items()
-    return rows.selectExpr(*(na_to_null_sql(column) if kind == "string" else column for column, kind in columns))
+def well_formed(parsed: DataFrame) -> DataFrame:
+    """The rows of a parsed source that fit its header."""
+    return parsed.where(F.isnull(MALFORMED)).drop(MALFORMED)
 
 
-def with_whole_numbers(rows: DataFrame, name: str) -> DataFrame:
-    """Read the text in the integer columns of source `name`. Spreadsheets write 3 as `3.0`; junk becomes null."""
-    integers = {column: kind for column, kind in SOURCE_COLUMNS[name].items() if kind in _WHOLE_NUMBER_TYPES}
-    return rows.withColumns(
-        {column: F.regexp_replace(column, r"\.0*\z", "").try_cast(kind) for column, kind in integers.items()}
+def malformed_records(parsed: Mapping[str, DataFrame]) -> DataFrame:
+    """The quarantine of parsed sources: `source_table`, `file_name` and each `raw_record` as it was delivered."""
+    return union_all(
+        rows.where(F.isnotnull(MALFORMED)).select(F.lit(name).alias("source_table"), f"{MALFORMED}.*")
+        for name, rows in parsed.items()
     )
 
 
-def profile_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """For every column of every source: the source's rows and columns, and the column's missing values."""
-    return union_all(_profile(name, rows) for name, rows in sources.items())
+def warn_of_malformed(name: str, count: int) -> None:
+    """Tell the operator that a source has lost records to the quarantine."""
+    if count:
+        logger.warning("Source %s: %d records have more fields than the header; see malformed_exports", name, count)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV parts with headers, in one of Spark's save modes."""
-    rows.write.mode(mode).options(**CSV_DIALECT, timestampFormat=CSV_TIMESTAMP_FORMAT).csv(path)
+def with_nulls(rows: DataFrame, name: str, *other_columns: str) -> DataFrame:
+    """The declared columns of source `name`, from a table or a stream, with null in place of the NA tokens."""
+    declared = (na_to_null_sql(column) if kind == "string" else column for column, kind in SOURCE_COLUMNS[name].items())
+    return rows.selectExpr(*declared, *other_columns)
+
 
+def profile_sources(parsed: Mapping[str, DataFrame]) -> DataFrame:
+    """For every column of every source: its missing values, and the source's rows, columns and malformed records."""
+    return union_all(_profile(name, rows) for name, rows in parsed.items())
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A CSV table, as text unless `schema` is given. Reading fails on a part whose header is different."""
-    return spark.read.options(**CSV_DIALECT, enforceSchema=False).csv(path, schema=schema)
+
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of CSV parts with headers, in one of Spark's save modes."""
+    rows.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def _read_parquet_source(spark: SparkSession, path: str, name: str) -> DataFrame:
-    _require_columns(name, path, spark.read.parquet(path).columns)
-    return spark.read.schema(source_schema(name)).parquet(path)
+def _parse_parquet(spark: SparkSession, path: str, name: str, needed: Collection[str]) -> DataFrame:
+    _require_columns(name, path, spark.read.parquet(path).columns, needed)
+    never_malformed = f"NULL::struct<file_name: string, raw_record: string> AS {MALFORMED}"
+    return with_nulls(spark.read.schema(source_schema(name)).parquet(path), name, never_malformed)
 
 
-def _read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _parse_csv(spark: SparkSession, path: str, name: str, needed: Collection[str]) -> DataFrame:
     """Columns are matched by their header. An export without arrival stamps arrived when its file was written."""
-    declared = SOURCE_COLUMNS[name]
-    header = [title.lower() for title in read_csv(spark, path).columns]
+    table = CsvTable(spark, path)
+    header = [title.lower() for title in table.titles]
     renamed = {short: column for short, column in SHORT_HEADERS.items() if column not in header}
     columns = [renamed.get(title, title) for title in header]
-    _require_columns(name, path, [*columns, "received_at"])
+    _require_columns(name, path, [*columns, "received_at"], needed)
+
+    def value(column: str, kind: str) -> str:
+        if column in columns:
+            return _typed(f"get(fields, {columns.index(column)})", kind)
+        return "modified" if column == "received_at" else f"NULL::{kind}"
+
+    as_delivered = F.struct(file_name("file").alias("file_name"), F.col("record").alias("raw_record"))
+    # Spark would copy a plain expression into every filter on a column; a generator is evaluated once.
+    split = table.records().withColumn("fields", F.explode_outer(F.array(fields("record"))))
+    judged = split.withColumn(MALFORMED, F.when(F.size("fields") > len(header), as_delivered))
+    values = (f"{value(column, kind)} AS {column}" for column, kind in SOURCE_COLUMNS[name].items())
+    return with_nulls(judged.selectExpr(*values, MALFORMED), name, MALFORMED)
+
 
-    read_as = {column: kind for column, kind in declared.items() if kind not in _WHOLE_NUMBER_TYPES}
-    schema = ", ".join(f"`{title}` {read_as.get(renamed.get(title, title), 'string')}" for title in header)
-    rows = read_csv(spark, path, schema)
-    if "received_at" not in columns:
-        rows = rows.withColumn("received_at", F.col("_metadata.file_modification_time"))
-    return with_whole_numbers(rows.withColumnsRenamed(renamed), name)
+def _typed(text: str, kind: str) -> str:
+    """Junk becomes null. Spreadsheets write 3 as `3.0`, and a time without a zone is in UTC."""
+    if kind in ("int", "bigint"):
+        return rf"try_cast(if(contains({text}, '.'), regexp_replace({text}, r'\.0*\z', ''), nullif({text}, '')) AS {kind})"
+    if kind == "timestamp":
+        in_utc = f"concat({text}, if(contains({text}, ':'), 'Z', 'T00:00:00Z'))"
+        return f"try_cast(if({text} RLIKE r'{_ZONE}', {text}, if({text} = '', NULL, {in_utc})) AS timestamp)"
+    return text if kind == "string" else f"try_cast(nullif({text}, '') AS {kind})"
 
 
-def _require_columns(name: str, path: str, found: Sequence[str]) -> None:
+def _require_columns(name: str, path: str, found: Sequence[str], needed: Collection[str]) -> None:
     present = {column.lower() for column in found}
-    missing = [column for column in SOURCE_COLUMNS[name] if column not in present]
+    missing = [column for column in needed if column not in present]
     if missing:
         raise SourceError(f"Source {name} at {path} lacks the columns {', '.join(missing)}")
 
 
-def _profile(name: str, rows: DataFrame) -> DataFrame:
-    missing = ", ".join(f"'{column}', count_if({column} IS NULL)" for column in rows.columns)
+def _profile(name: str, parsed: DataFrame) -> DataFrame:
+    columns, fits = SOURCE_COLUMNS[name], f"{MALFORMED} IS NULL"
+    missing = ", ".join(f"'{column}', count_if({fits} AND {column} IS NULL)" for column in columns)
     return (
-        rows.selectExpr("count(*) AS row_count", f"map({missing}) AS missing")
-        .selectExpr("row_count", "explode(missing) AS (column_name, missing_count)")
+        parsed.selectExpr(f"count_if({fits}) AS row_count", f"count({MALFORMED}) AS bad", f"map({missing}) AS missing")
+        .selectExpr("row_count", "bad", "explode(missing) AS (column_name, missing_count)")
         .selectExpr(
             f"'{name}' AS source_table",
             "column_name",
             "row_count",
-            f"{len(rows.columns)} AS column_count",
+            f"{len(columns)} AS column_count",
             "missing_count",
+            "bad AS malformed_records",
         )
     )

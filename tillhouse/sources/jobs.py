@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.exports import profile_sources, read_sources
+from tillhouse.sources.exports import malformed_records, parse_sources, profile_sources
 from tillhouse.sources.landing import accepted_records, ingest_files
 
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the nine raw sources and count their rows, their columns and each column's missing values."""
-    return profile_sources(read_sources(spark, source_dir))
+    """Load the nine raw sources and count their rows, columns, missing values and malformed records."""
+    return profile_sources(parse_sources(spark, source_dir))
+
+
+def malformed_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the records of CSV exports that have more fields than their header, and that all jobs therefore skip."""
+    return malformed_records(parse_sources(spark, source_dir))
 
 
 def ingest_sales_files(spark: SparkSession, landing_dir: str, table_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.frames import labels
-from tillhouse.sources.storage import is_committed, read_table, write_table
+from tillhouse.sources.storage import fingerprint, is_committed, read_table, write_table
 
 MONTH = "sale_month"
 
@@ -34,19 +34,24 @@ class MonthlyTable:
     def create(self, rows: DataFrame) -> None:
         """Publish the first state of the table. An existing table is left as it is."""
         if not self.exists():
-            write_table(_by_month(rows), self.path, partition_by=[MONTH])
+            write_table(by_month(rows), self.path, partition_by=[MONTH])
 
     def read(self) -> DataFrame:
         """The table, with its `sale_month` column."""
         self._finish_pending()
         return read_table(self.spark, self.path)
 
+    def fingerprint(self) -> str:
+        """A digest that changes whenever a month is replaced."""
+        self._finish_pending()
+        return fingerprint(self.spark, self.path)
+
     def replace_months(self, months: Collection[date], rows: DataFrame) -> None:
         """Make each of `months` hold exactly its share of `rows`, even none; other months are not touched."""
         self._finish_pending()
         if not months:
             return
-        write_table(_by_month(rows.where(month_start("sale_date").isin(*months))), self._pending_rows)
+        write_table(by_month(rows.where(month_start("sale_date").isin(*months))), self._pending_rows)
         write_table(labels(self.spark, **{MONTH: months}), self._pending_months)
         self._finish_pending()
 
@@ -66,6 +71,6 @@ class MonthlyTable:
             self.spark.range(0).write.mode("overwrite").parquet(path)
 
 
-def _by_month(rows: DataFrame) -> DataFrame:
+def by_month(rows: DataFrame) -> DataFrame:
     """Rebalancing gives each month few files, and splits a month that is too large for one task."""
     return rows.withColumn(MONTH, month_start("sale_date")).hint("rebalance", MONTH)

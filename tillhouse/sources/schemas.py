@@ -1,4 +1,4 @@
-"""Declared columns of the nine raw sources. Sales fields that arrive dirty stay text until cleaning."""
+"""Declared columns of the raw sources. Sales fields that arrive dirty stay text until cleaning."""
 
 from __future__ import annotations
 
@@ -91,8 +91,45 @@ SOURCE_COLUMNS: dict[str, dict[str, str]] = {
         "channel": "string",
         "product_sku": "string",
     },
+    "supplier_terms": {
+        "product_sku": "string",
+        "supplier_id": "bigint",
+        "valid_from": "date",
+        "lead_time_days": "int",
+    },
+    "goods_receipts": {
+        "receipt_id": "bigint",
+        "product_sku": "string",
+        "supplier_id": "bigint",
+        "ordered_on": "date",
+        "received_on": "date",
+        "received_qty": "int",
+    },
+    "partner_sales": {
+        "line_id": "bigint",
+        "transaction_id": "string",
+        "sale_date": "date",
+        "customer_token": "string",
+        "product_sku": "string",
+        "city": "string",
+        "handled_by": "string",
+        "revenue_eur": "decimal(12,2)",
+        "remark": "string",
+    },
 }
 
+# Only single jobs read these. The other nine make up a regular export.
+FURTHER_SOURCES = ("supplier_terms", "goods_receipts", "partner_sales")
+CORE_SOURCES = tuple(name for name in SOURCE_COLUMNS if name not in FURTHER_SOURCES)
+
+# No figure depends on these, so an export may lack them.
+UNUSED_COLUMNS = frozenset(
+    {
+        "tax_rate_mwst", "internal_note", "updated_on", "signup_date", "warehouse", "product_name", "list_price_eur",
+        "opened_on", "floor_sqm",
+    }
+)
+
 
 def source_schema(name: str) -> str:
     """The schema of a source in DDL notation."""
@@ -102,3 +139,8 @@ def source_schema(name: str) -> str:
 def content_columns(name: str) -> list[str]:
     """A source's columns without the arrival stamp: rows equal in these are copies of one record."""
     return [column for column in SOURCE_COLUMNS[name] if column != "received_at"]
+
+
+def used_columns(name: str) -> list[str]:
+    """The columns of a source that some job needs."""
+    return [column for column in SOURCE_COLUMNS[name] if column not in UNUSED_COLUMNS]

@@ -1,5 +1,5 @@
 -- uses: loaded_sales_master, loaded_crm_customers, loaded_exchange_rates, loaded_stock_levels, loaded_logistics_transport, loaded_marketing_spend, loaded_product_catalog, loaded_store_metadata, loaded_web_traffic
-SELECT source_table, column_name, row_count, column_count, missing_count
+SELECT source_table, column_name, row_count, column_count, missing_count, 0::BIGINT AS malformed_records
 FROM (
     SELECT 'sales_master' AS source_table, *, 23 AS column_count
     FROM (UNPIVOT (SELECT count(*) AS row_count, count(*) - count(COLUMNS(*)) AS '\0' FROM loaded_sales_master)

@@ -54,6 +54,35 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file with its modification time. The copy appears by a rename, so it is whole or absent."""
+    (source_files, origin), (files, location) = _locate(spark, source), _locate(spark, target)
+    draft = location.getParent().suffix(f"/.{unique_name()}")
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    copy(source_files, origin, files, draft, False, spark._jsc.hadoopConfiguration())
+    files.setTimes(draft, source_files.getFileStatus(origin).getModificationTime(), -1)
+    if not files.rename(draft, location):
+        raise OSError(f"Could not create {target}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
+def files_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names of the files directly under `folder` that match a glob pattern."""
+    files, location = _locate(spark, folder)
+    matches = files.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return sorted(match.getPath().getName() for match in matches if match.isFile())
+
+
+def restricted_folder(folder: str) -> str:
+    """The folder beside a published one that holds its raw, personal working data, and that readers get no access to."""
+    return f"{folder.rstrip('/')}.restricted"
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of a file, or of all files under a folder."""
     files, location = _locate(spark, path)
@@ -121,8 +150,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def announce_table(spark: SparkSession, folder: str) -> str:
     """Make a new, uncommitted entry under `folder`, which shows that work has begun, and return its path."""
     path = f"{folder}/{unique_name()}"
-    files, location = _locate(spark, path)
-    files.mkdirs(location)
+    make_folder(spark, path)
     return path
 
 
@@ -142,6 +170,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in files.globStatus(pattern) or ())
 
 
+def newest_is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether the last entry that `announce_table` made under `folder` has been completed."""
+    return any(is_committed(spark, f"{folder}/{name}") for name in children(spark, folder)[-1:])
+
+
 def committed_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the complete tables directly under `folder`."""
     files, pattern = _locate(spark, f"{folder}/*/{COMMIT_MARKER}")
