@@ -5,31 +5,62 @@ from __future__ import annotations
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, by_key, expected, rows_of
-from tests.made_up import raw_sales, sale, write_sources
+from tests.comparing import assert_same_rows, by_key, expected, file_scans, rows_of
+from tests.made_up import awkward_sources, raw_sales, sale, write_sources
 from tests.stopping import stopped_before_commit
 from tillhouse.errors import BatchOrderError
-from tillhouse.incremental.customers import GrowingCustomers
+from tillhouse.incremental.backfill import load_by_quarter, received_before
+from tillhouse.incremental.dimensions import GrowingDimension
 from tillhouse.incremental.jobs import publish_delivery, publish_landed_files, silver_incremental_upsert
 from tillhouse.incremental.ledger import SalesLedger
 from tillhouse.incremental.restatement import PublishedSales
-from tillhouse.plans.silver import standardise
+from tillhouse.plans.lake import Lake
+from tillhouse.plans.silver import standardise, with_bookkeeping
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in (1, 2, 3, 4))
 
 
 def test_a_stopped_load_resumes_and_ends_with_the_cleaned_sales(spark, awkward_dir, tmp_path):
     ledger = SalesLedger(spark, str(tmp_path))
-    with stopped_before_commit("batch=20253"):
+    with stopped_before_commit(f"{tmp_path}/batch=3"):
         silver_incremental_upsert(spark, awkward_dir, str(tmp_path))
-    assert ledger.entries.batches() == [20241, 20252]
-    finished = set(tmp_path.glob("batch=20241/*"))
+    assert ledger.entries.batches() == [1, 2]
+    finished = set(tmp_path.glob("batch=1/*"))
 
     history = silver_incremental_upsert(spark, awkward_dir, str(tmp_path))
-    assert set(tmp_path.glob("batch=20241/*")) == finished
+    assert set(tmp_path.glob("batch=1/*")) == finished
     assert_same_rows(history, expected(awkward_dir, "silver_incremental_upsert"))
-    assert_same_rows(ledger.sales().drop("customer_hash"), expected(awkward_dir, "silver_sales"))
+    assert_same_rows(ledger.sales(), expected(awkward_dir, "silver_sales"))
+
+
+def test_rows_that_arrive_later_in_a_loaded_quarter_are_merged(spark, awkward_dir, tmp_path):
+    early = write_sources(tmp_path / "early", sales_master=awkward_sources()["sales_master"][::2])
+    first_quarter = Lake(spark, early).source("sales_master").where(received_before(APRIL))
+    ledger = SalesLedger(spark, f"{tmp_path}/ledger")
+    load_by_quarter(ledger, first_quarter)
+    for _ in range(2):
+        history = silver_incremental_upsert(spark, awkward_dir, f"{tmp_path}/ledger")
+        assert ledger.entries.batches() == [1, 2, 3, 4, 5]
+    assert_same_rows(history, expected(awkward_dir, "silver_incremental_upsert"))
+    assert_same_rows(ledger.sales(), expected(awkward_dir, "silver_sales"))
+
+
+def test_a_small_delivery_after_fifty_batches_skips_the_untouched_history(spark, tmp_path):
+    ledger, template = SalesLedger(spark, str(tmp_path)), raw_sales(spark, sale(None))
+    for batch in range(50):
+        ids = F.expr(f"explode(transform(sequence(0, 199), no -> format_string('TXN-%02d%03d', {batch}, no)))")
+        ledger.apply(batch, template.withColumn("transaction_id", ids))
+    delivery = raw_sales(spark, sale("TXN-49007", sale_date=str(MARCH)), sale("TXN-50000"))
+
+    assert len({file.rpartition("/")[0] for file in ledger.entries.history().inputFiles()}) == 5
+    assert sum(scan.rows for scan in file_scans(ledger.entries.near(delivery))) == 200
+    ledger.apply(50, delivery.union(raw_sales(spark, sale("TXN-03001", sale_date="void"))))
+    assert rows_of(ledger.changes([50]).select("transaction_id", "sign")) == [
+        ("TXN-03001", -1), ("TXN-49007", -1), ("TXN-49007", 1), ("TXN-50000", 1),
+    ]
+    assert ledger.sales().count() == 10_000
 
 
 def test_a_junk_date_removes_a_sale_and_keeps_later_versions_out(spark, tmp_path):
@@ -47,12 +78,12 @@ def test_a_junk_date_removes_a_sale_and_keeps_later_versions_out(spark, tmp_path
 def test_issued_keys_never_change_and_no_load_issues_keys_twice(spark, tmp_path):
     first = raw_sales(spark, sale("A", customer_ref="old", sale_date="2024-05-01"), sale("B", customer_ref=None))
     second = raw_sales(spark, sale("C", customer_ref="old", city="Hof"), sale("D", customer_ref="new"))
-    dimension = GrowingCustomers(spark, str(tmp_path))
-    dimension.load(1, standardise(first))
+    dimension = GrowingDimension(spark, str(tmp_path), "dim_customers")
+    dimension.load(1, with_bookkeeping(standardise(first)))
     with stopped_before_commit("batch=2"):
-        dimension.load(2, standardise(second))
+        dimension.load(2, with_bookkeeping(standardise(second)))
     for load_no in (2, 2, 3):
-        dimension.load(load_no, standardise(second))
+        dimension.load(load_no, with_bookkeeping(standardise(second)))
     assert rows_of(dimension.read().select("customer_key", "customer_ref", "city", "load_no")) == [
         (1, None, "Berlin", 1), (2, "old", "Berlin", 1), (3, "new", "Berlin", 2),
     ]

@@ -12,6 +12,7 @@ import pytest
 from tests.comparing import assert_same_rows, expected, rows_of
 from tests.made_up import FIRST_INSTANT, awkward_sources, sale, source_table
 from tests.stopping import stopped_before_commit
+from tillhouse.plans.visits import visit_pieces
 from tillhouse.streaming import jobs
 from tillhouse.streaming.monitors import FeedQuality
 from tillhouse.streaming.visits import WebVisits
@@ -101,11 +102,22 @@ def test_a_late_hit_joins_two_visits_and_a_resent_one_counts_once(feed):
     assert rows_of(feed.run(jobs.stream_web_sessions)) == [(1, FIRST_INSTANT, hit(60)["hit_at"], 3, True, "SEO")]
 
 
-def test_a_batch_of_hits_is_read_only_once(feed):
+def test_a_batch_of_hits_is_read_only_once_and_leaves_no_state_in_the_stream(feed):
     feed.deliver("web_traffic", [{"visitor_id": no, "hit_at": FIRST_INSTANT} for no in range(5)])
     stream = WebVisits(feed.spark, str(feed.table)).start(str(feed.files))
     stream.awaitTermination()
-    assert stream.lastProgress.numInputRows == stream.lastProgress.stateOperators[0].numRowsUpdated == 5
+    assert stream.lastProgress.numInputRows == 5 and not stream.lastProgress.stateOperators
+
+
+def test_one_old_hit_resolves_only_its_own_visitors_visits(feed):
+    def hit(visitor, days):
+        return {"visitor_id": visitor, "hit_at": FIRST_INSTANT + timedelta(days)}
+
+    feed.deliver("web_traffic", [hit(visitor, days) for visitor in range(50) for days in (1, 100, 200)])
+    feed.run(jobs.stream_web_sessions)
+    batch = feed.spark.createDataFrame(source_table("web_traffic", [hit(7, 0), *(hit(visitor, 300) for visitor in range(50))]))
+    touched = WebVisits(feed.spark, str(feed.table)).touched_by(visit_pieces(batch))
+    assert rows_of(touched.select("visitor_id")) == [(7,)] * 3
 
 
 def test_a_file_with_an_old_timestamp_is_not_skipped(feed):
@@ -118,12 +130,15 @@ def test_a_file_with_an_old_timestamp_is_not_skipped(feed):
 
 def test_each_landed_file_is_appended_once(feed):
     text = "transaction_id,city\nT1,Hof\nT1\nNA,Ulm\nT2,Ulm,surplus\n"
-    (feed.files / "first.csv").write_text(text)
+    for name in ("first.csv", "_b.csv"):
+        (feed.files / name).write_text(text)
     feed.run(jobs.stream_sales_files)
     feed.forget_last_commit()
-    (feed.files / "copy.csv").write_text(text)
+    for name in ("copy [1] 100%+.csv", ".c.csv"):
+        (feed.files / name).write_text(text)
     (feed.files / "bare.csv").write_text("transaction_id\n")
-    assert rows_of(feed.run(jobs.stream_sales_files)) == [("copy.csv", 3, 1, 1), ("first.csv", 3, 1, 1)]
+    names = (".c.csv", "_b.csv", "copy [1] 100%+.csv", "first.csv")
+    assert rows_of(feed.run(jobs.stream_sales_files)) == [(name, 3, 1, 1) for name in names]
 
 
 @pytest.mark.parametrize("job", [jobs.stream_sales_files, jobs.stream_daily_revenue, jobs.stream_web_sessions])

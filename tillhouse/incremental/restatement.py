@@ -2,50 +2,63 @@
 
 from __future__ import annotations
 
-import math
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import SourceError
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import total_eur
 from tillhouse.incremental.ledger import SalesLedger
 from tillhouse.operators.frames import union_all
-from tillhouse.privacy.erasure import blank_customers, erasable
+from tillhouse.operators.joins import join_null_safe
+from tillhouse.plans.silver import with_bookkeeping
+from tillhouse.privacy.erasure import ErasableSales
 from tillhouse.sources.batches import BatchTable
-from tillhouse.sources.months import MONTH, MonthlyTable
+from tillhouse.sources.months import MONTH
+from tillhouse.sources.storage import restricted_folder
 
 _FIGURES = "month_start date, orders bigint, revenue_eur double"
 
 
-class PublishedSales:
-    """Cleaned sales by month under `folder`, with the ledger behind them and the figures of every edition."""
+class PublishedSales(ErasableSales):
+    """Cleaned sales by month under `folder`, with the figures of every edition. The ledger is kept apart."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.ledger = SalesLedger(spark, f"{folder}/ledger")
-        self.table = MonthlyTable(spark, folder)
+        super().__init__(spark, folder)
+        self.ledger = SalesLedger(spark, f"{restricted_folder(folder)}/ledger")
         self.editions = BatchTable(spark, f"{folder}/editions", _FIGURES)
 
-    def publish(self, edition: int, delivery: DataFrame, erasures: DataFrame | None = None) -> None:
-        """Merge a delivery of raw sales and rewrite the months in which a transaction changed, and no others.
+    def publish(self, edition: int, delivery: DataFrame) -> None:
+        """Merge a delivery of raw sales. Only the months in which a transaction changed are read and rewritten.
 
-        Months are rewritten from the ledger, so `erasures` must name every customer who is to stay erased.
-        The edition's figures are read back from the table and stored last. Until they are, running this
-        again repeats whatever is left to do; afterwards it does nothing.
+        Customers who were erased stay so, in their old sales and their new ones. The edition's figures are read
+        back from the table and stored last. Until they are, running this again repeats whatever is left to do;
+        afterwards it does nothing.
         """
         if self.editions.holds(edition):
             return
+        if self.table.exists() and not self.ledger.entries.batches():
+            raise SourceError(f"{self.table.path} was not published from deliveries, so none can be merged into it.")
         self.ledger.apply(edition, delivery)
+        previous = self._previous(edition)
+        added = self.ledger.net_changes(max(previous, default=None), edition).where("sign > 0")
+        new_rows = self.publishable(with_bookkeeping(added.fillna(self.ledger.fill_values())))
+
+        changes = self._changes(edition)
+        months = [month for (month,) in changes.select(month_start("sale_date")).distinct().collect()]
         if self.table.exists():
-            changed = self._changes(edition).select(month_start("sale_date")).distinct()
-            months = [month for (month,) in changed.collect()]
-            self.table.replace_months(months, _publishable(self.ledger.sales(months), erasures))
+            changed_ids = changes.select("transaction_id")
+            unchanged = join_null_safe(self._months(months), changed_ids, ["transaction_id"], "left_anti")
+            self.table.replace_months(months, new_rows.unionByName(unchanged.drop(MONTH)))
         else:
-            self.table.create(_publishable(self.ledger.sales(), erasures))
-        figures = self.table.read().groupBy(F.col(MONTH).alias("month_start"))
-        self.editions.append(
-            edition, figures.agg(F.count("*").alias("orders"), total_eur("revenue_eur").alias("revenue_eur"))
-        )
+            self.table.create(new_rows)
+
+        restated = self._months(months).groupBy(F.col(MONTH).alias("month_start"))
+        figures = restated.agg(F.count("*").alias("orders"), total_eur("revenue_eur").alias("revenue_eur"))
+        carried = self.editions.read(previous).where(~F.col("month_start").isin(months)).drop("batch")
+        self.editions.append(edition, figures.union(carried))
 
     def restatement(self, edition: int) -> DataFrame:
         """Each month's figures before and after the edition, and the transactions that changed in it."""
@@ -69,15 +82,14 @@ class PublishedSales:
             .withColumn("restated", F.col("changed_transactions") > 0)
         )
 
+    def _months(self, months: list[date]) -> DataFrame:
+        return self.table.read().where(F.col(MONTH).isin(months))
+
     def _previous(self, edition: int) -> list[int]:
         """The edition that was published last before this one, if any."""
         return [number for number in self.editions.batches() if number < edition][-1:]
 
     def _changes(self, edition: int) -> DataFrame:
         """Includes earlier deliveries that reached the ledger but were given up before they were published."""
-        published = max(self._previous(edition), default=-math.inf)
-        return self.ledger.changes([batch for batch in self.ledger.entries.batches() if published < batch <= edition])
-
-
-def _publishable(sales: DataFrame, erasures: DataFrame | None) -> DataFrame:
-    return erasable(sales) if erasures is None else blank_customers(erasable(sales), erasures)
+        previous, batches = self._previous(edition), self.ledger.entries.batches()
+        return self.ledger.changes([batch for batch in batches if previous < [batch] and batch <= edition])

@@ -2,27 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tillhouse.sources.landing import OUTCOME, RECORD_SCHEMA, parse_files
+from tillhouse.sources.batches import BatchTable
+from tillhouse.sources.landing import OUTCOME, RECORD_SCHEMA, parse_files, reveal_hidden_files
+from tillhouse.sources.storage import short_lived_scratch
 from tillhouse.streaming.live import LiveTable
 
+# While `follow` runs, it looks this often for files whose names hide them from Spark.
+REVEAL_SECONDS = 10
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class LandedSales(LiveTable):
     """All records of all landed files, accepted and quarantined ones in folders of their own.
 
-    The checkpoint remembers which files have been read, and Spark's file sink lists the output of finished
-    batches only, so each file is appended exactly once.
+    The stream carries only the names of new files, which the checkpoint remembers. Each batch reads its files like
+    the batch job does, in splits, and is stored under its number, so each file is appended exactly once.
     """
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.records = BatchTable(spark, f"{folder}/records", RECORD_SCHEMA, partition_by=[OUTCOME])
+
     def writer(self, reader: DataStreamReader, feed_dir: str) -> DataStreamWriter:
-        files = reader.text(feed_dir, wholetext=True)
-        return parse_files(files).writeStream.format("parquet").partitionBy(OUTCOME).option("path", self._records)
+        listing = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        copies = reveal_hidden_files(self.spark, feed_dir, self.folder)
+        arrivals, revealed = (listing.load(folder).select("_metadata.file_path") for folder in (feed_dir, copies))
+        return arrivals.union(revealed).writeStream.foreachBatch(self._store)
+
+    def follow(self, feed_dir: str, every: str | None = None, batch_files: int | None = None) -> DataFrame:
+        stream = self.start(feed_dir, every, batch_files)
+        while not stream.awaitTermination(REVEAL_SECONDS):
+            reveal_hidden_files(self.spark, feed_dir, self.folder)
+        return self.read()
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(self._records)
+        return self.records.read().drop("batch")
 
-    @property
-    def _records(self) -> str:
-        return f"{self.folder}/records"
+    def _store(self, arrivals: DataFrame, batch: int) -> None:
+        if not self.records.holds(batch):
+            paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for (uri,) in arrivals.collect()]
+            with short_lived_scratch(self.spark):
+                self.records.append(batch, parse_files(self.spark, paths))

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import as_eur, exact_sum
 from tillhouse.incremental.ledger import LEDGER_COLUMNS, SalesLedger
 from tillhouse.operators.frames import sums, union_all
-from tillhouse.operators.joins import possible_matches
 from tillhouse.operators.picking import greatest_per_key
 from tillhouse.plans.demand import UNIT_PARTS, unit_sums, with_signals
-from tillhouse.sources.batches import BatchTable, KeyedTable
+from tillhouse.sources.batches import BatchTable, CompactedLog, KeyedTable
 from tillhouse.streaming.live import BatchedTable
 
 _TOTAL = "decimal(38,2)"
@@ -71,13 +70,14 @@ class DailyRevenue(LedgerTable):
 class DemandSpikes(LedgerTable):
     """Each SKU's latest selling day with its moving averages and stock-out signal.
 
-    A batch stores how it moved the units of each SKU and day, and recomputes the signal of those SKUs.
+    A batch stores how it moved the units of each SKU and day, and recomputes the signal of those SKUs from
+    their own days, which compaction keeps to about one row each.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         moves = "product_sku string, sale_date date, sales bigint, whole bigint, billionths bigint"
-        self.moves = BatchTable(spark, f"{folder}/moves", moves)
+        self.moves = CompactedLog(spark, f"{folder}/moves", moves, F.col("product_sku"), _daily_totals)
         self.signals = KeyedTable(spark, f"{folder}/signals", _SIGNALS, keys=["product_sku"])
         self.last_written = self.signals.log
 
@@ -88,12 +88,8 @@ class DemandSpikes(LedgerTable):
             .agg(F.sum("sign").alias("sales"), *unit_sums("quantity * sign"))
         )
         touched = self.moves.append(batch, moved).select("product_sku").distinct()
-        selling_days = (
-            possible_matches(self.moves.read(), touched, "product_sku")
-            .groupBy("product_sku", "sale_date")
-            .agg(*sums("sales", *UNIT_PARTS))
-            .where("sales > 0")
-        )
+        own_moves = self.moves.near(touched).join(touched, "product_sku", "left_semi")
+        selling_days = _daily_totals(own_moves).where("sales > 0")
         latest = greatest_per_key(
             with_signals(selling_days), ["product_sku"], ["sale_date", "units_sold", "ma_7d", "ma_30d", "oos_risk"]
         )
@@ -101,3 +97,7 @@ class DemandSpikes(LedgerTable):
 
     def read(self) -> DataFrame:
         return self.signals.read()
+
+
+def _daily_totals(moves: DataFrame) -> DataFrame:
+    return moves.groupBy("product_sku", "sale_date").agg(*sums("sales", *UNIT_PARTS))

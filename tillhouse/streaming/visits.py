@@ -1,7 +1,8 @@
 """Web hits grouped into visits as they arrive.
 
 Spark's session windows need a watermark, which drops late hits. Here each batch is reduced to pieces of visits,
-which are merged with the stored visits that they may touch, so no hit is ever too late.
+which are merged with the stored visits that they may touch, so no hit is ever too late. The stream itself has no
+state: a resent hit is recognised by the stored digests of its visitor's hits around that time.
 """
 
 from __future__ import annotations
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.visits import GAP_MICROSECONDS, merge_pieces, usable_hits, visit_pieces
-from tillhouse.sources.batches import KeyedTable
+from tillhouse.sources.batches import CompactedLog, KeyedTable
 from tillhouse.sources.storage import materialise, short_lived_scratch
-from tillhouse.streaming.live import LARGE_STATE_SETTINGS, BatchedTable, first_arrivals
+from tillhouse.streaming.live import BatchedTable
 
-_SCHEMA = (
+_HIT_SCHEMA = "visitor_id bigint, hit_at timestamp, digest bigint"
+_HIT_KEYS = ["digest", "visitor_id", "hit_at"]
+_VISIT_SCHEMA = (
     "visitor_id bigint, first_hit_at timestamp, last_hit_at timestamp, hits bigint, converted boolean,"
     " referral struct<hit_at: timestamp, lead_source: string>"
 )
@@ -25,27 +28,36 @@ class WebVisits(BatchedTable):
     """One row per visit, open ones included. A late hit can extend a visit or join two of them."""
 
     source = "web_traffic"
-    output_mode = "update"
-    settings = LARGE_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.visits = KeyedTable(spark, f"{folder}/visits", _SCHEMA, keys=["visitor_id", "first_hit_at"])
+        self.seen = CompactedLog(spark, f"{folder}/seen", _HIT_SCHEMA, F.col("visitor_id"), lambda hits: hits)
+        self.visits = KeyedTable(spark, f"{folder}/visits", _VISIT_SCHEMA, keys=["visitor_id", "first_hit_at"])
         self.last_written = self.visits.log
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        hits = usable_hits(feed)
-        return first_arrivals(hits, hits.columns)
+        return usable_hits(feed).withColumn("digest", F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})))
 
     def store(self, batch: int, rows: DataFrame) -> None:
         with short_lived_scratch(self.spark):
-            pieces = materialise(visit_pieces(rows), "pieces")
-            earliest = pieces.agg(F.min(F.unix_micros("first_hit_at"))).first()[0] or 0
-            # A visit's end only moves forward, so older visits can be left out before the log is resolved.
-            recent = self.visits.read(where=F.expr(f"last_hit_at >= timestamp_micros({earliest - GAP_MICROSECONDS})"))
-            touched = recent.join(pieces.select("visitor_id").distinct(), "visitor_id", "left_semi")
+            hits = materialise(rows.distinct(), "hits")
+            earlier = self.seen.near(hits, "hit_at").where(F.col("batch") < batch)
+            unseen = self.seen.append(batch, hits.select(*_HIT_KEYS).join(earlier, _HIT_KEYS, "left_anti"))
+            pieces = materialise(visit_pieces(hits.join(unseen, _HIT_KEYS, "left_semi")), "pieces")
+            touched = self.touched_by(pieces)
             self.visits.update(batch, removed=touched, written=merge_pieces(union_all([touched, pieces])))
 
+    def touched_by(self, pieces: DataFrame) -> DataFrame:
+        """The stored visits that end at most one gap before their own visitor's first piece, or later.
+
+        A visit's end only moves forward, so all other entries can be left out before the log is resolved.
+        """
+        gap_before = F.timestamp_micros(F.unix_micros(F.min("first_hit_at")) - GAP_MICROSECONDS)
+        reach = pieces.groupBy("visitor_id").agg(gap_before.alias("last_hit_at"))
+        nearby = self.visits.log.near(reach, "last_hit_at")
+        in_reach = F.expr("visitor_id = visitor AND last_hit_at >= since")
+        return self.visits.resolve(nearby.join(reach.toDF("visitor", "since"), in_reach, "left_semi"))
+
     def read(self) -> DataFrame:
         return self.visits.read().select(
             "visitor_id", "first_hit_at", "last_hit_at", "hits", "converted", "referral.lead_source"
