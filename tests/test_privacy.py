@@ -10,9 +10,22 @@ import pytest
 from tests.comparing import by_key, rows_of
 from tests.made_up import frame, raw_sales, sale, source, write_sources
 from tests.stopping import Stopped
+from tillhouse.incremental.restatement import PublishedSales
+from tillhouse.plans.jobs import dim_customers
+from tillhouse.plans.lake import GOLD_TABLES, Lake
 from tillhouse.privacy.audit import audit_tables, known_identifiers
-from tillhouse.privacy.jobs import customer_erasure, gdpr_pseudonymise, gdpr_status_board
+from tillhouse.privacy.jobs import customer_erasure, gdpr_pseudonymise, gdpr_status_board, partner_data_leaks
+from tillhouse.reports.jobs import kpi_summary
 from tillhouse.sources.months import MonthlyTable
+from tillhouse.sources.storage import write_table
+from tillhouse.warehouse.jobs import warehouse_load
+
+REQUEST = [{"customer_ref": "leaver", "erasure_requested": True}]
+
+
+def stored_values(folder):
+    rows = (row for file in folder.rglob("*.parquet") for row in pq.ParquetFile(file).read().to_pylist())
+    return {value for row in rows for value in row.values()}
 
 
 def test_a_stopped_erasure_is_finished_by_the_next_run_and_leaves_no_trace_in_any_file(spark, tmp_path):
@@ -38,7 +51,7 @@ def test_a_stopped_erasure_is_finished_by_the_next_run_and_leaves_no_trace_in_an
     ]
 
     files = set(table_dir.rglob("*.parquet"))
-    stored = {value for file in files for row in pq.read_table(file).to_pylist() for value in row.values()}
+    stored = stored_values(table_dir)
     pseudonyms = by_key(gdpr_pseudonymise(spark, source_dir), "transaction_id", "customer_hash")
     assert pseudonyms["B"] in stored
     assert not {"leaver", "Hof", pseudonyms["A"]} & stored
@@ -47,6 +60,61 @@ def test_a_stopped_erasure_is_finished_by_the_next_run_and_leaves_no_trace_in_an
     assert set(table_dir.rglob("*.parquet")) == files
 
 
+def test_an_erasure_outlasts_later_deliveries(spark, tmp_path):
+    first = [sale("A", customer_ref="leaver", city="Hof"), sale("B")]
+    source_dir = write_sources(tmp_path / "in", sales_master=first, crm_customers=REQUEST)
+    published = PublishedSales(spark, f"{tmp_path}/table")
+    published.publish(1, raw_sales(spark, *first))
+    pseudonyms = by_key(published.table.read(), "transaction_id", "customer_hash")
+
+    customer_erasure(spark, source_dir, f"{tmp_path}/table")
+    late = [sale("A", customer_ref="leaver", sale_date="2024-01-02"), sale("C"), sale("D", customer_ref="leaver")]
+    published.publish(2, raw_sales(spark, *late))
+    assert by_key(published.table.read(), "transaction_id", "erased") == {"A": True, "B": False, "C": False, "D": True}
+    stored = stored_values(tmp_path / "table")
+    assert pseudonyms["B"] in stored and not {"leaver", "Hof", pseudonyms["A"]} & stored
+
+
+def test_later_jobs_read_the_erased_sales(spark, tmp_path):
+    source_dir = write_sources(tmp_path, sales_master=[sale("A", customer_ref="leaver"), sale("B")], crm_customers=REQUEST)
+    assert rows_of(dim_customers(spark, source_dir).select("customer_ref")) == [("DE-CUST-1",), ("leaver",)]
+    customer_erasure(spark, source_dir)
+    assert rows_of(dim_customers(spark, source_dir).select("customer_ref")) == [(None,), ("DE-CUST-1",)]
+    assert rows_of(kpi_summary(spark, source_dir).select("total_revenue_eur", "total_orders")) == [(238.0, 2)]
+
+
+def test_names_and_notes_are_found_inside_longer_text_but_not_inside_longer_words(spark, tmp_path):
+    long_note = " ".join(f"word{no}" for no in range(2000))
+    notes = ["left with the neighbour, second floor", long_note, "call back"]
+    remarks = [
+        "c/o KIM\r\nBeispiel, 2. Stock", "Fwd: Left with the neighbour, second floor (done)", f"x {long_note[500:900]} y",
+        "see account de-cust-1.", "Kim Beispielstraße", "Joakim Beispiel", "batch DE-CUST-1X", "call back", "3 @ 4,99", "", None,
+    ]
+    source_dir = write_sources(
+        tmp_path,
+        sales_master=[sale(str(no), internal_note=note) for no, note in enumerate(notes)],
+        crm_customers=[{"full_name": "Kim Beispiel"}],
+        partner_sales=[{"line_id": no, "remark": remark, "city": "Hof"} for no, remark in enumerate(remarks)] * 2,
+    )
+    assert rows_of(partner_data_leaks(spark, source_dir)) == [
+        (0, "remark", False, True, False, False),
+        (1, "remark", False, False, False, True),
+        (2, "remark", False, False, False, True),
+        (3, "remark", True, False, False, False),
+    ]
+
+
+def test_leaks_planted_in_the_cube_and_the_warehouse_fail_the_board(spark, tmp_path):
+    source_dir = write_sources(tmp_path / "in", sales_master=[sale("A", internal_note="asked for a refund")])
+    Lake(spark, source_dir).publish("dashboard_filter_cube", frame(spark, "channel string", [("App, ask Mara Muster",)]))
+    warehouse_load(spark, source_dir, f"{tmp_path}/warehouse")
+    write_table(frame(spark, "city string", [("Asked for a refund!",)]), f"{tmp_path}/warehouse/dim_stores")
+    board = gdpr_status_board(spark, source_dir, f"{tmp_path}/warehouse")
+    assert rows_of(board.where("status = 'FAIL'").select("table_name", "check_name")) == [
+        ("all tables", "overall"), ("dashboard_filter_cube", "person_names"), ("warehouse.dim_stores", "internal_notes"),
+    ]
+
+
 def test_the_audit_finds_personal_data_in_any_text_column(spark):
     crm = source(spark, "crm_customers", [{"customer_ref": "K77", "full_name": "Kim Beispiel"}])
     leaks = [" kim beispiel", "Mara Muster", "K77", "ask DE-CUST-5", "mail kim@example.test", "Tel. 030 0000000"]
@@ -69,9 +137,11 @@ def test_the_audit_finds_personal_data_in_any_text_column(spark):
     ]
 
 
-def test_the_gold_tables_hold_no_personal_data_but_await_erasures(spark, awkward_dir):
-    board = gdpr_status_board(spark, awkward_dir).where("status != 'PASS'")
-    assert rows_of(board.select("table_name", "check_name", "status")) == [
+def test_the_published_tables_hold_no_personal_data_but_await_erasures(spark, awkward_dir):
+    board = rows_of(gdpr_status_board(spark, awkward_dir).select("table_name", "check_name", "status"))
+    audited = {"dashboard_extract", "dashboard_filter_cube", "reorder_alerts", "warehouse.rejected_fact_sales"}
+    assert audited <= {table for table, _, _ in board}
+    assert [line for line in board if line[0] in ("all tables", *GOLD_TABLES) and line[2] != "PASS"] == [
         ("all tables", "overall", "ACTION REQUIRED"),
         ("dim_customers", "customer_refs", "RESTRICTED"),
         ("dim_customers", "open_erasures", "ACTION REQUIRED"),

@@ -1,4 +1,9 @@
-"""An audit of published tables for personal data that should not be there."""
+"""An audit of published tables for personal data that should not be there.
+
+Known references, names, addresses and internal notes are searched as sequences of words, in any case and across any
+punctuation or line break, so they are found inside longer text but not inside longer words. The word sequences of
+the cells are joined to them by hash; neither side is broadcast or bounded.
+"""
 
 from __future__ import annotations
 
@@ -7,43 +12,52 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import WHITE_SPACE
 from tillhouse.functions.pseudonyms import pseudonym
 from tillhouse.operators.frames import labels, sums, union_all
+from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.plans.silver import REDACTED_NOTE
 from tillhouse.privacy.erasure import erasure_requests
+from tillhouse.sources.storage import materialise
 
 # Columns that name or describe a person.
 PERSONAL_COLUMNS = frozenset({"customer_ref", "merged_into", "full_name", "email", "regional_manager", "internal_note"})
 
-# Shapes that give personal data away even inside longer text; they are matched against lower case.
+# Shapes that give personal data away even if it is not on record; they are matched against lower case.
 TELLTALE_PATTERNS = {
-    "customer_refs": r"de-cust-[0-9]",
+    "customer_refs": r"\bde-cust-[0-9]+\b",
     "contact_details": r"\S@[\w-]+\.\w|\btel\.? *[+0-9]|(?<![\w.-])(?:\+|0)[0-9]{2,5}[ /-][0-9]{3}",
 }
 
-LEAK_CHECKS = ("customer_refs", "person_names", "contact_details")
+LEAK_CHECKS = ("customer_refs", "person_names", "contact_details", "internal_notes")
 VALUE_CHECKS = (*LEAK_CHECKS, "open_erasures")
 
+# Longer texts are searched in stretches of this many words, any of which is a finding.
+PHRASE_WORDS = 12
+# A note such as "call back" tells nothing about anyone.
+MIN_NOTE_WORDS = 3
+
 # From harmless to worst; the board as a whole has the worst status of its lines.
 STATUSES = ("PASS", "RESTRICTED", "ACTION REQUIRED", "FAIL")
 
+_WORD = r"[\p{L}\p{M}\p{N}]++(?:[-@][\p{L}\p{M}\p{N}]++)*+"
+
 
 def known_identifiers(raw_sales: DataFrame, crm: DataFrame | None = None) -> DataFrame:
-    """What to search for, as `value` and `kind`: references, names, addresses and pseudonyms due for erasure."""
+    """What to search for, as `kind` and `value`: references, names, addresses, notes and pseudonyms to be erased."""
     found = [
-        raw_sales.selectExpr("stack(2, 'customer_refs', customer_ref, 'person_names', regional_manager)"),
+        raw_sales.selectExpr(
+            "stack(3, 'customer_refs', customer_ref, 'person_names', regional_manager, 'internal_notes', internal_note)"
+        )
     ]
     if crm is not None:
         found.append(
             crm.selectExpr(
-                "stack(3, 'customer_refs', customer_ref, 'person_names', full_name,"
+                "stack(4, 'customer_refs', customer_ref, 'customer_refs', merged_into, 'person_names', full_name,"
                 " 'contact_details', if(contains(email, '@'), email, NULL))"
             )
         )
         found.append(erasure_requests(crm).select(F.lit("open_erasures"), pseudonym(crm.sparkSession, "customer_ref")))
-    identifiers = union_all(rows.toDF("kind", "value") for rows in found)
-    return identifiers.select("kind", _comparable("value").alias("value")).where("value != ''")
+    return union_all(rows.toDF("kind", "value") for rows in found).dropna().distinct()
 
 
 def audit_tables(
@@ -94,14 +108,27 @@ def examine_texts(tables: Mapping[str, DataFrame], identifiers: DataFrame) -> Da
     """
 
     def cells(name: str) -> DataFrame:
-        texts = ", ".join(column for column, kind in tables[name].dtypes if kind == "string")
-        return tables[name].selectExpr(f"'{name}' AS table_name", f"explode(array({texts or 'string(NULL)'})) AS cell")
+        texts = ", ".join(f"`{column}`" for column in text_columns(tables[name]))
+        return tables[name].select(F.lit(name).alias("table_name"), F.expr(f"explode(array({texts or 'string(NULL)'})) cell"))
+
+    texts = materialise(union_all(map(cells, tables)).dropna().groupBy("table_name", "cell").count(), "cells")
+    keyed = texts.withColumn("cell_hash", F.xxhash64("cell"))
+    matched = keyed.join(_known_phrases_in(keyed, identifiers), "cell_hash", "left").fillna(False)
+    by_shape = {kind: F.col(kind) | F.lower("cell").rlike(pattern) for kind, pattern in TELLTALE_PATTERNS.items()}
+    return matched.withColumns(by_shape).drop("cell_hash")
+
+
+def leaking_cells(rows: DataFrame, keys: Sequence[str], identifiers: DataFrame) -> DataFrame:
+    """The `keys` and `column_name` of each cell with personal data, and which kinds it holds, but never its text."""
+    leaks = examine_texts({"rows": rows}, identifiers).where(" OR ".join(LEAK_CHECKS)).select("cell", *LEAK_CHECKS)
+    cells = rows.unpivot(list(keys), text_columns(rows), "column_name", "cell").dropna(subset=["cell"])
+    found = look_up(cells, Lookup(materialise(leaks, "leaks"), "cell"), spread_by=", ".join(keys)).dropna(subset=LEAK_CHECKS)
+    return found.groupBy(*keys, "column_name").agg(*(F.bool_or(kind).alias(kind) for kind in LEAK_CHECKS))
 
-    texts = union_all(map(cells, tables)).dropna().groupBy("table_name", "cell").count()
-    kinds = identifiers.groupBy("value").agg(*(F.expr(f"bool_or(kind = '{kind}') AS {kind}") for kind in VALUE_CHECKS))
-    matched = texts.withColumn("value", _comparable("cell")).join(kinds, "value", "left").fillna(False)
-    by_shape = {kind: F.col(kind) | F.col("value").rlike(pattern) for kind, pattern in TELLTALE_PATTERNS.items()}
-    return matched.withColumns(by_shape).drop("value")
+
+def text_columns(rows: DataFrame) -> list[str]:
+    """The columns that can hold personal text."""
+    return [column for column, kind in rows.dtypes if kind == "string"]
 
 
 def finding_counts() -> list[Column]:
@@ -111,13 +138,37 @@ def finding_counts() -> list[Column]:
 
 def mask_texts(rows: DataFrame, columns: Sequence[str], leaks: DataFrame) -> DataFrame:
     """Hide the distinct texts in `leaks.cell` wherever `columns` hold them. Different texts stay different."""
-    mask = F.concat_ws(" ", F.lit(REDACTED_NOTE), pseudonym(rows.sparkSession, "cell"))
-    masks = leaks.select("cell", mask.alias("mask"))
-    for name in columns:
-        marked = rows.join(masks.withColumnRenamed("cell", name), name, "left")
-        rows = marked.withColumn(name, F.coalesce("mask", name)).select(*rows.columns)
-    return rows
+    masks = leaks.select("cell", F.concat_ws(" ", F.lit(REDACTED_NOTE), pseudonym(rows.sparkSession, "cell")))
+    lookups = (Lookup(masks.toDF(name, f"{name}_mask"), name) for name in columns)
+    marked = look_up(rows, *lookups, spread_by=", ".join(rows.columns))
+    return marked.withColumns({name: F.coalesce(f"{name}_mask", name) for name in columns}).select(*rows.columns)
+
+
+def _known_phrases_in(cells: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """The kinds of known phrases in each `cell_hash`. A cell offers its word runs of just the lengths on record."""
+    words, size = F.col("words"), F.size("words")
+    kinds = [F.bool_or(F.col("kind") == kind).alias(kind) for kind in VALUE_CHECKS]
+    split = identifiers.select("kind", _words("value"))
+    telling = split.where(size >= F.when(F.col("kind") == "internal_notes", MIN_NOTE_WORDS).otherwise(1))
+    width = F.least(size, F.lit(PHRASE_WORDS))
+    stretches = F.transform(F.sequence(F.lit(1), size - width + 1, F.lit(PHRASE_WORDS)), lambda at: _run(words, at, width))
+    phrases = telling.select("kind", width.alias("width"), F.explode(stretches).alias("phrase"))
+    phrases = materialise(phrases.groupBy("phrase").agg(F.min("width").alias("width"), *kinds), "phrases")
+
+    def runs(length: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), size - length + 1), lambda at: _run(words, at, length))
+
+    widths = F.lit([length for (length,) in phrases.select("width").distinct().collect()]).cast("array<int>")
+    offered = F.explode(F.flatten(F.transform(F.filter(widths, lambda length: length <= size), runs))).alias("phrase")
+    tried = cells.select("cell_hash", _words("cell")).select("cell_hash", offered)
+    hits = look_up(tried, Lookup(phrases, "phrase"), spread_by="cell_hash").where("width IS NOT NULL")
+    return hits.groupBy("cell_hash").agg(*(F.bool_or(kind).alias(kind) for kind in VALUE_CHECKS))
+
+
+def _words(name: str) -> Column:
+    """A generator, because Spark would evaluate a plain expression anew for every run of words."""
+    return F.explode_outer(F.array(F.regexp_extract_all(F.lower(name), F.lit(_WORD), 0))).alias("words")
 
 
-def _comparable(name: str) -> Column:
-    return F.lower(F.btrim(name, F.lit(WHITE_SPACE)))
+def _run(words: Column, start: Column, length: Column) -> Column:
+    return F.xxhash64(F.slice(words, start, length))

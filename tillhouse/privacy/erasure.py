@@ -1,14 +1,19 @@
-"""Erasing customers from the published sales while keeping the amounts."""
+"""Erasing customers from the published sales, for good, while keeping the amounts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.pseudonyms import pseudonym
 from tillhouse.operators.joins import Lookup, look_up
+from tillhouse.plans.silver import SALE_COLUMNS
+from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.months import MONTH, MonthlyTable
+from tillhouse.sources.storage import restricted_folder
 
 IDENTIFYING_COLUMNS = ("customer_ref", "customer_hash", "city", "postal_code_clean")
+PUBLISHED_COLUMNS = (*SALE_COLUMNS, "customer_hash", "regional_manager_id", "discount_rejected")
 
 
 def erasure_requests(crm: DataFrame) -> DataFrame:
@@ -16,26 +21,49 @@ def erasure_requests(crm: DataFrame) -> DataFrame:
     return crm.where("erasure_requested AND customer_ref IS NOT NULL").select("customer_ref").distinct()
 
 
-def erasable(sales: DataFrame) -> DataFrame:
-    """Cleaned sales with the `erased` flag that they need before customers can be erased from them."""
-    return sales.withColumn("erased", F.lit(False))
+class ErasableSales:
+    """Cleaned sales by month under `folder`, and the list of the customers who were erased from them.
 
+    The list lets every later delivery honour past erasures. It lies in the restricted folder and holds only digests
+    of pseudonyms, so that it does not itself preserve what was erased.
+    """
 
-def blank_customers(sales: DataFrame, requests: DataFrame) -> DataFrame:
-    """The sales with those of the requested customers marked as erased and their identifying columns null."""
-    requested = Lookup(requests.withColumn("requested", F.lit(True)), "customer_ref")
-    marked = look_up(sales, requested, spread_by="transaction_id")
-    blanked = {name: F.expr(f"if(requested, NULL, {name})") for name in IDENTIFYING_COLUMNS}
-    return marked.withColumns({**blanked, "erased": F.expr("erased OR requested IS NOT NULL")}).drop("requested")
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = MonthlyTable(spark, folder)
+        self._erased = BatchTable(spark, f"{restricted_folder(folder)}/erased_customers", "customer_digest string")
 
+    def publishable(self, sales: DataFrame) -> DataFrame:
+        """Cleaned sales as the table holds them: those of erased customers are marked `erased` and blanked."""
+        return self._blanked(sales.selectExpr(*PUBLISHED_COLUMNS, "false AS erased"))
 
-def erase_customers(table: MonthlyTable, requests: DataFrame) -> None:
-    """Blank the requested customers in a stored table, rewriting the files of only the months they bought in.
+    def note(self, requests: DataFrame) -> None:
+        """Put the requested customers on the list, so that nothing published from now on identifies them."""
+        hashed = requests.withColumn("customer_hash", pseudonym(requests.sparkSession, "customer_ref"))
+        unlisted = hashed.select(_digest()).distinct().join(self._erased.read(), "customer_digest", "left_anti")
+        if not unlisted.isEmpty():
+            self._erased.append(len(self._erased.batches()), unlisted)
 
-    Once erased, a sale matches no request, so running this again finds nothing to do. If a run is stopped,
-    the next one finishes it.
-    """
-    sales = table.read()
-    buying_months = sales.select("customer_ref", MONTH).distinct().join(requests, "customer_ref", "left_semi")
-    months = [month for (month,) in buying_months.select(MONTH).distinct().collect()]
-    table.replace_months(months, blank_customers(sales.where(F.col(MONTH).isin(months)), requests))
+    def erase(self, requests: DataFrame) -> None:
+        """Blank the requested customers, rewriting the files of only the months in which they bought.
+
+        An erased sale matches no request, so running this again finds nothing to do. If a run is stopped, the next
+        one finishes it, whatever requests that is given.
+        """
+        self.note(requests)
+        sales = self.table.read()
+        buyers = sales.select("customer_hash", MONTH).distinct().select(_digest(), MONTH)
+        affected = buyers.join(self._erased.read(), "customer_digest", "left_semi").select(MONTH).distinct()
+        if months := [month for (month,) in affected.collect()]:
+            self.table.replace_months(months, self._blanked(sales.where(F.col(MONTH).isin(months))))
+
+    def _blanked(self, sales: DataFrame) -> DataFrame:
+        if not self._erased.batches():
+            return sales
+        listed = Lookup(self._erased.read().selectExpr("customer_digest", "true AS listed"), "customer_digest")
+        marked = look_up(sales.select("*", _digest()), listed, spread_by="transaction_id")
+        blanked = {name: F.expr(f"if(listed, NULL, {name})") for name in IDENTIFYING_COLUMNS}
+        return marked.withColumns({**blanked, "erased": F.expr("erased OR listed IS NOT NULL")}).select(*sales.columns)
+
+
+def _digest() -> Column:
+    return F.sha2("customer_hash", 256).alias("customer_digest")

@@ -4,11 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.plans.lake import GOLD_TABLES, Lake
-from tillhouse.plans.silver import PSEUDONYMISED_COLUMNS, SALE_COLUMNS
-from tillhouse.privacy.audit import audit_tables, known_identifiers
-from tillhouse.privacy.erasure import erasable, erase_customers, erasure_requests
+from tillhouse.plans.silver import PSEUDONYMISED_COLUMNS
+from tillhouse.privacy.audit import audit_tables, known_identifiers, leaking_cells
+from tillhouse.privacy.erasure import ErasableSales, erasure_requests
+from tillhouse.reports import jobs as reports
 from tillhouse.sources.months import MonthlyTable
+from tillhouse.warehouse.load import lake_warehouse, open_warehouse
+
+# What is published besides the gold tables and the warehouse, by the job that does it.
+PUBLICATIONS = {
+    "dashboard_extract": reports.dashboard_extract,
+    "dashboard_filter_cube": reports.dashboard_filter_cube,
+    "reorder_alerts": reports.replenishment_plan,
+}
+
+# These link sales or pseudonyms to customers on purpose, and report users have no access to them.
+RESTRICTED_TABLES = ("silver_sales", "recovered_sales", "published_sales", "dim_customers", "warehouse.dim_customers")
 
 
 def gdpr_pseudonymise(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -16,23 +29,45 @@ def gdpr_pseudonymise(spark: SparkSession, source_dir: str) -> DataFrame:
     return Lake(spark, source_dir).sales().select("transaction_id", *PSEUDONYMISED_COLUMNS)
 
 
-def gdpr_status_board(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Search the eleven published tables for leftover personal data and report a status per table and check."""
+def gdpr_status_board(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Search all published tables for leftover personal data and report a status per table and check.
+
+    That is every table stored in the lake's snapshot, the published sales, and the warehouse with its quarantine:
+    the one in `warehouse_dir`, or else the lake's. Regular publications that are still missing are made first.
+    """
+    lake = Lake(spark, source_dir)
+    lake.tables(*GOLD_TABLES)
+    missing = [job for name, job in PUBLICATIONS.items() if lake.stored(name) is None]
+    map_concurrently(spark, lambda job: job(spark, source_dir), missing)
+    warehouse = open_warehouse(spark, warehouse_dir) if warehouse_dir else lake_warehouse(lake)
+
+    tables = lake.stored_tables() | {f"warehouse.{name}": rows for name, rows in warehouse.items()}
+    tables.pop("gdpr_status_board", None)
+    if (published := MonthlyTable(spark, lake.published_dir)).exists():
+        tables["published_sales"] = published.read()
+    return lake.publish("gdpr_status_board", audit_tables(tables, _identifiers(lake), RESTRICTED_TABLES))
+
+
+def partner_data_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the cells of the sales published to partners that hold personal data, and of which kinds."""
     lake = Lake(spark, source_dir)
-    identifiers = known_identifiers(lake.source("sales_master"), lake.source("crm_customers"))
-    board = audit_tables(lake.tables(*GOLD_TABLES), identifiers, restricted=["dim_customers"])
-    return lake.publish("gdpr_status_board", board)
+    return leaking_cells(lake.source("partner_sales"), ["line_id"], _identifiers(lake))
 
 
 def customer_erasure(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Honour the CRM's erasure requests in the published sales table, and return that table.
+    """Honour the CRM's erasure requests in the published sales, for good, and return that table.
 
-    The table is the one in `table_dir`. If there is none yet, it is first published from the cleaned sales.
+    By default those are the published sales from which the lake then derives all tables, so that no later job sees
+    the customers. If there are none yet, they are first published from the cleaned sales.
     """
     lake = Lake(spark, source_dir)
-    table = MonthlyTable(spark, table_dir or lake.new_folder("published_sales"))
-    if not table.exists():
-        table.create(erasable(lake.sales().select(*SALE_COLUMNS, "customer_hash")))
-    erase_customers(table, erasure_requests(lake.source("crm_customers")))
+    published = ErasableSales(spark, table_dir or lake.published_dir)
+    if not published.table.exists():
+        published.table.create(published.publishable(lake.sales()))
+    published.erase(erasure_requests(lake.source("crm_customers")))
     identifying = ("customer_ref", "city", "postal_code_clean")
-    return table.read().select("transaction_id", "erased", *identifying, "sale_date", "state_full", "revenue_eur")
+    return published.table.read().select("transaction_id", "erased", *identifying, "sale_date", "state_full", "revenue_eur")
+
+
+def _identifiers(lake: Lake) -> DataFrame:
+    return known_identifiers(*lake.sources("sales_master", "crm_customers").values())
