@@ -1,43 +1,49 @@
 """Crediting web purchases to every lead source on the way to them, by removal effects in a Markov chain.
 
-Spark turns the hits into counts of steps between sources. The chain has one state per source, however many
-hits there are, and is solved exactly.
+The hits are turned into counts of steps between sources. The chain has one state per source, of which there may be
+any number, and is solved exactly as a sparse table.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import SourceError
+from tillhouse.functions.money import ratio
+from tillhouse.models.chains import CORE_STATES, visits_back
+from tillhouse.operators.frames import grand_total
 from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.operators.numbering import number_rows
 from tillhouse.sources.storage import materialise
 
-# The chain is solved as a dense matrix in one process. More sources than this are refused, never left out.
-MAX_SOURCES = 2_000
+# The state in which converting paths end. The sources are numbered from 1.
+_WON = 0
 
 
-def attribute_conversions(web: DataFrame) -> DataFrame:
-    """Per lead source: the paths that contain it, its removal effect, and its share of the conversions."""
+def attribute_conversions(web: DataFrame, core_states: int = CORE_STATES) -> DataFrame:
+    """Per lead source: the paths that contain it, its removal effect, and its share of the conversions.
+
+    Removing a source loses the walks that reach it, times the chance of winning from there. The chain visits a source
+    as often as the paths did, so those walks are its exits over the visits that one arrival there leads to.
+    """
     touches = _ordered_touches(web)
+    steps = materialise(_steps(touches), "steps")
+    exits = steps.groupBy("lead_source").agg(F.expr("sum(steps) AS exits"), F.expr("sum(if(won, steps, 0)) AS wins"))
+    sources = number_rows(exits, ["lead_source"], "state")
+    visits = visits_back(_chain(steps, sources), core_states).groupBy(F.col("target").alias("state")).agg(
+        F.expr("sum(if(origin = target, visits, 0)) AS per_arrival"),
+        F.expr(f"sum(if(origin = {_WON}, visits, 0)) AS win_chance"),
+    )
+    lost = sources.join(visits, "state").selectExpr("lead_source", "wins", "exits / per_arrival * win_chance AS lost")
     reach = touches.groupBy("lead_source").agg(F.count_distinct("visitor_id").alias("visitors"))
-    sources = materialise(reach, "sources")
-    names = sorted(name for (name,) in sources.select("lead_source").limit(MAX_SOURCES + 1).collect())
-    if len(names) > MAX_SOURCES:
-        raise SourceError(f"The hits name more than {MAX_SOURCES} lead sources; group them before attributing.")
-
-    effects, credit = _solve(names, _steps(touches).collect())
-    solved = pa.table(
-        {
-            "lead_source": pa.array(names, pa.string()),
-            "removal_effect": pa.array(effects, pa.float64()),
-            "attributed_conversions": pa.array(credit, pa.float64()),
-        }
+    effects = materialise(reach.join(lost, "lead_source"), "effects")
+    wins = grand_total(effects, "wins")
+    return effects.select(
+        "lead_source",
+        "visitors",
+        ratio("lost", wins).alias("removal_effect"),
+        (ratio("lost", grand_total(effects, "lost")) * wins).alias("attributed_conversions"),
     )
-    return sources.join(web.sparkSession.createDataFrame(solved), "lead_source")
 
 
 def _ordered_touches(web: DataFrame) -> DataFrame:
@@ -64,26 +70,10 @@ def _steps(touches: DataFrame) -> DataFrame:
     )
 
 
-def _solve(names: list[str], steps: list[Row]) -> tuple[list, list]:
-    """Removing a source loses the chance of ever reaching it times the chance of winning from there.
-
-    Both follow, for all sources at once, from the chain's expected numbers of visits.
-    """
-    index = {name: position for position, name in enumerate(names)}
-    moves, wins, exits = np.zeros((len(names), len(names))), np.zeros(len(names)), np.zeros(len(names))
-    for source, next_source, won, count in steps:
-        exits[index[source]] += count
-        if won:
-            wins[index[source]] += count
-        elif next_source is not None:
-            moves[index[source], index[next_source]] += count
-    if not wins.any():
-        return [None] * len(names), [None] * len(names)
-
-    # A source is left as often as it is entered, so what does not come from another source is a path's start.
-    starts = exits - moves.sum(axis=0)
-    visits = np.linalg.inv(np.eye(len(names)) - moves / exits[:, np.newaxis])
-    win_from = visits @ (wins / exits)
-    reach = starts @ visits / np.diag(visits)
-    effects = reach * win_from / (starts @ win_from)
-    return effects.tolist(), (effects / effects.sum() * wins.sum()).tolist()
+def _chain(steps: DataFrame, sources: DataFrame) -> DataFrame:
+    """The steps between states. Those of chance 0 ask for each source's returns to itself and its wins."""
+    origins = Lookup(sources.selectExpr("lead_source", "state AS origin", "exits"), "lead_source")
+    targets = Lookup(sources.selectExpr("lead_source AS next_source", "state AS target"), "next_source")
+    taken = look_up(steps.where("won OR next_source IS NOT NULL"), origins, targets, spread_by="lead_source, next_source")
+    asked = sources.selectExpr(f"stack(3, state, state, 0D, {_WON}L, state, 0D, {_WON}L, {_WON}L, 0D)")
+    return taken.selectExpr("origin", f"if(won, {_WON}, target) AS target", "steps / exits AS chance").union(asked)

@@ -8,12 +8,11 @@ exponentially weighted mean, whose half-life is the one that would have forecast
 from __future__ import annotations
 
 from datetime import date
-from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.quantiles import Distribution
+from tillhouse.operators.quantiles import MEDIAN, Distribution
 from tillhouse.plans.demand import total_units
 from tillhouse.sources.storage import materialise
 
@@ -24,23 +23,17 @@ BACKTEST_STARTS = (4, 8, 12)
 WEEKS_PER_YEAR = 52
 GROWTH_WEEKS = 13
 
-# For learning, a sale counts with no more units than this quantile, so that one mistyped quantity moves little.
-QUANTITY_QUANTILE = Fraction(995, 1000)
+# A quantity is taken for a typing error if it is over this many times what its own SKU sells repeatedly, which is
+# the size that at least two of the SKU's sales reach, and at least this share of them.
+IMPLAUSIBLE_FACTOR = 8
+REPEATED_SHARE = 0.002
 
 
 def forecast_demand(sales: DataFrame, today: date) -> DataFrame:
     """Each SKU's forecast for the four weeks from `today`, beside its units in the four before and in those."""
-    sold = sales.where("product_sku IS NOT NULL")
-    ceiling = Distribution(sold.where(F.col("sale_date") < today), "quantity").quantile(QUANTITY_QUANTILE) or 0.0
-    plausible = f"least(greatest(quantity, 0), {max(ceiling, 0.0)}D)"
     # Week 1 is the last week before today; weeks 0, -1, ... lie ahead and only fill `actual_units`.
-    weeks = materialise(
-        sold.withColumn("week", F.ceil(F.datediff(F.lit(today), "sale_date") / 7))
-        .where(F.col("week") > -HORIZON_WEEKS)
-        .groupBy("product_sku", "week")
-        .agg(total_units().alias("units"), total_units(plausible).alias("demand")),
-        "weeks",
-    )
+    sold = sales.where("product_sku IS NOT NULL").withColumn("week", F.ceil(F.datediff(F.lit(today), "sale_date") / 7))
+    weeks = materialise(_weekly_demand(sold.where(F.col("week") > -HORIZON_WEEKS)), "weeks")
     history = weeks.where("week > 0")
     volumes = dict(history.groupBy("week").agg(F.sum("demand")).collect())
     half_life = _best_half_life(history, volumes)
@@ -67,6 +60,25 @@ def expected_volume(volumes: dict[int, float]) -> float:
     return recent / min(oldest, GROWTH_WEEKS) * HORIZON_WEEKS
 
 
+def _weekly_demand(sold: DataFrame) -> DataFrame:
+    """The `units` of each SKU and week, and the `demand` to learn from, in which a typing error is an ordinary sale.
+
+    Sales are grouped by the power of two of their quantity, so the calendar bounds a SKU's window. A SKU with a
+    single sale has nothing to compare it with, and is judged by the median sale of all.
+    """
+    usual_quantity = Distribution(sold.where("week > 0 AND quantity > 0"), "quantity").quantile(MEDIAN) or 1.0
+    sizes = sold.groupBy("product_sku", "week", F.pow(2, F.ceil(F.log2("quantity"))).alias("size")).agg(
+        total_units().alias("units"), F.expr("count_if(week > 0 AND quantity > 0) AS sales")
+    )
+    sku = Window.partitionBy("product_sku")
+    as_large, everything = (F.sum("sales").over(window) for window in (sku.orderBy(F.desc("size")), sku))
+    marked = sizes.withColumn("repeated", F.when(as_large >= 2 + F.floor(REPEATED_SHARE * everything), F.col("size")))
+    ordinary = F.coalesce(F.max("repeated").over(sku), F.lit(usual_quantity))
+    demand = F.when(F.col("size") > IMPLAUSIBLE_FACTOR * ordinary, F.col("sales") * ordinary)
+    judged = marked.withColumn("demand", demand.otherwise(F.greatest("units", F.lit(0.0))))
+    return judged.groupBy("product_sku", "week").agg(*(total_units(name).alias(name) for name in ("units", "demand")))
+
+
 def _best_half_life(history: DataFrame, volumes: dict[int, float]) -> int:
     def error(half_life: int, start: int) -> Column:
         first = start - HORIZON_WEEKS + 1

@@ -8,14 +8,11 @@ precision. The result is observational, and a plan made from it should be confir
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_eur, cents, exact_sum
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.quantiles import Distribution
 from tillhouse.plans.marts import GROWTH_TARGET
 from tillhouse.reports.marketing import booked_spend
 from tillhouse.sources.storage import materialise
@@ -24,7 +21,6 @@ from tillhouse.sources.storage import materialise
 PRIOR_ELASTICITY = 0.12
 PRIOR_DEVIATION = 0.1
 ELASTICITY_RANGE = (0.01, 0.9)
-MIN_WEEKS = 8
 
 # The curves are not trusted further than this from the present budgets.
 BUDGET_FACTOR_RANGE = (0.5, 2.0)
@@ -33,41 +29,46 @@ BUDGET_FACTOR_RANGE = (0.5, 2.0)
 LOG_RETURN_RANGE = (-7, 12)
 STEPS_PER_LOG = 200
 
-# For learning, a sale counts with no more than this quantile of revenue, so that one mistyped sale moves little.
-REVENUE_QUANTILE = Fraction(995, 1000)
-
 
 def fit_response(sales: DataFrame, spend: DataFrame) -> DataFrame:
-    """Revenue, spend and elasticity of each source that has both revenue and spend in at least eight weeks."""
-    ceiling = Distribution(sales, "revenue_eur").quantile(REVENUE_QUANTILE) or 0.0
+    """Revenue, spend, elasticity and `status` of every source that has a sale or a booking, null included.
+
+    The fit and the plan both use the booked revenue, all of it. A mistyped sale spoils one week, which widens the
+    error and so moves the estimate towards the typical value. The status is `fitted`; `assumed` if too few weeks
+    have both revenue and spend to give an error; `no_revenue` if spend earned nothing; or `no_spend`.
+    """
     sold = sales.groupBy("lead_source", F.trunc("sale_date", "week").alias("week")).agg(
-        exact_sum("revenue_eur").alias("revenue"),
-        exact_sum(f"least(greatest(revenue_eur, 0), {ceiling}D)").alias("response"),
+        exact_sum("revenue_eur").alias("revenue")
     )
     spent = booked_spend(spend).select("lead_source", F.trunc("spend_date", "week").alias("week"), "spend_eur")
     weeks = (
         union_all([sold, spent])
-        .where("lead_source IS NOT NULL")
         .groupBy("lead_source", "week")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("response").alias("response"), F.sum("spend_eur").alias("spend"))
-        .withColumn("usable", F.expr("response > 0 AND spend > 0"))
+        .agg(F.sum("revenue").alias("revenue"), F.sum("spend_eur").alias("spend"))
+        .withColumn("usable", F.expr("revenue > 0 AND spend > 0"))
         .withColumn("weeks", F.count_if("usable").over(Window.partitionBy("lead_source")))
-        .where(F.col("weeks") >= MIN_WEEKS)
     )
-    compared = _against_the_week(weeks)
-    sources = compared.groupBy("lead_source", "weeks").agg(
+    # The slope follows a t distribution with weeks - 2 degrees of freedom, whose spread is finite from five weeks on.
+    sources = _against_the_week(weeks).groupBy("lead_source", "weeks").agg(
         as_eur(F.sum("revenue")).alias("revenue_eur"),
         as_eur(F.sum("spend")).alias("spend_eur"),
         F.expr("regr_slope(y, x) AS observed_elasticity"),
         F.expr(
             "sqrt(try_divide(greatest(regr_syy(y, x) - regr_slope(y, x) * regr_sxy(y, x), 0),"
-            " (weeks - 2) * regr_sxx(y, x))) AS standard_error"
+            " greatest(weeks - 4, 0) * regr_sxx(y, x))) AS standard_error"
         ),
     )
     trust = PRIOR_DEVIATION**2 / (PRIOR_DEVIATION**2 + F.col("standard_error") ** 2)
-    shift = F.coalesce(trust * (F.col("observed_elasticity") - PRIOR_ELASTICITY), F.lit(0.0))
-    return sources.where("revenue_eur > 0 AND spend_eur > 0").withColumn(
-        "elasticity", _within(PRIOR_ELASTICITY + shift, ELASTICITY_RANGE)
+    shift = trust * (F.col("observed_elasticity") - PRIOR_ELASTICITY)
+    status = (
+        F.when(F.col("spend_eur") <= 0, "no_spend")
+        .when(F.col("revenue_eur") <= 0, "no_revenue")
+        .when(shift.isNull(), "assumed")
+        .otherwise("fitted")
+    )
+    elasticity = _within(PRIOR_ELASTICITY + F.coalesce(shift, F.lit(0.0)), ELASTICITY_RANGE)
+    return sources.withColumn("status", status).withColumn(
+        "elasticity", F.when(F.col("status").isin("fitted", "assumed"), elasticity).otherwise(0.0)
     )
 
 
@@ -76,8 +77,11 @@ def plan_budgets(response: DataFrame) -> DataFrame:
 
     `shifted` moves money between sources without spending more. `target` is the cheapest plan that reaches
     the growth target; if none does within the trusted range, it is the largest, and `target_reached` is false.
+    Both cover the whole budget: spend that earns nothing is cut as far as that range allows, and a source without
+    spend stays as it is.
     """
-    sources = materialise(response.selectExpr("*", "elasticity * revenue_eur / spend_eur AS marginal_roas"), "response")
+    marginal = "if(spend_eur > 0, elasticity * greatest(revenue_eur, 0) / spend_eur, NULL) AS marginal_roas"
+    sources = materialise(response.selectExpr("*", marginal), "response")
     first, last = (bound * STEPS_PER_LOG for bound in LOG_RETURN_RANGE)
     tried = sources.withColumn("step", F.expr(f"explode(sequence({first}, {last}))"))
     spend, revenue = _plan(F.col("step"))
@@ -96,16 +100,18 @@ def plan_budgets(response: DataFrame) -> DataFrame:
 
 
 def _against_the_week(weeks: DataFrame) -> DataFrame:
-    """Add `x` and `y`: how much more than the others a source's spend and response stray from its usual level.
+    """Add `x` and `y`: how much more than the others a source's spend and revenue stray from its usual level.
 
     A source's own level goes first. Otherwise a tiny source would lower the mean of the weeks in which it
-    happens to be booked, and all others would seem to have spent and earned more in them.
+    happens to be booked, and all others would seem to have spent and earned more in them. In the mean of a week,
+    a source weighs as much as it has weeks.
     """
-    logs = {"x": F.expr("if(usable, ln(spend), NULL)"), "y": F.expr("if(usable, ln(response), NULL)")}
-    compared = weeks.withColumns(logs)
+    logs = {"x": F.expr("if(usable, ln(spend), NULL)"), "y": F.expr("if(usable, ln(revenue), NULL)")}
+    compared, weight = weeks.withColumns(logs), F.when(F.col("usable"), F.col("weeks"))
     for group in ("lead_source", "week"):
         peers = Window.partitionBy(group)
-        compared = compared.withColumns({name: F.col(name) - F.avg(name).over(peers) for name in logs})
+        means = {name: F.sum(weight * F.col(name)).over(peers) / F.sum(weight).over(peers) for name in logs}
+        compared = compared.withColumns({name: F.col(name) - mean for name, mean in means.items()})
     return compared
 
 
@@ -113,7 +119,7 @@ def _plan(step: Column) -> tuple[Column, Column]:
     """A source's spend and revenue at the point where its next euro returns e^(step / STEPS_PER_LOG)."""
     elasticity = F.col("elasticity")
     unlimited = (F.col("marginal_roas") / F.exp(step / STEPS_PER_LOG)) ** (1 / (1 - elasticity))
-    factor = _within(unlimited, BUDGET_FACTOR_RANGE)
+    factor = _within(F.coalesce(unlimited, F.lit(1.0)), BUDGET_FACTOR_RANGE)
     return F.col("spend_eur") * factor, F.col("revenue_eur") * factor**elasticity
 
 
