@@ -8,10 +8,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import expected, plan_of, rows_of
+from tests.comparing import by_key, expected, plan_of, rows_of
 from tests.made_up import frame
 from tillhouse.plans.lake import Lake
+from tillhouse.plans.marts import QUADRANT_STRATEGIES
+from tillhouse.quality.jobs import check_dashboard
 from tillhouse.reports import board, customers, extract, jobs
+from tillhouse.sources.storage import write_table
 
 
 def test_insights_show_their_figure(spark, small_dir):
@@ -29,8 +32,8 @@ def test_without_sales_every_risk_is_unknown(spark, empty_dir):
 
 def test_severity_rises_in_the_direction_that_is_bad_for_the_topic(spark):
     graded = [
-        ("feedback", "Critical", 2.0), ("feedback", "High", 2.4), ("feedback", "Medium", 3.0),
-        ("returns", "Critical", 0.3), ("returns", "High", 0.12), ("returns", "Medium", 0.05),
+        ("feedback", "Critical", 2.0), ("feedback", "High", 2.4), ("feedback", "Low", 3.6), ("feedback", "Medium", 3.0),
+        ("returns", "Critical", 0.3), ("returns", "High", 0.12), ("returns", "Low", 0.0), ("returns", "Medium", 0.05),
     ]
     insights = frame(spark, "topic string, sentence string, kpi_value double", graded)
     assert rows_of(board.risk_register(insights).select("topic", "severity", "kpi_value")) == graded
@@ -63,8 +66,49 @@ def test_a_selection_skips_other_years_and_reaches_the_scan(spark, small_dir):
     assert "postal_code_clean" not in plan
 
 
-def test_the_extract_has_all_panels_and_they_agree_under_every_filter_setting(spark, awkward_dir, cube):
-    rows = jobs.dashboard_extract(spark, awkward_dir)
+@pytest.fixture(scope="module")
+def published_extract(spark, awkward_dir):
+    return jobs.dashboard_extract(spark, awkward_dir)
+
+
+def test_the_extract_holds_the_whole_kpi_strip_and_the_strategies(published_extract, awkward_dir):
+    unfiltered = published_extract.where(F.col("filters_off") == extract.ALL_FILTERS_OFF)
+    shown = by_key(unfiltered.where("panel = 'kpi_health'"), "metric", "value")
+    kpis = {name.removeprefix("total_"): value for name, value in expected(awkward_dir, "kpi_summary").to_pylist()[0].items()}
+    assert [shown[name] for name in extract.KPI_STRIP] == pytest.approx([kpis[name] for name in extract.KPI_STRIP])
+
+    quadrants = unfiltered.where("panel = 'customer_quadrants' AND metric = 'unique_customers'")
+    counts = expected(awkward_dir, "quadrant_counts").to_pylist()
+    assert rows_of(quadrants.select("label", "value", "note")) == sorted(
+        (row["quadrant"], row["customers"], QUADRANT_STRATEGIES[row["quadrant"]]) for row in counts
+    )
+
+
+def test_customers_and_insights_follow_the_filters(published_extract, awkward_dir):
+    setting = ["filters_off", *extract.FILTER_BITS]
+    wanted = {tuple(cell.values())[:5]: cell["customers"] for cell in expected(awkward_dir, "dashboard_filter_cube").to_pylist()}
+    customers_shown = published_extract.where("panel = 'customer_quadrants' AND metric = 'unique_customers'")
+    assert {row[:5]: row[5] for row in rows_of(customers_shown.groupBy(*setting).sum("value"))} == wanted
+    assert set(rows_of(published_extract.where("panel = 'insights' AND label = 'returns'").select(*setting))) == set(wanted)
+
+
+def test_a_drift_planted_in_the_extract_is_exposed(spark, published_extract, awkward_dir, tmp_path):
+    honest = by_key(check_dashboard(spark, awkward_dir), "kpi", "agrees")
+    assert len(honest) == 9 and all(honest.values())
+    drift = "CASE WHEN metric = 'return_rate' THEN 0.0001 WHEN label = 'SEO' AND panel_no = 6 THEN 0.01 ELSE 0 END"
+    drifted = published_extract.withColumn("value", F.expr(f"value + {drift}")).where("metric != 'avg_order_eur'")
+    write_table(drifted, str(tmp_path))
+    found = by_key(check_dashboard(spark, awkward_dir, str(tmp_path)), "kpi", "agrees")
+    assert found == honest | dict.fromkeys(["return_rate", "seo_revenue", "avg_order_eur"], False)
+
+
+def test_the_extract_of_no_sales_agrees_with_empty_gold_tables(spark, empty_dir):
+    jobs.dashboard_extract(spark, empty_dir)
+    assert rows_of(check_dashboard(spark, empty_dir).select("agrees")) == [(True,)] * 9
+
+
+def test_the_extract_has_all_panels_and_they_agree_under_every_filter_setting(published_extract, awkward_dir, cube):
+    rows = published_extract
     assert rows_of(rows.select("panel_no", "panel").distinct()) == list(enumerate(extract.PANELS, start=1))
     totals = defaultdict(lambda: defaultdict(float))
     for _, panel, *setting, _, metric, value, _ in rows_of(rows):
@@ -80,14 +124,14 @@ def test_the_extract_has_all_panels_and_they_agree_under_every_filter_setting(sp
 def test_the_extract_masks_personal_data_and_keeps_the_figures(spark, awkward_dir, cube):
     lake = Lake(spark, awkward_dir)
     tables = lake.tables(*extract.INPUT_TABLES)
-    # A made-up name and address that have slipped into the wrong columns.
-    leaks = {"Cash": "Mara Muster", "App": "mail kim@example.test"}
+    # A made-up name, address and note that have slipped into the wrong columns.
+    leaks = {"Cash": "c/o Mara Muster", "App": "mail kim@example.test", "Card": 'see: Call "Kim", kim@example.test'}
     tables["fact_sales"] = tables["fact_sales"].replace(leaks, subset=["payment_method", "channel"])
     rows = extract.dashboard_extract(tables, lake.source("sales_master")).toArrow().to_pandas()
 
     assert not rows.isin(leaks.values()).any(axis=None)
     status = rows[rows.panel == "gdpr_status"].set_index("label").note.to_dict()
-    assert status == {"customer_refs": "PASS", "person_names": "MASKED", "contact_details": "MASKED"}
+    assert status == {"customer_refs": "PASS", **dict.fromkeys(["person_names", "contact_details", "internal_notes"], "MASKED")}
     unfiltered = rows[(rows.filters_off == extract.ALL_FILTERS_OFF) & (rows.metric == "orders")]
     assert set(unfiltered.groupby("panel").value.sum()) == {cube[extract.ALL_FILTERS_OFF, None, None, None, None][0]}
 

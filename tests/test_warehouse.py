@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import by_key, rows_of
-from tests.made_up import frame
-from tillhouse.errors import ConstraintError
+from tests.made_up import frame, sale, write_sources
+from tests.stopping import stopped_before_commit
+from tillhouse.errors import ConstraintError, SourceError
 from tillhouse.plans.lake import GOLD_TABLES, Lake
 from tillhouse.quality.constraints import foreign_key_orphans
 from tillhouse.quality.jobs import check_orphans
 from tillhouse.quality.reconciliation import reconcile_kpis
-from tillhouse.warehouse.jobs import sql
+from tillhouse.warehouse.jobs import sql, warehouse_load, warehouse_sql, warehouse_views
 from tillhouse.warehouse.load import QUARANTINE, load_warehouse, with_defaults
 from tillhouse.warehouse.tables import DECLARED_TABLES
 from tillhouse.warehouse.views import VIEWS
@@ -72,3 +73,35 @@ def test_views_and_tables_answer_sql_and_agree_on_pseudonyms(spark, awkward_dir,
     assert all(map(spark.catalog.tableExists, VIEWS))
     months = spark.table("v_monthly_revenue").select("year", "month").collect()
     assert months == sorted(months)
+
+
+def test_a_later_session_gets_the_views_over_the_accepted_rows(spark, tmp_path):
+    sales = [
+        sale("A", quantity="0.5", state_name="Hessen", processing_time_days=300),
+        sale("B", return_status="1"),
+        sale("C", customer_ref="other", state_name=None, quantity="2", shipping_id="quick", sale_date="2024-11-05"),
+        sale(None, customer_ref="rejected", quantity="9", sale_date="2024-12-01"),
+    ]
+    warehouse_load(spark, write_sources(tmp_path / "in", sales_master=sales), f"{tmp_path}/warehouse")
+    later = spark.newSession()
+    assert rows_of(warehouse_views(later, f"{tmp_path}/warehouse")) == [
+        ("v_clv_summary", "1", 1, None, 119.0, 119.0, None, None, None, None, "Low-CLV"),
+        ("v_clv_summary", "2", 1, None, 238.0, 238.0, None, None, None, None, "High-CLV"),
+        ("v_logistics_alerts", "B", None, None, 119.0, None, None, None, 300, None, None),
+        ("v_marketing_attribution", "SEO", 2, 2, 357.0, None, None, None, None, 8.93, None),
+        ("v_monthly_revenue", "2024-01", 1, None, 119.0, 119.0, 19.0, None, None, None, None),
+        ("v_monthly_revenue", "2024-11", 1, None, 238.0, 238.0, 38.0, None, None, None, None),
+        ("v_state_performance", None, 1, 1, 238.0, 238.0, None, 0.0, None, None, None),
+        ("v_state_performance", "Hessen", 1, 1, 119.0, 119.0, None, 100.0, None, None, None),
+    ]
+    assert rows_of(warehouse_sql(later, f"{tmp_path}/warehouse", "SELECT roas FROM v_marketing_attribution")) == [(20.0,)]
+
+
+def test_a_warehouse_whose_last_load_was_stopped_is_not_opened(spark, gold, tmp_path):
+    with pytest.raises(SourceError, match="no complete warehouse load"):
+        warehouse_views(spark, str(tmp_path))
+    load_warehouse(gold, str(tmp_path))
+    with stopped_before_commit("dim_stores"):
+        load_warehouse(gold, str(tmp_path))
+    with pytest.raises(SourceError, match="no complete warehouse load"):
+        warehouse_views(spark, str(tmp_path))

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.lake import MARTS, Lake
+from tillhouse.errors import SourceError
+from tillhouse.plans.lake import Lake
+from tillhouse.plans.marts import MARTS
 from tillhouse.plans.star import DIMENSIONS, STAR_TABLES
 from tillhouse.quality import cleaning, masters
 from tillhouse.quality.constraints import KeyColumn, column_rule_violations, foreign_key_orphans, key_uniqueness
-from tillhouse.quality.reconciliation import reconcile_kpis
+from tillhouse.quality.reconciliation import reconcile_extract, reconcile_kpis
+from tillhouse.sources.storage import read_table
 
 
 def cleaning_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,3 +70,15 @@ def attribute_noise_screen(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpi_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the KPIs in the stored marts with the fact table, and flag those that disagree."""
     return reconcile_kpis(Lake(spark, source_dir).tables("fact_sales", "dim_date", *MARTS))
+
+
+def check_dashboard(spark: SparkSession, source_dir: str, extract_dir: str | None = None) -> DataFrame:
+    """Compare the nine board KPIs in a published dashboard extract with the gold tables, and flag any drift.
+
+    The extract is the stored table in `extract_dir`, or else the lake's newest.
+    """
+    lake = Lake(spark, source_dir)
+    extract = read_table(spark, extract_dir) if extract_dir else lake.stored("dashboard_extract")
+    if extract is None:
+        raise SourceError("No dashboard extract has been published from these sales; run dashboard_extract first.")
+    return reconcile_extract(extract, lake.tables("fact_sales", *MARTS))

@@ -1,4 +1,4 @@
-"""Proof that the figures shown from the marts are those of the fact table."""
+"""Proof that the figures shown from the marts and on the dashboard are those of the fact table."""
 
 from __future__ import annotations
 
@@ -11,11 +11,29 @@ from tillhouse.functions.money import total_eur
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.demand import total_units
 from tillhouse.plans.marts import GROWTH_TARGET, raises_alert
+from tillhouse.reports.board import kpi_summary
+from tillhouse.reports.extract import ALL_FILTERS_OFF
 from tillhouse.warehouse.views import monthly_revenue
 
 # Less than one order, and more than the cents that separate rounding can lose.
 TOLERANCE = 0.5
 
+# Half of the last digit that the dashboard shows.
+SHOWN_TOLERANCE = 0.005
+SHOWN_RATE_TOLERANCE = 0.00005
+
+# The figures of the KPI row by their metrics on the dashboard's KPI panel.
+PANEL_METRICS = {
+    "total_revenue_eur": "revenue_eur",
+    "total_orders": "orders",
+    "avg_order_eur": "avg_order_eur",
+    "return_rate": "return_rate",
+    "avg_processing_days": "avg_processing_days",
+    "p90_alerts": "alerts",
+    "oos_skus": "oos_skus",
+}
+_MEANS = ("avg_order_eur", "return_rate", "avg_processing_days")
+
 
 def reconcile_kpis(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Eight KPIs, each from the fact and from the mart that displays it, and whether the two agree.
@@ -24,7 +42,7 @@ def reconcile_kpis(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     fact = tables["fact_sales"]
     revenue = total_eur("revenue_eur")
-    seo_revenue = total_eur("if(lead_source = 'SEO', revenue_eur, NULL)")
+    seo_revenue = _seo_revenue()
     from_fact = _figures(
         fact.withColumn("alerts", raises_alert(fact)),
         "fact_value",
@@ -54,6 +72,40 @@ def reconcile_kpis(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def reconcile_extract(extract: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Nine KPIs as a published extract shows them with all filters off, and as the gold `tables` have them.
+
+    A total for which the extract has no row is shown as 0, and a mean as nothing.
+    """
+    unfiltered = extract.where(F.col("filters_off") == ALL_FILTERS_OFF)
+
+    def shown(panel: str, metric: str, label: str = "label") -> str:
+        return f"if(panel = '{panel}' AND metric = '{metric}' AND label = {label}, value, NULL)"
+
+    on_panel = {kpi: shown("kpi_health", metric) for kpi, metric in PANEL_METRICS.items()}
+    sides = [
+        _figures(
+            unfiltered,
+            "dashboard_value",
+            **{kpi: F.expr(f"max({value})") if kpi in _MEANS else total_eur(value) for kpi, value in on_panel.items()},
+            seo_revenue=total_eur(shown("cac_and_roas", "revenue_eur", "'SEO'")),
+            uplift_target=total_eur(shown("growth_target", "uplift_15pct_eur")),
+        ),
+        _figures(kpi_summary(tables), "gold_value", **{kpi: F.max(kpi) for kpi in PANEL_METRICS}),
+        _figures(tables["analytics_marketing"], "gold_value", seo_revenue=_seo_revenue()),
+        _figures(tables["analytics_revenue_simulation"], "gold_value", uplift_target=total_eur("uplift_15pct_eur")),
+    ]
+    gold, dashboard = F.max("gold_value"), F.max("dashboard_value")
+    tolerance = F.when(F.col("kpi") == "return_rate", SHOWN_RATE_TOLERANCE).otherwise(SHOWN_TOLERANCE)
+    agrees = F.coalesce(F.abs(gold - dashboard) < tolerance, gold.eqNullSafe(dashboard))
+    figures = (gold.alias("gold_value"), dashboard.alias("dashboard_value"), agrees.alias("agrees"))
+    return union_all(sides).groupBy("kpi").agg(*figures)
+
+
+def _seo_revenue() -> Column:
+    return total_eur("if(lead_source = 'SEO', revenue_eur, NULL)")
+
+
 def _figures(rows: DataFrame, side: str, **figures: Column) -> DataFrame:
     totals = rows.agg(*(figure.cast("double").alias(name) for name, figure in figures.items()))
     return totals.unpivot([], list(figures), "kpi", side)

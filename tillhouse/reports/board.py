@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,28 +15,33 @@ from tillhouse.plans.demand import daily_demand, flagged_products
 
 
 class Risk(NamedTuple):
-    """A line of the risk register. Its severity rises as the KPI passes `high` and then `critical`."""
+    """A line of the risk register. Its severity rises as the KPI passes `medium`, `high` and `critical`."""
 
     subject: str
     wording: str
     owner: str
+    medium: float
     high: float
     critical: float
     percent: bool = True
 
 
 RISKS = {
-    "oos_risk": Risk("Stock-out (OOS) risk", "affects %.2f%% of the products sold.", "Supply Chain", 0.25, 0.5),
-    "processing_delay": Risk("Processing delay", "raises an alert for %.2f%% of sales.", "Logistics Ops", 0.15, 0.25),
-    "returns": Risk("Returns", "run at a rate of %.2f%% of sales.", "Quality / CRM", 0.12, 0.2),
-    "feedback": Risk("Customer feedback", "averages %.2f stars.", "Customer Experience", 2.5, 2.0, percent=False),
-    "completeness": Risk("Data completeness", "after cleaning is %.2f%%.", "Data Engineering", 0.8, 0.7),
+    "oos_risk": Risk("Stock-out (OOS) risk", "affects %.2f%% of the products sold.", "Supply Chain", 0.1, 0.25, 0.5),
+    "processing_delay": Risk(
+        "Processing delay", "raises an alert for %.2f%% of sales.", "Logistics Ops", 0.12, 0.15, 0.25
+    ),
+    "returns": Risk("Returns", "run at a rate of %.2f%% of sales.", "Quality / CRM", 0.05, 0.12, 0.2),
+    "feedback": Risk("Customer feedback", "averages %.2f stars.", "Customer Experience", 3.5, 2.5, 2.0, percent=False),
+    "completeness": Risk("Data completeness", "after cleaning is %.2f%%.", "Data Engineering", 0.95, 0.8, 0.7),
 }
 
+KPI_TABLES = ("fact_sales", "analytics_inventory", "analytics_marketing", "analytics_logistics_alerts", "analytics_clv_cac")
 
-def kpi_summary(sales: DataFrame) -> DataFrame:
-    """One row with the headline figures of revenue, operations and marketing."""
-    totals = sales.withColumn("alerts", marts.raises_alert(sales)).agg(
+
+def kpi_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row with the headline figures, from the stored `KPI_TABLES` by name. Each is read once."""
+    totals = tables["fact_sales"].agg(
         total_eur("revenue_eur").alias("total_revenue_eur"),
         F.count("*").alias("total_orders"),
         mean_eur("revenue_eur").alias("avg_order_eur"),
@@ -43,12 +49,12 @@ def kpi_summary(sales: DataFrame) -> DataFrame:
         F.avg("processing_time_days").alias("avg_processing_days"),
         F.avg("customer_feedback").alias("avg_feedback"),
         total_eur("if(is_wholesale, revenue_eur, NULL)").alias("wholesale_eur"),
-        F.count_if("alerts").alias("p90_alerts"),
     )
-    customers = sales.agg(F.count_distinct("customer_hash").alias("customers"))
-    products = flagged_products(daily_demand(sales), "product_sku")
-    spend = marts.marketing_attribution(sales).agg(total_eur("simulated_spend_eur").alias("spend_eur"))
-    return side_by_side(totals, customers, products, spend).select(
+    alerts = tables["analytics_logistics_alerts"].selectExpr("count(*) AS p90_alerts")
+    customers = tables["analytics_clv_cac"].selectExpr("count(*) AS customers")
+    products = flagged_products(tables["analytics_inventory"], "product_key")
+    spend = tables["analytics_marketing"].agg(total_eur("simulated_spend_eur").alias("spend_eur"))
+    return side_by_side(totals, alerts, customers, products, spend).select(
         "total_revenue_eur",
         "total_orders",
         "avg_order_eur",
@@ -113,7 +119,13 @@ def kpi_insights(sales: DataFrame, raw: DataFrame) -> DataFrame:
         "count(customer_feedback) AS rated",
     )
     products = flagged_products(daily_demand(sales), "product_sku")
-    topics = side_by_side(totals, products, raw.selectExpr("count(*) AS raw_rows")).selectExpr(
+    return tell_risks(side_by_side(totals, products, raw.selectExpr("count(*) AS raw_rows")))
+
+
+def tell_risks(totals: DataFrame, *keys: str) -> DataFrame:
+    """The five rows of `kpi_insights` for each row of totals, which `keys` tell apart."""
+    topics = totals.selectExpr(
+        *keys,
         """stack(
             5,
             'oos_risk', oos_skus, active_skus,
@@ -126,6 +138,7 @@ def kpi_insights(sales: DataFrame, raw: DataFrame) -> DataFrame:
     shown = rounded_ratio(F.col("numerator") * F.when(F.col("percent"), 100).otherwise(1), F.col("denominator"))
     finding = F.when(shown.isNull(), "cannot be measured yet.").otherwise(F.printf("wording", shown))
     return _with_risks(topics).select(
+        *keys,
         "topic",
         "numerator",
         "denominator",
@@ -140,7 +153,8 @@ def risk_register(insights: DataFrame) -> DataFrame:
         WHEN kpi_value IS NULL THEN 'Unknown'
         WHEN (kpi_value - critical) * (critical - high) >= 0 THEN 'Critical'
         WHEN (kpi_value - high) * (critical - high) >= 0 THEN 'High'
-        ELSE 'Medium'
+        WHEN (kpi_value - medium) * (critical - high) >= 0 THEN 'Medium'
+        ELSE 'Low'
     END AS severity"""
     return _with_risks(insights).selectExpr("topic", "kpi_value", severity, "owner AS action_owner", "sentence")
 

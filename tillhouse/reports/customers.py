@@ -69,8 +69,9 @@ def estimate_percentiles(sales: DataFrame) -> DataFrame:
     """Approximate percentiles of order value and of customer lifetime value, each from a single pass."""
     orders = sales.where("revenue_eur IS NOT NULL").selectExpr("revenue_eur AS value")
     customers = sales.groupBy("customer_hash").agg(total_eur("revenue_eur").alias("value"))
-    # Each task sends one summary to the final merge, so a scan of very many splits is read by fewer tasks.
-    measures = {"order_value": orders.coalesce(shuffle_partitions(sales.sparkSession)), "customer_value": customers}
+    # Each task sends one summary to the final merge, so the values of very many splits go to fewer tasks.
+    tasks = shuffle_partitions(sales.sparkSession)
+    measures = {"order_value": orders.repartition(tasks), "customer_value": customers}
     estimates = F.percentile_approx("value", [number / 100 for number in PERCENTILES], PERCENTILE_ACCURACY)
     summaries = union_all(
         values.agg(F.lit(measure).alias("measure"), F.count("*").alias("value_count"), estimates.alias("estimates"))

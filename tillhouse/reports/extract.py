@@ -1,23 +1,24 @@
 """The dashboard's data extract: all fifteen panels in one long table of aggregates.
 
-A row is one `metric` of one `label` on one panel. Panels that follow the dashboard's filters have their rows
-for every setting of them, told apart by `filters_off` and the four filter columns; the others have rows only
-for all filters off. Everything comes from one snapshot of the lake and is published in one write.
+A row is one `metric` of one `label` on one panel. Fourteen panels have their rows for every setting of the
+dashboard's filters, told apart by `filters_off` and the four filter columns; data completeness and the data
+protection status have rows only for all filters off. Everything comes from one snapshot of the lake and is
+published in one write.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import as_eur, ratio
+from tillhouse.functions.money import as_eur, exact_sum, ratio
 from tillhouse.operators.frames import labels, sums, union_all
 from tillhouse.operators.joins import Lookup, look_up
-from tillhouse.plans.marts import raises_alert
+from tillhouse.plans import marts
 from tillhouse.privacy.audit import LEAK_CHECKS, examine_texts, finding_counts, known_identifiers, mask_texts
-from tillhouse.reports.board import kpi_insights, quadrant_counts
+from tillhouse.reports.board import tell_risks
 from tillhouse.reports.sales import FILTER_BITS, kpi_parts, with_filters_off
 from tillhouse.sources.storage import materialise
 
@@ -27,117 +28,185 @@ PANELS = (
     "customer_quadrants", "delay_alerts", "insights", "gdpr_status",
 )
 
-# For each panel that follows the filters: the expression that labels its rows, and the metrics that it shows.
+# The ways in which panels break the sales down, each with the expression that labels its rows.
+SALES_BREAKDOWNS = {
+    "total": "'all sales'",
+    "month": "format_string('%d-%02d', year, month)",
+    "channel": "channel",
+    "payment": "payment_method",
+    "customer_type": "if(is_wholesale, 'Wholesale', 'Retail')",
+    "days": "string(processing_time_days)",
+    "stars": "string(customer_feedback)",
+    "alerting_days": "if(alerts > 0, string(processing_time_days), 'below threshold')",
+}
+CUSTOMER_BREAKDOWNS = {"total": SALES_BREAKDOWNS["total"], "lead_source": "lead_source", "quadrant": "quadrant"}
+
+# The nine figures of the board's KPI strip.
+KPI_STRIP = (
+    "revenue_eur", "orders", "avg_order_eur", "return_rate", "avg_processing_days", "oos_skus",
+    "roas", "avg_clv_eur", "wholesale_share",
+)
+
+# For each panel of figures: its breakdown, and the metrics that it shows.
 FILTERED_PANELS = {
-    "monthly_revenue": ("format_string('%d-%02d', year, month)", ["revenue_eur", "orders"]),
+    "monthly_revenue": ("month", ["revenue_eur", "orders"]),
     "revenue_by_channel": ("channel", ["revenue_eur", "orders"]),
-    "revenue_by_payment": ("payment_method", ["revenue_eur", "orders"]),
-    "wholesale_vs_retail": ("if(is_wholesale, 'Wholesale', 'Retail')", ["revenue_eur", "orders"]),
-    "processing_times": ("string(processing_time_days)", ["orders"]),
+    "revenue_by_payment": ("payment", ["revenue_eur", "orders"]),
+    "wholesale_vs_retail": ("customer_type", ["revenue_eur", "orders"]),
+    "processing_times": ("days", ["orders"]),
+    "cac_and_roas": ("lead_source", ["revenue_eur", "unique_customers", "cac_eur", "roas"]),
+    "spend_vs_revenue": ("lead_source", ["simulated_spend_eur", "revenue_eur"]),
+    "growth_target": ("lead_source", ["baseline_revenue_eur", "uplift_15pct_eur", "incremental_eur"]),
     "alert_breakdown": ("channel", ["alerts", "alert_rate"]),
-    "kpi_health": (
-        "'all sales'",
-        ["revenue_eur", "orders", "avg_order_eur", "return_rate", "avg_processing_days", "avg_feedback", "alert_rate"],
-    ),
-    "feedback": ("string(customer_feedback)", ["orders"]),
-    "delay_alerts": ("if(alerts > 0, string(processing_time_days), 'below threshold')", ["alerts", "revenue_eur"]),
+    "kpi_health": ("total", [*KPI_STRIP, "avg_feedback", "alerts", "alert_rate"]),
+    "feedback": ("stars", ["orders"]),
+    "customer_quadrants": ("quadrant", ["unique_customers", "customer_share", "revenue_eur"]),
+    "delay_alerts": ("alerting_days", ["alerts", "revenue_eur"]),
 }
 
-INPUT_TABLES = (
-    "silver_sales", "fact_sales", "dim_date", "dim_customers",
-    "analytics_marketing", "analytics_revenue_simulation", "analytics_clv_cac",
-)
+INPUT_TABLES = ("fact_sales", "dim_date", "dim_customers", "analytics_inventory", "analytics_clv_cac")
 
 ALL_FILTERS_OFF = sum(FILTER_BITS.values())
 
 # The columns that show text as it was entered at the till, where a name or an address can end up by mistake.
 SOURCE_TEXTS = ("state_full", "channel", "label")
 
+_SETTING = ["filters_off", *FILTER_BITS]
+_LINE = [*_SETTING, "breakdown", "label"]
+
 
-def dashboard_extract(tables: Mapping[str, DataFrame], raw_sales: DataFrame) -> DataFrame:
+def dashboard_extract(tables: Mapping[str, DataFrame], raw_sales: DataFrame, crm: DataFrame | None = None) -> DataFrame:
     """The extract, from the `INPUT_TABLES` by name.
 
-    The first fourteen panels are searched for personal data. What is found is masked, and counted on the fifteenth.
+    The first fourteen panels are searched for the personal data in `raw_sales` and `crm`. What is found is masked,
+    and counted on the fifteenth. Quadrants and stock-out signals are those of all sales, whatever the filters say.
     """
-    marketing = tables["analytics_marketing"]
-    insights = kpi_insights(tables["silver_sales"], raw_sales).withColumnRenamed("sentence", "note")
-    panels = [
-        _filtered_panels(tables["fact_sales"], tables["dim_date"], tables["dim_customers"]),
-        _fixed_panel("cac_and_roas", marketing, "lead_source", ["unique_customers", "cac_eur", "roas"]),
-        _fixed_panel("spend_vs_revenue", marketing, "lead_source", ["simulated_spend_eur", "revenue_eur"]),
-        _fixed_panel(
-            "growth_target",
-            tables["analytics_revenue_simulation"],
-            "lead_source",
-            ["baseline_revenue_eur", "uplift_15pct_eur", "incremental_eur"],
-        ),
-        _fixed_panel(
-            "customer_quadrants",
-            quadrant_counts(tables["analytics_clv_cac"]),
-            "quadrant",
-            ["customers", "customer_share", "clv_eur"],
-        ),
-        _fixed_panel("insights", insights, "topic", ["kpi_value"]),
-    ]
-    content = materialise(union_all(panels), "panels")
+    lines = materialise(_lines(tables), "panel-lines")
+    content = union_all([_figure_panels(lines), _insights(lines, raw_sales.count())])
 
-    texts = examine_texts({"extract": content.select(*SOURCE_TEXTS)}, known_identifiers(raw_sales))
+    texts = examine_texts({"extract": lines.select(*SOURCE_TEXTS)}, known_identifiers(raw_sales, crm))
     leaks = materialise(texts.where(" OR ".join(LEAK_CHECKS)), "leaks")
-    checks = leaks.agg(*finding_counts()).unpivot([], list(LEAK_CHECKS), "check_name", "findings")
-    noted = checks.selectExpr("*", "if(findings = 0, 'PASS', 'MASKED') AS note")
-    status = _fixed_panel("gdpr_status", noted, "check_name", ["findings"])
+    status = leaks.agg(*finding_counts()).unpivot([], list(LEAK_CHECKS), "label", "findings").selectExpr(
+        "'gdpr_status' AS panel",
+        f"{ALL_FILTERS_OFF} AS filters_off",
+        "label",
+        "'findings' AS metric",
+        "double(findings) AS value",
+        "if(findings = 0, 'PASS', 'MASKED') AS note",
+    )
     if not leaks.isEmpty():
         content = mask_texts(content, SOURCE_TEXTS, leaks)
 
     numbers = labels(content.sparkSession, panel=PANELS, panel_no=range(1, len(PANELS) + 1))
     extract = union_all([content, status]).join(numbers, "panel")
-    return extract.select(
-        F.col("panel_no").cast("int"), "panel", "filters_off", *FILTER_BITS, "label", "metric", "value", "note"
-    )
+    return extract.select(F.col("panel_no").cast("int"), "panel", *_SETTING, "label", "metric", "value", "note")
 
 
-def _filtered_panels(fact: DataFrame, dim_date: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """The fact is read once, into cells that every panel and filter setting can be added up from."""
-    states = Lookup(dim_customers.select("customer_key", "state_full"), "customer_key")
+def _lines(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The counts and totals of every label of every breakdown, under every setting of the filters."""
+    fact = tables["fact_sales"]
+    customers = tables["dim_customers"].join(tables["analytics_clv_cac"], "customer_key")
+    described = Lookup(materialise(customers.select("customer_key", "state_full", "quadrant"), "customers"), "customer_key")
     # The date dimension is bounded by the calendar.
-    dated = look_up(fact, states, spread_by="transaction_id").join(F.broadcast(dim_date), "date_key")
-    cells = dated.groupBy(*FILTER_BITS, "month", "payment_method", "processing_time_days", "customer_feedback").agg(
+    sales = look_up(fact, described, spread_by="transaction_id").join(F.broadcast(tables["dim_date"]), "date_key")
+    parts = union_all(
+        [
+            _sales_lines(sales, marts.raises_alert(fact)),
+            _customer_lines(sales),
+            _product_lines(sales, tables["analytics_inventory"]),
+        ]
+    )
+    return parts.groupBy(*_LINE).agg(*sums(*parts.drop(*_LINE).columns))
+
+
+def _sales_lines(sales: DataFrame, raises_alert: Column) -> DataFrame:
+    """What can be added up. The sales are reduced to cells from which every breakdown and setting follows."""
+    cell = [*FILTER_BITS, "month", "payment_method", "processing_time_days", "customer_feedback"]
+    cells = sales.groupBy(*cell).agg(
         *kpi_parts(),
-        F.count_if(raises_alert(fact)).alias("alerts"),
+        exact_sum("if(is_wholesale, revenue_eur, 0)").alias("wholesale"),
+        F.count_if(raises_alert).alias("alerts"),
         F.sum("processing_time_days").alias("days"),
         F.count("processing_time_days").alias("timed"),
         F.sum("customer_feedback").alias("stars"),
         F.count("customer_feedback").alias("rated"),
     )
-    parts = ("orders", "revenue", "priced", "returns", "alerts", "days", "timed", "stars", "rated")
-    placements = ", ".join(f"'{panel}', {label}" for panel, (label, _) in FILTERED_PANELS.items())
-    lines = (
-        cells.selectExpr(*FILTER_BITS, *parts, f"stack({len(FILTERED_PANELS)}, {placements}) AS (panel, label)")
-        .groupBy(*FILTER_BITS, "panel", "label")
-        .agg(*sums(*parts))
+    parts = cells.drop(*cell).columns
+    # Every setting lists all four quadrants, even those without a customer.
+    empty_quadrants = cells.select(
+        *FILTER_BITS, F.lit("quadrant").alias("breakdown"), F.explode(F.lit(list(marts.QUADRANTS.values()))).alias("label")
     )
-    line = ["panel", "filters_off", *FILTER_BITS, "label"]
-    metrics = {
-        "orders": F.col("orders").cast("double"),
-        "alerts": F.col("alerts").cast("double"),
-        "revenue_eur": as_eur("revenue"),
-        "avg_order_eur": ratio("revenue", "priced"),
-        "return_rate": ratio("returns", "orders"),
-        "alert_rate": ratio("alerts", "orders"),
-        "avg_processing_days": ratio("days", "timed"),
-        "avg_feedback": ratio("stars", "rated"),
-    }
-    values = with_filters_off(lines).groupBy(*line).agg(*sums(*parts)).withColumns(metrics)
-    shown = ", ".join(f"'{panel}.{metric}'" for panel, (_, names) in FILTERED_PANELS.items() for metric in names)
-    return values.unpivot(line, list(metrics), "metric", "value").where(f"concat(panel, '.', metric) IN ({shown})")
-
-
-def _fixed_panel(panel: str, rows: DataFrame, label: str, metrics: Sequence[str]) -> DataFrame:
-    values = ", ".join(f"'{metric}', double({metric})" for metric in metrics)
-    return rows.selectExpr(
-        f"'{panel}' AS panel",
-        f"{ALL_FILTERS_OFF} AS filters_off",
-        f"{label} AS label",
-        f"stack({len(metrics)}, {values}) AS (metric, value)",
-        "note" if "note" in rows.columns else "string(NULL) AS note",
+    labelled = union_all([cells.selectExpr(*FILTER_BITS, *parts, _labelled(SALES_BREAKDOWNS)), empty_quadrants])
+    return with_filters_off(labelled.groupBy(*FILTER_BITS, "breakdown", "label").agg(*sums(*parts)))
+
+
+def _customer_lines(sales: DataFrame) -> DataFrame:
+    """With each customer's few cells in one partition, their copies are told apart without another shuffle."""
+    cells = sales.groupBy("customer_key", *FILTER_BITS, "lead_source", "quadrant").agg(exact_sum("revenue_eur").alias("revenue"))
+    labelled = cells.repartition("customer_key").selectExpr("customer_key", *FILTER_BITS, "revenue", _labelled(CUSTOMER_BREAKDOWNS))
+    copies = with_filters_off(labelled.where("label IS NOT NULL"), ["channel", "year", "is_wholesale"])
+    per_state = (
+        copies.groupBy("customer_key", *_LINE)
+        .agg(*sums("revenue"))
+        .groupBy(*_LINE)
+        .agg(F.count("*").alias("unique_customers"), F.expr("sum(if(breakdown = 'total', NULL, revenue)) AS revenue"))
+    )
+    # A customer lies in one state, so the counts of the states add up.
+    return with_filters_off(per_state, ["state_full"])
+
+
+def _product_lines(sales: DataFrame, inventory: DataFrame) -> DataFrame:
+    signals = inventory.groupBy("product_key").agg(F.bool_or("oos_risk").alias("flagged"))
+    sold = sales.select("product_key", *FILTER_BITS).distinct().repartition("product_key").join(signals, "product_key")
+    counted = with_filters_off(sold).distinct().groupBy(*_SETTING).agg(
+        F.count("*").alias("active_skus"), F.count_if("flagged").alias("oos_skus")
+    )
+    return counted.selectExpr("*", _labelled({"total": SALES_BREAKDOWNS["total"]}))
+
+
+def _labelled(breakdowns: Mapping[str, str]) -> str:
+    placements = ", ".join(f"'{name}', {label}" for name, label in breakdowns.items())
+    return f"stack({len(breakdowns)}, {placements}) AS (breakdown, label)"
+
+
+def _figure_panels(lines: DataFrame) -> DataFrame:
+    priced = lines.fillna(0, ["unique_customers"]).withColumn("revenue_eur", as_eur("revenue"))
+    planned = marts.with_growth_target(marts.with_assumed_spend(priced))
+
+    def of_breakdown(breakdown: str, name: str) -> Column:
+        return F.sum(F.when(F.col("breakdown") == breakdown, F.col(name))).over(Window.partitionBy(*_SETTING))
+
+    overall_roas = ratio("revenue_eur", F.round(of_breakdown("lead_source", "simulated_spend_eur"), 2))
+    figures = planned.withColumns(
+        {
+            "avg_order_eur": ratio("revenue", "priced"),
+            "return_rate": ratio("returns", "orders"),
+            "alert_rate": ratio("alerts", "orders"),
+            "avg_processing_days": ratio("days", "timed"),
+            "avg_feedback": ratio("stars", "rated"),
+            "wholesale_share": ratio(as_eur("wholesale"), "revenue"),
+            "avg_clv_eur": ratio("revenue_eur", "unique_customers"),
+            "customer_share": ratio("unique_customers", of_breakdown("total", "unique_customers")),
+            "roas": F.when(F.col("breakdown") == "total", overall_roas).otherwise(F.col("roas")),
+        }
+    )
+    shown = [
+        f"'{breakdown}', '{panel}', '{metric}', double({metric})"
+        for panel, (breakdown, metrics) in FILTERED_PANELS.items()
+        for metric in metrics
+    ]
+    strategies = " ".join(f"WHEN '{quadrant}' THEN '{text}'" for quadrant, text in marts.QUADRANT_STRATEGIES.items())
+    return (
+        figures.selectExpr(*_LINE, f"stack({len(shown)}, {', '.join(shown)}) AS (shown_for, panel, metric, value)")
+        .where("shown_for = breakdown")
+        .withColumn("note", F.expr(f"if(breakdown = 'quadrant', CASE label {strategies} END, NULL)"))
+        .drop("shown_for", "breakdown")
+    )
+
+
+def _insights(lines: DataFrame, raw_rows: int) -> DataFrame:
+    totals = lines.where("breakdown = 'total'").fillna(0, ["stars"]).withColumn("raw_rows", F.lit(raw_rows).cast("long"))
+    told = tell_risks(totals, *_SETTING).where(f"topic != 'completeness' OR filters_off = {ALL_FILTERS_OFF}")
+    return told.selectExpr(
+        "'insights' AS panel", *_SETTING, "topic AS label", "'kpi_value' AS metric", "kpi_value AS value", "sentence AS note"
     )

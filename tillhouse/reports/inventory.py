@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
@@ -82,12 +82,12 @@ def priority_skus(sales: DataFrame, count: int = PRIORITY_SKUS) -> DataFrame:
     revenue = sold.groupBy("product_sku").agg(total_eur("revenue_eur").alias("revenue_eur"))
     top = materialise(revenue.orderBy(F.desc("revenue_eur"), "product_sku").limit(count), "bestsellers")
     signals = (
-        daily_demand(sold.join(F.broadcast(top.select("product_sku")), "product_sku", "left_semi"))
+        daily_demand(sold.join(top, "product_sku", "left_semi"))
         .groupBy("product_sku")
         .agg(F.bool_or("oos_risk").alias("oos_risk"), F.expr("max(if(oos_risk, sale_date, NULL)) AS last_spike_date"))
     )
     # The ranking window sees `count` rows.
-    return signals.join(F.broadcast(top), "product_sku").selectExpr(
+    return signals.join(top, "product_sku").selectExpr(
         "row_number() OVER (ORDER BY revenue_eur DESC, product_sku) AS revenue_rank",
         "product_sku",
         "revenue_eur",
@@ -98,16 +98,14 @@ def priority_skus(sales: DataFrame, count: int = PRIORITY_SKUS) -> DataFrame:
 
 def days_of_cover(sales: DataFrame, stock: DataFrame, report_date: date) -> DataFrame:
     """How long each SKU's last counted stock lasts at its sales rate of the 30 days up to `report_date`."""
-    counted = _usable_counts(stock).where(F.col("count_date") <= report_date)
-    aged = counted.withColumn("age", F.datediff(F.lit(report_date), "count_date"))
-    latest = least_per_key(aged, ["product_sku"], ["age", "stock_on_hand", "count_date"])
     demand = (
         sales.where(F.col("sale_date").between(report_date - timedelta(DEMAND_WINDOW_DAYS - 1), report_date))
         .groupBy("product_sku")
         .agg((total_units() / DEMAND_WINDOW_DAYS).alias("daily_demand"))
     )
     return (
-        latest.join(demand, "product_sku", "left")
+        latest_counts(stock, report_date)
+        .join(demand, "product_sku", "left")
         .fillna(0.0, ["daily_demand"])
         .selectExpr(
             "product_sku",
@@ -121,26 +119,40 @@ def days_of_cover(sales: DataFrame, stock: DataFrame, report_date: date) -> Data
 
 def stockout_losses(web: DataFrame, stock: DataFrame) -> DataFrame:
     """Per SKU: views and purchases in and out of stock, and the purchases missing at the in-stock conversion rate."""
+    days = count_interest(shopping_hits(web).groupBy("product_sku", "day"))
+    return by_stock_state(with_stock_state(days, stock).groupBy("product_sku")).withColumn("lost_purchases", lost_purchases())
+
+
+def shopping_hits(web: DataFrame) -> DataFrame:
+    """The views and purchases of a SKU, each once however often it was sent, with their UTC `day`."""
     hits = web.where("hit_at IS NOT NULL AND product_sku IS NOT NULL AND hit_type IN ('view', 'purchase')")
-    days = (
-        hits.select(*content_columns("web_traffic"))
-        .distinct()
-        .groupBy("product_sku", utc_day("hit_at").alias("day"))
-        .agg(F.expr("count_if(hit_type = 'view') AS views"), F.expr("count_if(hit_type = 'purchase') AS purchases"))
-    )
-    skus = (
-        as_of(days, _stock_states(stock), "product_sku", "day", "in_stock")
-        .where("in_stock IS NOT NULL")
-        .groupBy("product_sku")
-        .agg(
-            F.expr("sum(if(in_stock, views, 0)) AS views_in"),
-            F.expr("sum(if(in_stock, purchases, 0)) AS purchases_in"),
-            F.expr("sum(if(in_stock, 0, views)) AS views_out"),
-            F.expr("sum(if(in_stock, 0, purchases)) AS purchases_out"),
-        )
+    return hits.select(*content_columns("web_traffic")).distinct().withColumn("day", utc_day("hit_at"))
+
+
+def count_interest(hits: GroupedData) -> DataFrame:
+    """The `views` and `purchases` of each group of hits."""
+    return hits.agg(F.expr("count_if(hit_type = 'view') AS views"), F.expr("count_if(hit_type = 'purchase') AS purchases"))
+
+
+def with_stock_state(days: DataFrame, stock: DataFrame) -> DataFrame:
+    """Add `in_stock` to rows that each have their own SKU and `day`. Days before a SKU's first count are left out."""
+    return as_of(days, _stock_states(stock), "product_sku", "day", "in_stock").where("in_stock IS NOT NULL")
+
+
+def by_stock_state(interest: GroupedData) -> DataFrame:
+    """Each group's views and purchases while in stock and while out of it."""
+    return interest.agg(
+        F.expr("sum(if(in_stock, views, 0)) AS views_in"),
+        F.expr("sum(if(in_stock, purchases, 0)) AS purchases_in"),
+        F.expr("sum(if(in_stock, 0, views)) AS views_out"),
+        F.expr("sum(if(in_stock, 0, purchases)) AS purchases_out"),
     )
+
+
+def lost_purchases() -> Column:
+    """For a row of `by_stock_state`: the purchases that are missing at its in-stock conversion rate."""
     missing = F.expr("views_out::decimal(18,0) * purchases_in - purchases_out::decimal(18,0) * views_in")
-    return skus.withColumn("lost_purchases", ratio(missing, "views_in"))
+    return ratio(missing, "views_in")
 
 
 def spike_backtest(sales: DataFrame, stock: DataFrame) -> DataFrame:
@@ -196,10 +208,21 @@ def abc_xyz_classes(sales: DataFrame) -> DataFrame:
     return skus.withColumns({"abc_class": abc, "xyz_class": xyz})
 
 
-def _stock_states(stock: DataFrame) -> DataFrame:
-    """Whether each SKU was `in_stock` on each `day` on which it was counted; of two counts the lower holds."""
+def counted_stock(stock: DataFrame) -> DataFrame:
+    """Each SKU's `stock_on_hand` on each `day` on which it was counted; of two counts the lower holds."""
     days = _usable_counts(stock).groupBy("product_sku", F.col("count_date").alias("day"))
-    return days.agg((F.min("stock_on_hand") > 0).alias("in_stock"))
+    return days.agg(F.min("stock_on_hand").alias("stock_on_hand"))
+
+
+def latest_counts(stock: DataFrame, report_date: date) -> DataFrame:
+    """Each SKU's last `count_date` up to `report_date`, with the lowest `stock_on_hand` counted then."""
+    counted = _usable_counts(stock).where(F.col("count_date") <= report_date)
+    aged = counted.withColumn("age", F.datediff(F.lit(report_date), "count_date"))
+    return least_per_key(aged, ["product_sku"], ["age", "stock_on_hand", "count_date"]).drop("age")
+
+
+def _stock_states(stock: DataFrame) -> DataFrame:
+    return counted_stock(stock).selectExpr("product_sku", "day", "stock_on_hand > 0 AS in_stock")
 
 
 def _usable_counts(stock: DataFrame) -> DataFrame:

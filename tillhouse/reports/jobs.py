@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import marts
 from tillhouse.plans.lake import Lake
-from tillhouse.reports import board, customers, extract, finance, inventory, logistics, marketing, sales
+from tillhouse.reports import (
+    board, bundles, customers, extract, finance, inventory, logistics, marketing, procurement, sales,
+)
 from tillhouse.warehouse.views import delayed_sales
 
 logger = logging.getLogger(__name__)
@@ -21,7 +23,8 @@ def dashboard_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the data of all fifteen dashboard panels, for every filter setting, checked for personal data."""
     lake = Lake(spark, source_dir)
     tables = lake.tables(*extract.INPUT_TABLES)
-    return lake.publish("dashboard_extract", extract.dashboard_extract(tables, lake.source("sales_master")))
+    crm = lake.source("crm_customers") if lake.has_source("crm_customers") else None
+    return lake.publish("dashboard_extract", extract.dashboard_extract(tables, lake.source("sales_master"), crm))
 
 
 def dashboard_filter_cube(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,7 +69,7 @@ def return_rate_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the board's row of headline KPIs."""
-    return board.kpi_summary(Lake(spark, source_dir).sales())
+    return board.kpi_summary(Lake(spark, source_dir).tables(*board.KPI_TABLES))
 
 
 def kpi_insights(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,6 +151,31 @@ def stockout_conversion_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.stockout_losses(*Lake(spark, source_dir).sources("web_traffic", "stock_levels").values())
 
 
+def stockout_cac_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trace the purchases lost to stock-outs back to lead sources, and show how they raise acquisition cost."""
+    lake = Lake(spark, source_dir)
+    web, stock, spend = lake.sources("web_traffic", "stock_levels", "marketing_spend").values()
+    return marketing.stockout_cac_impact(web, stock, marketing.actual_roas(lake.sales(), spend))
+
+
+def reorder_points(spark: SparkSession, source_dir: str, report_date: date = STOCK_REPORT_DATE) -> DataFrame:
+    """Publish each SKU's safety stock and reorder point for procurement, and flag those to reorder now."""
+    lake = Lake(spark, source_dir)
+    sources = lake.sources("goods_receipts", "supplier_terms", "stock_levels").values()
+    return lake.publish("reorder_points", procurement.reorder_points(lake.sales(), *sources, report_date))
+
+
+def stock_shrinkage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balance each stock count against the one before, receipts and sales, to find the stock that went missing."""
+    lake = Lake(spark, source_dir)
+    return procurement.shrinkage(lake.sales(), *lake.sources("goods_receipts", "stock_levels").values())
+
+
+def bundle_offers(spark: SparkSession, source_dir: str, min_customers: int = bundles.MIN_PAIR_CUSTOMERS) -> DataFrame:
+    """Find the pairs of products that retail customers buy together more often than chance, to offer as bundles."""
+    return bundles.bundle_pairs(Lake(spark, source_dir).sales(), min_customers)
+
+
 def spike_signal_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test the demand-spike signal against the stock counts: how much more often does stock run out after one?"""
     lake = Lake(spark, source_dir)

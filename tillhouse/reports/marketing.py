@@ -9,11 +9,13 @@ from tillhouse.functions.dates import month_start, utc_day
 from tillhouse.functions.money import as_eur, cents, exact_sum, ratio, total_eur
 from tillhouse.operators.frames import grand_total, sums, union_all
 from tillhouse.operators.joins import Lookup, look_up
+from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.picking import group_for_picking
 from tillhouse.operators.quantiles import MEDIAN, Distribution
 from tillhouse.plans.marts import GROWTH_TARGET, quadrant
 from tillhouse.plans.star import FIRST_SALE_ORDER
-from tillhouse.plans.visits import all_visits
+from tillhouse.plans.visits import all_visits, slot, slot_sources
+from tillhouse.reports import inventory
 from tillhouse.sources.storage import materialise
 
 
@@ -44,6 +46,26 @@ def actual_roas(sales: DataFrame, spend: DataFrame) -> DataFrame:
     )
 
 
+def stockout_cac_impact(web: DataFrame, stock: DataFrame, roas: DataFrame) -> DataFrame:
+    """For each source and month of `actual_roas`: the purchases lost to stock-outs, and the cost without that loss.
+
+    A hit belongs to the lead source of its visit. Customers are taken to grow in proportion to purchases.
+    """
+    interest = inventory.count_interest(inventory.shopping_hits(web).groupBy("visitor_id", slot(), "product_sku", "day"))
+    sourced = interest.join(slot_sources(web).dropna(), ["visitor_id", "slot"])
+    days = materialise(sourced.groupBy("product_sku", "day", "lead_source").agg(*sums("views", "purchases")), "interest")
+    states = inventory.with_stock_state(days.select("product_sku", "day").distinct(), stock)
+    months = days.join(states, ["product_sku", "day"]).groupBy("lead_source", month_start("day").alias("month_start"))
+    counts = inventory.by_stock_state(months)
+
+    joined = roas.where("lead_source IS NOT NULL").join(counts, ["lead_source", "month_start"], "left")
+    purchases, lost = F.col("purchases_in") + F.col("purchases_out"), inventory.lost_purchases()
+    in_stock_cac = F.when(F.col("purchases_in") > 0, ratio(F.col("cac_eur") * purchases, purchases + lost))
+    return joined.fillna(0, counts.columns[2:]).select(
+        *counts.columns, lost.alias("lost_purchases"), "cac_eur", in_stock_cac.alias("cac_in_stock_eur")
+    )
+
+
 def actual_quadrants(sales: DataFrame, spend: DataFrame) -> DataFrame:
     """Customers by value and by what it cost to win them.
 
@@ -87,14 +109,13 @@ def source_penetration(sales: DataFrame, dim_customers: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("reached_customers")),
         "reach",
     )
-    # The report has a line even where a source never reached a state, so each state lists all sources.
-    all_sources = reached.agg(F.expr("collect_set(struct(lead_source))")).scalar()
-    lines = (
-        residents.groupBy("state_full")
-        .agg(F.count("*").alias("state_customers"))
-        .withColumn("sources", all_sources)
-        .select("state_full", "state_customers", F.inline("sources"))
-    )
+    states = number_rows(residents.groupBy("state_full").agg(F.count("*").alias("state_customers")), ["state_full"], "state_no", 0)
+    sources = number_rows(reached.select("lead_source").distinct(), ["lead_source"], "source_no", 0)
+    # The report has a line even where a source never reached a state. The lines are numbered, and then named.
+    state_count = states.count()
+    numbers = sales.sparkSession.range(state_count * sources.count())
+    lines = numbers.selectExpr(f"id % {state_count} AS state_no", f"id DIV {state_count} AS source_no")
+    lines = lines.join(states, "state_no").join(sources, "source_no")
     shares = (
         union_all([lines, reached])
         .groupBy("lead_source", "state_full")

@@ -1,4 +1,4 @@
-"""Jobs that load the warehouse and offer its views. Each takes a session and the source folder."""
+"""Jobs that load the warehouse and offer its views."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.star import STAR_TABLES
-from tillhouse.warehouse.load import load_outcomes, load_warehouse
-from tillhouse.warehouse.views import VIEWS, create_all_views, create_view
+from tillhouse.warehouse.load import load_outcomes, load_warehouse, open_warehouse
+from tillhouse.warehouse.views import VIEWS, create_all_views, create_view, overview
 
 
 def warehouse_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -16,6 +16,17 @@ def warehouse_load(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     return load_outcomes(load_warehouse(lake.tables(*STAR_TABLES), warehouse_dir or lake.new_folder("warehouse")))
 
 
+def warehouse_views(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Open a loaded warehouse, offer the five views over the rows that it accepted, and list their main figures."""
+    return overview(create_all_views(open_warehouse(spark, warehouse_dir)))
+
+
+def warehouse_sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement over the tables of a loaded warehouse and the five views."""
+    create_all_views(open_warehouse(spark, warehouse_dir))
+    return spark.sql(statement)
+
+
 def v_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The view of the monthly trend: revenue, orders, average order, VAT and net revenue."""
     return _offer(spark, source_dir, "v_monthly_revenue")

@@ -1,20 +1,23 @@
-"""Loading the star schema into the typed warehouse tables."""
+"""Loading the star schema into the typed warehouse tables, and opening them again later."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
-from tillhouse.errors import ConstraintError
-from tillhouse.operators.frames import union_all
+from tillhouse.errors import ConstraintError, SourceError
+from tillhouse.operators.frames import labels, union_all
+from tillhouse.plans.lake import Lake
+from tillhouse.plans.star import STAR_TABLES
 from tillhouse.quality.constraints import KeyColumn, foreign_key_orphans, key_uniqueness
-from tillhouse.sources.storage import write_table
+from tillhouse.sources.storage import announce_table, children, newest_is_committed, read_table, write_table
 from tillhouse.warehouse.tables import DECLARED_TABLES, PRIMARY_KEYS, Declared
 
 QUARANTINE = "rejected_fact_sales"
+LOADS = "_loads"
 
 # Why a fact row does not fit its declared types. The first reason that applies is the one recorded.
 REJECT_REASONS = {
@@ -34,6 +37,7 @@ def load_warehouse(star: Mapping[str, DataFrame], warehouse_dir: str) -> dict[st
     """Publish the six tables and the quarantine under `warehouse_dir`, and return them as stored.
 
     Keys are verified before the first write. Each table is replaced whole, so loading again adds nothing.
+    The load is announced first and committed last, so that a mix of old and new tables is never opened.
     Text lengths and value ranges are not enforced here; the column checks report on them.
     """
     complete = {name: with_defaults(star[name], columns) for name, columns in DECLARED_TABLES.items()}
@@ -47,10 +51,27 @@ def load_warehouse(star: Mapping[str, DataFrame], warehouse_dir: str) -> dict[st
     verify_keys(tables)
 
     tables[QUARANTINE] = judged.where("reject_reason IS NOT NULL")
-    stored = map_concurrently(
-        judged.sparkSession, lambda name: write_table(tables[name], f"{warehouse_dir}/{name}"), tables
-    )
-    return dict(zip(tables, stored, strict=True))
+    spark = judged.sparkSession
+    record = announce_table(spark, f"{warehouse_dir}/{LOADS}")
+    map_concurrently(spark, lambda name: write_table(tables[name], f"{warehouse_dir}/{name}"), tables)
+    write_table(labels(spark, table_name=tables).hint("rebalance"), record)
+    return open_warehouse(spark, warehouse_dir)
+
+
+def open_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
+    """The six tables and the quarantine of a finished load by name. Nothing else is read."""
+    if not newest_is_committed(spark, f"{warehouse_dir}/{LOADS}"):
+        raise SourceError(f"{warehouse_dir} holds no complete warehouse load; run warehouse_load into it first.")
+    return {name: read_table(spark, f"{warehouse_dir}/{name}") for name in (*DECLARED_TABLES, QUARANTINE)}
+
+
+def lake_warehouse(lake: Lake) -> dict[str, DataFrame]:
+    """The newest complete warehouse in the lake's snapshot. One is loaded if there is none."""
+    parent = f"{lake.snapshot}/warehouse"
+    for build in reversed(children(lake.spark, parent)):
+        if newest_is_committed(lake.spark, f"{parent}/{build}/{LOADS}"):
+            return open_warehouse(lake.spark, f"{parent}/{build}")
+    return load_warehouse(lake.tables(*STAR_TABLES), lake.new_folder("warehouse"))
 
 
 def with_defaults(rows: DataFrame, columns: tuple[Declared, ...]) -> DataFrame:

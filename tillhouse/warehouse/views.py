@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact_sum, mean_eur, ratio, rounded_ratio
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.operators.quantiles import MEDIAN, Distribution
 from tillhouse.plans.marts import ALERT_TYPE, ASSUMED_SPEND_SHARE
@@ -84,7 +85,7 @@ def delayed_sales(sales: DataFrame, dim_logistics: DataFrame, shipment: str = "l
             "channel",
             "processing_time_days",
             F.lit(ALERT_TYPE).alias("alert_type"),
-            "revenue_eur",
+            F.col("revenue_eur").cast("double"),
         )
     )
 
@@ -125,32 +126,48 @@ def clv_summary(fact: DataFrame) -> DataFrame:
 
 
 class View(NamedTuple):
-    """A view's definition and the tables that it takes, in order."""
+    """A view's definition, the tables that it takes in order, and its key as text."""
 
     define: Callable[..., DataFrame]
     tables: tuple[str, ...]
+    row_key: str
 
 
 VIEWS = {
-    "v_monthly_revenue": View(monthly_revenue, ("fact_sales", "dim_date")),
-    "v_state_performance": View(state_performance, ("fact_sales", "dim_customers")),
-    "v_logistics_alerts": View(delayed_sales, ("fact_sales", "dim_logistics")),
-    "v_marketing_attribution": View(lead_source_returns, ("fact_sales",)),
-    "v_clv_summary": View(clv_summary, ("fact_sales",)),
+    "v_monthly_revenue": View(monthly_revenue, ("fact_sales", "dim_date"), "format_string('%04d-%02d', year, month)"),
+    "v_state_performance": View(state_performance, ("fact_sales", "dim_customers"), "state_full"),
+    "v_logistics_alerts": View(delayed_sales, ("fact_sales", "dim_logistics"), "transaction_id"),
+    "v_marketing_attribution": View(lead_source_returns, ("fact_sales",), "lead_source"),
+    "v_clv_summary": View(clv_summary, ("fact_sales",), "string(customer_key)"),
 }
 
+# The figures in the overview of all views, and what some views call two of them.
+OVERVIEW_FIGURES = (
+    "orders", "unique_customers", "revenue_eur", "avg_order_eur", "total_vat_eur", "return_rate_pct",
+    "processing_time_days", "cac_eur", "clv_segment",
+)
+_OVERVIEW_NAMES = {"total_orders": "orders", "order_count": "orders", "clv_eur": "revenue_eur"}
+
 
 def create_view(name: str, star: Mapping[str, DataFrame]) -> DataFrame:
     """Offer one view to `spark.sql` under its name, and return it."""
     view = VIEWS[name]
     rows = view.define(*(star[table] for table in view.tables))
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
-def create_all_views(star: Mapping[str, DataFrame]) -> None:
-    """Offer the tables of the star schema and all five views to `spark.sql` under their names."""
+def create_all_views(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Offer the given tables and all five views to `spark.sql` under their names, and return the views."""
     for name, table in star.items():
         table.createOrReplaceTempView(name)
-    for name in VIEWS:
-        create_view(name, star)
+    return {name: create_view(name, star) for name in VIEWS}
+
+
+def overview(views: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all five views in one table, by `view_name` and `row_key`. What a view lacks is null."""
+    keyed = (
+        rows.withColumnsRenamed(_OVERVIEW_NAMES).selectExpr("*", f"'{name}' view_name", f"{VIEWS[name].row_key} row_key")
+        for name, rows in views.items()
+    )
+    return union_all(keyed).select("view_name", "row_key", *OVERVIEW_FIGURES)
