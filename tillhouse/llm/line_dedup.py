@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import ASCII_SPACE, VERSION_KEYS, ascii_lower, count_up, let, rewrite_texts, version_keys
-from tillhouse.operators.joins import find_hot_keys
+from tillhouse.operators.joins import hot_key_tests
 from tillhouse.sources.storage import materialise
 
 MIN_CHARACTERS = 20
@@ -72,15 +72,15 @@ def kept_text(text: Column, keep_flips: Column) -> Column:
 
 
 def _repeats(occurrences: DataFrame, min_documents: int) -> DataFrame:
-    """The occurrences outside the owning document. Both broadcasts hold a few rows for each shuffle partition."""
+    """The occurrences outside the owning document. The broadcast holds a few rows for each shuffle partition."""
+    (is_hot,) = hot_key_tests(occurrences, _HASH)
     hot_lines = (
-        occurrences.join(F.broadcast(find_hot_keys(occurrences, _HASH)), _HASH, "left_semi")
+        occurrences.where(is_hot)
         .select(*_HASH, "doc_id")
         .distinct()
         .groupBy(*_HASH)
         .agg(F.max("doc_id").alias("hot_owner"), F.count("*").alias("hot_documents"))
     )
-    is_hot = F.col("hot_documents").isNotNull()
     parted = occurrences.join(F.broadcast(hot_lines), _HASH, "left").withColumn("part", F.when(is_hot, F.col("doc_id")))
     ordered = parted.repartitionByRange(*_HASH, "part").sortWithinPartitions(*_HASH, "part", F.desc("doc_id"), "pos")
 
