@@ -1,10 +1,11 @@
 """Packing tokenised documents into training sequences by best fit, without cutting any that would fit whole.
 
-All pieces are placed together, in bulk-synchronous steps. A step opens the sequences that are provably needed and
-range-sorts the waiting pieces with the open gaps, largest first. Read in that order, a gap is like an opening
-bracket and a piece like a closing one: its partner is the smallest free gap that holds it, and of pieces that want
-the same gap the one of higher rank gets it. Partners lie at the same depth of nesting, which follows from a row's
-rank alone, so the successor sweep is a window over each depth. Then the gaps are updated, and the pieces without a
+Pieces are placed in bulk-synchronous steps. A step takes the waiting pieces that are over half as long as the
+longest, so that short ones are saved for the gaps that long ones leave. It opens the sequences that these provably
+need, and range-sorts them with the open gaps, largest first. Read in that order, a gap is like an opening bracket
+and a piece like a closing one: its partner is the smallest free gap that holds it, and of pieces that want the same
+gap the one of higher rank gets it. Partners lie at the same depth of nesting, which follows from a row's rank
+alone, so the successor sweep is a window over each depth. Then the gaps are updated, and the pieces without a
 partner wait for the next step. Only counts by size, at most two for each possible size, are ever collected.
 """
 
@@ -57,13 +58,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         waiting, gaps = _count_by_size(entries, capacity)
         if not waiting.any():
             break
+        shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
+        least = max(shortest, longest // 2 + 1)
+        waiting[:least] = gaps[:least] = 0
+
         needed = sequences_needed(waiting, gaps)
-        new = pieces.sparkSession.range(opened, opened + needed).select(F.col("id").alias("sequence"))
+        new = pieces.sparkSession.range(opened, opened + needed).selectExpr("id AS sequence", f"{capacity} AS size")
         gaps[capacity] += needed
         opened += needed
-        swept = _sweep(union_all([entries, new.withColumn("size", F.lit(capacity))]), waiting, gaps)
-        placements.append(swept.where("item IS NOT NULL AND sequence IS NOT NULL"))
-        entries = _still_open(swept)
+
+        # Gaps too small for every waiting piece are closed.
+        resting = entries.where(F.col("size").between(shortest, least - 1))
+        swept = _sweep(union_all([entries.where(F.col("size") >= least), new]), waiting, gaps)
+        step = materialise(swept.union(resting).hint("rebalance"), "packing-step")
+        placements.append(step.where("item IS NOT NULL AND sequence IS NOT NULL"))
+        entries = _still_open(step)
 
     earlier = Window.partitionBy("sequence").orderBy(F.desc("size"), "item")
     placed = union_all(placements).select("item", "sequence", (F.sum("size").over(earlier) - F.col("size")).alias("offset"))
@@ -109,25 +118,20 @@ def _count_by_size(entries: DataFrame, capacity: int) -> np.ndarray:
 
 
 def _sweep(entries: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> DataFrame:
-    """The offered slots, and the pieces with the `sequence` of the slot that they won, if any.
+    """The gaps, and the pieces with the `sequence` of the gap that they won, if any.
 
-    A gap that holds the longest piece several times is offered as several slots, so that short pieces do not take
-    one step each. Gaps too small for every piece are closed.
+    A gap that holds the longest piece several times is offered in several slots, so that short pieces do not take
+    one step each. Smaller gaps offer theirs first, until there are enough for all pieces.
     """
-    shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
-    most_slots = min(int(-(-waiting.sum() // gaps[longest:].sum())), len(gaps))
-    sizes = np.arange(shortest, len(gaps))
-    extra_slots = np.clip(sizes // longest, 1, most_slots) - 1
-    slots = np.zeros_like(gaps)
-    np.add.at(slots, sizes - extra_slots * longest, gaps[shortest:])
-    slots[longest] += extra_slots @ gaps[shortest:]
+    most_slots = np.arange(len(gaps)) // np.flatnonzero(waiting)[-1]
+    lacking = waiting.sum() - offsets_of(gaps * most_slots)[:-1]
+    slots_per_gap = np.maximum(np.minimum(-(-lacking // np.maximum(gaps, 1)), most_slots), 1)
+    slots = gaps * slots_per_gap
 
     is_piece, size = F.col("item").isNotNull(), F.col("size")
-    extra = F.when(is_piece, 0).otherwise(_at(extra_slots, size - shortest)).cast("int")
-    slot_sizes = F.array_append(F.array_repeat(F.lit(longest), extra), size - extra * longest)
-    offered = entries.where(size >= shortest).select("item", "sequence", F.posexplode(slot_sizes).alias("slot", "size"))
-    keyed = offered.withColumn("order", is_piece.cast("int") - 2 * size)
-    ranked = number_rows(keyed, ["order", "item", "sequence", "slot"], "rank", start=0)
+    copies = F.when(is_piece, 1).otherwise(_at(slots_per_gap, size))
+    offered = entries.withColumns({"slot": F.explode(F.sequence(F.lit(1), copies)), "order": is_piece.cast("int") - 2 * size})
+    ranked = number_rows(offered, ["order", "item", "sequence", "slot"], "rank", start=0)
 
     # The depth is the number of slots so far less the number of pieces before. Each size passes a depth at most
     # twice, so the capacity bounds the window.
@@ -135,14 +139,13 @@ def _sweep(entries: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> DataFra
     slots_from, pieces_above = slots[::-1].cumsum()[::-1], waiting.sum() - waiting.cumsum()
     depth = F.when(is_piece, 2 * _at(slots_from, size) - rank).otherwise(rank + 1 - 2 * _at(pieces_above, size))
     partner = F.lag("sequence").over(Window.partitionBy("depth").orderBy("rank"))
-    swept = ranked.withColumn("depth", depth).select("item", F.coalesce("sequence", partner).alias("sequence"), "size")
-    return materialise(swept, "packing-step")
+    return ranked.withColumn("depth", depth).select("item", F.coalesce("sequence", partner).alias("sequence"), "size")
 
 
-def _still_open(swept: DataFrame) -> DataFrame:
-    room = F.sum(F.when(F.col("item").isNull(), F.col("size")).otherwise(-F.col("size"))).cast("int")
-    gaps = swept.where("sequence IS NOT NULL").groupBy("sequence").agg(room.alias("size")).where("size > 0")
-    return union_all([swept.where("sequence IS NULL"), gaps])
+def _still_open(step: DataFrame) -> DataFrame:
+    room = F.expr("int(max(size) - sum(if(item IS NULL, 0, size))) AS size")
+    gaps = step.where("sequence IS NOT NULL").groupBy("sequence").agg(room).where("size > 0")
+    return union_all([step.where("sequence IS NULL"), gaps])
 
 
 def _at(table: np.ndarray, position: Column) -> Column:
