@@ -153,7 +153,7 @@ def _route_task(forest: Forest, batches: Batches) -> Batches:
                 yield part.append_column("leaves", as_lists(*forest.leaves(_unit_vectors(part["embedding"]))))
 
 
-def _match_tile(min_cosine: float, tile: pa.RecordBatch) -> dict[str, np.ndarray]:
+def _match_tile(min_cosine: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     """For each linked member, in ascending order of id: its newly found links, and the first member it leads to."""
     units, sides = _unit_vectors(tile["embedding"]), tile["side"].to_numpy()
     ones, others = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
@@ -166,7 +166,8 @@ def _match_tile(min_cosine: float, tile: pa.RecordBatch) -> dict[str, np.ndarray
     is_link, members = is_link[np.ix_(linked, linked)], tile.select(["node", "copies", "earlier"]).take(linked)
     is_new = is_link & ~_share_a_leaf(members["earlier"])
     nodes = members["node"].to_numpy()
-    return {"node": nodes, "links": is_new @ members["copies"].to_numpy(), "root": nodes[_first_reachable(is_link)]}
+    links = is_new @ members["copies"].to_numpy()
+    return pa.record_batch({"node": nodes, "links": links, "root": nodes[_first_reachable(is_link)]})
 
 
 def _share_a_leaf(leaf_lists: pa.Array) -> np.ndarray:

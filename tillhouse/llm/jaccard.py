@@ -51,7 +51,7 @@ BLOCK_SHINGLES = 2**20
 _COMMON_IN_SLICE = 3
 _OVERLAP_PER_SPARE = 16
 _BITS_PER_SHINGLE = 2
-_MATCH_SCHEMA = "group long, doc_id long, root long, anchored boolean"
+_MATCH_SCHEMA = "group long, doc_id long, root long, anchored boolean, shingles binary"
 
 
 @dataclass(frozen=True)
@@ -103,8 +103,7 @@ def near_duplicate_groups(
 
     shared = _shared_prefixes(texts, _common_shingles(first_pass), similarity)
     members = _group_members(shared, originals, similarity, block_documents)
-    sets = _stored_sets(texts, originals.join(members, "doc_id", "left_semi"), similarity)
-    roots = component_roots(_links(members, sets, similarity)).withColumnRenamed("node", "doc_id")
+    roots = component_roots(_links(members, texts, similarity)).withColumnRenamed("node", "doc_id")
 
     classes = originals.join(roots, "doc_id", "left").select("digest", F.coalesce("root", "doc_id").alias("root"))
     labelled = look_up(profiles, Lookup(classes, "digest"), spread_by="doc_id")
@@ -184,9 +183,9 @@ def _group_members(shared: DataFrame, originals: DataFrame, similarity: Similari
     """
     size, band = F.col("size"), similarity.band(F.col("size"))
     needed = F.slice("pivots", 1, F.greatest(F.size("pivots") - similarity.spare(size), F.lit(0)))
-    pivots = shared.join(originals, "doc_id").select("doc_id", "size", F.explode(F.array_distinct(needed)).alias("pivot"))
+    pivots = shared.join(originals, "doc_id").select("doc_id", "digest", "size", F.explode(F.array_distinct(needed)).alias("pivot"))
     groups = F.posexplode(F.array(F.xxhash64("pivot", band), F.xxhash64("pivot", band + 1))).alias("visits", "group")
-    candidates = materialise(pivots.select("doc_id", "size", groups), "group-candidates")
+    candidates = materialise(pivots.select("doc_id", "digest", "size", groups), "group-candidates")
 
     block_size = F.least(F.lit(block_documents), F.ceil(BLOCK_SHINGLES / F.max("size")))
     layouts = candidates.groupBy("group").agg(
@@ -196,46 +195,50 @@ def _group_members(shared: DataFrame, originals: DataFrame, similarity: Similari
         F.ceil(F.count("*") / block_size).alias("blocks"),
     )
     members = look_up(candidates, Lookup(layouts.where("has_pairs"), "group"), spread_by="doc_id").where("has_pairs")
-    return materialise(members.select("group", "doc_id", "anchor", "block_size", "blocks"), "group-members")
+    return materialise(members.select("group", "doc_id", "digest", "anchor", "block_size", "blocks"), "group-members")
 
 
-def _stored_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """The whole sets of just the documents that are in some group."""
-    chosen = texts.join(wanted.select("doc_id", "digest"), "doc_id")
-    return materialise(map_batches(chosen, partial(_set_task, similarity), "doc_id long, shingles binary"), "shingle-sets")
+def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough verified links to connect all that the similar pairs connect: at most one for each seat in a tile."""
+    first = _compare(_first_seats(members, texts, similarity), similarity)
+    tallies = first.groupBy("group").agg(F.expr("count_if(NOT anchored) AS loose"), F.expr("count_if(anchored) AS tied"))
+    unsettled = tallies.where("loose > 0").join(members.where("doc_id = anchor AND blocks > 1"), "group")
+    layouts = unsettled.selectExpr("group", "ceil(loose / block_size) AS loose", "ceil(tied / block_size) AS tied")
+    layouts = materialise(layouts, "crowded-groups")
+    if layouts.isEmpty():
+        return first.select("doc_id", "root")
 
+    # Loose members fill the first blocks and meet all blocks; anchored ones meet only the loose.
+    anchored, loose, tied = F.col("anchored"), F.col("loose"), F.col("tied")
+    again = look_up(first.where("shingles IS NOT NULL"), Lookup(layouts, "group"), spread_by="doc_id").where(loose > 0)
+    block = F.when(anchored, loose + _block_among(tied)).otherwise(_block_among(loose))
+    tiles = tiles_of(F.col("group"), block, F.when(anchored, loose).otherwise(loose + tied))
+    seats = again.select("group", "doc_id", "shingles", tiles).selectExpr("*", "false AS is_anchor", "false AS crowded")
+    return first.union(_compare(seats, similarity)).select("doc_id", "root")
 
-def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough verified links to connect all that the similar pairs connect: at most one for each seat in a tile."""
-    doc_id, group = F.col("doc_id"), F.col("group")
 
-    def block_among(blocks: Column) -> Column:
-        return F.pmod(F.xxhash64(doc_id, group), blocks)
+def _first_seats(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member, with its whole set, in one block of its group; the anchor sits in all of them."""
+    group, blocks, is_anchor = F.col("group"), F.col("blocks"), F.col("doc_id") == F.col("anchor")
+    own_blocks = F.when(is_anchor, count_up(blocks.cast("int"))).otherwise(F.array(_block_among(blocks)))
 
-    def compare(seats: DataFrame) -> DataFrame:
-        filled = seats.join(sets, "doc_id").withColumn("bytes", F.length("shingles"))
-        matches = map_groups(by_tile(filled, "bytes", "doc_id"), "tile", partial(_match_tile, similarity), _MATCH_SCHEMA)
-        return materialise(matches, "tile-matches")
+    def seat(block: Column) -> Column:
+        tile = F.xxhash64(group, block).alias("tile")
+        return F.struct(group, tile, F.lit(0).alias("side"), is_anchor.alias("is_anchor"), (blocks > 1).alias("crowded"))
 
-    is_anchor, blocks = doc_id == F.col("anchor"), F.col("blocks")
-    own_blocks = F.when(is_anchor, count_up(blocks.cast("int"))).otherwise(F.array(block_among(blocks)))
-    first_tiles = F.explode(F.transform(own_blocks, lambda block: F.xxhash64(group, block))).alias("tile")
-    first = compare(members.select(group, doc_id, first_tiles, F.lit(0).alias("side"), is_anchor.alias("is_anchor")))
+    seats = F.flatten(F.collect_list(F.transform(own_blocks, seat))).alias("seats")
+    seated = texts.join(members.groupBy("doc_id", "digest").agg(seats), "doc_id")
+    schema = f"doc_id long, seats {dict(seated.dtypes)['seats']}, shingles binary"
+    return map_batches(seated, partial(_set_task, similarity), schema).select("doc_id", "shingles", F.inline("seats"))
 
-    crowded = members.where(is_anchor & (blocks > 1)).select(group, "block_size")
-    tallies = first.groupBy(group).agg(F.count_if(~F.col("anchored")).alias("loose"), F.count_if("anchored").alias("tied"))
-    unsettled = tallies.where("loose > 0").join(crowded, "group")
-    layouts = materialise(unsettled.selectExpr("group", "ceil(loose / block_size) loose", "ceil(tied / block_size) tied"), "tiles")
-    if layouts.isEmpty():
-        return first.select(doc_id, "root")
 
-    # Loose members fill the first blocks and meet all blocks; anchored ones meet only the loose.
-    anchored, loose, tied = F.col("anchored"), F.col("loose"), F.col("tied")
-    again = look_up(first, Lookup(layouts, "group"), spread_by="doc_id").where(loose > 0)
-    block = F.when(anchored, loose + block_among(tied)).otherwise(block_among(loose))
-    tiles = tiles_of(group, block, F.when(anchored, loose).otherwise(loose + tied))
-    second = compare(again.select(group, doc_id, tiles, F.lit(False).alias("is_anchor")))
-    return first.union(second).select(doc_id, "root")
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "group"), blocks)
+
+
+def _compare(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    ordered = by_tile(seats.withColumn("bytes", F.length("shingles")), "bytes", "doc_id")
+    return materialise(map_groups(ordered, "tile", partial(_match_tile, similarity), _MATCH_SCHEMA), "tile-matches")
 
 
 def _bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -287,16 +290,20 @@ def _set_task(similarity: Similarity, batches: Batches) -> Batches:
     for part in text_slices(batches):
         shingles, offsets = similarity.sets(part["text"])
         matching = pc.indices_nonzero(pc.equal(_digests(shingles, offsets), part["digest"])).to_numpy()
-        ids, firsts = np.unique(part["doc_id"].to_numpy()[matching], return_index=True)
-        sets = as_binaries(shingles, offsets * 8).take(matching[firsts]).cast(pa.binary())
-        yield pa.record_batch({"doc_id": ids, "shingles": sets})
+        chosen = matching[np.unique(part["doc_id"].to_numpy()[matching], return_index=True)[1]]
+        sets = as_binaries(shingles, offsets * 8).take(chosen).cast(pa.binary())
+        yield part.select(["doc_id", "seats"]).take(chosen).append_column("shingles", sets)
 
 
-def _match_tile(similarity: Similarity, tile: pa.RecordBatch) -> dict[str, np.ndarray]:
-    ids = tile["doc_id"].to_numpy().copy()
+def _match_tile(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
+    """The members of a crowded group keep their sets, as they may have further tiles to sit in."""
+    ids = tile["doc_id"].to_numpy()
     labels = connect_tile(tile["shingles"], tile["side"].to_numpy(), similarity.percent)
     roots = ids.copy()
     np.minimum.at(roots, labels, ids)
     holds_anchor = np.zeros(len(ids), bool)
     holds_anchor[labels[tile["is_anchor"].to_numpy(zero_copy_only=False)]] = True
-    return {"group": tile["group"].to_numpy().copy(), "doc_id": ids, "root": roots[labels], "anchored": holds_anchor[labels]}
+    sets = tile["shingles"] if tile["crowded"][0].as_py() else pa.nulls(len(ids), pa.binary())
+    return pa.record_batch(
+        {"group": tile["group"], "doc_id": ids, "root": roots[labels], "anchored": holds_anchor[labels], "shingles": sets}
+    )

@@ -7,7 +7,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import batched, groupby, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.storage import full_uri, scratch_root, write_file
 
 Batches = Iterator[pa.RecordBatch]
-Columns = dict[str, np.ndarray]
+GroupFunction = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 # Text is worked on in slices of about this size. Only a single longer text makes a slice larger.
 SLICE_BYTES = 2**21
 
-_GROUPS_PER_BATCH = 256
 _PACKAGE = Path(__file__).parents[1]
 _shipping_lock = threading.Lock()
 _supplied_applications: set[str] = set()
@@ -52,8 +51,8 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
-def map_groups(rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """The columns that `function` makes of each run of rows with one integer `key`. Runs must be of bounded size.
+def map_groups(rows: DataFrame, key: str, function: GroupFunction, schema: str) -> DataFrame:
+    """The rows that `function` makes of each run of rows with one integer `key`. Runs must be of bounded size.
 
     Unlike `applyInArrow`, this sends many small groups to and from Python in one batch.
     """
@@ -132,7 +131,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _group_task(key: str, function: Callable[[pa.RecordBatch], Columns], batches: Batches) -> Batches:
-    results = (function(pa.concat_batches(list(parts))) for _, parts in runs_by(batches, key))
-    for some in batched(results, _GROUPS_PER_BATCH):
-        yield pa.record_batch({name: np.concatenate([result[name] for result in some]) for name in some[0]})
+def _group_task(key: str, function: GroupFunction, batches: Batches) -> Batches:
+    results, consumed = [], 0
+    for _, parts in runs_by(batches, key):
+        group = pa.concat_batches(list(parts))
+        results.append(function(group))
+        if (consumed := consumed + group.get_total_buffer_size()) >= SLICE_BYTES:
+            yield pa.concat_batches(results)
+            results, consumed = [], 0
+    if results:
+        yield pa.concat_batches(results)
