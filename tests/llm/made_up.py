@@ -32,7 +32,9 @@ def prose(seed: int, words: int) -> str:
     """Sentences of invented words, a few to a line."""
     draw, parts = random.Random(seed), []
     for place in range(words):
-        word = draw.choice(_SHORT_WORDS) if draw.random() < 0.35 else "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 3)))
+        word = draw.choice(_SHORT_WORDS) if draw.random() < 0.35 else "".join(
+            draw.choices(_SYLLABLES, k=draw.randint(2, 3))
+        )
         starts = not parts or parts[-1][-2] == "."
         ending = "." if place == words - 1 else draw.choices([" ", ", ", ". ", ".\n"], [85, 6, 6, 3])[0]
         parts.append((word.capitalize() if starts else word) + ending)
@@ -42,7 +44,9 @@ def prose(seed: int, words: int) -> str:
 def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows as a table in three partitions."""
     fields = spark.createDataFrame([], schema).schema
-    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], _arrow_schema(spark, schema))
+    table = pa.Table.from_pylist(
+        [dict(zip(fields.names, row, strict=True)) for row in rows], _arrow_schema(spark, schema)
+    )
     return spark.createDataFrame(table, fields).repartition(3)
 
 
@@ -53,7 +57,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def stored_rows(source_dir: str, table: str, *columns: str) -> list[tuple]:
     """Columns of a test table, read without Spark."""
-    return list(zip(*pq.read_table(f"{source_dir}/{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    return list(
+        zip(*pq.read_table(f"{source_dir}/{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True)
+    )
 
 
 def words_of(text: str | None) -> list[str]:

@@ -8,8 +8,9 @@ from itertools import combinations
 
 from tests.llm.made_up import words_of
 
+_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 8),
+    ("assign", re.compile(_ASSIGNMENT, re.IGNORECASE | re.ASCII), 2, 8),
     ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),
     ("hex", re.compile("[0-9a-f]+"), 0, 32),
 )

@@ -21,7 +21,9 @@ from tillhouse.llm.corpus import BYTE_TOKENIZER, PACKING_TOKENIZER
 from tillhouse.llm.tokens import tokenizer_file
 from tillhouse.llm.workers import offsets_of
 
-TRICKY_PARTS = [" ", "  ", "\n", "\t", "\r", "\x85", "\xa0", " ", "　", "\x1c", "'s", "'", "aaa", "1", "<", "<|endoftext|>"]
+TRICKY_PARTS = [
+    " ", "  ", "\n", "\t", "\r", "\x85", "\xa0", " ", "　", "\x1c", "'s", "'", "aaa", "1", "<", "<|endoftext|>"
+]
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +63,11 @@ def test_any_texts_equal_the_library(codec, library, texts):
 def test_exactly_the_wrong_proposals_fail(codec):
     draw = random.Random(3)
     words = [f" {word}".encode() for word in prose(3, 3000).split()]
-    words += [bytes(draw.choices(letters, k=draw.randrange(1, 40))) for letters in (b"a", b"ab", b"-=", b"01") for _ in range(300)]
+    words += [
+        bytes(draw.choices(letters, k=draw.randrange(1, 40)))
+        for letters in (b"a", b"ab", b"-=", b"01")
+        for _ in range(300)
+    ]
     data, offsets = np.frombuffer(b"".join(words), np.uint8), offsets_of(np.array([len(word) for word in words]))
     tokens, owners, failing = codec.speculate(data, offsets)
     wrong = [n for n, word in enumerate(words) if tokens[owners == n].tolist() != codec.merges.replay(word)]
@@ -70,7 +76,9 @@ def test_exactly_the_wrong_proposals_fail(codec):
 
 def test_odd_rows_make_a_round_trip(spark, path, library):
     long_word = "".join(random.Random(4).choices("abcde", k=100_000))
-    rows = [(None, "no id"), *enumerate([*ODD_TEXTS, long_word, " " * 5000, prose(1, 2000) * 200]), (99, "x"), (99, "x")]
+    rows = [
+        (None, "no id"), *enumerate([*ODD_TEXTS, long_word, " " * 5000, prose(1, 2000) * 200]), (99, "x"), (99, "x")
+    ]
     encoded = bpe.encode(with_clashing_columns(documents(spark, rows)), path)
     assert rows_of(encoded) == [(doc_id, library.encode(text or "").ids) for doc_id, text in rows]
     assert rows_of(bpe.decode(with_clashing_columns(encoded), path)) == [(doc_id, text or "") for doc_id, text in rows]
@@ -80,8 +88,12 @@ def test_odd_rows_make_a_round_trip(spark, path, library):
 def test_any_ids_decode_like_the_library(spark, path, library):
     draw = random.Random(5)
     rows = [(n, draw.choices([*range(90, 260), 50_256, 60_000, 15_496], k=12)) for n in range(200)]
-    decoded = bpe.decode(documents(spark, [*rows, (200, None), (201, [None, -1, 64])], "doc_id long, ids array<int>"), path)
-    assert rows_of(decoded) == [*((n, library.decode(ids, skip_special_tokens=False)) for n, ids in rows), (200, ""), (201, "a")]
+    decoded = bpe.decode(
+        documents(spark, [*rows, (200, None), (201, [None, -1, 64])], "doc_id long, ids array<int>"), path
+    )
+    assert rows_of(decoded) == [
+        *((n, library.decode(ids, skip_special_tokens=False)) for n, ids in rows), (200, ""), (201, "a")
+    ]
 
 
 def test_another_kind_of_tokenizer_is_refused():

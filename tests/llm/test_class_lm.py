@@ -51,14 +51,18 @@ def test_exchange_finds_the_parts_of_speech(spark):
     model = class_lm.train(documents(spark, rows), class_count=6, passes=4)
     found = [set(model.classes_of(part)) for part in GRAMMAR]
     assert sum(map(len, found)) == len(set.union(*found))
-    scores = by_key(class_lm.score(documents(spark, [(1, "a fish sings"), (2, "sings fish a")]), model), "doc_id", "perplexity")
+    scores = by_key(
+        class_lm.score(documents(spark, [(1, "a fish sings"), (2, "sings fish a")]), model), "doc_id", "perplexity"
+    )
     assert scores[1] < 6 and scores[2] > 100
 
 
 def test_scores_equal_a_plain_walk_through_the_model(shuffling_spark):
     training = [*ODD_TEXTS, *(prose(n, 150) for n in range(30)), "w" * 100, "w" * 100]
     rows = [(None, "no id"), *enumerate([*training, prose(77, 400) * 1000, "unseen " * 9]), (99, "the"), (99, "the")]
-    model = class_lm.train(with_clashing_columns(documents(shuffling_spark, enumerate(training))), 8, 1, broadcast_words=40)
+    model = class_lm.train(
+        with_clashing_columns(documents(shuffling_spark, enumerate(training))), 8, 1, broadcast_words=40
+    )
 
     counts = Counter(word for text in training for word in words_of(text))
     everything = sorted({word for _, text in rows for word in words_of(text)})
@@ -74,7 +78,9 @@ def test_scores_equal_a_plain_walk_through_the_model(shuffling_spark):
     def walk(text):
         words = words_of(text)
         moves = sum(math.log10(transitions[class_of[a], class_of[b]]) for a, b in pairwise([END, *words, END]))
-        return moves + sum(math.log10((counts[word] or unseen[class_of[word]]) / weights[class_of[word]]) for word in words)
+        return moves + sum(
+            math.log10((counts[word] or unseen[class_of[word]]) / weights[class_of[word]]) for word in words
+        )
 
     figures, _ = plain_counts(training)
     scored = class_lm.score(with_clashing_columns(documents(shuffling_spark, rows)), model).drop("perplexity")
@@ -98,6 +104,11 @@ def test_the_chosen_class_has_the_highest_likelihood():
 
     for unit in range(1, 12):
         others = np.eye(5)[classes] * (np.arange(12) != unit)[:, None]
-        chosen = best_class(class_bigrams(classes), classes[unit], counts[unit] @ others, counts[:, unit] @ others, counts[unit, unit])
-        tried = {target: likelihood(class_bigrams(np.where(np.arange(12) == unit, target, classes))) for target in range(1, 5)}
+        chosen = best_class(
+            class_bigrams(classes), classes[unit], counts[unit] @ others, counts[:, unit] @ others, counts[unit, unit]
+        )
+        tried = {
+            target: likelihood(class_bigrams(np.where(np.arange(12) == unit, target, classes)))
+            for target in range(1, 5)
+        }
         assert tried[chosen] == pytest.approx(max(tried.values()), rel=1e-12)

@@ -21,7 +21,9 @@ def all_pairs(rows):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.95) & ~np.eye(len(ids), dtype=bool)
     roots = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return sorted((n, links, roots[n], roots[n] == n) for n, links in zip(ids.tolist(), linked.sum(axis=1).tolist(), strict=True))
+    return sorted(
+        (n, links, roots[n], roots[n] == n) for n, links in zip(ids.tolist(), linked.sum(axis=1).tolist(), strict=True)
+    )
 
 
 def pairs_at(cosine, count):
@@ -54,14 +56,20 @@ def test_the_forest_keeps_its_recall_at_any_size(count):
 def test_crowded_leaves_and_copies_count_each_link_once(shuffling_spark):
     draw = np.random.default_rng(2)
     crowd = draw.standard_normal(16) + 0.17 * draw.standard_normal((150, 16))
-    rows = list(enumerate(np.concatenate([draw.standard_normal((200, 16)), crowd, crowd[[3] * 40], 2 * crowd[:5]]).tolist()))
-    found = near_duplicate_vectors(documents(shuffling_spark, rows, SCHEMA), miss_rate=1e-9, leaf_size=32, block_vectors=24)
+    rows = list(
+        enumerate(np.concatenate([draw.standard_normal((200, 16)), crowd, crowd[[3] * 40], 2 * crowd[:5]]).tolist())
+    )
+    found = near_duplicate_vectors(
+        documents(shuffling_spark, rows, SCHEMA), miss_rate=1e-9, leaf_size=32, block_vectors=24
+    )
     assert rows_of(found) == all_pairs(rows)
 
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
-    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0])]
+    usable = [
+        (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0])
+    ]
     rows = [*enumerate(unusable), *usable, (23, [-2.0, 9.0]), (None, [1.0, 1.0]), (None, [2.0, 2.0])]
     assert rows_of(near_duplicate_vectors(with_clashing_columns(documents(spark, rows, SCHEMA)))) == [
         (None, 0, None, True), *((n, 0, n, True) for n in range(len(unusable))),

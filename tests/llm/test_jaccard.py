@@ -55,7 +55,8 @@ def test_boundaries_and_odd_rows(shuffling_spark):
     repeated = [rows[-3], (102, "a smaller version"), (None, numbered(0, 104)), (None, "one")]
     found = rows_of(near_duplicate_groups(with_clashing_columns(documents(shuffling_spark, rows + repeated))))
     assert found == [(None, 100, None), *jaccard_groups(rows)]
-    assert {(102, 100, 101), (104, 100, 104), (105, 1, 7), (107, 399_997, 106), (109, 1, 108), (16, 0, 16)} <= set(found)
+    by_hand = {(102, 100, 101), (104, 100, 104), (105, 1, 7), (107, 399_997, 106), (109, 1, 108), (16, 0, 16)}
+    assert by_hand <= set(found)
 
 
 def test_one_document_of_each_group_stays(spark):

@@ -47,10 +47,13 @@ def test_odd_rows_keep_their_columns(shuffling_spark):
     docs = with_clashing_columns(documents(shuffling_spark, rows))
     result = drop_repeated_lines(docs)
     assert result.columns == docs.columns
-    assert rows_of(result.select("doc_id", "text")) == [(None, ""), *untouched[:-1], (60, "a"), (60, "a"), (60, "b"), (70, FOOTER)]
+    assert rows_of(result.select("doc_id", "text")) == [
+        (None, ""), *untouched[:-1], (60, "a"), (60, "a"), (60, "b"), (70, FOOTER)
+    ]
     assert drop_repeated_lines(documents(shuffling_spark, [])).count() == 0
 
 
 def test_a_very_long_text_with_many_flips(spark):
     rows = [(1, "\n".join(f"{n}\n{FOOTER}" for n in range(50_000))), (2, FOOTER), (3, FOOTER)]
-    assert by_key(drop_repeated_lines(documents(spark, rows)), "doc_id", "text")[1] == "\n".join(map(str, range(50_000)))
+    kept = by_key(drop_repeated_lines(documents(spark, rows)), "doc_id", "text")
+    assert kept[1] == "\n".join(map(str, range(50_000)))

@@ -28,18 +28,11 @@ def plain_root(text):
 
 
 def plain_difference(old, new):
-    def surplus(own, other):
-        left, numbers = Counter(other), []
-        for number, paragraph in enumerate(own):
-            left[paragraph] -= 1
-            numbers += [number] * (left[paragraph] < 0)
-        return Counter(own[number] for number in numbers)
-
     def weight(paragraphs):
         return sum(len(paragraph) + 1 for paragraph in paragraphs.elements())
 
-    old, new = (old or "").split("\n"), (new or "").split("\n")
-    return weight(Counter(old) & Counter(new)) / weight(Counter(old) | Counter(new)), surplus(old, new), surplus(new, old)
+    old, new = (Counter((text or "").split("\n")) for text in (old, new))
+    return weight(old & new) / weight(old | new), old - new, new - old
 
 
 def differences(spark, pairs):

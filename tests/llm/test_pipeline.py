@@ -61,7 +61,8 @@ def test_the_footer_stays_once(stage_results):
 
 
 def test_copies_go(stage_results):
-    assert texts_after(stage_results, "line_dedup").keys() - texts_after(stage_results, "jaccard_join").keys() == {201, 202}
+    before, after = (texts_after(stage_results, name) for name in ("line_dedup", "jaccard_join"))
+    assert before.keys() - after.keys() == {201, 202}
 
 
 def test_only_the_secret_is_redacted(stage_results):

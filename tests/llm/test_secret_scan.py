@@ -27,7 +27,9 @@ def test_the_job_equals_plain_matching_and_stays_in_the_jvm(spark, medium_dir):
     for row in rows:
         spans = base_secrets(texts[row["doc_id"]])
         labels = [f"{kind}:{start}:{end}" for kind, start, end in spans]
-        assert [row[f"n_{kind}"] for kind in BASE_KINDS] == [sum(span[0] == kind for span in spans) for kind in BASE_KINDS]
+        assert [row[f"n_{kind}"] for kind in BASE_KINDS] == [
+            sum(span[0] == kind for span in spans) for kind in BASE_KINDS
+        ]
         assert row["base_sha256"] == hashlib.sha256(",".join(labels).encode()).hexdigest()
         assert set(labels) <= set(row["spans"].split(","))
 
@@ -35,10 +37,13 @@ def test_the_job_equals_plain_matching_and_stays_in_the_jvm(spark, medium_dir):
 def test_base_spans_in_tangled_texts(shuffling_spark):
     draw = random.Random(1)
     parts = [
-        "password", "PassWd", "ſecret", "toKen", "toKen", "api_key", "APIKEY", "=", ": ", " = ", '"', "'", " ", "\n", "😀",
+        "password", "PassWd", "ſecret", "toKen", "toKen", "api_key", "APIKEY", "=", ": ", " = ",
+        '"', "'", " ", "\n", "😀",
         "é", "abc", "1234567", "AKIA", "ABCDEFGHIJK", "L", HEX, HEX[:31],
     ]
-    texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(400)), f"é {HEX} " * 20_000]
+    texts = [
+        *ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(400)), f"é {HEX} " * 20_000
+    ]
     found = findings_in(shuffling_spark, [(n, text, None) for n, text in enumerate(texts)])
     wanted = sorted((n, *span) for n, text in enumerate(texts) for span in base_secrets(text))
     assert rows_of(found.where(found["kind"].isin(*BASE_KINDS)).select("doc_id", "kind", "start", "end")) == wanted
@@ -66,11 +71,15 @@ def test_redaction_leaves_everything_else(shuffling_spark):
         (50, f'é😀 token = "{HEX}" ü {HEX}AKIA0A1B2C3D4E5F!', 'é😀 [SECRET]" ü [SECRET]!'),
         (51, f"a {HEX}", "a [SECRET]"), (51, f"a {HEX}", "a [SECRET]"), (51, f"other {HEX} b", "other [SECRET] b"),
     ]
-    rows = [(n, text, "x") for n, text in enumerate(ODD_TEXTS)] + [(n, text, f"y{at}") for at, (n, text, _) in enumerate(edits)]
+    rows = [(n, text, "x") for n, text in enumerate(ODD_TEXTS)] + [
+        (n, text, f"y{at}") for at, (n, text, _) in enumerate(edits)
+    ]
     docs = with_clashing_columns(documents(shuffling_spark, rows, SCHEMA))
     redacted = redact(docs, findings_in(shuffling_spark, rows))
     assert redacted.columns == docs.columns
-    assert rows_of(redacted.select("doc_id", "text")) == [edits[0][::2], *enumerate(ODD_TEXTS), *(edit[::2] for edit in edits[1:])]
+    assert rows_of(redacted.select("doc_id", "text")) == [
+        edits[0][::2], *enumerate(ODD_TEXTS), *(edit[::2] for edit in edits[1:])
+    ]
 
 
 def test_no_documents(spark):

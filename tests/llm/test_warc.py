@@ -61,7 +61,9 @@ def test_odd_pages_come_back(shuffling_spark, tmp_path):
     assert sorted(rows_of(build_index(archives).select(*REPORTED)), key=repr) == wanted_report(ODD_PAGES)
 
     records = warc.read_archives(archives.union(archives)).collect()
-    payloads = {record["page_id"]: record["payload"].decode() for record in records if record["record_type"] == "response"}
+    payloads = {
+        record["page_id"]: record["payload"].decode() for record in records if record["record_type"] == "response"
+    }
     assert payloads == {7: "same", 5: "", 6: ODD_PAGES[7][2], -8: ODD_PAGES[8][2], None: "only without an id"}
     assert len(records) == len(ODD_PAGES)
     for record in records:
@@ -80,7 +82,12 @@ def test_small_payloads_need_not_be_revisits(spark, tmp_path):
 def test_histories_are_in_order_across_runs_and_shards(shuffling_spark, tmp_path):
     draw, start = random.Random(1), datetime(2025, 1, 1, tzinfo=UTC)
     pages = [
-        (n, f"https://site{draw.randrange(40) if n % 2 else 7}.example/", str(n), start + timedelta(hours=draw.randrange(200)))
+        (
+            n,
+            f"https://site{draw.randrange(40) if n % 2 else 7}.example/",
+            str(n),
+            start + timedelta(hours=draw.randrange(200)),
+        )
         for n in range(900)
     ]
     rows = documents(shuffling_spark, pages, f"{PAGE_SCHEMA}, seen timestamp")

@@ -73,7 +73,9 @@ class Codec:
         self._split_at_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
         self._split_into_words = tokenizer.pre_tokenizer.pre_tokenize_str
         spellings |= {token: content.encode() for content, token in self._specials.items()}
-        self._spellings = pa.array([spellings.get(token, b"") for token in range(max(spellings) + 2)], pa.large_binary())
+        self._spellings = pa.array(
+            [spellings.get(token, b"") for token in range(max(spellings) + 2)], pa.large_binary()
+        )
         self.encode = ChunkEncoder(tokenizer, self._encode_chunks).encode
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

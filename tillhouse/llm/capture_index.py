@@ -47,7 +47,8 @@ def build_index(archives: DataFrame, run_lines: int = RUN_LINES, block_lines: in
 
     cut = partial(_cut_blocks, bounds=archives.sparkSession.sparkContext.broadcast(bounds))
     blocks = map_batches(runs, cut, "shard long, after string, lines array<string>")
-    in_order = blocks.repartitionById(len(bounds) + 1, F.col("shard").cast("int")).sortWithinPartitions("shard", "after")
+    shards = blocks.repartitionById(len(bounds) + 1, F.col("shard").cast("int"))
+    in_order = shards.sortWithinPartitions("shard", "after")
     merged = map_batches(in_order, _merge_shards, "shard long, position long, line string")
 
     fields = F.split("line", " ", 3)

@@ -29,7 +29,9 @@ from tillhouse.llm.expressions import ids_and_texts
 from tillhouse.llm.partitioning import most_frequent
 from tillhouse.llm.word_classes import BOUNDARY, TILE_SCHEMA, UNITS, bigram_tiles, exchange_clustering
 from tillhouse.llm.words import Words, split_words
-from tillhouse.llm.workers import Batches, as_lists, from_binaries, map_batches, offsets_of, owners_of, scramble, text_slices
+from tillhouse.llm.workers import (
+    Batches, as_lists, from_binaries, map_batches, offsets_of, owners_of, scramble, text_slices,
+)
 from tillhouse.sources.storage import materialise
 
 CLASS_COUNT = 64
@@ -44,6 +46,9 @@ _ENDINGS = 2048
 _ENDING_BYTES = 3
 _CLUSTERED_WORDS = UNITS - _ENDINGS - 1
 _COUNTS_AT_ONCE = 2**20
+_PROVISIONAL_SCHEMA = (
+    "doc_id long, words long, known long, base double, score double, rare array<string>, rare_classes array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -115,10 +120,9 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     with np.errstate(divide="ignore", invalid="ignore"):
         emissions = np.where(np.arange(len(model.bigrams)) == BOUNDARY, 0, -np.log10(model.class_weights()))
         steps, unseen = np.log10(model.transitions()) + emissions, np.log10(model.unseen_weights())
-    schema = "doc_id long, words long, known long, base double, score double, rare array<string>, rare_classes array<int>"
     task = partial(_score_task, model.frequent, model.classes, steps, unseen)
-    provisional = map_batches(ids_and_texts(docs), task, schema).withColumn("row", F.monotonically_increasing_id())
-    provisional = materialise(provisional, "provisional-scores")
+    provisional = map_batches(ids_and_texts(docs), task, _PROVISIONAL_SCHEMA)
+    provisional = materialise(provisional.withColumn("row", F.monotonically_increasing_id()), "provisional-scores")
 
     # So far the rare words were scored as unseen. Those in the vocabulary now get their own counts.
     rare = provisional.select("row", F.inline(F.arrays_zip("rare", "rare_classes"))).toDF("row", "word", "class")
@@ -187,7 +191,9 @@ def _class_task(frequent: Broadcast, classes: np.ndarray, batches: Batches) -> B
         yield pa.record_batch({"class": found, "count": counts})
 
 
-def _score_task(frequent: Broadcast, classes: np.ndarray, steps: np.ndarray, unseen: np.ndarray, batches: Batches) -> Batches:
+def _score_task(
+    frequent: Broadcast, classes: np.ndarray, steps: np.ndarray, unseen: np.ndarray, batches: Batches
+) -> Batches:
     """`steps` holds the log of a transition over the weight of the class entered; the words add their counts."""
     counts = np.append(frequent.value["count"].to_numpy(), 0)
     for part in text_slices(batches):

@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.partitioning import by_tile, tiles_of
-from tillhouse.llm.workers import Batches, as_lists, from_lists, map_batches, map_groups, offsets_of, owners_of, scramble
+from tillhouse.llm.workers import (
+    Batches, as_lists, from_lists, map_batches, map_groups, offsets_of, owners_of, scramble,
+)
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.sources.storage import materialise
@@ -50,7 +52,9 @@ class Forest:
     seed: int = 0
 
     @classmethod
-    def sized_for(cls, count: int, min_cosine: float, miss_rate: float = MISS_RATE, leaf_size: int = LEAF_SIZE) -> Forest:
+    def sized_for(
+        cls, count: int, min_cosine: float, miss_rate: float = MISS_RATE, leaf_size: int = LEAF_SIZE
+    ) -> Forest:
         """The forest for `count` vectors that misses a pair right at `min_cosine` with about `miss_rate`.
 
         The projections of two unit vectors at distance d differ by a normal amount of deviation d. A split parts
@@ -126,8 +130,12 @@ def _match_leaves(routed: DataFrame, min_cosine: float, block_vectors: int) -> D
     members = seated.withColumn("earlier", F.filter("leaves", lambda other: other < leaf)).drop("leaves")
     crowded = members.groupBy("leaf").agg(F.ceil(F.count("*") / block_vectors).alias("blocks")).where("blocks > 1")
     sized = look_up(members, Lookup(materialise(crowded, "crowded-leaves"), "leaf"), spread_by="node")
-    seats = sized.select("node", "copies", "embedding", "earlier", tiles_of(leaf, F.pmod(F.xxhash64("node"), blocks), blocks))
-    matches = map_groups(by_tile(seats, "node"), "tile", partial(_match_tile, min_cosine), "node long, links long, root long")
+    seats = sized.select(
+        "node", "copies", "embedding", "earlier", tiles_of(leaf, F.pmod(F.xxhash64("node"), blocks), blocks)
+    )
+    matches = map_groups(
+        by_tile(seats, "node"), "tile", partial(_match_tile, min_cosine), "node long, links long, root long"
+    )
     return materialise(matches, "leaf-matches")
 
 

@@ -153,7 +153,9 @@ def _common_shingles(first_pass: DataFrame) -> Broadcast:
         F.sum("size").alias("holders"), F.coalesce(F.min("doc_id"), F.lit(0)).alias("pivot")
     )
     common = most_frequent(counted, "holders", "shingle", COMMON_SHINGLES)
-    return first_pass.sparkSession.sparkContext.broadcast([common[name].to_numpy()[::-1] for name in ("shingle", "pivot")])
+    return first_pass.sparkSession.sparkContext.broadcast(
+        [common[name].to_numpy()[::-1] for name in ("shingle", "pivot")]
+    )
 
 
 def _shared_prefixes(texts: DataFrame, common: Broadcast, similarity: Similarity) -> DataFrame:
@@ -183,7 +185,9 @@ def _group_members(shared: DataFrame, originals: DataFrame, similarity: Similari
     """
     size, band = F.col("size"), similarity.band(F.col("size"))
     needed = F.slice("pivots", 1, F.greatest(F.size("pivots") - similarity.spare(size), F.lit(0)))
-    pivots = shared.join(originals, "doc_id").select("doc_id", "digest", "size", F.explode(F.array_distinct(needed)).alias("pivot"))
+    pivots = shared.join(originals, "doc_id").select(
+        "doc_id", "digest", "size", F.explode(F.array_distinct(needed)).alias("pivot")
+    )
     groups = F.posexplode(F.array(F.xxhash64("pivot", band), F.xxhash64("pivot", band + 1))).alias("visits", "group")
     candidates = materialise(pivots.select("doc_id", "digest", "size", groups), "group-candidates")
 
@@ -201,7 +205,9 @@ def _group_members(shared: DataFrame, originals: DataFrame, similarity: Similari
 def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough verified links to connect all that the similar pairs connect: at most one for each seat in a tile."""
     first = _compare(_first_seats(members, texts, similarity), similarity)
-    tallies = first.groupBy("group").agg(F.expr("count_if(NOT anchored) AS loose"), F.expr("count_if(anchored) AS tied"))
+    tallies = first.groupBy("group").agg(
+        F.expr("count_if(NOT anchored) AS loose"), F.expr("count_if(anchored) AS tied")
+    )
     unsettled = tallies.where("loose > 0").join(members.where("doc_id = anchor AND blocks > 1"), "group")
     layouts = unsettled.selectExpr("group", "ceil(loose / block_size) AS loose", "ceil(tied / block_size) AS tied")
     layouts = materialise(layouts, "crowded-groups")
@@ -224,7 +230,9 @@ def _first_seats(members: DataFrame, texts: DataFrame, similarity: Similarity) -
 
     def seat(block: Column) -> Column:
         tile = F.xxhash64(group, block).alias("tile")
-        return F.struct(group, tile, F.lit(0).alias("side"), is_anchor.alias("is_anchor"), (blocks > 1).alias("crowded"))
+        return F.struct(
+            group, tile, F.lit(0).alias("side"), is_anchor.alias("is_anchor"), (blocks > 1).alias("crowded")
+        )
 
     seats = F.flatten(F.collect_list(F.transform(own_blocks, seat))).alias("seats")
     seated = texts.join(members.groupBy("doc_id", "digest").agg(seats), "doc_id")
@@ -258,7 +266,9 @@ def _profile_task(similarity: Similarity, batches: Batches) -> Batches:
         shingles, offsets = similarity.sets(part["text"])
         ids, sizes = part["doc_id"], np.diff(offsets)
         no_shingle = pa.nulls(len(part), pa.int64())
-        yield pa.record_batch({"doc_id": ids, "size": sizes, "digest": _digests(shingles, offsets), "shingle": no_shingle})
+        yield pa.record_batch(
+            {"doc_id": ids, "size": sizes, "digest": _digests(shingles, offsets), "shingle": no_shingle}
+        )
 
         ordered, reach = np.sort(shingles), _COMMON_IN_SLICE - 1
         common, repeats = np.unique(ordered[reach:][ordered[reach:] == ordered[:-reach]], return_counts=True)
@@ -282,7 +292,9 @@ def _prefix_task(similarity: Similarity, common: Broadcast, batches: Batches) ->
         ids, keys, ranks = part["doc_id"].to_numpy()[owners[chosen]], shingles[chosen], ranks.take(chosen)
         is_common = ranks.is_valid().to_numpy(zero_copy_only=False)
         keys[is_common] = scramble(keys[is_common].view(np.uint64) + ids[is_common].view(np.uint64)).view(np.int64)
-        yield pa.record_batch({"doc_id": ids, "shingle": keys, "common_rank": ranks, "common_pivot": common_pivots.take(ranks)})
+        yield pa.record_batch(
+            {"doc_id": ids, "shingle": keys, "common_rank": ranks, "common_pivot": common_pivots.take(ranks)}
+        )
 
 
 def _set_task(similarity: Similarity, batches: Batches) -> Batches:
@@ -305,5 +317,11 @@ def _match_tile(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
     holds_anchor[labels[tile["is_anchor"].to_numpy(zero_copy_only=False)]] = True
     sets = tile["shingles"] if tile["crowded"][0].as_py() else pa.nulls(len(ids), pa.binary())
     return pa.record_batch(
-        {"group": tile["group"], "doc_id": ids, "root": roots[labels], "anchored": holds_anchor[labels], "shingles": sets}
+        {
+            "group": tile["group"],
+            "doc_id": ids,
+            "root": roots[labels],
+            "anchored": holds_anchor[labels],
+            "shingles": sets,
+        }
     )

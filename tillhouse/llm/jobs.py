@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, class_lm, embedding_dedup, jaccard, line_dedup, merkle, packing, quality, secret_scan, warc
+from tillhouse.llm import (
+    bpe, class_lm, embedding_dedup, jaccard, line_dedup, merkle, packing, quality, secret_scan, warc,
+)
 from tillhouse.llm.capture_index import build_index
 from tillhouse.llm.corpus import (
     BYTE_TOKENIZER, PACKING_TOKENIZER, describe_documents, find_document_secrets, in_fold, label_is_held_out,
@@ -54,7 +56,9 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def similar_embeddings(spark: SparkSession, source_dir: str, min_cosine: float = embedding_dedup.MIN_COSINE) -> DataFrame:
+def similar_embeddings(
+    spark: SparkSession, source_dir: str, min_cosine: float = embedding_dedup.MIN_COSINE
+) -> DataFrame:
     """Group the embeddings that point almost the same way, and mark one of each group to keep."""
     return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, source_dir, "embeddings"), min_cosine)
 

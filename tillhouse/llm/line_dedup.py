@@ -28,7 +28,9 @@ def drop_repeated_lines(
     return apply_bitmaps(docs, keep_bitmaps(docs, min_characters, min_documents))
 
 
-def keep_bitmaps(docs: DataFrame, min_characters: int = MIN_CHARACTERS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def keep_bitmaps(
+    docs: DataFrame, min_characters: int = MIN_CHARACTERS, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
     """`doc_id`, `text_hash`, `n_dropped` and `keep_flips` of each text that loses lines; the others keep all.
 
     Texts are split at line feeds. A line's key is the line without ASCII white space at its ends and with A to Z

@@ -78,7 +78,8 @@ def compare_trees(old: Column, new: Column) -> Column:
 
     nothing = F.array().cast("array<int>")
     equal = F.struct(F.lit(1.0).alias("likeness"), nothing.alias("removed"), nothing.alias("added"))
-    return F.when(old["hash"] == new["hash"], equal).otherwise(let(_unmatched(old["sections"], new["sections"]), descend))
+    different = let(_unmatched(old["sections"], new["sections"]), descend)
+    return F.when(old["hash"] == new["hash"], equal).otherwise(different)
 
 
 def _hash(level: str, content: Column) -> Column:
@@ -102,11 +103,15 @@ def _unmatched(old: Column, new: Column) -> Column:
         """A run of one hash lists the old nodes and then the new ones."""
         return let(
             F.size(F.filter(run, lambda entry: ~entry["is_new"])),
-            lambda olds: F.filter(run, lambda entry, at: at >= F.when(entry["is_new"], 2 * olds).otherwise(F.size(run) - olds)),
+            lambda olds: F.filter(
+                run, lambda entry, at: at >= F.when(entry["is_new"], 2 * olds).otherwise(F.size(run) - olds)
+            ),
         )
 
     def left_over(entries: Column) -> Column:
-        starts = F.filter(count_up(F.size(entries)), lambda at: ~entries[at]["hash"].eqNullSafe(F.get(entries, at - 1)["hash"]))
+        starts = F.filter(
+            count_up(F.size(entries)), lambda at: ~entries[at]["hash"].eqNullSafe(F.get(entries, at - 1)["hash"])
+        )
         return F.flatten(F.transform(cut_at(entries, starts), surplus))
 
     def by_side(entries: Column) -> Column:

@@ -51,7 +51,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     pieces. Pieces of equal length take their turns in the order of the input. No pieces give no sequences.
     """
     size = F.col("length").try_cast("int").alias("size")
-    stored = materialise(pieces.select(F.struct("*").alias("row"), size, F.monotonically_increasing_id().alias("item")), "pieces")
+    stored = materialise(
+        pieces.select(F.struct("*").alias("row"), size, F.monotonically_increasing_id().alias("item")), "pieces"
+    )
     entries = stored.select("item", F.lit(None).cast("long").alias("sequence"), "size")
     placements, opened = [entries.limit(0)], 0
     while True:
@@ -75,7 +77,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         entries = _still_open(step)
 
     earlier = Window.partitionBy("sequence").orderBy(F.desc("size"), "item")
-    placed = union_all(placements).select("item", "sequence", (F.sum("size").over(earlier) - F.col("size")).alias("offset"))
+    placed = union_all(placements).select(
+        "item", "sequence", (F.sum("size").over(earlier) - F.col("size")).alias("offset")
+    )
     row = F.col("row").withField("sequence_id", F.col("sequence")).withField("offset", F.col("offset"))
     return stored.join(placed, "item").select(row.alias("row")).select("row.*")
 
@@ -130,7 +134,9 @@ def _sweep(entries: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> DataFra
 
     is_piece, size = F.col("item").isNotNull(), F.col("size")
     copies = F.when(is_piece, 1).otherwise(_at(slots_per_gap, size))
-    offered = entries.withColumns({"slot": F.explode(F.sequence(F.lit(1), copies)), "order": is_piece.cast("int") - 2 * size})
+    offered = entries.withColumns(
+        {"slot": F.explode(F.sequence(F.lit(1), copies)), "order": is_piece.cast("int") - 2 * size}
+    )
     ranked = number_rows(offered, ["order", "item", "sequence", "slot"], "rank", start=0)
 
     # The depth is the number of slots so far less the number of pieces before. Each size passes a depth at most

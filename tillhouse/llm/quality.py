@@ -128,9 +128,15 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
 
 
 def _sample(described: DataFrame, count: int, wanted: int) -> np.ndarray:
-    """The features of the `wanted` rows with the lowest draws. The filter spares the sort all but a few of them."""
+    """The features of the `wanted` rows with the lowest draws.
+
+    A filter spares the sort all but a few rows. Repeats of a row share their draw, so it may let too few pass.
+    """
     drawn = described.select(F.pmod(F.xxhash64("doc_id", "features"), F.lit(count)).alias("draw"), "features")
-    chosen = drawn.where(F.col("draw") < 2 * wanted).orderBy("draw", "features").limit(wanted).toArrow()
+    for candidates in (drawn.where(F.col("draw") < 2 * wanted), drawn):
+        chosen = candidates.orderBy("draw", "features").limit(wanted).toArrow()
+        if len(chosen) == min(wanted, count):
+            break
     return pc.list_flatten(chosen["features"]).to_numpy().astype(np.float64).reshape(-1, FEATURE_COUNT)
 
 

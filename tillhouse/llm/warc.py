@@ -28,10 +28,10 @@ from tillhouse.llm.expressions import or_empty
 from tillhouse.llm.workers import Batches, map_batches
 from tillhouse.operators.joins import Lookup, join_null_safe, look_up
 from tillhouse.settings import shuffle_partitions
-from tillhouse.sources.storage import full_uri, materialise, read_table, write_table
+from tillhouse.sources.storage import committed_children, full_uri, materialise, read_table, unique_name, write_table
 
 ARCHIVE_BYTES = 2**27
-MANIFEST = "manifest"
+MANIFESTS = "_manifests"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # What an index holds about a capture, beside its sort key.
@@ -67,13 +67,14 @@ class Record:
     def capture(self) -> dict[str, object]:
         """The values of `CAPTURE_COLUMNS`. A response's size and digest are measured, a revisit's are as stated."""
         kind = self.headers["warc-type"]
+        stated_size = _number(self.http_headers.get("content-length"))
         stated_digest = self.headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
         return {
             "page_id": _number(self.headers.get("warc-page-id")),
             "url": self.headers.get("warc-target-uri"),
             "record_type": kind,
             "refers_to": _number(self.headers.get("warc-refers-to-page-id")),
-            "payload_bytes": len(self.payload) if kind == "response" else _number(self.http_headers.get("content-length")),
+            "payload_bytes": len(self.payload) if kind == "response" else stated_size,
             "payload_digest": _digest(self.payload) if kind == "response" else stated_digest,
             "archive": self.archive,
             "offset": self.offset,
@@ -108,17 +109,21 @@ def write_archives(
     revisits = _find_revisits(captures.where(F.octet_length("payload") >= revisit_from_bytes))
     planned = join_null_safe(captures, revisits, ["page_id", "content"], "left")
     write = partial(_write_task, folder=full_uri(spark, folder), archive_bytes=archive_bytes)
-    return write_table(map_batches(planned, write, "archive string, records long"), f"{folder}/{MANIFEST}")
+    manifest = map_batches(planned, write, "archive string, records long")
+    return write_table(manifest, f"{folder}/{MANIFESTS}/{unique_name()}")
 
 
 def open_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of the last complete `write_archives` into `folder`."""
-    return read_table(spark, f"{folder}/{MANIFEST}")
+    if not (manifests := committed_children(spark, f"{folder}/{MANIFESTS}")):
+        raise SourceError(f"{folder} holds no complete set of archives.")
+    return read_table(spark, f"{folder}/{MANIFESTS}/{manifests[-1]}")
 
 
 def deal_archives(archives: DataFrame) -> DataFrame:
     """The distinct URIs in the column `archive`, spread over the tasks that are to read them."""
-    return archives.select("archive").dropna().repartition(shuffle_partitions(archives.sparkSession), "archive").distinct()
+    tasks = shuffle_partitions(archives.sparkSession)
+    return archives.select("archive").dropna().repartition(tasks, "archive").distinct()
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
@@ -171,7 +176,9 @@ def _format_record(
     def record_id(of_page: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{of_page}:{content.hex()}').urn}>"
 
-    block = _format_headers("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    block = _format_headers(
+        "HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    )
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": record_id(page_id),

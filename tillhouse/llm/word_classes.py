@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.partitioning import by_tile
-from tillhouse.llm.workers import Batches, as_binaries, from_binaries, map_batches, offsets_of, run_bounds, runs_by, scramble
+from tillhouse.llm.workers import (
+    Batches, as_binaries, from_binaries, map_batches, offsets_of, run_bounds, runs_by, scramble,
+)
 from tillhouse.settings import shuffle_partitions
 from tillhouse.sources.storage import materialise
 
@@ -65,7 +67,8 @@ def exchange_clustering(tiles: DataFrame, class_count: int, passes: int) -> tupl
     classes = np.minimum(np.arange(UNITS), class_count - 1)
     attempts = [(classes, _class_bigrams(contexts, classes, class_count))]
     for number in range(passes):
-        moves = map_batches(contexts, partial(_exchange_task, *attempts[-1], number), "unit long, target long").toArrow()
+        exchange = partial(_exchange_task, *attempts[-1], number)
+        moves = map_batches(contexts, exchange, "unit long, target long").toArrow()
         classes = classes.copy()
         classes[moves["unit"].to_numpy()] = moves["target"].to_numpy()
         attempts.append((classes, _class_bigrams(contexts, classes, class_count)))
@@ -119,7 +122,9 @@ def _sum_tiles(batches: Batches) -> Batches:
         for part in parts:
             np.add.at(sums, *_unpack(part["cells"]))
         square, (first_stripe, second_stripe) = sums.reshape(_TILE_SIDE, _TILE_SIDE), divmod(tile, _STRIPES)
-        for matrix, stripe, neighbour_base in ((square, first_stripe, second_stripe), (square.T, second_stripe, UNITS + first_stripe)):
+        for matrix, stripe, neighbour_base in (
+            (square, first_stripe, second_stripe), (square.T, second_stripe, UNITS + first_stripe)
+        ):
             places, neighbours = np.nonzero(matrix)
             entries = matrix[places, neighbours] << _CELL_BITS | neighbours * _STRIPES + neighbour_base
             present, sizes = np.unique(places, return_counts=True)
@@ -159,11 +164,14 @@ def _bigram_task(classes: np.ndarray, class_count: int, batches: Batches) -> Bat
 def _exchange_task(classes: np.ndarray, bigrams: np.ndarray, pass_number: int, batches: Batches) -> Batches:
     """All units may move in the first pass. Later, two passes share a random halving, and each takes one half."""
     halving, half = divmod(pass_number + 1, 2)
-    may_move = (scramble(np.arange(UNITS, dtype=np.uint64) + np.uint64(halving * UNITS)) % 2 == half) | (pass_number == 0)
+    halves = scramble(np.arange(UNITS, dtype=np.uint64) + np.uint64(halving * UNITS)) % 2
+    may_move = (halves == half) | (pass_number == 0)
     may_move[BOUNDARY] = False
     movable = (batch.filter(may_move[batch["unit"].to_numpy()]) for batch in batches)
     targets = {
         unit: best_class(bigrams, classes[unit], *context)
         for unit, *context in _class_contexts(movable, classes, len(bigrams))
     }
-    yield pa.record_batch({"unit": pa.array(targets.keys(), pa.int64()), "target": pa.array(targets.values(), pa.int64())})
+    yield pa.record_batch(
+        {"unit": pa.array(targets.keys(), pa.int64()), "target": pa.array(targets.values(), pa.int64())}
+    )
