@@ -76,7 +76,9 @@ def test_an_erasure_outlasts_later_deliveries(spark, tmp_path):
 
 
 def test_later_jobs_read_the_erased_sales(spark, tmp_path):
-    source_dir = write_sources(tmp_path, sales_master=[sale("A", customer_ref="leaver"), sale("B")], crm_customers=REQUEST)
+    source_dir = write_sources(
+        tmp_path, sales_master=[sale("A", customer_ref="leaver"), sale("B")], crm_customers=REQUEST
+    )
     assert rows_of(dim_customers(spark, source_dir).select("customer_ref")) == [("DE-CUST-1",), ("leaver",)]
     customer_erasure(spark, source_dir)
     assert rows_of(dim_customers(spark, source_dir).select("customer_ref")) == [(None,), ("DE-CUST-1",)]
@@ -87,8 +89,10 @@ def test_names_and_notes_are_found_inside_longer_text_but_not_inside_longer_word
     long_note = " ".join(f"word{no}" for no in range(2000))
     notes = ["left with the neighbour, second floor", long_note, "call back"]
     remarks = [
-        "c/o KIM\r\nBeispiel, 2. Stock", "Fwd: Left with the neighbour, second floor (done)", f"x {long_note[500:900]} y",
-        "see account de-cust-1.", "Kim Beispielstraße", "Joakim Beispiel", "batch DE-CUST-1X", "call back", "3 @ 4,99", "", None,
+        "c/o KIM\r\nBeispiel, 2. Stock", "Fwd: Left with the neighbour, second floor (done)",
+        f"x {long_note[500:900]} y",
+        "see account de-cust-1.", "Kim Beispielstraße", "Joakim Beispiel", "batch DE-CUST-1X",
+        "call back", "3 @ 4,99", "", None,
     ]
     source_dir = write_sources(
         tmp_path,
@@ -106,12 +110,15 @@ def test_names_and_notes_are_found_inside_longer_text_but_not_inside_longer_word
 
 def test_leaks_planted_in_the_cube_and_the_warehouse_fail_the_board(spark, tmp_path):
     source_dir = write_sources(tmp_path / "in", sales_master=[sale("A", internal_note="asked for a refund")])
-    Lake(spark, source_dir).publish("dashboard_filter_cube", frame(spark, "channel string", [("App, ask Mara Muster",)]))
+    Lake(spark, source_dir).publish(
+        "dashboard_filter_cube", frame(spark, "channel string", [("App, ask Mara Muster",)])
+    )
     warehouse_load(spark, source_dir, f"{tmp_path}/warehouse")
     write_table(frame(spark, "city string", [("Asked for a refund!",)]), f"{tmp_path}/warehouse/dim_stores")
     board = gdpr_status_board(spark, source_dir, f"{tmp_path}/warehouse")
     assert rows_of(board.where("status = 'FAIL'").select("table_name", "check_name")) == [
-        ("all tables", "overall"), ("dashboard_filter_cube", "person_names"), ("warehouse.dim_stores", "internal_notes"),
+        ("all tables", "overall"), ("dashboard_filter_cube", "person_names"),
+        ("warehouse.dim_stores", "internal_notes"),
     ]
 
 

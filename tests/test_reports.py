@@ -74,7 +74,10 @@ def published_extract(spark, awkward_dir):
 def test_the_extract_holds_the_whole_kpi_strip_and_the_strategies(published_extract, awkward_dir):
     unfiltered = published_extract.where(F.col("filters_off") == extract.ALL_FILTERS_OFF)
     shown = by_key(unfiltered.where("panel = 'kpi_health'"), "metric", "value")
-    kpis = {name.removeprefix("total_"): value for name, value in expected(awkward_dir, "kpi_summary").to_pylist()[0].items()}
+    kpis = {
+        name.removeprefix("total_"): value
+        for name, value in expected(awkward_dir, "kpi_summary").to_pylist()[0].items()
+    }
     assert [shown[name] for name in extract.KPI_STRIP] == pytest.approx([kpis[name] for name in extract.KPI_STRIP])
 
     quadrants = unfiltered.where("panel = 'customer_quadrants' AND metric = 'unique_customers'")
@@ -86,10 +89,14 @@ def test_the_extract_holds_the_whole_kpi_strip_and_the_strategies(published_extr
 
 def test_customers_and_insights_follow_the_filters(published_extract, awkward_dir):
     setting = ["filters_off", *extract.FILTER_BITS]
-    wanted = {tuple(cell.values())[:5]: cell["customers"] for cell in expected(awkward_dir, "dashboard_filter_cube").to_pylist()}
+    wanted = {
+        tuple(cell.values())[:5]: cell["customers"]
+        for cell in expected(awkward_dir, "dashboard_filter_cube").to_pylist()
+    }
     customers_shown = published_extract.where("panel = 'customer_quadrants' AND metric = 'unique_customers'")
     assert {row[:5]: row[5] for row in rows_of(customers_shown.groupBy(*setting).sum("value"))} == wanted
-    assert set(rows_of(published_extract.where("panel = 'insights' AND label = 'returns'").select(*setting))) == set(wanted)
+    insights = published_extract.where("panel = 'insights' AND label = 'returns'")
+    assert set(rows_of(insights.select(*setting))) == set(wanted)
 
 
 def test_a_drift_planted_in_the_extract_is_exposed(spark, published_extract, awkward_dir, tmp_path):
@@ -131,7 +138,9 @@ def test_the_extract_masks_personal_data_and_keeps_the_figures(spark, awkward_di
 
     assert not rows.isin(leaks.values()).any(axis=None)
     status = rows[rows.panel == "gdpr_status"].set_index("label").note.to_dict()
-    assert status == {"customer_refs": "PASS", **dict.fromkeys(["person_names", "contact_details", "internal_notes"], "MASKED")}
+    assert status == {
+        "customer_refs": "PASS", **dict.fromkeys(["person_names", "contact_details", "internal_notes"], "MASKED")
+    }
     unfiltered = rows[(rows.filters_off == extract.ALL_FILTERS_OFF) & (rows.metric == "orders")]
     assert set(unfiltered.groupby("panel").value.sum()) == {cube[extract.ALL_FILTERS_OFF, None, None, None, None][0]}
 

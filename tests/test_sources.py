@@ -81,7 +81,9 @@ def test_a_file_without_quoted_line_breaks_is_read_straight_from_its_splits(spli
 
 
 def test_quoted_line_ends_survive_and_overlong_records_are_reported(spark, tmp_path, caplog):
-    (tmp_path / "store_metadata.csv").write_bytes(b'store_code,city,state_name\r\nS1,"a\r\nb",x\r\nS2,Frankfurt, Main,Hessen\r\n')
+    (tmp_path / "store_metadata.csv").write_bytes(
+        b'store_code,city,state_name\r\nS1,"a\r\nb",x\r\nS2,Frankfurt, Main,Hessen\r\n'
+    )
     lake = Lake(spark, str(tmp_path))
     with caplog.at_level(logging.WARNING, "tillhouse"):
         assert rows_of(lake.source("store_metadata")) == [("S1", "a\r\nb", "x", None, None)]

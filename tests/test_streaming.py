@@ -115,7 +115,9 @@ def test_one_old_hit_resolves_only_its_own_visitors_visits(feed):
 
     feed.deliver("web_traffic", [hit(visitor, days) for visitor in range(50) for days in (1, 100, 200)])
     feed.run(jobs.stream_web_sessions)
-    batch = feed.spark.createDataFrame(source_table("web_traffic", [hit(7, 0), *(hit(visitor, 300) for visitor in range(50))]))
+    batch = feed.spark.createDataFrame(
+        source_table("web_traffic", [hit(7, 0), *(hit(visitor, 300) for visitor in range(50))])
+    )
     touched = WebVisits(feed.spark, str(feed.table)).touched_by(visit_pieces(batch))
     assert rows_of(touched.select("visitor_id")) == [(7,)] * 3
 

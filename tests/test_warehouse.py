@@ -94,7 +94,8 @@ def test_a_later_session_gets_the_views_over_the_accepted_rows(spark, tmp_path):
         ("v_state_performance", None, 1, 1, 238.0, 238.0, None, 0.0, None, None, None),
         ("v_state_performance", "Hessen", 1, 1, 119.0, 119.0, None, 100.0, None, None, None),
     ]
-    assert rows_of(warehouse_sql(later, f"{tmp_path}/warehouse", "SELECT roas FROM v_marketing_attribution")) == [(20.0,)]
+    returns = warehouse_sql(later, f"{tmp_path}/warehouse", "SELECT roas FROM v_marketing_attribution")
+    assert rows_of(returns) == [(20.0,)]
 
 
 def test_a_warehouse_whose_last_load_was_stopped_is_not_opened(spark, gold, tmp_path):

@@ -90,7 +90,9 @@ def test_spike_backtest(spark):
         ("A", day(0), 5), ("A", day(29), 5), ("A", day(40), 9), ("A", day(40), 0), ("A", day(50), 3),
         ("B", day(20), 1), ("B", day(30), 1), ("B", day(35), None), ("B", day(40), -1),
     )
-    assert rows_of(inventory.spike_backtest(sales, stock)) == [("Critical", 1, 1, 1.0), ("High", 1, 0, 0.0), ("Normal", 2, 1, 0.5)]
+    assert rows_of(inventory.spike_backtest(sales, stock)) == [
+        ("Critical", 1, 1, 1.0), ("High", 1, 0, 0.0), ("Normal", 2, 1, 0.5)
+    ]
 
 
 def test_abc_xyz(spark):
@@ -112,7 +114,8 @@ def test_days_of_cover(spark):
     sales = cleaned(spark, *selling("A", [900, 30, *[0] * 28, 30, 900]), *selling("B", [0, 3]), *selling("C", [0, -3]))
     stock = table(
         spark, "stock_levels", "product_sku count_date stock_on_hand",
-        ("A", day(30), 50), ("A", day(30), 10), ("A", day(31), 1), ("B", day(3), -4), ("C", day(3), 4), ("D", day(3), None),
+        ("A", day(30), 50), ("A", day(30), 10), ("A", day(31), 1), ("B", day(3), -4),
+        ("C", day(3), 4), ("D", day(3), None),
     )
     assert rows_of(inventory.days_of_cover(sales, stock, day(30))) == [
         ("A", day(30), 10, 2.0, 5.0), ("B", day(3), -4, 0.1, 0.0), ("C", day(3), 4, -0.1, None),
@@ -130,7 +133,7 @@ def shop(spark):
         hit(1, 0, 0, "view", lead_source="SEO"),
         hit(1, 1, 0, "view"), hit(1, 1, 0, "view"), hit(1, 1, 30, "cart", lead_source="SEO"), hit(1, 1, 60, "purchase"),
         hit(1, 1, 91, "view"), hit(None, 1, 0, "view", lead_source="SEO"),
-        hit(2, 2, -1, "view", lead_source="SEO"), *(hit(2, 2, minute, "view", lead_source="Ads") for minute in range(6)),
+        hit(2, 2, -1, "view", lead_source="SEO"), *(hit(2, 2, at, "view", lead_source="Ads") for at in range(6)),
         hit(2, 2, 9, "purchase"), hit(2, 2, 10, "Purchase"), hit(3, 2, 0, "view", "B", "Ads"),
     )
     stock = table(
@@ -165,7 +168,9 @@ def test_reorder_points(spark):
         spark, "supplier_terms", "product_sku valid_from lead_time_days",
         ("once", day(0), 30), ("once", day(5), 3), ("once", day(5), 4), ("once", day(9), 0), ("once", day(366), 1),
     )
-    stock = table(spark, "stock_levels", "product_sku count_date stock_on_hand", ("even", day(1), 19), ("old", day(1), 0))
+    stock = table(
+        spark, "stock_levels", "product_sku count_date stock_on_hand", ("even", day(1), 19), ("old", day(1), 0)
+    )
     once = 1.645 * 2 * math.sqrt(364)
     assert rows_of(procurement.reorder_points(sales, receipts, terms, stock, day(365))) == close_to(
         ("even", 2.0, 0.0, 2, 5.0, 3.0, 9.87, 19.87, 19, True),
@@ -182,7 +187,8 @@ def test_shrinkage(spark):
     )
     stock = table(
         spark, "stock_levels", "product_sku count_date stock_on_hand",
-        ("A", day(1), 20), ("A", day(3), 99), ("A", day(3), 25), ("A", day(4), None), ("A", day(5), 30), ("B", day(1), 1),
+        ("A", day(1), 20), ("A", day(3), 99), ("A", day(3), 25), ("A", day(4), None),
+        ("A", day(5), 30), ("B", day(1), 1),
     )
     assert rows_of(procurement.shrinkage(sales, receipts, stock)) == [
         ("A", day(3), day(1), 20, 25, 10, 1.5, 3.5), ("A", day(5), day(3), 25, 30, 0, -2.0, -3.0),
@@ -190,24 +196,37 @@ def test_shrinkage(spark):
 
 
 def test_bundles(spark):
-    baskets = {"big": "abcdx", "large": "abcx", "small": "aabx", "other": "ax", "fifth": "cx", "trade": "ab", None: "ab"}
+    baskets = {
+        "big": "abcdx", "large": "abcx", "small": "aabx", "other": "ax", "fifth": "cx", "trade": "ab", None: "ab"
+    }
     rows = [
-        {"customer_ref": customer, "product_sku": sku, "is_wholesale": str((customer, sku) in [("trade", "a"), ("big", "a")])}
+        {
+            "customer_ref": customer,
+            "product_sku": sku,
+            "is_wholesale": str((customer, sku) in [("trade", "a"), ("big", "a")]),
+        }
         for customer, skus in baskets.items() for sku in skus
     ]
     assert rows_of(bundles.bundle_pairs(cleaned(spark, *rows))) == [("a", "b", 3, 4, 3, 1.25, 0.75, 1.0)]
 
 
 def test_bundles_do_not_depend_on_the_tiles(spark, small_dir):
-    assert_same_rows(bundles.bundle_pairs(Lake(spark, small_dir).sales(), tile_products=3), expected(small_dir, "bundle_offers"))
+    assert_same_rows(
+        bundles.bundle_pairs(Lake(spark, small_dir).sales(), tile_products=3), expected(small_dir, "bundle_offers")
+    )
 
 
 def test_identities(spark):
-    sales = cleaned(spark, *({"customer_ref": ref} for ref in ("b", "d", "d", "alone", None)), {"customer_ref": "x", "quantity": None})
+    sales = cleaned(
+        spark,
+        *({"customer_ref": ref} for ref in ("b", "d", "d", "alone", None)),
+        {"customer_ref": "x", "quantity": None},
+    )
     crm = table(
         spark, "crm_customers", "customer_ref merged_into email",
         ("a", "b", None), ("b", "a", " KIM@example.test\t"), ("c", "d", "kim@example.test"), ("x", "x", "none"),
-        ("y", "N/A", "none"), (None, "z", "kim@example.test"), ("Ä", None, "Ä@example.test"), ("ä", None, "ä@example.test"),
+        ("y", "N/A", "none"), (None, "z", "kim@example.test"), ("Ä", None, "Ä@example.test"),
+        ("ä", None, "ä@example.test"),
     )
     assert rows_of(resolve_identities(sales, crm)) == [
         ("a", "a", 4, 357.0), ("alone", "alone", 1, 119.0), *((ref, "a", 4, 357.0) for ref in "bcd"),
@@ -217,7 +236,9 @@ def test_identities(spark):
 
 def test_carriers(spark):
     shipped = [("S1", 2), ("S1", None), ("S2", 5), ("S3", None), ("S4", 1), (None, 1)]
-    sales = cleaned(spark, *({"shipping_id": one, "processing_time_days": days, "sale_date": day(5)} for one, days in shipped))
+    sales = cleaned(
+        spark, *({"shipping_id": one, "processing_time_days": days, "sale_date": day(5)} for one, days in shipped)
+    )
     transport = table(
         spark, "logistics_transport", "shipping_id carrier dispatch_date delivery_date",
         ("S1", "Zip", day(5), day(14)), ("S1", "Zip", day(6), day(15)), ("S1", "Fast", day(9), day(15)),
@@ -231,9 +252,13 @@ def test_carriers(spark):
 
 def test_foreign_currencies(spark):
     sales = cleaned(spark, *({"sale_date": day(no)} for no in (0, 1, 40)), {"sale_date": MARCH, "quantity": None})
-    rates = [(day(1), "USD", "1.5"), (day(1), "USD", "2"), (day(1), "USD", "2"), (day(39), "USD", "0"), (day(41), "USD", "9")]
+    rates = [
+        (day(1), "USD", "1.5"), (day(1), "USD", "2"), (day(1), "USD", "2"), (day(39), "USD", "0"), (day(41), "USD", "9")
+    ]
     rates += [(day(0), "gbp", "1"), (None, "GBP", "1"), (day(-900), "CHF", "0.5")]
-    published = table(spark, "exchange_rates", "rate_date currency units_per_eur", *((*rate[:2], Decimal(rate[2])) for rate in rates))
+    published = table(
+        spark, "exchange_rates", "rate_date currency units_per_eur", *((*rate[:2], Decimal(rate[2])) for rate in rates)
+    )
     assert rows_of(finance.fx_revenue(sales, published)) == [
         (JANUARY, "CHF", 2, 0, 238.0, 119.0), (JANUARY, "GBP", 0, 2, 0.0, 0.0), (JANUARY, "USD", 1, 1, 119.0, 238.0),
         (FEBRUARY, "CHF", 1, 0, 119.0, 59.5), (FEBRUARY, "GBP", 0, 1, 0.0, 0.0), (FEBRUARY, "USD", 1, 0, 119.0, 238.0),
@@ -242,12 +267,16 @@ def test_foreign_currencies(spark):
 
 def test_vat(spark):
     rows = [{"product_sku": sku} for sku in ("bread", "novel", "toy", "BREAD", None)]
-    sales = cleaned(spark, *rows, {"product_sku": "bread", "unit_price_eur": "0.07"}, {"product_sku": "bread", "quantity": None})
+    sales = cleaned(
+        spark, *rows, {"product_sku": "bread", "unit_price_eur": "0.07"}, {"product_sku": "bread", "quantity": None}
+    )
     catalog = table(
         spark, "product_catalog", "product_sku category",
         ("bread", "Food"), ("bread", "Food"), ("novel", "books"), ("novel", "Toys"), ("toy", "Toys"), (None, "Food"),
     )
-    assert rows_of(finance.vat_statement(sales, catalog)) == [(JANUARY, 7, 3, 200.07, 14.0, 38.01), (JANUARY, 19, 3, 300.0, 57.0, 57.0)]
+    assert rows_of(finance.vat_statement(sales, catalog)) == [
+        (JANUARY, 7, 3, 200.07, 14.0, 38.01), (JANUARY, 19, 3, 300.0, 57.0, 57.0)
+    ]
 
 
 def test_places(spark):
@@ -255,7 +284,8 @@ def test_places(spark):
         return {"store_code": store, "city": city, "state_name": state, "sale_date": day(number), **fields}
 
     sales = cleaned(
-        spark, at("S1", "Ulm", "Bayern", 1), at("S1", "Köln", "NRW"), at("S1", "Hof", "Bayern"), at("S2", "Köln", "NRW"),
+        spark, at("S1", "Ulm", "Bayern", 1), at("S1", "Köln", "NRW"), at("S1", "Hof", "Bayern"),
+        at("S2", "Köln", "NRW"),
         at(None, None, None, quantity=None),
     )
     state = "Nordrhein-Westfalen"
@@ -269,23 +299,47 @@ def test_places(spark):
 
 
 def test_attribute_noise(spark):
-    sales = cleaned(spark, *({"product_sku": sku, "quantity": units} for sku, units in zip("ABCDE", "13299", strict=True)))
+    sales = cleaned(
+        spark, *({"product_sku": sku, "quantity": units} for sku, units in zip("ABCDE", "13299", strict=True))
+    )
     catalog = table(
         spark, "product_catalog", "product_sku attr_1 attr_2 attr_3 attr_4",
-        ("A", 0, 1, 5, 1), ("A", 0, 1, 5, None), ("A", 2, 1, 5, None), ("B", 2, 1, 5, None), ("C", 3, 0, 5, None), (None, 9, 9, 9, 9),
+        ("A", 0, 1, 5, 1), ("A", 0, 1, 5, None), ("A", 2, 1, 5, None), ("B", 2, 1, 5, None),
+        ("C", 3, 0, 5, None), (None, 9, 9, 9, 9),
+    )
+    found = masters.attribute_noise(
+        sales, {"product_catalog": catalog, "crm_customers": source(spark, "crm_customers", [])}
     )
-    found = masters.attribute_noise(sales, {"product_catalog": catalog, "crm_customers": source(spark, "crm_customers", [])})
     assert found.count() == 18
-    assert rows_of(found.where("source_table = 'product_catalog' AND measure = 'quantity'").drop("source_table", "measure")) == close_to(
+    by_quantity = found.where("source_table = 'product_catalog' AND measure = 'quantity'")
+    assert rows_of(by_quantity.drop("source_table", "measure")) == close_to(
         ("attr_1", 3, 0.25, False), ("attr_2", 3, 0.0, True), ("attr_3", 3, None, True), ("attr_4", 1, None, True)
     )
 
 
 def test_quadrants_by_booked_spend(spark):
-    bought = [("a", "SEO", "4"), ("b", "SEO", "1"), ("c", "Ads", "2"), ("c", "SEO", "1"), ("d", "Email", None), (None, "SEO", "9")]
-    sales = cleaned(spark, *({"customer_ref": ref, "lead_source": lead, "quantity": units} for ref, lead, units in bought))
-    booked = [("SEO", day(3), 20), ("SEO", day(3), 20), ("SEO", FEBRUARY, 999), ("Ads", day(0), 35), ("Ads", day(1), -5), ("ads", day(0), 9)]
-    spend = table(spark, "marketing_spend", "lead_source spend_date spend_eur", *((*row[:2], Decimal(row[2])) for row in booked))
+    bought = [
+        ("a", "SEO", "4"),
+        ("b", "SEO", "1"),
+        ("c", "Ads", "2"),
+        ("c", "SEO", "1"),
+        ("d", "Email", None),
+        (None, "SEO", "9"),
+    ]
+    sales = cleaned(
+        spark, *({"customer_ref": ref, "lead_source": lead, "quantity": units} for ref, lead, units in bought)
+    )
+    booked = [
+        ("SEO", day(3), 20),
+        ("SEO", day(3), 20),
+        ("SEO", FEBRUARY, 999),
+        ("Ads", day(0), 35),
+        ("Ads", day(1), -5),
+        ("ads", day(0), 9),
+    ]
+    spend = table(
+        spark, "marketing_spend", "lead_source spend_date spend_eur", *((*row[:2], Decimal(row[2])) for row in booked)
+    )
     assert rows_of(marketing.actual_quadrants(sales, spend)) == [
         ("a", "SEO", JANUARY, 476.0, 10.0, "Star"), ("b", "SEO", JANUARY, 119.0, 10.0, "Optimize"),
         ("c", "Ads", JANUARY, 357.0, 30.0, "Develop"), ("d", "Email", JANUARY, 0.0, 0.0, "Optimize"),
@@ -297,10 +351,19 @@ def test_quadrants_by_booked_spend(spark):
 
 
 def test_penetration(spark):
-    bought = [("a", "SEO", "Bayern"), ("a", "Ads", "Berlin"), ("b", "SEO", "Bayern"), ("c", "SEO", "Berlin"), ("d", "Email", None)]
-    sales = cleaned(spark, *({"customer_ref": ref, "lead_source": lead, "state_name": state} for ref, lead, state in bought))
+    bought = [
+        ("a", "SEO", "Bayern"),
+        ("a", "Ads", "Berlin"),
+        ("b", "SEO", "Bayern"),
+        ("c", "SEO", "Berlin"),
+        ("d", "Email", None),
+    ]
+    sales = cleaned(
+        spark, *({"customer_ref": ref, "lead_source": lead, "state_name": state} for ref, lead, state in bought)
+    )
     assert rows_of(marketing.source_penetration(sales, build_dimension("dim_customers", sales))) == [
-        ("Ads", "Bayern", 2, 1, 0.5, 2), ("Ads", "Berlin", 1, 0, 0.0, 1), ("SEO", "Bayern", 2, 2, 1.0, 1), ("SEO", "Berlin", 1, 1, 1.0, 1),
+        ("Ads", "Bayern", 2, 1, 0.5, 2), ("Ads", "Berlin", 1, 0, 0.0, 1),
+        ("SEO", "Bayern", 2, 2, 1.0, 1), ("SEO", "Berlin", 1, 1, 1.0, 1),
     ]
 
 
@@ -323,6 +386,9 @@ def test_returns_by_segment(spark):
 def test_lost_transactions(spark):
     raw = raw_sales(
         spark, sale("lost", sale_date="2024-1-9"), sale("lost", sale_date="2024-1-10"), sale("lost", sale_date="soon"),
-        sale(None), sale(None, sale_date="N/A"), sale("kept"), sale("kept", sale_date="01.02.2024"), sale("never", sale_date=None),
+        sale(None), sale(None, sale_date="N/A"), sale("kept"), sale("kept", sale_date="01.02.2024"),
+        sale("never", sale_date=None),
     )
-    assert rows_of(cleaning.lost_transactions(raw)) == [(None, 2, None, day(0), 119.0), ("lost", 3, "soon", day(8), 119.0)]
+    assert rows_of(cleaning.lost_transactions(raw)) == [
+        (None, 2, None, day(0), 119.0), ("lost", 3, "soon", day(8), 119.0)
+    ]

@@ -74,6 +74,8 @@ def _chain(steps: DataFrame, sources: DataFrame) -> DataFrame:
     """The steps between states. Those of chance 0 ask for each source's returns to itself and its wins."""
     origins = Lookup(sources.selectExpr("lead_source", "state AS origin", "exits"), "lead_source")
     targets = Lookup(sources.selectExpr("lead_source AS next_source", "state AS target"), "next_source")
-    taken = look_up(steps.where("won OR next_source IS NOT NULL"), origins, targets, spread_by="lead_source, next_source")
+    taken = look_up(
+        steps.where("won OR next_source IS NOT NULL"), origins, targets, spread_by="lead_source, next_source"
+    )
     asked = sources.selectExpr(f"stack(3, state, state, 0D, {_WON}L, state, 0D, {_WON}L, {_WON}L, 0D)")
     return taken.selectExpr("origin", f"if(won, {_WON}, target) AS target", "steps / exits AS chance").union(asked)

@@ -52,7 +52,9 @@ def visits_back(steps: DataFrame, core_states: int = CORE_STATES) -> DataFrame:
 def _pivots(steps: DataFrame) -> DataFrame:
     """The states with fewer steps than all their neighbours, as `via`, with how long a walk `stays` in each."""
     ends = steps.selectExpr("stack(2, origin, target, target, origin) AS (via, neighbour)")
-    ranks = ends.groupBy("neighbour").agg(F.expr("struct(count(*) AS steps, xxhash64(neighbour) AS lot, neighbour) AS rank"))
+    ranks = ends.groupBy("neighbour").agg(
+        F.expr("struct(count(*) AS steps, xxhash64(neighbour) AS lot, neighbour) AS rank")
+    )
     ranked = look_up(ends, Lookup(materialise(ranks, "ranks"), "neighbour"), spread_by="via")
     least = ranked.groupBy("via").agg(F.min("rank").alias("rank")).where("rank.neighbour = via")
     loops = steps.where("origin = target").selectExpr("origin AS via", "1 / (1 - chance) AS stays")

@@ -42,11 +42,15 @@ MARTS = (
 
 def build_marts(fact: DataFrame, store: Callable[[str, DataFrame], DataFrame]) -> None:
     """Build all five marts of a stored fact side by side. `store` saves one by name and returns it as stored."""
+
+    def marketing_and_uplift(rows: DataFrame) -> DataFrame:
+        return revenue_uplift(store("analytics_marketing", marketing_attribution(rows)))
+
     builders = {
         "analytics_inventory": inventory_resilience,
         "analytics_logistics_alerts": logistics_alerts,
         "analytics_clv_cac": clv_cac_quadrant,
-        "analytics_revenue_simulation": lambda rows: revenue_uplift(store("analytics_marketing", marketing_attribution(rows))),
+        "analytics_revenue_simulation": marketing_and_uplift,
     }
 
     def build(name: str) -> None:

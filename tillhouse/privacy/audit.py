@@ -109,7 +109,9 @@ def examine_texts(tables: Mapping[str, DataFrame], identifiers: DataFrame) -> Da
 
     def cells(name: str) -> DataFrame:
         texts = ", ".join(f"`{column}`" for column in text_columns(tables[name]))
-        return tables[name].select(F.lit(name).alias("table_name"), F.expr(f"explode(array({texts or 'string(NULL)'})) cell"))
+        return tables[name].select(
+            F.lit(name).alias("table_name"), F.expr(f"explode(array({texts or 'string(NULL)'})) cell")
+        )
 
     texts = materialise(union_all(map(cells, tables)).dropna().groupBy("table_name", "cell").count(), "cells")
     keyed = texts.withColumn("cell_hash", F.xxhash64("cell"))
@@ -122,7 +124,8 @@ def leaking_cells(rows: DataFrame, keys: Sequence[str], identifiers: DataFrame)
     """The `keys` and `column_name` of each cell with personal data, and which kinds it holds, but never its text."""
     leaks = examine_texts({"rows": rows}, identifiers).where(" OR ".join(LEAK_CHECKS)).select("cell", *LEAK_CHECKS)
     cells = rows.unpivot(list(keys), text_columns(rows), "column_name", "cell").dropna(subset=["cell"])
-    found = look_up(cells, Lookup(materialise(leaks, "leaks"), "cell"), spread_by=", ".join(keys)).dropna(subset=LEAK_CHECKS)
+    marked = look_up(cells, Lookup(materialise(leaks, "leaks"), "cell"), spread_by=", ".join(keys))
+    found = marked.dropna(subset=LEAK_CHECKS)
     return found.groupBy(*keys, "column_name").agg(*(F.bool_or(kind).alias(kind) for kind in LEAK_CHECKS))
 
 
@@ -151,7 +154,9 @@ def _known_phrases_in(cells: DataFrame, identifiers: DataFrame) -> DataFrame:
     split = identifiers.select("kind", _words("value"))
     telling = split.where(size >= F.when(F.col("kind") == "internal_notes", MIN_NOTE_WORDS).otherwise(1))
     width = F.least(size, F.lit(PHRASE_WORDS))
-    stretches = F.transform(F.sequence(F.lit(1), size - width + 1, F.lit(PHRASE_WORDS)), lambda at: _run(words, at, width))
+    stretches = F.transform(
+        F.sequence(F.lit(1), size - width + 1, F.lit(PHRASE_WORDS)), lambda at: _run(words, at, width)
+    )
     phrases = telling.select("kind", width.alias("width"), F.explode(stretches).alias("phrase"))
     phrases = materialise(phrases.groupBy("phrase").agg(F.min("width").alias("width"), *kinds), "phrases")
 

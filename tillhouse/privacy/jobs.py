@@ -66,7 +66,9 @@ def customer_erasure(spark: SparkSession, source_dir: str, table_dir: str | None
         published.table.create(published.publishable(lake.sales()))
     published.erase(erasure_requests(lake.source("crm_customers")))
     identifying = ("customer_ref", "city", "postal_code_clean")
-    return published.table.read().select("transaction_id", "erased", *identifying, "sale_date", "state_full", "revenue_eur")
+    return published.table.read().select(
+        "transaction_id", "erased", *identifying, "sale_date", "state_full", "revenue_eur"
+    )
 
 
 def _identifiers(lake: Lake) -> DataFrame:

@@ -36,7 +36,9 @@ RISKS = {
     "completeness": Risk("Data completeness", "after cleaning is %.2f%%.", "Data Engineering", 0.95, 0.8, 0.7),
 }
 
-KPI_TABLES = ("fact_sales", "analytics_inventory", "analytics_marketing", "analytics_logistics_alerts", "analytics_clv_cac")
+KPI_TABLES = (
+    "fact_sales", "analytics_inventory", "analytics_marketing", "analytics_logistics_alerts", "analytics_clv_cac"
+)
 
 
 def kpi_summary(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -20,20 +20,23 @@ MIN_PAIR_CUSTOMERS = 3
 TILE_PRODUCTS = 500
 
 
-def bundle_pairs(sales: DataFrame, min_customers: int = MIN_PAIR_CUSTOMERS, tile_products: int = TILE_PRODUCTS) -> DataFrame:
+def bundle_pairs(
+    sales: DataFrame, min_customers: int = MIN_PAIR_CUSTOMERS, tile_products: int = TILE_PRODUCTS
+) -> DataFrame:
     """The pairs that at least `min_customers` bought and whose lift is above 1, with their confidence both ways.
 
     A customer is retail if fewer than half of its sales are wholesale, and counts once for each product.
     """
     sold = sales.dropna(subset=["customer_ref", "product_sku"])
-    retail = materialise(
-        sold.groupBy("customer_ref").agg(F.expr("2 * count_if(is_wholesale) < count(*) AS retail")).where("retail"), "retail"
-    )
+    customers = sold.groupBy("customer_ref").agg(F.expr("2 * count_if(is_wholesale) < count(*) AS is_retail"))
+    retail = materialise(customers.where("is_retail"), "retail")
     bought = sold.select("customer_ref", "product_sku").distinct().join(retail, "customer_ref", "left_semi")
     purchases = materialise(bought, "purchases")
     buyers = purchases.groupBy("product_sku").agg(F.count("*").alias("customers"))
     buyers = materialise(buyers.where(F.col("customers") >= min_customers), "buyers")
-    baskets = materialise(look_up(purchases, Lookup(buyers, "product_sku"), spread_by="customer_ref").dropna(), "baskets")
+    baskets = materialise(
+        look_up(purchases, Lookup(buyers, "product_sku"), spread_by="customer_ref").dropna(), "baskets"
+    )
 
     sizes = materialise(baskets.groupBy("customer_ref").agg(F.count("*").alias("products")), "basket-sizes")
     largest = materialise(sizes.orderBy(F.desc("products"), "customer_ref").limit(min_customers - 1), "largest-baskets")
@@ -41,7 +44,9 @@ def bundle_pairs(sales: DataFrame, min_customers: int = MIN_PAIR_CUSTOMERS, tile
     proposed = _count_pairs(look_up(baskets, others, spread_by="product_sku").dropna(), tile_products)
 
     large_buyers = baskets.join(largest, "customer_ref").groupBy("product_sku").agg(F.collect_list("customer_ref"))
-    products = materialise(buyers.join(large_buyers, "product_sku", "left").toDF("sku", "customers", "large"), "products")
+    products = materialise(
+        buyers.join(large_buyers, "product_sku", "left").toDF("sku", "customers", "large"), "products"
+    )
     sides = (Lookup(products.toDF(*(f"{name}_{side}" for name in products.columns)), f"sku_{side}") for side in "ab")
     pairs = look_up(materialise(proposed, "pairs"), *sides, spread_by="sku_a, sku_b").withColumn(
         "pair_customers", F.expr("count + coalesce(array_size(array_intersect(large_a, large_b)), 0)")
@@ -63,7 +68,7 @@ def bundle_pairs(sales: DataFrame, min_customers: int = MIN_PAIR_CUSTOMERS, tile
 def _count_pairs(baskets: DataFrame, tile_products: int) -> DataFrame:
     """A basket is cut into blocks, and each product is sent to one tile for every block of its basket."""
     seats = baskets.withColumn("blocks", F.ceil(F.col("products") / tile_products)).selectExpr(
-        "customer_ref", "product_sku", "pmod(xxhash64(product_sku), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
+        "*", "pmod(xxhash64(product_sku), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
     )
     tile = [F.col("customer_ref"), F.least("own", "other"), F.greatest("own", "other")]
     tiles = seats.repartition(shuffle_partitions(baskets.sparkSession), *tile).groupBy(*tile).agg(

@@ -106,7 +106,9 @@ def _lines(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The counts and totals of every label of every breakdown, under every setting of the filters."""
     fact = tables["fact_sales"]
     customers = tables["dim_customers"].join(tables["analytics_clv_cac"], "customer_key")
-    described = Lookup(materialise(customers.select("customer_key", "state_full", "quadrant"), "customers"), "customer_key")
+    described = Lookup(
+        materialise(customers.select("customer_key", "state_full", "quadrant"), "customers"), "customer_key"
+    )
     # The date dimension is bounded by the calendar.
     sales = look_up(fact, described, spread_by="transaction_id").join(F.broadcast(tables["dim_date"]), "date_key")
     parts = union_all(
@@ -133,17 +135,20 @@ def _sales_lines(sales: DataFrame, raises_alert: Column) -> DataFrame:
     )
     parts = cells.drop(*cell).columns
     # Every setting lists all four quadrants, even those without a customer.
-    empty_quadrants = cells.select(
-        *FILTER_BITS, F.lit("quadrant").alias("breakdown"), F.explode(F.lit(list(marts.QUADRANTS.values()))).alias("label")
-    )
+    quadrant = F.explode(F.lit(list(marts.QUADRANTS.values())))
+    empty_quadrants = cells.select(*FILTER_BITS, F.lit("quadrant").alias("breakdown"), quadrant.alias("label"))
     labelled = union_all([cells.selectExpr(*FILTER_BITS, *parts, _labelled(SALES_BREAKDOWNS)), empty_quadrants])
     return with_filters_off(labelled.groupBy(*FILTER_BITS, "breakdown", "label").agg(*sums(*parts)))
 
 
 def _customer_lines(sales: DataFrame) -> DataFrame:
     """With each customer's few cells in one partition, their copies are told apart without another shuffle."""
-    cells = sales.groupBy("customer_key", *FILTER_BITS, "lead_source", "quadrant").agg(exact_sum("revenue_eur").alias("revenue"))
-    labelled = cells.repartition("customer_key").selectExpr("customer_key", *FILTER_BITS, "revenue", _labelled(CUSTOMER_BREAKDOWNS))
+    cells = sales.groupBy("customer_key", *FILTER_BITS, "lead_source", "quadrant").agg(
+        exact_sum("revenue_eur").alias("revenue")
+    )
+    labelled = cells.repartition("customer_key").selectExpr(
+        "customer_key", *FILTER_BITS, "revenue", _labelled(CUSTOMER_BREAKDOWNS)
+    )
     copies = with_filters_off(labelled.where("label IS NOT NULL"), ["channel", "year", "is_wholesale"])
     per_state = (
         copies.groupBy("customer_key", *_LINE)
@@ -205,8 +210,13 @@ def _figure_panels(lines: DataFrame) -> DataFrame:
 
 
 def _insights(lines: DataFrame, raw_rows: int) -> DataFrame:
-    totals = lines.where("breakdown = 'total'").fillna(0, ["stars"]).withColumn("raw_rows", F.lit(raw_rows).cast("long"))
+    totals = lines.where("breakdown = 'total'").fillna(0, ["stars"]).selectExpr("*", f"{raw_rows}L AS raw_rows")
     told = tell_risks(totals, *_SETTING).where(f"topic != 'completeness' OR filters_off = {ALL_FILTERS_OFF}")
     return told.selectExpr(
-        "'insights' AS panel", *_SETTING, "topic AS label", "'kpi_value' AS metric", "kpi_value AS value", "sentence AS note"
+        "'insights' AS panel",
+        *_SETTING,
+        "topic AS label",
+        "'kpi_value' AS metric",
+        "kpi_value AS value",
+        "sentence AS note",
     )

@@ -120,7 +120,8 @@ def days_of_cover(sales: DataFrame, stock: DataFrame, report_date: date) -> Data
 def stockout_losses(web: DataFrame, stock: DataFrame) -> DataFrame:
     """Per SKU: views and purchases in and out of stock, and the purchases missing at the in-stock conversion rate."""
     days = count_interest(shopping_hits(web).groupBy("product_sku", "day"))
-    return by_stock_state(with_stock_state(days, stock).groupBy("product_sku")).withColumn("lost_purchases", lost_purchases())
+    skus = by_stock_state(with_stock_state(days, stock).groupBy("product_sku"))
+    return skus.withColumn("lost_purchases", lost_purchases())
 
 
 def shopping_hits(web: DataFrame) -> DataFrame:
@@ -131,7 +132,9 @@ def shopping_hits(web: DataFrame) -> DataFrame:
 
 def count_interest(hits: GroupedData) -> DataFrame:
     """The `views` and `purchases` of each group of hits."""
-    return hits.agg(F.expr("count_if(hit_type = 'view') AS views"), F.expr("count_if(hit_type = 'purchase') AS purchases"))
+    return hits.agg(
+        F.expr("count_if(hit_type = 'view') AS views"), F.expr("count_if(hit_type = 'purchase') AS purchases")
+    )
 
 
 def with_stock_state(days: DataFrame, stock: DataFrame) -> DataFrame:

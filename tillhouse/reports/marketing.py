@@ -51,9 +51,13 @@ def stockout_cac_impact(web: DataFrame, stock: DataFrame, roas: DataFrame) -> Da
 
     A hit belongs to the lead source of its visit. Customers are taken to grow in proportion to purchases.
     """
-    interest = inventory.count_interest(inventory.shopping_hits(web).groupBy("visitor_id", slot(), "product_sku", "day"))
+    interest = inventory.count_interest(
+        inventory.shopping_hits(web).groupBy("visitor_id", slot(), "product_sku", "day")
+    )
     sourced = interest.join(slot_sources(web).dropna(), ["visitor_id", "slot"])
-    days = materialise(sourced.groupBy("product_sku", "day", "lead_source").agg(*sums("views", "purchases")), "interest")
+    days = materialise(
+        sourced.groupBy("product_sku", "day", "lead_source").agg(*sums("views", "purchases")), "interest"
+    )
     states = inventory.with_stock_state(days.select("product_sku", "day").distinct(), stock)
     months = days.join(states, ["product_sku", "day"]).groupBy("lead_source", month_start("day").alias("month_start"))
     counts = inventory.by_stock_state(months)
@@ -109,7 +113,9 @@ def source_penetration(sales: DataFrame, dim_customers: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("reached_customers")),
         "reach",
     )
-    states = number_rows(residents.groupBy("state_full").agg(F.count("*").alias("state_customers")), ["state_full"], "state_no", 0)
+    states = number_rows(
+        residents.groupBy("state_full").agg(F.count("*").alias("state_customers")), ["state_full"], "state_no", 0
+    )
     sources = number_rows(reached.select("lead_source").distinct(), ["lead_source"], "source_no", 0)
     # The report has a line even where a source never reached a state. The lines are numbered, and then named.
     state_count = states.count()

@@ -43,7 +43,9 @@ def reorder_points(
         receipts.where((waited >= 0) & (F.col("received_on") <= report_date))
         .distinct()
         .groupBy("product_sku")
-        .agg(F.count("*").alias("receipts"), F.avg(waited).alias("mean_wait"), F.stddev_pop(waited).alias("wait_stddev"))
+        .agg(
+            F.count("*").alias("receipts"), F.avg(waited).alias("mean_wait"), F.stddev_pop(waited).alias("wait_stddev")
+        )
     )
     in_force = terms.where((F.col("valid_from") <= report_date) & (F.col("lead_time_days") > 0))
     quoted = greatest_per_key(in_force, ["product_sku"], ["valid_from", "lead_time_days"])

@@ -35,7 +35,7 @@ class CsvTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._lines = _read_lines(spark, [path])
-        self._filled = self._lines.select(*_SPLIT, "modified", _without_cr("line").alias("record")).where("record != ''")
+        self._filled = self._lines.withColumn("record", _without_cr("line")).where("record != ''")
         placed = self._filled.withColumn("place", F.monotonically_increasing_id())
         files = placed.groupBy("file").agg(
             F.min_by("record", F.struct("split", "place")).alias("header"),
@@ -104,8 +104,11 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     )
     in_split = Window.partitionBy(*_SPLIT).orderBy("place")
     composed = stepped.withColumns({**_composed(in_split), "line_no": F.row_number().over(in_split)})
-    began = {"outside_before": F.lag("from_outside", 1, False), "inside_before": F.lag("from_inside", 1, True)}
-    placed = {name: step.over(in_split) for name, step in began.items()} | {"is_last": F.lead("place").over(in_split).isNull()}
+    placed = {
+        "outside_before": F.lag("from_outside", 1, False).over(in_split),
+        "inside_before": F.lag("from_inside", 1, True).over(in_split),
+        "is_last": F.lead("place").over(in_split).isNull(),
+    }
     stored = materialise(composed.withColumns(placed).drop("place"), "lines")
 
     earlier_splits = Window.partitionBy("file").orderBy("split")
@@ -128,10 +131,13 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     parts = known.where("continues OR is_continued")
     parts = parts.withColumn("first_line", opening.over(Window.partitionBy(*_SPLIT).orderBy("line_no")))
     stretches = parts.groupBy(*_SPLIT, "modified", "first_line").agg(
-        _in_order(), F.min("line_no").alias("line_no"), F.when(~F.bool_and("is_continued"), F.col("first_line")).alias("whole")
+        _in_order(),
+        F.min("line_no").alias("line_no"),
+        F.when(~F.bool_and("is_continued"), F.col("first_line")).alias("whole"),
     )
     carried = F.last("first_line", ignorenulls=True).over(Window.partitionBy("file", "whole").orderBy("line_no"))
-    joined = stretches.withColumn("first_line", carried).groupBy("file", "whole", "modified", "first_line").agg(_in_order())
+    named = stretches.withColumn("first_line", carried)
+    joined = named.groupBy("file", "whole", "modified", "first_line").agg(_in_order())
 
     single = known.where("NOT continues AND NOT is_continued").select("file", "modified", "line_no", "line")
     records = single.union(joined.drop("whole")).withColumn("record", _without_cr("line"))

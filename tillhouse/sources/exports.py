@@ -141,7 +141,7 @@ def _parse_csv(spark: SparkSession, path: str, name: str, needed: Collection[str
 def _typed(text: str, kind: str) -> str:
     """Junk becomes null. Spreadsheets write 3 as `3.0`, and a time without a zone is in UTC."""
     if kind in ("int", "bigint"):
-        return rf"try_cast(if(contains({text}, '.'), regexp_replace({text}, r'\.0*\z', ''), nullif({text}, '')) AS {kind})"
+        text = rf"if(contains({text}, '.'), regexp_replace({text}, r'\.0*\z', ''), {text})"
     if kind == "timestamp":
         in_utc = f"concat({text}, if(contains({text}, ':'), 'Z', 'T00:00:00Z'))"
         return f"try_cast(if({text} RLIKE r'{_ZONE}', {text}, if({text} = '', NULL, {in_utc})) AS timestamp)"

@@ -79,7 +79,7 @@ def files_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def restricted_folder(folder: str) -> str:
-    """The folder beside a published one that holds its raw, personal working data, and that readers get no access to."""
+    """The folder beside a published one that holds its raw, personal working data. Readers get no access to it."""
     return f"{folder.rstrip('/')}.restricted"
 
 

@@ -167,7 +167,9 @@ def create_all_views(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def overview(views: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all five views in one table, by `view_name` and `row_key`. What a view lacks is null."""
     keyed = (
-        rows.withColumnsRenamed(_OVERVIEW_NAMES).selectExpr("*", f"'{name}' view_name", f"{VIEWS[name].row_key} row_key")
+        rows.withColumnsRenamed(_OVERVIEW_NAMES).selectExpr(
+            "*", f"'{name}' view_name", f"{VIEWS[name].row_key} row_key"
+        )
         for name, rows in views.items()
     )
     return union_all(keyed).select("view_name", "row_key", *OVERVIEW_FIGURES)
