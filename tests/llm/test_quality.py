@@ -68,17 +68,17 @@ def test_odd_rows_are_scored_and_keep_their_columns(spark, model):
     scores = rows_of(described.select("doc_id", "trusted", model.score(F.col("features"))))
     assert len(scores) == len(rows) and all(0 <= score <= 1 for *_, score in scores)
     assert [doc_id for doc_id, trusted, _ in scores if trusted] == [99, 99]
-    assert scores[1][2] == scores[2][2]
+    assert [score for doc_id, _, score in scores if doc_id in range(6)] == [0] * 6
 
     kept = quality.keep_good(docs, model)
     assert kept.columns == docs.columns and kept.where("doc_id = 99 OR doc_id IS NULL").count() == 3
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "some text")]])
-def test_without_trusted_documents_the_model_is_undecided(spark, rows):
+def test_without_trusted_documents_no_text_is_rejected(spark, rows):
     described = quality.describe(documents(spark, rows), documents(spark, [], "doc_id long"))
     scored = described.withColumn("score", quality.train(described).score(F.col("features")))
-    assert by_key(scored, "doc_id", "score") == {doc_id: 0.5 for doc_id, _ in rows}
+    assert by_key(scored, "doc_id", "score") == {doc_id: pytest.approx(0.75) for doc_id, _ in rows}
 
 
 def test_filtering_shuffles_nothing(spark, small_dir, model):

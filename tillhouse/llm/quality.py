@@ -33,7 +33,7 @@ SAMPLE_ROWS = 50_000
 CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ASCII_SPACE, "\n", ".,;:", "!?", "#$%&*+<=>@[\\]^_`{|}~")
 FEATURE_COUNT = len(CHARACTER_KINDS) + 7
 
-_FIRST_PRIOR = 0.7
+_FIRST_PRIOR = 0.75
 _SCORE_BINS = 400
 _STEPS = 400
 _STEP_SIZE = 0.05
@@ -54,15 +54,15 @@ class QualityModel:
         return F.aggregate(terms, F.lit(self.bias), lambda total, term: total + term)
 
     def score(self, features: Column) -> Column:
-        """From 0 to 1; the higher, the likelier a good text."""
-        return 1 / (1 + F.exp(-self.margin(features)))
+        """From 0 to 1; the higher, the likelier a good text. A text without words has no features and scores 0."""
+        return F.coalesce(1 / (1 + F.exp(-self.margin(features))), F.lit(0.0))
 
 
 def describe(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The stored `doc_id`, `features` and `trusted` of every row, from one pass over the whole texts.
 
     `trusted` lists the `doc_id` of known good documents; repeated, null and unknown ids in it do no harm. A null
-    text is described like an empty one. Repeated documents are each described, and one without id is unlabelled.
+    or blank text has null features. Repeated documents are each described, and one without id is unlabelled.
     """
     described = ids_and_texts(docs).select("doc_id", _features(docs).alias("features"))
     marks = trusted.select("doc_id").dropna().distinct().withColumn("trusted", F.lit(True))
@@ -73,11 +73,12 @@ def train(described: DataFrame, sample_rows: int = SAMPLE_ROWS, prior: float | N
     """Fit a model to the result of `describe`. Without `prior`, the share of good text is estimated from all rows.
 
     The weights are fitted on a repeatable sample of at most `sample_rows` trusted and `sample_rows` unlabelled
-    rows. With no trusted document there is nothing to learn from, and every text scores 0.5.
+    rows. With no trusted document there is nothing to hold against any text, and all with words score 0.75.
     """
+    described = described.dropna(subset=["features"])
     counts = dict(described.groupBy("trusted").count().collect())
     if True not in counts:
-        return QualityModel((0.0,) * FEATURE_COUNT, 0.0, 0.5)
+        return QualityModel((0.0,) * FEATURE_COUNT, math.log(_FIRST_PRIOR / (1 - _FIRST_PRIOR)), _FIRST_PRIOR)
     positives = _sample(described.where("trusted"), counts[True], sample_rows)
     unlabelled = _sample(described, sum(counts.values()), sample_rows)
     if prior is None:
@@ -124,7 +125,8 @@ def _features(docs: DataFrame) -> Column:
 def _feature_lists(texts: pa.Array) -> pa.Array:
     slices = text_slices([pa.record_batch({"text": texts})])
     features = np.concatenate([np.empty((0, FEATURE_COUNT)), *(shape_features(part["text"]) for part in slices)])
-    return as_lists(features.astype(np.float32).ravel(), np.arange(len(texts) + 1) * FEATURE_COUNT)
+    lists = as_lists(features.astype(np.float32).ravel(), np.arange(len(texts) + 1) * FEATURE_COUNT)
+    return pc.if_else(pc.equal(pc.ascii_trim_whitespace(texts), ""), None, lists)
 
 
 def _sample(described: DataFrame, count: int, wanted: int) -> np.ndarray:
