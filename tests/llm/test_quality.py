@@ -51,9 +51,14 @@ def test_good_documents_stay_and_spoilt_ones_go(mixture, model):
     assert kept == set(range(700))
 
 
-def test_a_small_sample_gives_the_same_model_however_rows_are_partitioned(mixture):
-    described = mixture[1]
-    assert quality.train(described, sample_rows=100) == quality.train(described.repartition(7), sample_rows=100)
+def test_the_model_does_not_depend_on_the_partitioning(mixture, model):
+    assert quality.train(mixture[1].repartition(7)) == model
+
+
+def test_far_fewer_cells_than_shapes_still_separate_the_documents(mixture):
+    docs, described = mixture
+    kept = {doc_id for doc_id, _ in rows_of(quality.keep_good(docs, quality.train(described, cells=64)))}
+    assert len(kept ^ set(range(700))) < 20
 
 
 def test_the_whole_text_counts(spark, model):

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import string
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,15 @@ from tillhouse.sources.storage import materialise
 
 ACCEPT_FROM = 0.7
 
-# The model is fitted on at most this many trusted documents, and as many unlabelled ones.
-SAMPLE_ROWS = 50_000
+# For fitting, the trusted documents are summarised in at most this many cells, and so are all the others.
+SUMMARY_CELLS = 2**16
 
 CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ASCII_SPACE, "\n", ".,;:", "!?", "#$%&*+<=>@[\\]^_`{|}~")
 FEATURE_COUNT = len(CHARACTER_KINDS) + 7
 
 _FIRST_PRIOR = 0.75
+_FEATURE_LEVELS = 16
+_FEATURE_UNITS = 2**20
 _SCORE_BINS = 400
 _STEPS = 400
 _STEP_SIZE = 0.05
@@ -69,21 +72,19 @@ def describe(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return materialise(join_null_safe(described, marks, ["doc_id"], "left").fillna({"trusted": False}), "features")
 
 
-def train(described: DataFrame, sample_rows: int = SAMPLE_ROWS, prior: float | None = None) -> QualityModel:
-    """Fit a model to the result of `describe`. Without `prior`, the share of good text is estimated from all rows.
+def train(described: DataFrame, cells: int = SUMMARY_CELLS, prior: float | None = None) -> QualityModel:
+    """Fit a model to the result of `describe`. Without `prior`, the share of good text is estimated.
 
-    The weights are fitted on a repeatable sample of at most `sample_rows` trusted and `sample_rows` unlabelled
-    rows. With no trusted document there is nothing to hold against any text, and all with words score 0.75.
+    Every document counts. One aggregation puts documents of nearly the same shape into the same one of a bounded
+    number of `cells`, and the risk is minimised over the cells' mean features, weighted by their sizes. With no
+    trusted document there is nothing to hold against any text, and all with words score 0.75.
     """
     described = described.dropna(subset=["features"])
-    counts = dict(described.groupBy("trusted").count().collect())
-    if True not in counts:
+    means, sizes, is_trusted = _summarise(described, cells)
+    if not is_trusted.any():
         return QualityModel((0.0,) * FEATURE_COUNT, math.log(_FIRST_PRIOR / (1 - _FIRST_PRIOR)), _FIRST_PRIOR)
-    positives = _sample(described.where("trusted"), counts[True], sample_rows)
-    unlabelled = _sample(described, sum(counts.values()), sample_rows)
-    if prior is None:
-        prior = _estimate_prior(described, _minimise_risk(positives, unlabelled, _FIRST_PRIOR))
-    return _minimise_risk(positives, unlabelled, prior)
+    fit = partial(_minimise_risk, means, sizes * is_trusted / sizes[is_trusted].sum(), sizes / sizes.sum())
+    return fit(_estimate_prior(described, fit(_FIRST_PRIOR)) if prior is None else prior)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, accept_from: float = ACCEPT_FROM) -> DataFrame:
@@ -129,27 +130,29 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return pc.if_else(pc.equal(pc.ascii_trim_whitespace(texts), ""), None, lists)
 
 
-def _sample(described: DataFrame, count: int, wanted: int) -> np.ndarray:
-    """The features of the `wanted` rows with the lowest draws.
-
-    A filter spares the sort all but a few rows. Repeats of a row share their draw, so it may let too few pass.
-    """
-    drawn = described.select(F.pmod(F.xxhash64("doc_id", "features"), F.lit(count)).alias("draw"), "features")
-    for candidates in (drawn.where(F.col("draw") < 2 * wanted), drawn):
-        chosen = candidates.orderBy("draw", "features").limit(wanted).toArrow()
-        if len(chosen) == min(wanted, count):
-            break
-    return pc.list_flatten(chosen["features"]).to_numpy().astype(np.float64).reshape(-1, FEATURE_COUNT)
-
-
-def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
-    """Adam on the non-negative risk with the sigmoid loss."""
-    centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.02
-    good, mixed = (np.column_stack([(rows - centre) / scale, np.ones(len(rows))]) for rows in (positives, unlabelled))
+def _summarise(described: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each cell's mean features, size and whether it is trusted. Integer sums keep the partitioning out of it."""
+    levels = F.transform("features", lambda share: F.floor(F.sqrt(share) * _FEATURE_LEVELS))
+    totals = (F.sum(F.floor(F.col("features")[at] * _FEATURE_UNITS)) for at in range(FEATURE_COUNT))
+    grouped = described.groupBy(F.pmod(F.xxhash64(levels), F.lit(cells)).alias("cell"), "trusted")
+    summary = grouped.agg(F.count("*").alias("size"), F.array(*totals).alias("totals")).toArrow()
+    summary = summary.sort_by([("cell", "ascending"), ("trusted", "ascending")])
+    sizes = summary["size"].to_numpy()
+    means = pc.list_flatten(summary["totals"]).to_numpy().reshape(-1, FEATURE_COUNT) / sizes[:, None] / _FEATURE_UNITS
+    return means, sizes, summary["trusted"].to_numpy()
+
+
+def _minimise_risk(means: np.ndarray, of_trusted: np.ndarray, of_corpus: np.ndarray, prior: float) -> QualityModel:
+    """Adam on the non-negative risk with the sigmoid loss, given each cell's share of the trusted and of all rows."""
+    centre = of_corpus @ means
+    scale = np.sqrt(of_corpus @ (means - centre) ** 2) + 0.02
+    rows = np.column_stack([(means - centre) / scale, np.ones(len(means))])
+    shares = np.stack([of_trusted, of_corpus])
     weights, mean, spread = np.zeros((3, FEATURE_COUNT + 1))
     for step in range(1, _STEPS + 1):
-        accepted_good, good_slope = _acceptance(good, weights)
-        accepted_mixed, mixed_slope = _acceptance(mixed, weights)
+        scores = 0.5 + 0.5 * np.tanh(rows @ weights / 2)
+        accepted_good, accepted_mixed = shares @ scores
+        good_slope, mixed_slope = (shares * scores * (1 - scores)) @ rows
         bad_risk, bad_slope = accepted_mixed - prior * accepted_good, mixed_slope - prior * good_slope
         # A negative estimate means that the trusted rows are being learnt by heart, so the step goes back.
         gradient = bad_slope - prior * good_slope if bad_risk >= 0 else -bad_slope
@@ -161,12 +164,6 @@ def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float)
     return QualityModel(tuple(plain_weights.tolist()), float(weights[-1] - plain_weights @ centre), prior)
 
 
-def _acceptance(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The mean score of the rows, and its gradient."""
-    scores = 0.5 + 0.5 * np.tanh(rows @ weights / 2)
-    return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
-
-
 def _estimate_prior(described: DataFrame, model: QualityModel) -> float:
     """Above a score that no bad text reaches, the corpus is `prior` times as dense as the trusted documents.
 
