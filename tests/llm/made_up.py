@@ -7,11 +7,13 @@ import re
 import string
 from collections.abc import Iterable
 
-import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.made_up import frame
+
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
     "row", "change", "text_hash", "features", "trusted", "pos", "col", "line", "high", "size", "digest", "group",
@@ -23,6 +25,11 @@ ODD_TEXTS = (
     "𝒳 😀 é é", "nul\x00byte \x1c\x1f", "ends with space ", "it's they'RE 1234 3.14", "a  \n\n  b\r\n\r\nc",
 )
 
+_TRICKY_PARTS = (
+    *" \n\t\r\x85\xa0\u2003\u3000\x1c\u0301\u0338'.,=<1eΣ", "  ", "'s", "aaa", "<|endoftext|>", "<|ENDOFTEXT|>",
+)
+TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(_TRICKY_PARTS) | st.text(max_size=6)).map("".join), min_size=1)
+
 _SYLLABLES = "an ber co den el fa gor hin is jo ka lem mu nor op qua ri sto tu ver".split()
 _SHORT_WORDS = "the of and to in a is it on as".split()
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -43,11 +50,7 @@ def prose(seed: int, words: int) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows as a table in three partitions."""
-    fields = spark.createDataFrame([], schema).schema
-    table = pa.Table.from_pylist(
-        [dict(zip(fields.names, row, strict=True)) for row in rows], _arrow_schema(spark, schema)
-    )
-    return spark.createDataFrame(table, fields).repartition(3)
+    return frame(spark, schema, rows).repartition(3)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
@@ -65,7 +68,3 @@ def stored_rows(source_dir: str, table: str, *columns: str) -> list[tuple]:
 def words_of(text: str | None) -> list[str]:
     """The words between ASCII white space, with A to Z in lower case."""
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER))
-
-
-def _arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
-    return spark.createDataFrame([], schema).limit(0).toArrow().schema

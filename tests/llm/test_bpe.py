@@ -10,21 +10,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
-from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.comparing import plan_of, rows_of
-from tests.llm.made_up import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
+from tests.llm.made_up import ODD_TEXTS, TRICKY_TEXTS, documents, prose, stored_rows, with_clashing_columns
 from tillhouse.errors import SettingError
 from tillhouse.llm import bpe, jobs
 from tillhouse.llm.corpus import BYTE_TOKENIZER, PACKING_TOKENIZER
 from tillhouse.llm.tokens import tokenizer_file
 from tillhouse.llm.workers import offsets_of
 
-TRICKY_PARTS = [
-    " ", "  ", "\n", "\t", "\r", "\x85", "\xa0", " ", "　", "\x1c", "'s", "'", "aaa", "1", "<", "<|endoftext|>"
-]
-
 
 @pytest.fixture(scope="module")
 def path():
@@ -53,7 +48,7 @@ def test_the_job_equals_the_library_and_shuffles_nothing(spark, small_dir, libra
 
 
 @settings(database=None, deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(TRICKY_PARTS) | st.text(max_size=6)).map("".join), min_size=1, max_size=4))
+@given(TRICKY_TEXTS)
 def test_any_texts_equal_the_library(codec, library, texts):
     ids, offsets = codec.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [one.ids for one in library.encode_batch(texts)]

@@ -7,17 +7,21 @@ import struct
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
 from tokenizers import Tokenizer
 
 from tests.comparing import rows_of
-from tests.llm.made_up import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
+from tests.llm.made_up import ODD_TEXTS, TRICKY_TEXTS, documents, prose, stored_rows, with_clashing_columns
 from tillhouse.errors import SourceError
 from tillhouse.llm import jobs
 from tillhouse.llm.corpus import PACKING_TOKENIZER
 from tillhouse.llm.packing import assemble, cut_documents, pack
-from tillhouse.llm.tokens import tokenizer_file
+from tillhouse.llm.tokens import library_encoder, tokenizer_file
 
 
 def plain_pieces(rows, capacity=2048):
@@ -47,6 +51,20 @@ def best_fit_decreasing(lengths, capacity):
     return len(gaps)
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    path = tokenizer_file(PACKING_TOKENIZER)
+    return library_encoder(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
+
+
+@settings(database=None, deadline=None, max_examples=400)
+@given(TRICKY_TEXTS)
+def test_encoding_in_chunks_changes_no_id(encoders, texts):
+    in_chunks, whole = encoders
+    ids, offsets = in_chunks.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [one.ids for one in whole.encode_batch(texts)]
+
+
 def test_the_job_places_the_pieces_of_the_tokenizer_library(spark, medium_dir):
     plan = jobs.packing_plan(spark, medium_dir)
     pieces = list(plain_pieces(stored_rows(medium_dir, "documents", "doc_id", "text")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
@@ -27,6 +28,10 @@ REMEMBERED_BYTES = 40
 
 ID_BYTES = 4
 _CHUNKS_AT_ONCE = 20_000
+_CHUNKS_PER_CALL = 256
+
+# Where a pair of bytes puts a cut.
+_BEFORE, _BETWEEN = 1, 2
 
 # The first bytes in UTF-8 of the white space outside ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -49,27 +54,32 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 class ChunkEncoder:
     """Cuts texts into chunks where the tokenizer would start a new word anyway, and remembers the chunks' ids.
 
-    A chunk starts at the last white space before a word. `encode_chunks` gets the chunks that are new, and
-    returns the ids of each as little-endian 32-bit numbers.
+    A chunk starts at the last white space before a word, or at punctuation after a letter. `encode_chunks` gets the
+    chunks that are new, and returns the ids of each as little-endian 32-bit numbers.
     """
 
     def __init__(self, tokenizer: Tokenizer, encode_chunks: Callable[[list[str]], list[bytes]]) -> None:
         self._encode_chunks = encode_chunks
         self._known: dict[bytes, bytes] = {}
+        specials = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        spaces, every_byte = set(ASCII_SPACE.encode()), set(range(256))
         # White space before a special token ends a stretch of text, and may be encoded differently there.
-        special_leads = bytes(token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values())
-        self._is_space = np.isin(np.arange(256), list(ASCII_SPACE.encode()))
-        self._starts_word = ~self._is_space & ~np.isin(np.arange(256), list(_WIDE_SPACE_LEADS + special_leads))
+        word_starts = every_byte - spaces - set(_WIDE_SPACE_LEADS) - {special[0] for special in specials}
+        punctuation = set(string.punctuation.encode()).difference(b"'", *specials)
+        self._cut_at_pair = np.zeros((256, 256), np.uint8)
+        self._cut_at_pair[np.ix_(list(spaces), list(word_starts))] = _BEFORE
+        self._cut_at_pair[np.ix_(list(string.ascii_letters.encode()), list(punctuation))] = _BETWEEN
         if self.encode(pa.array([_PROBE]))[0].tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-            raise SettingError("This tokenizer cannot be used, as its tokens reach across white space.")
+            raise SettingError("This tokenizer cannot be used, as its tokens reach across the ends of words.")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts. A null text has no ids."""
         data, offsets = from_binaries(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] <= ord(" "))
-        is_cut[spaces] = self._is_space[data[spaces]] & self._starts_word[data[spaces + 1]]
+        pairs = self._cut_at_pair.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[:-2] = pairs == _BEFORE
         is_cut[offsets - 1] = False
+        is_cut[1:-1] |= pairs == _BETWEEN
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -109,6 +119,10 @@ def library_encoder(definition: str) -> ChunkEncoder:
     tokenizer = load_tokenizer(definition)
 
     def encode_chunks(chunks: list[str]) -> list[bytes]:
-        return [array("I", one.ids).tobytes() for one in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        return [
+            array("I", encoding.ids).tobytes()
+            for some in batched(chunks, _CHUNKS_PER_CALL)
+            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
 
     return ChunkEncoder(tokenizer, encode_chunks)
