@@ -79,7 +79,7 @@ def test_scores_equal_a_plain_walk_through_the_model(shuffling_spark):
         words = words_of(text)
         moves = sum(math.log10(transitions[class_of[a], class_of[b]]) for a, b in pairwise([END, *words, END]))
         return moves + sum(
-            math.log10((counts[word] or unseen[class_of[word]]) / weights[class_of[word]]) for word in words
+            math.log10((counts[word] or class_lm.UNSEEN_COUNT) / weights[class_of[word]]) for word in words
         )
 
     figures, _ = plain_counts(training)
@@ -87,6 +87,15 @@ def test_scores_equal_a_plain_walk_through_the_model(shuffling_spark):
     assert rows_of(scored) == [(doc_id, *figures(text), pytest.approx(walk(text))) for doc_id, text in rows]
 
 
+def test_gibberish_is_more_perplexing_than_prose(spark):
+    model = class_lm.train(documents(spark, [(n, prose(n, 200)) for n in range(40)]), passes=1)
+    # Made up for the test.
+    gibberish = " ".join(random.Random(n).randbytes(4).hex() for n in range(200))
+    scored = class_lm.score(documents(spark, [(1, prose(99, 200)), (2, gibberish)]), model)
+    perplexities = by_key(scored, "doc_id", "perplexity")
+    assert perplexities[2] > 3 * perplexities[1]
+
+
 def test_no_training_texts(spark):
     model = class_lm.train(documents(spark, []), passes=1)
     scored = rows_of(class_lm.score(documents(spark, [(1, "two words"), (2, None)]), model))

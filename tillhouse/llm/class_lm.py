@@ -42,13 +42,14 @@ BROADCAST_WORD_BYTES = 64
 # The unigram baseline adds this much to every count.
 BASE_SMOOTHING = 0.1
 
+# What a class saves is shared among so many unseen words that each counts this much, less than any seen one.
+UNSEEN_COUNT = 0.5
+
 _ENDINGS = 2048
 _ENDING_BYTES = 3
 _CLUSTERED_WORDS = UNITS - _ENDINGS - 1
 _COUNTS_AT_ONCE = 2**20
-_PROVISIONAL_SCHEMA = (
-    "doc_id long, words long, known long, base double, score double, rare array<string>, rare_classes array<int>"
-)
+_PROVISIONAL_SCHEMA = "doc_id long, words long, known long, base double, score double, rare array<string>"
 
 
 @dataclass(frozen=True)
@@ -74,11 +75,11 @@ class ClassModel:
         return (self.bigrams + kinds * weights / weights.sum()) / (self.bigrams.sum(axis=1, keepdims=True) + kinds)
 
     def unseen_weights(self) -> np.ndarray:
-        """What an unseen word counts for in each class. It can only fall into a class that holds an ending."""
+        """What all unseen words of each class count together. They only fall into classes that hold an ending."""
         return np.where(np.isin(np.arange(len(self.bigrams)), self.classes[-_ENDINGS:]), self.seen_once + 1, 0)
 
     def class_weights(self) -> np.ndarray:
-        """P(word | class) is the word's count, or that of an unseen word, over this weight of its class."""
+        """P(word | class) is the word's count, or `UNSEEN_COUNT`, over this weight of its class."""
         weights = self.bigrams.sum(axis=0) + self.unseen_weights()
         weights[BOUNDARY] += 1
         return weights
@@ -117,20 +118,20 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     `n_tokens` and `n_known` count its tokens and those seen in training. `score` is the log10 probability of the
     text and `perplexity` that per token. `base_score` is the log10 probability under smoothed word counts alone.
     """
-    with np.errstate(divide="ignore", invalid="ignore"):
-        emissions = np.where(np.arange(len(model.bigrams)) == BOUNDARY, 0, -np.log10(model.class_weights()))
-        steps, unseen = np.log10(model.transitions()) + emissions, np.log10(model.unseen_weights())
-    task = partial(_score_task, model.frequent, model.classes, steps, unseen)
+    weights = np.where(np.arange(len(model.bigrams)) == BOUNDARY, 1, model.class_weights())
+    # No word falls into a class without weight.
+    with np.errstate(invalid="ignore"):
+        steps = np.log10(model.transitions() / weights)
+    task = partial(_score_task, model.frequent, model.classes, steps)
     provisional = map_batches(ids_and_texts(docs), task, _PROVISIONAL_SCHEMA)
     provisional = materialise(provisional.withColumn("row", F.monotonically_increasing_id()), "provisional-scores")
 
     # So far the rare words were scored as unseen. Those in the vocabulary now get their own counts.
-    rare = provisional.select("row", F.inline(F.arrays_zip("rare", "rare_classes"))).toDF("row", "word", "class")
-    unseen_weight = F.lit(model.unseen_weights().tolist())[F.col("class")]
+    rare = provisional.select("row", F.explode("rare").alias("word"))
     corrections = rare.join(model.vocabulary, "word").groupBy("row").agg(
         F.count("*").alias("more_known"),
         F.sum(F.log10(F.col("count") / BASE_SMOOTHING + 1)).alias("more_base"),
-        F.sum(F.log10(F.col("count") / unseen_weight)).alias("more_score"),
+        F.sum(F.log10(F.col("count") / UNSEEN_COUNT)).alias("more_score"),
     )
     known, base, total = (F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in ("known", "base", "score"))
 
@@ -191,20 +192,17 @@ def _class_task(frequent: Broadcast, classes: np.ndarray, batches: Batches) -> B
         yield pa.record_batch({"class": found, "count": counts})
 
 
-def _score_task(
-    frequent: Broadcast, classes: np.ndarray, steps: np.ndarray, unseen: np.ndarray, batches: Batches
-) -> Batches:
+def _score_task(frequent: Broadcast, classes: np.ndarray, steps: np.ndarray, batches: Batches) -> Batches:
     """`steps` holds the log of a transition over the weight of the class entered; the words add their counts."""
     counts = np.append(frequent.value["count"].to_numpy(), 0)
     for part in text_slices(batches):
         words = split_words(part["text"])
         units, ranks = _units(words.distinct, frequent.value["word"])
-        word_classes, word_counts = classes[units], counts[ranks]
-        path = _with_boundaries(word_classes, words)
+        path, word_counts = _with_boundaries(classes[units], words), counts[ranks]
         walked = np.add.reduceat(steps[path[:-1], path[1:]], offsets_of(words.per_text + 1)[:-1])
 
         owners = owners_of(words.per_text)
-        emitted = np.where(ranks >= 0, np.log10(np.maximum(word_counts, 1)), unseen[word_classes])
+        emitted = np.log10(np.maximum(word_counts, UNSEEN_COUNT))
         is_rare = (ranks < 0)[words.codes]
         rare, rare_per_text = words.codes[is_rare], np.bincount(owners[is_rare], minlength=len(part))
         base = np.bincount(owners, np.log10(word_counts / BASE_SMOOTHING + 1)[words.codes], len(part))
@@ -216,6 +214,5 @@ def _score_task(
                 "base": base.astype(np.float64),
                 "score": walked + np.bincount(owners, emitted[words.codes], len(part)),
                 "rare": as_lists(words.distinct.take(rare), offsets_of(rare_per_text)),
-                "rare_classes": as_lists(word_classes[rare].astype(np.int32), offsets_of(rare_per_text)),
             }
         )
