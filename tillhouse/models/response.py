@@ -33,9 +33,10 @@ STEPS_PER_LOG = 200
 def fit_response(sales: DataFrame, spend: DataFrame) -> DataFrame:
     """Revenue, spend, elasticity and `status` of every source that has a sale or a booking, null included.
 
-    The fit and the plan both use the booked revenue, all of it. A mistyped sale spoils one week, which widens the
-    error and so moves the estimate towards the typical value. The status is `fitted`; `assumed` if too few weeks
-    have both revenue and spend to give an error; `no_revenue` if spend earned nothing; or `no_spend`.
+    The fit and the plan use one measure, the logarithm of weekly revenue: its slope is the elasticity, and its mean
+    gives `modelled_revenue_eur`, the level of the curve. No sale is cut, yet a mistyped one moves both little. The
+    status is `fitted`; `assumed` if too few weeks have both revenue and spend to give an error; `no_revenue` if
+    spend earned nothing; or `no_spend`.
     """
     sold = sales.groupBy("lead_source", F.trunc("sale_date", "week").alias("week")).agg(
         exact_sum("revenue_eur").alias("revenue")
@@ -52,6 +53,7 @@ def fit_response(sales: DataFrame, spend: DataFrame) -> DataFrame:
     sources = _against_the_week(weeks).groupBy("lead_source", "weeks").agg(
         as_eur(F.sum("revenue")).alias("revenue_eur"),
         as_eur(F.sum("spend")).alias("spend_eur"),
+        cents(F.expr("coalesce(count(ln(revenue)) * exp(avg(ln(revenue))), 0)")).alias("modelled_revenue_eur"),
         F.expr("regr_slope(y, x) AS observed_elasticity"),
         F.expr(
             "sqrt(try_divide(greatest(regr_syy(y, x) - regr_slope(y, x) * regr_sxy(y, x), 0),"
@@ -80,7 +82,7 @@ def plan_budgets(response: DataFrame) -> DataFrame:
     Both cover the whole budget: spend that earns nothing is cut as far as that range allows, and a source without
     spend stays as it is.
     """
-    marginal = "if(spend_eur > 0, elasticity * greatest(revenue_eur, 0) / spend_eur, NULL) AS marginal_roas"
+    marginal = "if(spend_eur > 0, elasticity * modelled_revenue_eur / spend_eur, NULL) AS marginal_roas"
     sources = materialise(response.selectExpr("*", marginal), "response")
     first, last = (bound * STEPS_PER_LOG for bound in LOG_RETURN_RANGE)
     tried = sources.withColumn("step", F.expr(f"explode(sequence({first}, {last}))"))
@@ -120,7 +122,7 @@ def _plan(step: Column) -> tuple[Column, Column]:
     elasticity = F.col("elasticity")
     unlimited = (F.col("marginal_roas") / F.exp(step / STEPS_PER_LOG)) ** (1 / (1 - elasticity))
     factor = _within(F.coalesce(unlimited, F.lit(1.0)), BUDGET_FACTOR_RANGE)
-    return F.col("spend_eur") * factor, F.col("revenue_eur") * factor**elasticity
+    return F.col("spend_eur") * factor, F.col("revenue_eur") + F.col("modelled_revenue_eur") * (factor**elasticity - 1)
 
 
 def _within(value: Column, bounds: tuple[float, float]) -> Column:
