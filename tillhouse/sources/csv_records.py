@@ -36,16 +36,20 @@ class CsvTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._lines = _read_lines(spark, [path])
         self._filled = self._lines.withColumn("record", _without_cr("line")).where("record != ''")
-        placed = self._filled.withColumn("place", F.monotonically_increasing_id())
-        files = placed.groupBy("file").agg(
-            F.min_by("record", F.struct("split", "place")).alias("header"),
-            F.count("*").alias("lines"),
+        first_line = self._filled.where("split = 0").select("record").first()
+        self._header = first_line.record if first_line else ""
+
+        # Only numbers and flags are aggregated; a text would make Spark sort the lines.
+        is_header = F.col("record") == self._header
+        splits = self._filled.withColumn("place", F.monotonically_increasing_id()).groupBy(*_SPLIT).agg(
+            F.min_by(is_header, "place").alias("has_header"),
+            F.count_if(~is_header).alias("lines"),
             F.bool_or(_ends_inside("record", begins_inside=False)).alias("spans_lines"),
         )
-        kinds = files.groupBy("header").agg(F.sum(F.col("lines") - 1), F.bool_or("spans_lines")).take(2)
-        if len(kinds) > 1:
+        totals = splits.selectExpr("any(split = 0 AND NOT has_header)", "coalesce(sum(lines), 0)", "any(spans_lines)")
+        headers_differ, self._other_lines, self._spans_lines = totals.first()
+        if headers_differ:
             raise SourceError(f"The parts of {path} have different headers.")
-        self._header, self._other_lines, self._spans_lines = kinds[0] if kinds else ("", 0, False)
         if self._spans_lines and self._header.count('"') % 2:
             self._header = self._joined.agg(F.min_by("record", "line_no")).first()[0]
 

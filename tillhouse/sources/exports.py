@@ -19,7 +19,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.settings import SOURCE_FILE
 from tillhouse.sources.csv_records import CsvTable, fields, file_name
 from tillhouse.sources.schemas import CORE_SOURCES, SOURCE_COLUMNS, source_schema, used_columns
-from tillhouse.sources.storage import exists
+from tillhouse.sources.storage import exists, materialise
 
 logger = logging.getLogger(__name__)
 
@@ -67,13 +67,10 @@ def parse_source(spark: SparkSession, source_dir: str, name: str, needed: Collec
     return parse(spark, path, name, used_columns(name) if needed is None else needed)
 
 
-def parse_sources(
-    spark: SparkSession, source_dir: str, needed: Mapping[str, Collection[str]] | None = None
-) -> dict[str, DataFrame]:
-    """`parse_source` for the nine core sources, or for those in `needed`, by name."""
-    needed = dict.fromkeys(CORE_SOURCES) if needed is None else needed
-    frames = map_concurrently(spark, lambda name: parse_source(spark, source_dir, name, needed[name]), needed)
-    return dict(zip(needed, frames, strict=True))
+def parse_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """`parse_source` for the nine core sources, by name."""
+    frames = map_concurrently(spark, lambda name: parse_source(spark, source_dir, name), CORE_SOURCES)
+    return dict(zip(CORE_SOURCES, frames, strict=True))
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -101,9 +98,16 @@ def with_nulls(rows: DataFrame, name: str, *other_columns: str) -> DataFrame:
     return rows.selectExpr(*declared, *other_columns)
 
 
-def profile_sources(parsed: Mapping[str, DataFrame]) -> DataFrame:
-    """For every column of every source: its missing values, and the source's rows, columns and malformed records."""
-    return union_all(_profile(name, rows) for name, rows in parsed.items())
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every column of every core source: its missing values, and the source's rows, columns and malformed records.
+
+    Each source is profiled as soon as it is open, so the small ones do not wait for the sales.
+    """
+
+    def profile(name: str) -> DataFrame:
+        return materialise(_profile(name, parse_source(spark, source_dir, name)), "profile")
+
+    return union_all(map_concurrently(spark, profile, CORE_SOURCES))
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:

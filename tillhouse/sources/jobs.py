@@ -10,7 +10,7 @@ from tillhouse.sources.landing import accepted_records, ingest_files
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the nine raw sources and count their rows, columns, missing values and malformed records."""
-    return profile_sources(parse_sources(spark, source_dir))
+    return profile_sources(spark, source_dir)
 
 
 def malformed_exports(spark: SparkSession, source_dir: str) -> DataFrame:

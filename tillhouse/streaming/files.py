@@ -16,6 +16,7 @@ from tillhouse.streaming.live import LiveTable
 # While `follow` runs, it looks this often for files whose names hide them from Spark.
 REVEAL_SECONDS = 10
 
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -47,6 +48,7 @@ class LandedSales(LiveTable):
 
     def _store(self, arrivals: DataFrame, batch: int) -> None:
         if not self.records.holds(batch):
-            paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for (uri,) in arrivals.collect()]
+            # Spark lists a batch's files repeatedly if one of their names has a wildcard character.
+            paths = sorted({_WILDCARD.sub(r"\\\g<0>", unquote(uri)) for (uri,) in arrivals.collect()})
             with short_lived_scratch(self.spark):
                 self.records.append(batch, parse_files(self.spark, paths))
