@@ -14,14 +14,18 @@ from tillhouse.sources.storage import materialise
 _POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1, row_count: int | None = None
+) -> DataFrame:
     """Add `name`, counting from `start` in ascending order of `order_by`, nulls first.
 
     `order_by` must tell all rows apart. The rows are sorted into ranges of even size and numbered inside
     each range; a range's numbers are then shifted by the sizes of the ranges before it. The sorted rows are
     written first, so the ranges that were measured are the ranges that get numbered, whatever is retried.
+    `row_count` is passed on to `materialise`.
     """
-    ordered = materialise(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()), name)
+    in_ranges = rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id())
+    ordered = materialise(in_ranges, name, row_count=row_count)
     range_no = F.shiftright(name, _POSITION_BITS).cast("int")
     sizes = dict(ordered.groupBy(range_no).count().collect())
 

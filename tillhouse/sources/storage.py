@@ -24,6 +24,7 @@ from tillhouse.errors import SettingError
 from tillhouse.settings import CHECKPOINT_DIR
 
 COMMIT_MARKER = "_COMMITTED"
+MIN_FILE_ROWS = 2**15
 
 _scratch_lock = threading.Lock()
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived")
@@ -116,8 +117,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/scratch/{label}-{unique_name()}"
 
 
-def materialise(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once into scratch space. This cuts the lineage and survives the loss of executors."""
+def materialise(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), row_count: int | None = None
+) -> DataFrame:
+    """Compute `rows` once into scratch space. This cuts the lineage and survives the loss of executors.
+
+    A caller that knows the `row_count` spares a small table from being spread over many tiny files.
+    """
+    if row_count is not None:
+        rows = rows.coalesce(1 + row_count // MIN_FILE_ROWS)
     path = scratch_folder(rows.sparkSession, label)
     rows.write.partitionBy(list(partition_by)).parquet(path)
     _short_lived.get([]).append(path)
