@@ -20,6 +20,9 @@ PUBLICATIONS = {
     "reorder_alerts": reports.replenishment_plan,
 }
 
+# Malformed records are raw data, and the board holds only counts.
+UNPUBLISHED_TABLES = ("malformed_records", "gdpr_status_board")
+
 # These link sales or pseudonyms to customers on purpose, and report users have no access to them.
 RESTRICTED_TABLES = ("silver_sales", "recovered_sales", "published_sales", "dim_customers", "warehouse.dim_customers")
 
@@ -41,8 +44,8 @@ def gdpr_status_board(spark: SparkSession, source_dir: str, warehouse_dir: str |
     map_concurrently(spark, lambda job: job(spark, source_dir), missing)
     warehouse = open_warehouse(spark, warehouse_dir) if warehouse_dir else lake_warehouse(lake)
 
-    tables = lake.stored_tables() | {f"warehouse.{name}": rows for name, rows in warehouse.items()}
-    tables.pop("gdpr_status_board", None)
+    tables = {name: rows for name, rows in lake.stored_tables().items() if name not in UNPUBLISHED_TABLES}
+    tables |= {f"warehouse.{name}": rows for name, rows in warehouse.items()}
     if (published := MonthlyTable(spark, lake.published_dir)).exists():
         tables["published_sales"] = published.read()
     return lake.publish("gdpr_status_board", audit_tables(tables, _identifiers(lake), RESTRICTED_TABLES))
