@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from tillhouse.sql_definitions import duckdb_sql
@@ -53,6 +54,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _sorted_rows(frame.toArrow())
 
 
+def close_to(*rows: tuple) -> list[tuple]:
+    """Rows to compare with, whose floats may be off in the last digits."""
+    return [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in rows]
+
+
 def by_key(frame: DataFrame, key: str, value: str) -> dict:
     """One column of the rows by another, which must not repeat."""
     rows = rows_of(frame.select(key, value))

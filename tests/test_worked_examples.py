@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.comparing import assert_same_rows, expected, rows_of
+from tests.comparing import assert_same_rows, close_to, expected, rows_of
 from tests.made_up import FIRST_DAY, FIRST_INSTANT, frame, raw_sales, sale, source
 from tillhouse.models.identity import resolve_identities
 from tillhouse.plans.lake import Lake
@@ -42,17 +42,13 @@ def table(spark, name, columns, *rows):
     return source(spark, name, [dict(zip(columns.split(), row, strict=True)) for row in rows])
 
 
-def close_to(*rows):
-    return [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in rows]
-
-
-# After 23 days of 7 units and 6 more, the last day sets the short mean to (42 + x) / 7 and the long one to
+# After 29 days of 7 units, a last day of x sets the short mean to (42 + x) / 7 and the long one to
 # (203 + x) / 30. The first exceeds 1.3 times the second from x = 29 on, and twice the second from x = 99 on.
 STEADY = [7] * 29
 
 
 def test_risk_tiers(spark):
-    exactly_high, exactly_critical = [209] * 23 + [209] * 6 + [839], [16] * 29 + [226]
+    exactly_high, exactly_critical = [209] * 29 + [839], [16] * 29 + [226]
     histories = {"flat": [5] * 3, "below": [*STEADY, 28], "high": [*STEADY, 29], None: [*STEADY, 99]}
     histories |= {"on 1.3": exactly_high, "on 2": exactly_critical, "unknown": ["junk"]}
     sales = cleaned(spark, *(row for sku, units in histories.items() for row in selling(sku, units)))
