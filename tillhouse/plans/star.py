@@ -67,8 +67,8 @@ def is_delayed() -> Column:
     return F.coalesce(F.col("processing_time_days") >= DELAY_DAYS, F.lit(False))
 
 
-def build_dimension(name: str, sales: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The members of one of the `DIMENSIONS` in `sales`; with `known` members only the others, numbered on.
+def build_dimension(name: str, sales: DataFrame, known: DataFrame | None = None, first_key: int = 1) -> DataFrame:
+    """The members of one of the `DIMENSIONS` that occur in `sales` and are not among the `known` ones.
 
     Days have their calendar attributes and shipments a delay flag.
     """
@@ -79,11 +79,9 @@ def build_dimension(name: str, sales: DataFrame, known: DataFrame | None = None)
     else:
         members, order = first_sales(sales, natural, *attributes), FIRST_SALE_ORDER
         derived = {"is_delayed": is_delayed()} if name == "dim_logistics" else {}
-    highest_key = 0
     if known is not None:
         members = join_null_safe(members, known.select(natural), [natural], "left_anti")
-        highest_key = known.agg(F.max(surrogate)).first()[0] or 0
-    numbered = number_rows(members, order, surrogate, start=highest_key + 1)
+    numbered = number_rows(members, order, surrogate, start=first_key)
     return numbered.select(surrogate, natural, *attributes).withColumns(derived)
 
 

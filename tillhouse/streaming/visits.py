@@ -31,7 +31,7 @@ class WebVisits(BatchedTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.seen = CompactedLog(spark, f"{folder}/seen", _HIT_SCHEMA, F.col("visitor_id"), lambda hits: hits)
+        self.seen = CompactedLog(spark, f"{folder}/seen", _HIT_SCHEMA, F.col("visitor_id"))
         self.visits = KeyedTable(spark, f"{folder}/visits", _VISIT_SCHEMA, keys=["visitor_id", "first_hit_at"])
         self.last_written = self.visits.log
 
