@@ -62,6 +62,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             break
         shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
         least = max(shortest, longest // 2 + 1)
+        entry_count = int(waiting.sum() + gaps.sum())
         waiting[:least] = gaps[:least] = 0
 
         needed = sequences_needed(waiting, gaps)
@@ -72,7 +73,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         # Gaps too small for every waiting piece are closed.
         resting = entries.where(F.col("size").between(shortest, least - 1))
         swept = _sweep(union_all([entries.where(F.col("size") >= least), new]), waiting, gaps)
-        step = materialise(swept.union(resting).hint("rebalance"), "packing-step")
+        step = materialise(swept.union(resting), "packing-step", row_count=entry_count + needed)
         placements.append(step.where("item IS NOT NULL AND sequence IS NOT NULL"))
         entries = _still_open(step)
 
@@ -137,7 +138,8 @@ def _sweep(entries: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> DataFra
     offered = entries.withColumns(
         {"slot": F.explode(F.sequence(F.lit(1), copies)), "order": is_piece.cast("int") - 2 * size}
     )
-    ranked = number_rows(offered, ["order", "item", "sequence", "slot"], "rank", start=0)
+    row_count = int(waiting.sum() + slots.sum())
+    ranked = number_rows(offered, ["order", "item", "sequence", "slot"], "rank", start=0, row_count=row_count)
 
     # The depth is the number of slots so far less the number of pieces before. Each size passes a depth at most
     # twice, so the capacity bounds the window.
