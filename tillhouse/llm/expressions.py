@@ -23,7 +23,7 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def or_empty(text: Column | str) -> Column:
     """The text, or the empty one in place of null."""
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
 
 
 def version_keys() -> list[Column]:
