@@ -1,3 +1,3 @@
 """Tillhouse: a retail lakehouse on PySpark, from raw till exports to reports, streams and models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
