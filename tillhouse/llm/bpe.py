@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache, partial
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -28,7 +28,8 @@ from tillhouse.errors import SettingError
 from tillhouse.llm.expressions import ids_and_texts
 from tillhouse.llm.tokens import ID_BYTES, ChunkEncoder, load_tokenizer, share_tokenizer
 from tillhouse.llm.workers import (
-    Batches, as_binaries, as_lists, from_binaries, from_lists, map_batches, offsets_of, owners_of, text_slices,
+    Batches, as_binaries, as_lists, from_binaries, from_lists, kept_while_in_use, map_batches, offsets_of, owners_of,
+    text_slices,
 )
 
 # Vocabularies spell a visible Latin-1 byte as itself, and the other bytes as the code points from 256 on.
@@ -255,7 +256,9 @@ def _to_bytes(letters: str) -> bytes:
     return letters.translate(_BYTE_OF_LETTER).encode("latin-1")
 
 
-_codec = lru_cache(maxsize=1)(Codec)
+@kept_while_in_use
+def _codec(definition: str) -> Codec:
+    return Codec(definition)
 
 
 def _encode_task(definition: Broadcast, with_decoded: bool, batches: Batches) -> Batches:

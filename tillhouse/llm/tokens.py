@@ -6,7 +6,6 @@ import os
 import string
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import batched
 from pathlib import Path
 
@@ -18,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.errors import SettingError
 from tillhouse.llm.expressions import ASCII_SPACE
-from tillhouse.llm.workers import as_binaries, from_binaries
+from tillhouse.llm.workers import as_binaries, from_binaries, kept_while_in_use
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
@@ -113,9 +112,9 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-@lru_cache(maxsize=1)
+@kept_while_in_use
 def library_encoder(definition: str) -> ChunkEncoder:
-    """An encoder that leaves new chunks to the `tokenizers` library. A worker keeps it from task to task."""
+    """An encoder that leaves new chunks to the `tokenizers` library."""
     tokenizer = load_tokenizer(definition)
 
     def encode_chunks(chunks: list[str]) -> list[bytes]:

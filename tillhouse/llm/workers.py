@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial, wraps
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -24,6 +25,8 @@ GroupFunction = Callable[[pa.RecordBatch], pa.RecordBatch]
 # Text is worked on in slices of about this size. Only a single longer text makes a slice larger.
 SLICE_BYTES = 2**21
 
+IDLE_SECONDS = 5
+
 _PACKAGE = Path(__file__).parents[1]
 _shipping_lock = threading.Lock()
 _supplied_applications: set[str] = set()
@@ -59,6 +62,27 @@ def map_groups(rows: DataFrame, key: str, function: GroupFunction, schema: str)
     return map_batches(rows, partial(_group_task, key, function), schema)
 
 
+def kept_while_in_use[Value](make: Callable[[str], Value]) -> Callable[[str], Value]:
+    """Keep the last value of `make` from task to task, but free it for later stages after `IDLE_SECONDS` unused."""
+    cached, timers = lru_cache(maxsize=1)(make), []
+
+    def free() -> None:
+        cached.cache_clear()
+        gc.collect()
+
+    @wraps(make)
+    def get(argument: str) -> Value:
+        while timers:
+            timers.pop().cancel()
+        value, timer = cached(argument), threading.Timer(IDLE_SECONDS, free)
+        timer.daemon = True
+        timer.start()
+        timers.append(timer)
+        return value
+
+    return get
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
     """The rows of `batches` in slices with about `SLICE_BYTES` of `text` each. No slice is empty."""
     for batch in batches:
