@@ -3,7 +3,8 @@
 Patterns propose candidates. The hash of each candidate's value is then counted over the whole corpus by distinct
 repositories and owners. A value that many owners hold comes from a manual or a template; a random-looking value
 that only one or two hold is probably live. Matches of the base rules are always reported. The wider rules would
-raise too many false alarms alone, so their matches are reported only when ownership marks them as live.
+raise too many false alarms alone, so their matches are reported only when ownership marks them as live. A live
+value is then also reported wherever it is merely mentioned, in any document, so that redaction leaves no copy.
 
 Everything is a DataFrame operation, and no secret's value is ever shuffled or stored.
 """
@@ -38,9 +39,14 @@ RULES = (
     Rule("bearer", r"Bearer +([A-Za-z0-9+/_.=~-]{16,})", False, 1),
     Rule("login", r"://[^\s/:@]++:([^\s/@]{6,}+)@", False, 1),
     Rule("opaque", r"(?<![\w-])(?=[\w-]{24})(?=[\w-]*?[A-Z])(?=[\w-]*?[a-z])(?=(?:[A-Za-z_-]*+\d){3})[\w-]+", False),
+    Rule("private_key", r"-{5}BEGIN [A-Z ]*PRIVATE KEY-{5}([\w+/=\s]{32,}+)-{5}END [A-Z ]*PRIVATE KEY-{5}", False, 1),
+    Rule("mention", r"(?<![\w+/-])(?=[\w+/-]{8})(?=[A-Za-z_+/-]*+\d)[\w+/-]++(?:\.[\w+/-]++)*+=*+", False),
 )
 BASE_KINDS = tuple(rule.kind for rule in RULES if rule.is_base)
 
+# The last rule takes any long word with a digit. It proves nothing unless another rule has found the same value.
+_MENTION = len(RULES) - 1
+
 # A value is a copied example once this many owners, or this many repositories, hold it.
 EXAMPLE_OWNERS = 3
 EXAMPLE_REPOSITORIES = 100
@@ -65,28 +71,25 @@ def find_secrets(
     `text_hash`, the `rule` number and `kind`, `start` and `end` in code points and in bytes (the end is not part of
     it), the `value_hash`, how many `repositories` and `owners` hold that value, and a `verdict`: `example` if it
     is widely copied, else `placeholder` if it does not look random, else `live`. Many repositories make an
-    example only if they belong to more than one owner.
+    example only if they belong to more than one owner. Full stops at the end of a value are not part of it.
+
+    A `mention` is a live value, of eight or more characters with a digit among them, that stands as a word of its
+    own outside the findings of that value. Mentions count towards ownership like any other match.
 
     Matches of one kind are leftmost and do not overlap; those of different kinds may. Null and empty texts have
     no findings. Null is an id, a repository and an owner like any other. Repeated rows change nothing.
     """
     candidates = materialise(_candidates(docs, repository, owner), "secret-candidates")
-    holders = candidates.where("counts").select("value_hash", "owner", "repository").distinct()
-    ownership = (
-        holders.groupBy("value_hash", "owner")
-        .count()
-        .groupBy("value_hash")
-        .agg(F.sum("count").alias("repositories"), F.count("*").alias("owners"))
-    )
+    ownership = Lookup(materialise(_ownership(candidates), "secret-owners"), "value_hash")
     spans = materialise(_locate(candidates), "secret-spans")
-    counted = look_up(spans, Lookup(ownership, "value_hash"), spread_by="doc_id, text_hash, start")
+    counted = look_up(spans, ownership, spread_by="doc_id, text_hash, start").where("owners IS NOT NULL")
 
     owners, repositories = F.col("owners"), F.col("repositories")
     is_copied = (owners >= example_owners) | ((owners > 1) & (repositories >= example_repositories))
     verdict = F.when(is_copied, "example").when(F.col("looks_random"), "live").otherwise("placeholder")
     kind = F.lit([rule.kind for rule in RULES])[F.col("rule")]
     judged = counted.withColumns({"kind": kind, "verdict": verdict}).drop("looks_random")
-    return judged.where(F.col("kind").isin(*BASE_KINDS) | (F.col("verdict") == "live"))
+    return _without_covered_mentions(judged.where(F.col("kind").isin(*BASE_KINDS) | (F.col("verdict") == "live")))
 
 
 def redact(docs: DataFrame, findings: DataFrame, replacement: str = REDACTION) -> DataFrame:
@@ -137,7 +140,7 @@ def _matches(text: Column, number: int, rule: Rule) -> Column:
                 F.octet_length(match).alias("size_bytes"),
                 (F.octet_length(gap) + F.octet_length(match)).alias("step_bytes"),
                 (F.length(value) >= rule.min_length).alias("counts"),
-                F.sha2(value, 256).alias("value_hash"),
+                F.sha2(F.rtrim(value, F.lit(".")), 256).alias("value_hash"),
                 _looks_random(value).alias("looks_random"),
             ),
         )
@@ -155,6 +158,25 @@ def _looks_random(value: Column) -> Column:
     return (F.size(F.array_distinct(F.split(value, ""))) >= MIN_DISTINCT_CHARACTERS) & ~value.rlike(PLACEHOLDER)
 
 
+def _ownership(candidates: DataFrame) -> DataFrame:
+    """The distinct repositories and owners of each value that is more than mentioned. Each step sums the last."""
+    first_rule = F.min("rule").alias("rule")
+    holders = candidates.where("counts").groupBy("value_hash", "owner", "repository").agg(first_rule)
+    by_owner = holders.groupBy("value_hash", "owner").agg(first_rule, F.count("*").alias("repositories"))
+    by_value = by_owner.groupBy("value_hash").agg(
+        first_rule, F.sum("repositories").alias("repositories"), F.count("*").alias("owners")
+    )
+    return by_value.where(F.col("rule") != _MENTION).drop("rule")
+
+
+def _without_covered_mentions(findings: DataFrame) -> DataFrame:
+    """A window holds the findings of one value in one text."""
+    same_value = Window.partitionBy(*VERSION_KEYS, "value_hash").orderBy("start", "rule")
+    reach = F.max("end").over(same_value.rowsBetween(Window.unboundedPreceding, -1))
+    is_covered = (F.col("rule") == _MENTION) & (F.coalesce(reach, F.lit(0)) >= F.col("end"))
+    return findings.withColumn("is_covered", is_covered).where("NOT is_covered").drop("is_covered")
+
+
 def _locate(candidates: DataFrame) -> DataFrame:
     """Turn steps into positions. A window holds the matches of one kind in one text."""
     so_far = Window.partitionBy(*VERSION_KEYS, "rule").orderBy("ordinal")
