@@ -65,6 +65,28 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     ]
 
 
+def test_a_live_value_is_redacted_wherever_it_is_mentioned(shuffling_spark):
+    key = "-----BEGIN EC PRIVATE KEY-----\nmadeupmadeupq7lk2zp9\nxw4rt8vbmadeup==\n-----END EC PRIVATE KEY-----"
+    edits = [
+        ("My password: w4Rt8Vb2q. Yes, w4Rt8Vb2q.", "a", "My [SECRET] Yes, [SECRET]."),
+        ("😀 log in with pw=w4Rt8Vb2q, not w4Rt8Vb2qq", "a", "😀 log in with pw=[SECRET], not w4Rt8Vb2qq"),
+        ("token=x9y8z7w6v5", "a", "[SECRET]"),
+        *(("the manual shows x9y8z7w6v5", owner, "the manual shows x9y8z7w6v5") for owner in "bc"),
+        ("order k3Jd92Lq0 has left", "a", "order k3Jd92Lq0 has left"),
+        (f"key:\n{key}\nend", "a", "key:\n[SECRET]\nend"),
+    ]
+    rows = [(n, text, owner) for n, (text, owner, _) in enumerate(edits)]
+    found = findings_in(shuffling_spark, rows)
+    assert rows_of(found.where("kind = 'mention'").select("doc_id", "start", "end")) == [(0, 29, 38), (1, 17, 26)]
+    redacted = redact(documents(shuffling_spark, rows, SCHEMA), found)
+    assert rows_of(redacted.select("doc_id", "text")) == [(n, edit[2]) for n, edit in enumerate(edits)]
+
+
+def test_very_long_words_are_no_findings(spark):
+    texts = ["z1" * 100_000, "abcdefg1." * 50_000, "a." * 200_000, "-" * 200_000]
+    assert findings_in(spark, [(n, text, None) for n, text in enumerate(texts)]).isEmpty()
+
+
 def test_redaction_leaves_everything_else(shuffling_spark):
     edits = [
         (None, f"{HEX}", "[SECRET]"),
