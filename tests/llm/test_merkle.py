@@ -1,9 +1,11 @@
-"""Merkle trees against a plain Python tree, and their differences against a multiset of paragraphs."""
+"""Merkle trees against a plain Python tree, and their differences against a multiset of paragraphs and phrases."""
 
 from __future__ import annotations
 
 import hashlib
 import random
+import re
+import string
 from collections import Counter
 
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.comparing import by_key, plan_of, rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, stored_rows, with_clashing_columns
 from tillhouse.llm import jobs
-from tillhouse.llm.merkle import compare_trees, fingerprints, merkle_tree
+from tillhouse.llm.merkle import compare_trees, edits_between, fingerprints, merkle_tree
 
 
 def plain_root(text):
@@ -27,12 +29,21 @@ def plain_root(text):
     return digest("text", "".join(digest("section", section) for section in sections if section))
 
 
+def plain_phrases(text):
+    return {
+        (number, at): phrase
+        for number, paragraph in enumerate((text or "").split("\n"))
+        for at, phrase in enumerate(re.split(f"(?<=[{re.escape(string.punctuation)}]) ", paragraph))
+    }
+
+
 def plain_difference(old, new):
-    def weight(paragraphs):
-        return sum(len(paragraph) + 1 for paragraph in paragraphs.elements())
+    def weight(phrases):
+        return sum(len(phrase) + 1 for phrase in phrases.elements())
 
+    before, after = (Counter(plain_phrases(text).values()) for text in (old, new))
     old, new = (Counter((text or "").split("\n")) for text in (old, new))
-    return weight(old & new) / weight(old | new), old - new, new - old
+    return weight(before & after) / weight(before | after), old - new, new - old
 
 
 def differences(spark, pairs):
@@ -59,7 +70,7 @@ def test_odd_rows(spark):
 
 def test_edits_equal_the_surplus_paragraphs(spark):
     draw = random.Random(2)
-    lines = ["", "", "again", *(f"paragraph {n} é😀" for n in range(25))]
+    lines = ["", "", "again", "so, so, ", *(f"paragraph {n} é😀. Clause {n % 4}, again" for n in range(25))]
     pairs = [tuple("\n".join(draw.choices(lines, k=draw.randrange(1, 40))) for _ in "ab") for _ in range(60)]
     pairs += [(old, f"{old}\nmore") for old, _ in pairs] + [(None, ""), (None, "x"), ("a\nb", "b\na"), ("same", "same")]
     for (old, new), found in zip(pairs, differences(spark, pairs), strict=True):
@@ -67,6 +78,30 @@ def test_edits_equal_the_surplus_paragraphs(spark):
         assert found["likeness"] == pytest.approx(likeness)
         assert Counter((old or "").split("\n")[n] for n in found["removed"]) == removed
         assert Counter(new.split("\n")[n] for n in found["added"]) == added
+        for side, own, other in (("removed", old, new), ("added", new, old)):
+            phrases = plain_phrases(own)
+            surplus = Counter(phrases.values()) - Counter(plain_phrases(other).values())
+            assert Counter(phrases[tuple(place.values())] for place in found[f"{side}_phrases"]) == surplus
+
+
+def test_an_edit_is_located_within_one_very_long_paragraph(spark):
+    old = " ".join(f"Sentence {n}." for n in range(50_000))
+    (found,) = differences(spark, [(old, old.replace("Sentence 31000.", "Another one."))])
+    assert found["removed_phrases"] == found["added_phrases"] == [{"paragraph": 0, "phrase": 31_000}]
+    assert 0.9999 < found["likeness"] < 1
+
+
+def test_edits_between_two_states_of_a_corpus(spark):
+    old = [(None, "x"), (1, "same"), (1, "same"), (2, "gone"), (3, "head\none, two"), (4, None)]
+    new = [(None, "y"), (1, "same"), (3, "head\none, six"), (4, ""), (5, None)]
+    old, new, empty = (with_clashing_columns(fingerprints(documents(spark, rows))) for rows in (old, new, []))
+    assert [tuple(row) for row in edits_between(old, new).orderBy("doc_id").collect()] == [
+        (None, "edited", 0.0, [0], [0], [(0, 0)], [(0, 0)]),
+        (2, "removed", *[None] * 5),
+        (3, "edited", 10 / 18, [1], [1], [(1, 1)], [(1, 1)]),
+        (5, "added", *[None] * 5),
+    ]
+    assert edits_between(old, old).isEmpty() and edits_between(empty, empty).isEmpty()
 
 
 def test_edits_are_located_in_a_very_long_text(spark):

@@ -43,6 +43,11 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     return merkle.fingerprints(read_corpus_table(spark, source_dir, "documents"))
 
 
+def document_edits(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame:
+    """List the documents added, removed or edited between two states of a corpus, and where each edit lies."""
+    return merkle.edits_between(document_fingerprints(spark, old_dir), document_fingerprints(spark, new_dir))
+
+
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the lines that each document loses as repeats, with a digest of the text that stays."""
     texts = ids_and_texts(read_corpus_table(spark, source_dir, "documents"))

@@ -3,10 +3,11 @@
 The leaves are the paragraphs, that is the text between line feeds. A section ends after a blank paragraph or one
 whose hash ends in 0 or 8. Its end thus depends on content, not position, and an insertion leaves later sections
 as they were. The root hashes the sections. Equal roots mean equal texts; where roots differ, only the sections
-that differ are opened to find the paragraphs that were edited.
+that differ are opened to find the paragraphs that were edited. A paragraph also lists the hashes of its phrases,
+which narrow an edit down further, even in a text that is one long paragraph.
 
 A null text is the empty text, which is one empty paragraph. Every row is treated by itself, so repeated rows give
-repeated results and nothing is shuffled. The work for a text of n paragraphs grows as n log n.
+repeated trees and no text is shuffled. The work for a text of n phrases grows as n log n.
 """
 
 from __future__ import annotations
@@ -15,11 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import count_up, cut_at, ids_and_texts, let, or_empty
+from tillhouse.operators.frames import union_all
 
 # Hashes are the first 128 bits of SHA-256, in hexadecimal.
 HASH_DIGITS = 32
 SECTION_END_DIGITS = ("0", "8")
 
+# Phrases are parted by a space after ASCII punctuation.
+PHRASE_BREAK = r" (?<=\p{Punct} )"
+
+_SIDES = ("removed", "added")
+
 
 def fingerprints(docs: DataFrame) -> DataFrame:
     """The `doc_id`, `fingerprint` and `tree` of every row. Stored trees can be compared without their texts."""
@@ -27,15 +34,35 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return trees.select("doc_id", F.col("tree.hash").alias("fingerprint"), "tree")
 
 
+def edits_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The documents whose roots differ in two results of `fingerprints`, with the fields of `compare_trees`.
+
+    `change` is `added`, `removed` or `edited`; the fields are null for the first two. Of rows that share an id, the
+    one with the greatest root stands for all. Null is an id like any other, and equal corpora give no rows.
+    """
+    sides = (trees.select("doc_id", F.col("tree").alias(side)) for side, trees in (("old", old), ("new", new)))
+    versions = union_all(sides).groupBy("doc_id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    before, after = F.col("old"), F.col("new")
+    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("edited")
+    edit = F.when(change == "edited", compare_trees(before, after))
+    changed = versions.where(~before["hash"].eqNullSafe(after["hash"]))
+    return changed.select("doc_id", change.alias("change"), edit.alias("edit")).select("doc_id", "change", "edit.*")
+
+
 def merkle_tree(text: Column | str) -> Column:
     """A text's root `hash`, its `weight` and its `sections`, each with a `hash` and `paragraphs`.
 
-    A paragraph has a `hash`, its `number` from 0 and a `weight`, which is its code points plus one.
+    A paragraph has a `hash`, its `number` from 0, a `weight`, which is its code points plus one, and `phrases`.
+    A phrase has a 64-bit `hash`, a `weight` and its `place`: the numbers of its `paragraph` and of the `phrase` there.
     """
 
     def paragraph(content: Column, number: Column) -> Column:
-        weight = F.length(content).cast("long") + 1
-        return F.struct(_hash("paragraph", content), number.alias("number"), weight.alias("weight"))
+        def phrase(words: Column, at: Column) -> Column:
+            place = F.struct(number.alias("paragraph"), at.alias("phrase"))
+            return F.struct(F.xxhash64(words).alias("hash"), _weigh(words), place.alias("place"))
+
+        phrases = F.transform(F.split(content, PHRASE_BREAK), phrase)
+        return F.struct(_hash("paragraph", content), number.alias("number"), _weigh(content), phrases.alias("phrases"))
 
     def section(paragraphs: Column) -> Column:
         return F.struct(_hash("section", F.array_join(paragraphs["hash"], "")), paragraphs.alias("paragraphs"))
@@ -60,25 +87,31 @@ def merkle_tree(text: Column | str) -> Column:
 def compare_trees(old: Column, new: Column) -> Column:
     """How two trees differ: the numbers of the paragraphs `removed` from the old and `added` in the new text.
 
-    `likeness` is the weight of the paragraphs in both over the weight of those in either: 1 for equal texts, and
-    0 without a common paragraph. A moved paragraph is no edit. Of a repeated one, the surplus repeats are edits.
+    `removed_phrases` and `added_phrases` are the places in those paragraphs that differ. `likeness` is the weight of
+    the phrases in both texts over the weight of those in either: 1 for equal texts, and 0 without a common phrase.
+    A moved paragraph or phrase is no edit. Of a repeated one, the surplus repeats are edits.
     """
 
-    def summary(edits: Column) -> Column:
-        common = old["weight"] - _weight(edits["removed"])
+    def descend(parents: Column, children: str) -> Column:
+        return let(parents, lambda nodes: _unmatched(*(F.flatten(nodes[side][children]) for side in _SIDES)))
+
+    def summary(paragraphs: Column, phrases: Column) -> Column:
+        common = old["weight"] - _weight(phrases["removed"])
         return F.struct(
             (common / (old["weight"] + new["weight"] - common)).alias("likeness"),
-            F.sort_array(edits["removed"]["number"]).alias("removed"),
-            F.sort_array(edits["added"]["number"]).alias("added"),
+            *(F.sort_array(paragraphs[side]["number"]).alias(side) for side in _SIDES),
+            *(F.sort_array(phrases[side]["place"]).alias(f"{side}_phrases") for side in _SIDES),
         )
 
-    def descend(sections: Column) -> Column:
-        removed, added = (F.flatten(sections[side]["paragraphs"]) for side in ("removed", "added"))
-        return let(_unmatched(removed, added), summary)
-
-    nothing = F.array().cast("array<int>")
-    equal = F.struct(F.lit(1.0).alias("likeness"), nothing.alias("removed"), nothing.alias("added"))
-    different = let(_unmatched(old["sections"], new["sections"]), descend)
+    equal = F.struct(
+        F.lit(1.0).alias("likeness"),
+        *(F.array().alias(side) for side in _SIDES),
+        *(F.array().alias(f"{side}_phrases") for side in _SIDES),
+    )
+    different = let(
+        descend(_unmatched(old["sections"], new["sections"]), "paragraphs"),
+        lambda paragraphs: let(descend(paragraphs, "phrases"), lambda phrases: summary(paragraphs, phrases)),
+    )
     return F.when(old["hash"] == new["hash"], equal).otherwise(different)
 
 
@@ -87,8 +120,13 @@ def _hash(level: str, content: Column) -> Column:
     return F.left(F.sha2(F.concat(F.lit(f"{level}:"), content), 256), F.lit(HASH_DIGITS)).alias("hash")
 
 
-def _weight(paragraphs: Column) -> Column:
-    return F.aggregate(paragraphs["weight"], F.lit(0).cast("long"), lambda total, weight: total + weight)
+def _weigh(content: Column) -> Column:
+    """The separator counts too, so a paragraph weighs as much as its phrases."""
+    return (F.length(content).cast("long") + 1).alias("weight")
+
+
+def _weight(nodes: Column) -> Column:
+    return F.aggregate(nodes["weight"], F.lit(0).cast("long"), lambda total, weight: total + weight)
 
 
 def _unmatched(old: Column, new: Column) -> Column:
