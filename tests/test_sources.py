@@ -30,6 +30,7 @@ ODD_FILES = {
     "länge.csv": 'transaction_id,internal_note\nT1,"' + 'line,""\n' * 20_000 + '"\n',
     "_b.csv": "transaction_id\nT1\n",
     ".c.csv": "transaction_id\nT2\ntransaction_id\n",
+    "_Größe [1] 100%+.csv": 'transaction_id,city\n' + 'T1,"Hof,\nSaale"\n' * 1000,
     "two [lines].csv": '"some\r\nthing",city\nx,"Ulm"er "Weg"\n',
 }
 

@@ -72,9 +72,9 @@ class CsvTable:
         return _join_lines(self._lines)
 
 
-def numbered_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def numbered_records(spark: SparkSession, paths: Sequence[str], **reader_options: str) -> DataFrame:
     """`file`, `modified`, `line_no` and `record` of all records in the files, headers included."""
-    return _join_lines(_read_lines(spark, paths))
+    return _join_lines(_read_lines(spark, paths, **reader_options))
 
 
 def fields(record: str) -> Column:
@@ -88,8 +88,8 @@ def file_name(file: str) -> Column:
     return F.url_decode(F.replace(F.substring_index(file, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.text(list(paths), lineSep="\n").selectExpr(
+def _read_lines(spark: SparkSession, paths: Sequence[str], **reader_options: str) -> DataFrame:
+    return spark.read.options(**reader_options).text(list(paths), lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         "_metadata.file_modification_time AS modified",

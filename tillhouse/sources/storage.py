@@ -12,7 +12,7 @@ import tempfile
 import threading
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -43,9 +43,9 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. It appears by a rename, so it is whole or absent."""
+    """Create a small file. It appears by the rename of a hidden draft, so it is whole or absent."""
     files, location = _locate(spark, path)
-    draft = location.suffix(f".{unique_name()}")
+    draft = location.getParent().suffix(f"/.{unique_name()}")
     stream = files.create(draft)
     try:
         stream.write(bytearray(content))
@@ -55,15 +55,16 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"Could not create {path}")
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file with its modification time. The copy appears by a rename, so it is whole or absent."""
-    (source_files, origin), (files, location) = _locate(spark, source), _locate(spark, target)
-    draft = location.getParent().suffix(f"/.{unique_name()}")
-    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
-    copy(source_files, origin, files, draft, False, spark._jsc.hadoopConfiguration())
-    files.setTimes(draft, source_files.getFileStatus(origin).getModificationTime(), -1)
-    if not files.rename(draft, location):
-        raise OSError(f"Could not create {target}")
+def mount_files(spark: SparkSession, files_by_alias: Mapping[str, str]) -> tuple[list[str], dict[str, str]]:
+    """Paths that show files under other names, and the options with which a reader can open them.
+
+    The options are a client-side mount table (Hadoop's ViewFs), so nothing is copied, moved or written.
+    """
+    table = uuid.uuid4().hex
+    options = {"fs.viewfs.impl.disable.cache": "true", "fs.viewfs.enable.inner.cache": "false"}
+    for alias, path in files_by_alias.items():
+        options[f"fs.viewfs.mounttable.{table}.link./{alias}"] = full_uri(spark, path)
+    return [f"viewfs://{table}/{alias}" for alias in files_by_alias], options if files_by_alias else {}
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from tillhouse.sources import storage
 from tillhouse.sources.batches import BatchTable
-from tillhouse.sources.landing import OUTCOME, RECORD_SCHEMA, parse_files, reveal_hidden_files
-from tillhouse.sources.storage import short_lived_scratch
+from tillhouse.sources.landing import OUTCOME, RECORD_SCHEMA, hidden_files, parse_files
 from tillhouse.streaming.live import LiveTable
 
 # While `follow` runs, it looks this often for files whose names hide them from Spark.
 REVEAL_SECONDS = 10
 
+_NOTICES = "hidden-file-notices"
 _WILDCARD = re.compile(r"[\\*?\[\]{}]")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -24,7 +26,8 @@ class LandedSales(LiveTable):
     """All records of all landed files, accepted and quarantined ones in folders of their own.
 
     The stream carries only the names of new files, which the checkpoint remembers. Each batch reads its files like
-    the batch job does, in splits, and is stored under its number, so each file is appended exactly once.
+    the batch job does, in splits, and is stored under its number, so each file is appended exactly once. A file
+    whose name hides it from Spark is announced to the stream by a notice, a tiny file that holds its path.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -33,22 +36,34 @@ class LandedSales(LiveTable):
 
     def writer(self, reader: DataStreamReader, feed_dir: str) -> DataStreamWriter:
         listing = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        copies = reveal_hidden_files(self.spark, feed_dir, self.folder)
-        arrivals, revealed = (listing.load(folder).select("_metadata.file_path") for folder in (feed_dir, copies))
-        return arrivals.union(revealed).writeStream.foreachBatch(self._store)
+        folders = (feed_dir, self._announce_hidden(feed_dir))
+        arrivals, notices = (listing.load(folder).select("_metadata.file_path") for folder in folders)
+        return arrivals.union(notices).writeStream.foreachBatch(self._store)
 
     def follow(self, feed_dir: str, every: str | None = None, batch_files: int | None = None) -> DataFrame:
         stream = self.start(feed_dir, every, batch_files)
         while not stream.awaitTermination(REVEAL_SECONDS):
-            reveal_hidden_files(self.spark, feed_dir, self.folder)
+            self._announce_hidden(feed_dir)
         return self.read()
 
     def read(self) -> DataFrame:
         return self.records.read().drop("batch")
 
+    def _announce_hidden(self, feed_dir: str) -> str:
+        notices = f"{self.folder}/{_NOTICES}"
+        storage.make_folder(self.spark, notices)
+        announced = set(storage.children(self.spark, notices))
+        for path in hidden_files(self.spark, feed_dir):
+            if (notice := hashlib.sha256(path.rpartition("/")[2].encode()).hexdigest()) not in announced:
+                storage.write_file(self.spark, f"{notices}/{notice}", path.encode())
+        return notices
+
     def _store(self, arrivals: DataFrame, batch: int) -> None:
         if not self.records.holds(batch):
             # Spark lists a batch's files repeatedly if one of their names has a wildcard character.
-            paths = sorted({_WILDCARD.sub(r"\\\g<0>", unquote(uri)) for (uri,) in arrivals.collect()})
-            with short_lived_scratch(self.spark):
-                self.records.append(batch, parse_files(self.spark, paths))
+            paths = {_WILDCARD.sub(r"\\\g<0>", unquote(uri)) for (uri,) in arrivals.collect()}
+            notices = {path for path in paths if path.split("/")[-2] == _NOTICES}
+            announced = self.spark.read.text(list(notices), wholetext=True).collect() if notices else []
+            with storage.short_lived_scratch(self.spark):
+                records = parse_files(self.spark, sorted(paths - notices), [path for (path,) in announced])
+                self.records.append(batch, records)
