@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import by_key, plan_of, rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, stored_rows, with_clashing_columns
-from tillhouse.llm import jobs
+from tillhouse.llm import jobs, merkle
 from tillhouse.llm.merkle import compare_trees, edits_between, fingerprints, merkle_tree
 
 
@@ -50,6 +50,8 @@ def differences(spark, pairs):
     rows = documents(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n long, old string, new string")
     trees = rows.select("n", merkle_tree("old").alias("old"), merkle_tree("new").alias("new"))
     found = by_key(trees.withColumn("edit", compare_trees(F.col("old"), F.col("new"))), "n", "edit")
+    alone = by_key(trees.withColumn("alone", merkle.likeness(F.col("old"), F.col("new"))), "n", "alone")
+    assert alone == {n: edit["likeness"] for n, edit in found.items()}
     return [found[n] for n in range(len(pairs))]
 
 

@@ -25,6 +25,7 @@ SECTION_END_DIGITS = ("0", "8")
 # Phrases are parted by a space after ASCII punctuation.
 PHRASE_BREAK = r" (?<=\p{Punct} )"
 
+_PHRASE_HASH_BITS = 32
 _SIDES = ("removed", "added")
 
 
@@ -53,16 +54,16 @@ def merkle_tree(text: Column | str) -> Column:
     """A text's root `hash`, its `weight` and its `sections`, each with a `hash` and `paragraphs`.
 
     A paragraph has a `hash`, its `number` from 0, a `weight`, which is its code points plus one, and `phrases`.
-    A phrase has a 64-bit `hash`, a `weight` and its `place`: the numbers of its `paragraph` and of the `phrase` there.
+    Each phrase is one number, with its weight in the upper half and a 31-bit hash in the lower. That is enough to
+    tell apart the phrases of two texts; equality of texts never rests on it.
     """
 
-    def paragraph(content: Column, number: Column) -> Column:
-        def phrase(words: Column, at: Column) -> Column:
-            place = F.struct(number.alias("paragraph"), at.alias("phrase"))
-            return F.struct(F.xxhash64(words).alias("hash"), _weigh(words), place.alias("place"))
+    def phrase(words: Column) -> Column:
+        return F.shiftleft(_weigh(words), _PHRASE_HASH_BITS) + F.shiftrightunsigned(F.crc32(words), 1)
 
-        phrases = F.transform(F.split(content, PHRASE_BREAK), phrase)
-        return F.struct(_hash("paragraph", content), number.alias("number"), _weigh(content), phrases.alias("phrases"))
+    def paragraph(content: Column, number: Column) -> Column:
+        phrases = F.transform(F.split(content, PHRASE_BREAK), phrase).alias("phrases")
+        return F.struct(_hash("paragraph", content), number.alias("number"), _weigh(content).alias("weight"), phrases)
 
     def section(paragraphs: Column) -> Column:
         return F.struct(_hash("section", F.array_join(paragraphs["hash"], "")), paragraphs.alias("paragraphs"))
@@ -84,35 +85,74 @@ def merkle_tree(text: Column | str) -> Column:
     return let(F.transform(F.split(or_empty(text), "\n"), paragraph), root)
 
 
+def likeness(old: Column, new: Column) -> Column:
+    """The weight of the phrases in both trees over that of those in either, each as often as it occurs.
+
+    It is 1 for equal texts and 0 without a common phrase. Only the paragraphs that differ are opened.
+    """
+
+    def of_edits(paragraphs: Column) -> Column:
+        lost = F.array_except(*(_told_apart(F.flatten(paragraphs[side]["phrases"])) for side in _SIDES))
+        return _common_share(old, new, lost)
+
+    return let(_edited_paragraphs(old, new), of_edits)
+
+
 def compare_trees(old: Column, new: Column) -> Column:
-    """How two trees differ: the numbers of the paragraphs `removed` from the old and `added` in the new text.
+    """The `likeness` of two trees, and the numbers of the paragraphs `removed` from the old and `added` in the new.
 
-    `removed_phrases` and `added_phrases` are the places in those paragraphs that differ. `likeness` is the weight of
-    the phrases in both texts over the weight of those in either: 1 for equal texts, and 0 without a common phrase.
+    `removed_phrases` and `added_phrases` narrow those down, to the numbers of a `paragraph` and of a `phrase` in it.
     A moved paragraph or phrase is no edit. Of a repeated one, the surplus repeats are edits.
     """
 
-    def descend(parents: Column, children: str) -> Column:
-        return let(parents, lambda nodes: _unmatched(*(F.flatten(nodes[side][children]) for side in _SIDES)))
+    def placed_phrases(paragraph: Column) -> Column:
+        def placed(phrase: Column, at: Column) -> Column:
+            place = F.struct(paragraph["number"].alias("paragraph"), at.alias("phrase"))
+            return F.struct(phrase.alias("hash"), place.alias("place"))
 
-    def summary(paragraphs: Column, phrases: Column) -> Column:
-        common = old["weight"] - _weight(phrases["removed"])
-        return F.struct(
-            (common / (old["weight"] + new["weight"] - common)).alias("likeness"),
-            *(F.sort_array(paragraphs[side]["number"]).alias(side) for side in _SIDES),
-            *(F.sort_array(phrases[side]["place"]).alias(f"{side}_phrases") for side in _SIDES),
+        return F.transform(paragraph["phrases"], placed)
+
+    def summary(paragraphs: Column) -> Column:
+        return let(
+            _unmatched(*(F.flatten(F.transform(paragraphs[side], placed_phrases)) for side in _SIDES)),
+            lambda phrases: F.struct(
+                _common_share(old, new, phrases["removed"]["hash"]).alias("likeness"),
+                *(F.sort_array(paragraphs[side]["number"]).alias(side) for side in _SIDES),
+                *(F.sort_array(phrases[side]["place"]).alias(f"{side}_phrases") for side in _SIDES),
+            ),
         )
 
-    equal = F.struct(
-        F.lit(1.0).alias("likeness"),
-        *(F.array().alias(side) for side in _SIDES),
-        *(F.array().alias(f"{side}_phrases") for side in _SIDES),
+    return let(_edited_paragraphs(old, new), summary)
+
+
+def _edited_paragraphs(old: Column, new: Column) -> Column:
+    """The walk down the branches that differ. Equal roots end it at once."""
+    sections = (F.when(old["hash"] == new["hash"], F.array()).otherwise(tree["sections"]) for tree in (old, new))
+    return let(
+        _unmatched(*sections), lambda edited: _unmatched(*(F.flatten(edited[side]["paragraphs"]) for side in _SIDES))
     )
-    different = let(
-        descend(_unmatched(old["sections"], new["sections"]), "paragraphs"),
-        lambda paragraphs: let(descend(paragraphs, "phrases"), lambda phrases: summary(paragraphs, phrases)),
+
+
+def _common_share(old: Column, new: Column, lost_phrases: Column) -> Column:
+    return F.aggregate(
+        lost_phrases,
+        F.lit(0).cast("long"),
+        lambda lost, phrase: lost + F.shiftright(phrase, _PHRASE_HASH_BITS),
+        lambda lost: (old["weight"] - lost) / (new["weight"] + lost),
     )
-    return F.when(old["hash"] == new["hash"], equal).otherwise(different)
+
+
+def _told_apart(phrases: Column) -> Column:
+    """A set that stands for the phrases with their repeats: the n-th repeat of a phrase is its number plus n."""
+
+    def numbered(repeats: Column) -> Column:
+        starts = F.filter(count_up(F.size(repeats)), lambda at: ~repeats[at].eqNullSafe(F.get(repeats, at - 1)))
+        return F.flatten(F.transform(cut_at(repeats, starts), lambda run: F.sequence(run[0] + 1, run[0] + F.size(run))))
+
+    def with_repeats(ordered: Column) -> Column:
+        return F.concat(ordered, let(F.filter(ordered, lambda phrase, at: phrase == F.get(ordered, at - 1)), numbered))
+
+    return let(F.sort_array(phrases), with_repeats)
 
 
 def _hash(level: str, content: Column) -> Column:
@@ -122,11 +162,11 @@ def _hash(level: str, content: Column) -> Column:
 
 def _weigh(content: Column) -> Column:
     """The separator counts too, so a paragraph weighs as much as its phrases."""
-    return (F.length(content).cast("long") + 1).alias("weight")
+    return F.length(content).cast("long") + 1
 
 
-def _weight(nodes: Column) -> Column:
-    return F.aggregate(nodes["weight"], F.lit(0).cast("long"), lambda total, weight: total + weight)
+def _weight(paragraphs: Column) -> Column:
+    return F.aggregate(paragraphs["weight"], F.lit(0).cast("long"), lambda total, weight: total + weight)
 
 
 def _unmatched(old: Column, new: Column) -> Column:
@@ -139,12 +179,9 @@ def _unmatched(old: Column, new: Column) -> Column:
 
     def surplus(run: Column) -> Column:
         """A run of one hash lists the old nodes and then the new ones."""
-        return let(
-            F.size(F.filter(run, lambda entry: ~entry["is_new"])),
-            lambda olds: F.filter(
-                run, lambda entry, at: at >= F.when(entry["is_new"], 2 * olds).otherwise(F.size(run) - olds)
-            ),
-        )
+        size, olds = F.size(run), F.size(F.array_remove(run["is_new"], True))
+        unpaired = F.slice(run, F.when(2 * olds > size, size - olds).otherwise(2 * olds) + 1, F.abs(size - 2 * olds))
+        return F.when(size == 1, run).otherwise(unpaired)
 
     def left_over(entries: Column) -> Column:
         starts = F.filter(
