@@ -10,6 +10,7 @@ import pytest
 from tests.comparing import by_key, rows_of
 from tests.made_up import frame, raw_sales, sale, source, write_sources
 from tests.stopping import Stopped
+from tillhouse.incremental.refresh import RefreshedStar
 from tillhouse.incremental.restatement import PublishedSales
 from tillhouse.plans.jobs import dim_customers
 from tillhouse.plans.lake import GOLD_TABLES, Lake
@@ -108,17 +109,18 @@ def test_names_and_notes_are_found_inside_longer_text_but_not_inside_longer_word
     ]
 
 
-def test_leaks_planted_in_the_cube_and_the_warehouse_fail_the_board(spark, tmp_path):
+def test_leaks_planted_in_the_cube_the_warehouse_and_the_star_schema_fail_the_board(spark, tmp_path):
     source_dir = write_sources(tmp_path / "in", sales_master=[sale("A", internal_note="asked for a refund")])
     Lake(spark, source_dir).publish(
         "dashboard_filter_cube", frame(spark, "channel string", [("App, ask Mara Muster",)])
     )
     warehouse_load(spark, source_dir, f"{tmp_path}/warehouse")
     write_table(frame(spark, "city string", [("Asked for a refund!",)]), f"{tmp_path}/warehouse/dim_stores")
-    board = gdpr_status_board(spark, source_dir, f"{tmp_path}/warehouse")
+    RefreshedStar(spark, f"{tmp_path}/star").load(1, raw_sales(spark, sale("A", product_sku="for Mara Muster")))
+    board = gdpr_status_board(spark, source_dir, f"{tmp_path}/warehouse", f"{tmp_path}/star")
     assert rows_of(board.where("status = 'FAIL'").select("table_name", "check_name")) == [
         ("all tables", "overall"), ("dashboard_filter_cube", "person_names"),
-        ("warehouse.dim_stores", "internal_notes"),
+        ("star.dim_products", "person_names"), ("warehouse.dim_stores", "internal_notes"),
     ]
 
 

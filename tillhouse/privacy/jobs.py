@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import map_concurrently
+from tillhouse.incremental.refresh import RefreshedStar
 from tillhouse.plans.lake import GOLD_TABLES, Lake
 from tillhouse.plans.silver import PSEUDONYMISED_COLUMNS
 from tillhouse.privacy.audit import audit_tables, known_identifiers, leaking_cells
@@ -24,7 +25,10 @@ PUBLICATIONS = {
 UNPUBLISHED_TABLES = ("malformed_records", "gdpr_status_board")
 
 # These link sales or pseudonyms to customers on purpose, and report users have no access to them.
-RESTRICTED_TABLES = ("silver_sales", "recovered_sales", "published_sales", "dim_customers", "warehouse.dim_customers")
+RESTRICTED_TABLES = (
+    "silver_sales", "recovered_sales", "published_sales", "dim_customers", "warehouse.dim_customers",
+    "star.dim_customers",
+)
 
 
 def gdpr_pseudonymise(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,11 +36,14 @@ def gdpr_pseudonymise(spark: SparkSession, source_dir: str) -> DataFrame:
     return Lake(spark, source_dir).sales().select("transaction_id", *PSEUDONYMISED_COLUMNS)
 
 
-def gdpr_status_board(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gdpr_status_board(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, star_dir: str | None = None
+) -> DataFrame:
     """Search all published tables for leftover personal data and report a status per table and check.
 
     That is every table stored in the lake's snapshot, the published sales, and the warehouse with its quarantine:
     the one in `warehouse_dir`, or else the lake's. Regular publications that are still missing are made first.
+    A star schema that is refreshed in `star_dir` is searched as of its last load.
     """
     lake = Lake(spark, source_dir)
     lake.tables(*GOLD_TABLES)
@@ -46,6 +53,8 @@ def gdpr_status_board(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
     tables = {name: rows for name, rows in lake.stored_tables().items() if name not in UNPUBLISHED_TABLES}
     tables |= {f"warehouse.{name}": rows for name, rows in warehouse.items()}
+    if star_dir:
+        tables |= {f"star.{name}": rows for name, rows in RefreshedStar(spark, star_dir).tables().items()}
     if (published := MonthlyTable(spark, lake.published_dir)).exists():
         tables["published_sales"] = published.read()
     return lake.publish("gdpr_status_board", audit_tables(tables, _identifiers(lake), RESTRICTED_TABLES))
