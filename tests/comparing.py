@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -77,6 +78,23 @@ def file_scans(frame: DataFrame) -> list[Scan]:
     return list(_scans_under(frame._jdf.queryExecution().executedPlan()))
 
 
+def shuffled_rows(frame: DataFrame) -> Counter[str]:
+    """Run the query, and return for each column how many rows took it through a shuffle."""
+    frame.collect()
+    return _shuffled_under(frame._jdf.queryExecution().executedPlan())
+
+
+def _shuffled_under(node) -> Counter[str]:
+    kind, rows = node.getClass().getSimpleName(), Counter()
+    if kind == "ShuffleExchangeExec":
+        rows.update(dict.fromkeys(node.schema().fieldNames(), node.metrics().apply("shuffleRecordsWritten").value()))
+    elif kind == "AdaptiveSparkPlanExec":
+        return _shuffled_under(node.executedPlan())
+    elif kind.endswith("QueryStageExec"):
+        return _shuffled_under(node.plan())
+    return sum((_shuffled_under(node.children().apply(index)) for index in range(node.children().size())), rows)
+
+
 def _scans_under(node) -> Iterator[Scan]:
     kind = node.getClass().getSimpleName()
     if kind == "FileSourceScanExec":

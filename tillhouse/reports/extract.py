@@ -19,7 +19,7 @@ from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.plans import marts
 from tillhouse.privacy.audit import LEAK_CHECKS, examine_texts, finding_counts, known_identifiers, mask_texts
 from tillhouse.reports.board import tell_risks
-from tillhouse.reports.sales import FILTER_BITS, kpi_parts, with_filters_off
+from tillhouse.reports.sales import FILTER_BITS, SALE_FILTERS, cells_of, kpi_parts, settings_reached, with_filters_off
 from tillhouse.sources.storage import materialise
 
 PANELS = (
@@ -73,6 +73,10 @@ SOURCE_TEXTS = ("state_full", "channel", "label")
 
 _SETTING = ["filters_off", *FILTER_BITS]
 _LINE = [*_SETTING, "breakdown", "label"]
+_SALE = [
+    *FILTER_BITS, "month", "customer_key", "quadrant", "product_key", "payment_method", "lead_source",
+    "revenue_eur", "return_status", "processing_time_days", "customer_feedback",
+]
 
 
 def dashboard_extract(tables: Mapping[str, DataFrame], raw_sales: DataFrame, crm: DataFrame | None = None) -> DataFrame:
@@ -110,7 +114,9 @@ def _lines(tables: Mapping[str, DataFrame]) -> DataFrame:
         materialise(customers.select("customer_key", "state_full", "quadrant"), "customers"), "customer_key"
     )
     # The date dimension is bounded by the calendar.
-    sales = look_up(fact, described, spread_by="transaction_id").join(F.broadcast(tables["dim_date"]), "date_key")
+    joined = look_up(fact, described, spread_by="transaction_id").join(F.broadcast(tables["dim_date"]), "date_key")
+    # Stored, because each kind of line would otherwise shuffle the fact to its customers anew.
+    sales = materialise(joined.select(*_SALE), "panel-sales")
     parts = union_all(
         [
             _sales_lines(sales, marts.raises_alert(fact)),
@@ -142,28 +148,31 @@ def _sales_lines(sales: DataFrame, raises_alert: Column) -> DataFrame:
 
 
 def _customer_lines(sales: DataFrame) -> DataFrame:
-    """With each customer's few cells in one partition, their copies are told apart without another shuffle."""
-    cells = sales.groupBy("customer_key", *FILTER_BITS, "lead_source", "quadrant").agg(
-        exact_sum("revenue_eur").alias("revenue")
-    )
-    labelled = cells.repartition("customer_key").selectExpr(
-        "customer_key", *FILTER_BITS, "revenue", _labelled(CUSTOMER_BREAKDOWNS)
-    )
-    copies = with_filters_off(labelled.where("label IS NOT NULL"), ["channel", "year", "is_wholesale"])
-    per_state = (
-        copies.groupBy("customer_key", *_LINE)
-        .agg(*sums("revenue"))
-        .groupBy(*_LINE)
-        .agg(F.count("*").alias("unique_customers"), F.expr("sum(if(breakdown = 'total', NULL, revenue)) AS revenue"))
+    """Exact customer counts and their revenue. A customer lies in one state and one quadrant, so those add up."""
+    customers = cells_of(sales, ["customer_key", "state_full", "quadrant"], [*SALE_FILTERS, "lead_source"])
+
+    def labelled(rows: DataFrame, *breakdowns: str) -> DataFrame:
+        placed = rows.selectExpr("*", _labelled({name: CUSTOMER_BREAKDOWNS[name] for name in breakdowns}))
+        return placed.where("label IS NOT NULL").drop("lead_source", "quadrant")
+
+    def counted(reached: DataFrame, label: str) -> DataFrame:
+        per_state = reached.groupBy(*_SETTING, label).agg(F.count("*").alias("unique_customers"))
+        return with_filters_off(per_state, ["state_full"])
+
+    revenue = sales.groupBy(*FILTER_BITS, "lead_source", "quadrant").agg(exact_sum("revenue_eur").alias("revenue"))
+    return union_all(
+        [
+            labelled(counted(settings_reached(customers, SALE_FILTERS), "quadrant"), "total", "quadrant"),
+            labelled(counted(settings_reached(customers, SALE_FILTERS, "lead_source"), "lead_source"), "lead_source"),
+            labelled(with_filters_off(revenue), "lead_source", "quadrant"),
+        ]
     )
-    # A customer lies in one state, so the counts of the states add up.
-    return with_filters_off(per_state, ["state_full"])
 
 
 def _product_lines(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     signals = inventory.groupBy("product_key").agg(F.bool_or("oos_risk").alias("flagged"))
-    sold = sales.select("product_key", *FILTER_BITS).distinct().repartition("product_key").join(signals, "product_key")
-    counted = with_filters_off(sold).distinct().groupBy(*_SETTING).agg(
+    sold = cells_of(sales, ["product_key"], list(FILTER_BITS)).join(signals, "product_key")
+    counted = settings_reached(sold, list(FILTER_BITS)).groupBy(*_SETTING).agg(
         F.count("*").alias("active_skus"), F.count_if("flagged").alias("oos_skus")
     )
     return counted.selectExpr("*", _labelled({"total": SALES_BREAKDOWNS["total"]}))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -17,6 +17,9 @@ from tillhouse.plans.star import FACT_PARTITION
 # What each dashboard filter adds to `filters_off` when it is switched off.
 FILTER_BITS = {"state_full": 8, "channel": 4, "year": 2, "is_wholesale": 1}
 
+# The filters in which the sales of one customer can differ.
+SALE_FILTERS = ("channel", "year", "is_wholesale")
+
 GEO_LEVELS = {"state": ["state_full"], "city": ["state_full", "city"], "store": ["state_full", "city", "store_code"]}
 
 
@@ -126,9 +129,7 @@ def filter_cube(sales: DataFrame, dim_customers: DataFrame) -> DataFrame:
     )
     totals = with_filters_off(cells.groupBy(*FILTER_BITS).agg(*sums("orders", "revenue", "priced", "returns")))
 
-    # With each customer's few cells in one partition, their copies are told apart without another shuffle.
-    visits = cells.select("customer_key", *FILTER_BITS).repartition("customer_key")
-    reached = with_filters_off(visits, ["channel", "year", "is_wholesale"]).distinct()
+    reached = settings_reached(cells_of(cells, ["customer_key", "state_full"], SALE_FILTERS), SALE_FILTERS)
     per_state = reached.groupBy("filters_off", *FILTER_BITS).agg(F.count("*").alias("customers"))
     return (
         union_all([totals, with_filters_off(per_state, ["state_full"])])
@@ -150,6 +151,29 @@ def with_filters_off(rows: DataFrame, filters: Iterable[str] = tuple(FILTER_BITS
     return rows.withColumn("filters_off", F.expr(f"explode(array({ways}))")).withColumns(blanked)
 
 
+def cells_of(rows: DataFrame, member: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per `member`, such as a customer, with the distinct combinations of `columns` in it as `cells`."""
+    return rows.groupBy(*member).agg(F.collect_set(F.struct(*columns)).alias("cells"))
+
+
+def settings_reached(members: DataFrame, filters: Sequence[str], *others: str) -> DataFrame:
+    """Each row of `cells_of` once for every setting of `filters`, and value of `others`, that holds one of its cells.
+
+    Repeats are dropped within a member's own row. Grouping the copies of all members would spill many times the input.
+    """
+    ways = [sum(bits) for bits in product(*((0, FILTER_BITS[name]) for name in filters))]
+    fields = [
+        *(f"if((filters_off & {FILTER_BITS[name]}) = 0, cell.{name}, NULL) AS {name}" for name in filters),
+        *(f"cell.{name} AS {name}" for name in others),
+    ]
+    return (
+        members.withColumn("filters_off", F.explode(F.lit(ways)))
+        .withColumn("cells", F.expr(f"sort_array(transform(cells, cell -> struct({', '.join(fields)})))"))
+        .selectExpr("*", "inline_outer(filter(cells, (cell, place) -> NOT (cell <=> get(cells, place - 1))))")
+        .drop("cells")
+    )
+
+
 def kpi_parts() -> list[Column]:
     """The additive parts of the headline KPIs: `orders`, `revenue`, `priced` orders and `returns`."""
     return [*_orders_and_revenue(), F.count("revenue_eur").alias("priced"), F.sum("return_status").alias("returns")]
