@@ -15,6 +15,7 @@ from tillhouse.plans import jobs as plans
 from tillhouse.plans import silver
 from tillhouse.reports import jobs as reports
 from tillhouse.reports.sales import cells_of, settings_reached, with_filters_off
+from tillhouse.settings import unless_set
 from tillhouse.sources import storage
 
 SALES = 200
@@ -69,3 +70,14 @@ def test_a_member_reaches_each_setting_once_without_grouping_its_copies(spark):
     reached = settings_reached(members, ["channel", "year"])
     assert rows_of(reached) == rows_of(with_filters_off(rows, ["channel", "year"]).select(reached.columns).distinct())
     assert "Aggregate" not in plan_of(reached)
+
+
+def test_a_borrowed_setting_lasts_until_its_last_user_is_done_and_spares_the_users_own(spark):
+    session = spark.newSession()
+    session.conf.set("own", "kept")
+    first, second = (unless_set(session, {"own": "lost", "borrowed": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert (session.conf.get("own"), session.conf.get("borrowed")) == ("kept", "on")
+    assert (session.conf.get("own"), session.conf.get("borrowed", None)) == ("kept", None)
