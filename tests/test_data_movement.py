@@ -13,6 +13,7 @@ from tests.made_up import frame, raw_sales, sale, write_sources
 from tillhouse.operators import sieves
 from tillhouse.plans import jobs as plans
 from tillhouse.plans import silver
+from tillhouse.privacy import audit
 from tillhouse.reports import jobs as reports
 from tillhouse.reports.sales import cells_of, settings_reached, with_filters_off
 from tillhouse.settings import unless_set
@@ -72,6 +73,13 @@ def test_a_member_reaches_each_setting_once_without_grouping_its_copies(spark):
     assert "Aggregate" not in plan_of(reached)
 
 
+def test_the_audit_shuffles_only_suspect_cells(shuffling_spark):
+    notes = frame(shuffling_spark, "note string", [("ask Mara Muster",), *((f"note {no}",) for no in range(SALES))])
+    texts = audit.examine_texts({"notes": notes}, audit.known_identifiers(raw_sales(shuffling_spark, sale("T"))))
+    assert shuffled_rows(texts)["cell"] == 1
+    assert rows_of(texts.groupBy("person_names").count()) == [(False, SALES), (True, 1)]
+
+
 def test_a_borrowed_setting_lasts_until_its_last_user_is_done_and_spares_the_users_own(spark):
     session = spark.newSession()
     session.conf.set("own", "kept")

@@ -2,7 +2,8 @@
 
 Known references, names, addresses and internal notes are searched as sequences of words, in any case and across any
 punctuation or line break, so they are found inside longer text but not inside longer words. The word sequences of
-the cells are joined to them by hash; neither side is broadcast or bounded.
+the cells are joined to them by hash; neither side is broadcast or bounded. A sieve keeps those that cannot match out
+of the shuffles.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.pseudonyms import pseudonym
 from tillhouse.operators.frames import labels, sums, union_all
 from tillhouse.operators.joins import Lookup, look_up
+from tillhouse.operators.sieves import Sieve, key_hashes
 from tillhouse.plans.silver import REDACTED_NOTE
 from tillhouse.privacy.erasure import erasure_requests
 from tillhouse.sources.storage import materialise
@@ -115,7 +117,9 @@ def examine_texts(tables: Mapping[str, DataFrame], identifiers: DataFrame) -> Da
 
     texts = materialise(union_all(map(cells, tables)).dropna().groupBy("table_name", "cell").count(), "cells")
     keyed = texts.withColumn("cell_hash", F.xxhash64("cell"))
-    matched = keyed.join(_known_phrases_in(keyed, identifiers), "cell_hash", "left").fillna(False)
+    found = materialise(_known_phrases_in(keyed, identifiers), "found")
+    suspect, clean = Sieve(key_hashes(found, ["cell_hash"])).split(keyed, ["cell_hash"])
+    matched = union_all([suspect.join(found, "cell_hash", "left"), clean]).fillna(False)
     by_shape = {kind: F.col(kind) | F.lower("cell").rlike(pattern) for kind, pattern in TELLTALE_PATTERNS.items()}
     return matched.withColumns(by_shape).drop("cell_hash")
 
@@ -166,7 +170,8 @@ def _known_phrases_in(cells: DataFrame, identifiers: DataFrame) -> DataFrame:
     widths = F.lit([length for (length,) in phrases.select("width").distinct().collect()]).cast("array<int>")
     offered = F.explode(F.flatten(F.transform(F.filter(widths, lambda length: length <= size), runs))).alias("phrase")
     tried = cells.select("cell_hash", _words("cell")).select("cell_hash", offered)
-    hits = look_up(tried, Lookup(phrases, "phrase"), spread_by="cell_hash").where("width IS NOT NULL")
+    likely, _ = Sieve(key_hashes(phrases, ["phrase"])).split(tried, ["phrase"])
+    hits = look_up(materialise(likely, "runs"), Lookup(phrases, "phrase"), spread_by="cell_hash").dropna(subset="width")
     return hits.groupBy("cell_hash").agg(*(F.bool_or(kind).alias(kind) for kind in VALUE_CHECKS))
 
 
