@@ -80,6 +80,11 @@ def test_the_audit_shuffles_only_suspect_cells(shuffling_spark):
     assert rows_of(texts.groupBy("person_names").count()) == [(False, SALES), (True, 1)]
 
 
+def test_the_channel_report_stores_its_sales_by_month_without_a_shuffle(spark, source_dir, shuffled):
+    reports.logistics_by_channel(spark, source_dir)
+    assert shuffled["unit_price_eur"] == 1
+
+
 def test_a_borrowed_setting_lasts_until_its_last_user_is_done_and_spares_the_users_own(spark):
     session = spark.newSession()
     session.conf.set("own", "kept")
