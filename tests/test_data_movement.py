@@ -94,3 +94,8 @@ def test_a_borrowed_setting_lasts_until_its_last_user_is_done_and_spares_the_use
         first.__exit__(None, None, None)
         assert (session.conf.get("own"), session.conf.get("borrowed")) == ("kept", "on")
     assert (session.conf.get("own"), session.conf.get("borrowed", None)) == ("kept", None)
+
+
+def test_tables_are_stored_with_zstandard(spark, tmp_path):
+    (file,) = storage.write_table(spark.range(3).coalesce(1), str(tmp_path / "table")).inputFiles()
+    assert file.endswith(".zstd.parquet")
