@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.comparing import plan_of, rows_of, shuffled_rows
 from tests.made_up import frame, raw_sales, sale, write_sources
+from tillhouse.models import jobs as models
 from tillhouse.operators import sieves
 from tillhouse.plans import jobs as plans
 from tillhouse.plans import silver
@@ -99,3 +100,8 @@ def test_a_borrowed_setting_lasts_until_its_last_user_is_done_and_spares_the_use
 def test_tables_are_stored_with_zstandard(spark, tmp_path):
     (file,) = storage.write_table(spark.range(3).coalesce(1), str(tmp_path / "table")).inputFiles()
     assert file.endswith(".zstd.parquet")
+
+
+def test_the_response_model_shuffles_only_corrected_sales_whole(spark, source_dir, shuffled):
+    models.marketing_response_model(spark, source_dir)
+    assert shuffled["unit_price_eur"] == 1
