@@ -13,7 +13,7 @@ from tests.made_up import frame, raw_sales, sale, write_sources
 from tillhouse.models import jobs as models
 from tillhouse.operators import sieves
 from tillhouse.plans import jobs as plans
-from tillhouse.plans import silver
+from tillhouse.plans import silver, star
 from tillhouse.privacy import audit
 from tillhouse.reports import jobs as reports
 from tillhouse.reports.sales import cells_of, settings_reached, with_filters_off
@@ -105,3 +105,10 @@ def test_tables_are_stored_with_zstandard(spark, tmp_path):
 def test_the_response_model_shuffles_only_corrected_sales_whole(spark, source_dir, shuffled):
     models.marketing_response_model(spark, source_dir)
     assert shuffled["unit_price_eur"] == 1
+
+
+def test_customers_get_the_pseudonyms_of_their_sales_without_shuffling_them(spark, shuffled):
+    sales = silver.clean_sales(raw_sales(spark, *sales_history(), sale("anonymous", customer_ref=None)))
+    customers, linked = star.build_dimension("dim_customers", sales), ["customer_ref", "customer_hash"]
+    assert rows_of(customers.select(linked)) == rows_of(sales.select(linked))
+    assert shuffled["customer_hash"] == 0
