@@ -15,6 +15,7 @@ from tillhouse.operators import sieves
 from tillhouse.plans import jobs as plans
 from tillhouse.plans import silver, star
 from tillhouse.privacy import audit
+from tillhouse.quality import jobs as quality
 from tillhouse.reports import jobs as reports
 from tillhouse.reports.sales import cells_of, settings_reached, with_filters_off
 from tillhouse.settings import unless_set
@@ -112,3 +113,8 @@ def test_customers_get_the_pseudonyms_of_their_sales_without_shuffling_them(spar
     customers, linked = star.build_dimension("dim_customers", sales), ["customer_ref", "customer_hash"]
     assert rows_of(customers.select(linked)) == rows_of(sales.select(linked))
     assert shuffled["customer_hash"] == 0
+
+
+def test_the_orphan_check_shuffles_only_corrected_sales_whole(spark, source_dir, shuffled):
+    assert rows_of(quality.check_orphans(spark, source_dir).select("checked_rows", "orphan_rows")) == [(SALES, 0)] * 5
+    assert shuffled["unit_price_eur"] == 1
