@@ -118,3 +118,8 @@ def test_customers_get_the_pseudonyms_of_their_sales_without_shuffling_them(spar
 def test_the_orphan_check_shuffles_only_corrected_sales_whole(spark, source_dir, shuffled):
     assert rows_of(quality.check_orphans(spark, source_dir).select("checked_rows", "orphan_rows")) == [(SALES, 0)] * 5
     assert shuffled["unit_price_eur"] == 1
+
+
+def test_the_carrier_report_shuffles_only_corrected_sales_whole(spark, source_dir, shuffled):
+    reports.carrier_bottlenecks(spark, source_dir)
+    assert shuffled["unit_price_eur"] == 1
