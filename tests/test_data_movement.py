@@ -8,8 +8,9 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.comparing import plan_of, rows_of, shuffled_rows
+from tests.comparing import by_key, plan_of, rows_of, shuffled_rows
 from tests.made_up import frame, raw_sales, sale, write_sources
+from tillhouse.incremental.refresh import RefreshedStar
 from tillhouse.models import jobs as models
 from tillhouse.operators import sieves
 from tillhouse.plans import jobs as plans
@@ -123,3 +124,14 @@ def test_the_orphan_check_shuffles_only_corrected_sales_whole(spark, source_dir,
 def test_the_carrier_report_shuffles_only_corrected_sales_whole(spark, source_dir, shuffled):
     reports.carrier_bottlenecks(spark, source_dir)
     assert shuffled["unit_price_eur"] == 1
+
+
+def test_a_refresh_shuffles_no_unchanged_fact_row(shuffling_spark, tmp_path, request):
+    *first, correction = sales_history()
+    refreshed = RefreshedStar(shuffling_spark, str(tmp_path / "star"))
+    refreshed.load(1, raw_sales(shuffling_spark, *first))
+    shuffled = request.getfixturevalue("shuffled")
+    refreshed.load(2, raw_sales(shuffling_spark, correction))
+    quantities = refreshed.tables()["fact_sales"].groupBy("quantity").count()
+    assert by_key(quantities, "quantity", "count") == {1: SALES - 1, 2: 1}
+    assert shuffled["vat_amount"] == 1
