@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.comparing import by_key, plan_of, rows_of, shuffled_rows
 from tests.made_up import frame, raw_sales, sale, write_sources
@@ -135,3 +136,13 @@ def test_a_refresh_shuffles_no_unchanged_fact_row(shuffling_spark, tmp_path, req
     quantities = refreshed.tables()["fact_sales"].groupBy("quantity").count()
     assert by_key(quantities, "quantity", "count") == {1: SALES - 1, 2: 1}
     assert shuffled["vat_amount"] == 1
+
+
+def test_the_fact_shuffles_no_derived_amount_and_keeps_those_priced_otherwise(shuffling_spark):
+    cleaned = silver.clean_sales(raw_sales(shuffling_spark, sale("A"), sale("B"), sale("C"), sale("D", quantity=None)))
+    vat = F.expr("CASE transaction_id WHEN 'B' THEN 16D WHEN 'C' THEN NULL ELSE vat_amount END")
+    sales = storage.materialise(cleaned.withColumn("vat_amount", vat), "sales")
+    fact = star.fact_sales(sales, **{name: star.build_dimension(name, sales) for name in star.DIMENSIONS})
+    wanted = [("A", 19, 119), ("B", 16, 119), ("C", None, 119), ("D", None, None)]
+    assert rows_of(fact.select("transaction_id", "vat_amount", "revenue_eur")) == wanted
+    assert shuffled_rows(fact)["vat_amount"] == 0
