@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import by_key, plan_of, rows_of, shuffled_rows
 from tests.made_up import frame, raw_sales, sale, write_sources
+from tillhouse.incremental import jobs as incremental
 from tillhouse.incremental.refresh import RefreshedStar
 from tillhouse.models import jobs as models
 from tillhouse.operators import sieves
@@ -146,3 +147,9 @@ def test_the_fact_shuffles_no_derived_amount_and_keeps_those_priced_otherwise(sh
     wanted = [("A", 19, 119), ("B", 16, 119), ("C", None, 119), ("D", None, None)]
     assert rows_of(fact.select("transaction_id", "vat_amount", "revenue_eur")) == wanted
     assert shuffled_rows(fact)["vat_amount"] == 0
+
+
+def test_a_merge_ranks_only_versions_with_a_rival(spark, source_dir, shuffled):
+    history = incremental.silver_incremental_upsert(spark, source_dir)
+    assert rows_of(history.select("inserted", "updated")) == [(0, 1), (SALES, 0)]
+    assert shuffled["transaction_id"] < 1.1 * SALES
