@@ -153,3 +153,9 @@ def test_a_merge_ranks_only_versions_with_a_rival(spark, source_dir, shuffled):
     history = incremental.silver_incremental_upsert(spark, source_dir)
     assert rows_of(history.select("inserted", "updated")) == [(0, 1), (SALES, 0)]
     assert shuffled["transaction_id"] < 1.1 * SALES
+
+
+def test_a_restatement_shuffles_no_unchanged_sale(shuffling_spark, source_dir, shuffled):
+    months = incremental.late_month_restatement(shuffling_spark, source_dir)
+    assert rows_of(months.select("orders_after", "changed_transactions")) == [(SALES, 1)]
+    assert shuffled["vat_amount"] == 1

@@ -13,12 +13,12 @@ from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import total_eur
 from tillhouse.incremental.ledger import SalesLedger
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.sieves import without_keys
 from tillhouse.plans.silver import with_bookkeeping
 from tillhouse.privacy.erasure import ErasableSales
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.months import MONTH
-from tillhouse.sources.storage import restricted_folder
+from tillhouse.sources.storage import restricted_folder, short_lived_scratch
 
 _FIGURES = "month_start date, orders bigint, revenue_eur double"
 
@@ -50,9 +50,9 @@ class PublishedSales(ErasableSales):
         changes = self._changes(edition)
         months = [month for (month,) in changes.select(month_start("sale_date")).distinct().collect()]
         if self.table.exists():
-            changed_ids = changes.select("transaction_id")
-            unchanged = join_null_safe(self._months(months), changed_ids, ["transaction_id"], "left_anti")
-            self.table.replace_months(months, new_rows.unionByName(unchanged.drop(MONTH)))
+            with short_lived_scratch(delivery.sparkSession):
+                unchanged = without_keys(self._months(months), changes, ["transaction_id"])
+                self.table.replace_months(months, new_rows.unionByName(unchanged.drop(MONTH)))
         else:
             self.table.create(new_rows)
 
