@@ -159,3 +159,8 @@ def test_a_restatement_shuffles_no_unchanged_sale(shuffling_spark, source_dir, s
     months = incremental.late_month_restatement(shuffling_spark, source_dir)
     assert rows_of(months.select("orders_after", "changed_transactions")) == [(SALES, 1)]
     assert shuffled["vat_amount"] == 1
+
+
+def test_the_rule_check_shuffles_only_corrected_sales_whole(spark, source_dir, shuffled):
+    quality.check_column_rules(spark, source_dir)
+    assert shuffled["unit_price_eur"] == 1
