@@ -23,6 +23,7 @@ from tillhouse.reports import jobs as reports
 from tillhouse.reports.sales import cells_of, settings_reached, with_filters_off
 from tillhouse.settings import unless_set
 from tillhouse.sources import storage
+from tillhouse.streaming import jobs as streaming
 
 SALES = 200
 
@@ -164,3 +165,10 @@ def test_a_restatement_shuffles_no_unchanged_sale(shuffling_spark, source_dir, s
 def test_the_rule_check_shuffles_only_corrected_sales_whole(spark, source_dir, shuffled):
     quality.check_column_rules(spark, source_dir)
     assert shuffled["unit_price_eur"] == 1
+
+
+def test_the_demand_stream_ranks_only_versions_with_a_rival(spark, tmp_path, shuffled):
+    raw_sales(spark, *sales_history()).write.parquet(str(tmp_path / "feed"))
+    signals = streaming.stream_demand_spikes(spark, str(tmp_path / "feed"), str(tmp_path / "table"))
+    assert rows_of(signals.select("units_sold")) == [(SALES + 1,)]
+    assert shuffled["transaction_id"] < 1.1 * SALES
