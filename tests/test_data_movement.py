@@ -24,6 +24,7 @@ from tillhouse.reports.sales import cells_of, settings_reached, with_filters_off
 from tillhouse.settings import unless_set
 from tillhouse.sources import storage
 from tillhouse.streaming import jobs as streaming
+from tillhouse.streaming.files import LandedSales
 
 SALES = 200
 
@@ -167,6 +168,22 @@ def test_the_rule_check_shuffles_only_corrected_sales_whole(spark, source_dir, s
     assert shuffled["unit_price_eur"] == 1
 
 
+def test_small_landed_files_share_their_tasks(spark, tmp_path, monkeypatch):
+    files = 50 * spark.sparkContext.defaultParallelism
+    (tmp_path / "feed").mkdir()
+    for no in range(files):
+        (tmp_path / "feed" / f"{no}.csv").write_text(f"transaction_id\nT{no}\n")
+    table = LandedSales(spark, str(tmp_path / "table"))
+    streams, start = [], table.start
+    monkeypatch.setattr(table, "start", lambda *args: streams.append(start(*args)) or streams[0])
+    table.follow(str(tmp_path / "feed"))
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(streams[0].runId)))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < files / 4
+    assert table.read().count() == files
+
+
 def test_the_demand_stream_ranks_only_versions_with_a_rival(spark, tmp_path, shuffled):
     raw_sales(spark, *sales_history()).write.parquet(str(tmp_path / "feed"))
     signals = streaming.stream_demand_spikes(spark, str(tmp_path / "feed"), str(tmp_path / "table"))

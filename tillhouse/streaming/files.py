@@ -9,6 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from tillhouse.settings import unless_set
 from tillhouse.sources import storage
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.landing import OUTCOME, RECORD_SCHEMA, hidden_files, parse_files
@@ -33,6 +34,11 @@ class LandedSales(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.records = BatchTable(spark, f"{folder}/records", RECORD_SCHEMA, partition_by=[OUTCOME])
+        # Landed files are many and small. By default Spark starts a task to list each and one to read every 32.
+        self.settings = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "64k",
+        }
 
     def writer(self, reader: DataStreamReader, feed_dir: str) -> DataStreamWriter:
         listing = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
@@ -41,9 +47,11 @@ class LandedSales(LiveTable):
         return arrivals.union(notices).writeStream.foreachBatch(self._store)
 
     def follow(self, feed_dir: str, every: str | None = None, batch_files: int | None = None) -> DataFrame:
-        stream = self.start(feed_dir, every, batch_files)
-        while not stream.awaitTermination(REVEAL_SECONDS):
-            self._announce_hidden(feed_dir)
+        # The source lists each batch in this session, not in the stream's copy of it.
+        with unless_set(self.spark, self.settings):
+            stream = self.start(feed_dir, every, batch_files)
+            while not stream.awaitTermination(REVEAL_SECONDS):
+                self._announce_hidden(feed_dir)
         return self.read()
 
     def read(self) -> DataFrame:
@@ -65,5 +73,6 @@ class LandedSales(LiveTable):
             notices = {path for path in paths if path.split("/")[-2] == _NOTICES}
             announced = self.spark.read.text(list(notices), wholetext=True).collect() if notices else []
             with storage.short_lived_scratch(self.spark):
-                records = parse_files(self.spark, sorted(paths - notices), [path for (path,) in announced])
+                # The batch's own session has the stream's settings.
+                records = parse_files(arrivals.sparkSession, sorted(paths - notices), [path for (path,) in announced])
                 self.records.append(batch, records)
