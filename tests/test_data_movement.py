@@ -138,7 +138,8 @@ def test_a_refresh_shuffles_no_unchanged_fact_row(shuffling_spark, tmp_path, req
     refreshed.load(2, raw_sales(shuffling_spark, correction))
     quantities = refreshed.tables()["fact_sales"].groupBy("quantity").count()
     assert by_key(quantities, "quantity", "count") == {1: SALES - 1, 2: 1}
-    assert shuffled["vat_amount"] == 1
+    # The old and the new version of the corrected sale.
+    assert shuffled["vat_amount"] == 2
 
 
 def test_the_fact_shuffles_no_derived_amount_and_keeps_those_priced_otherwise(shuffling_spark):
