@@ -15,6 +15,7 @@ from tillhouse.incremental import jobs as incremental
 from tillhouse.incremental.refresh import RefreshedStar
 from tillhouse.models import jobs as models
 from tillhouse.operators import sieves
+from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.plans import jobs as plans
 from tillhouse.plans import silver, star
 from tillhouse.privacy import audit
@@ -190,3 +191,26 @@ def test_the_demand_stream_ranks_only_versions_with_a_rival(spark, tmp_path, shu
     signals = streaming.stream_demand_spikes(spark, str(tmp_path / "feed"), str(tmp_path / "table"))
     assert rows_of(signals.select("units_sold")) == [(SALES + 1,)]
     assert shuffled["transaction_id"] < 1.1 * SALES
+
+
+def test_only_sales_that_share_a_shipment_are_ranked(spark):
+    earlier = sale("earlier", shipping_id="LOG-1", sale_date="2023-12-31")
+    unshipped = [sale(one, shipping_id=None) for one in ("A", "B")]
+    raw = raw_sales(spark, *sales_history(), earlier, *unshipped)
+    first = star.first_sales(storage.materialise(silver.clean_sales(raw), "sales"), "shipping_id")
+    assert shuffled_rows(first)["transaction_id"] <= 4
+    wanted = {f"LOG-{no}": f"T{no}" for no in range(SALES)} | {"LOG-1": "earlier", None: "A"}
+    assert by_key(first, "shipping_id", "transaction_id") == wanted
+
+
+def test_a_lookup_shuffles_no_hash(shuffling_spark):
+    rows = frame(shuffling_spark, "no int, key string", [(1, "a"), (2, None), (3, "b")])
+    table = frame(shuffling_spark, "key string, value int", [("a", 10), (None, 20)])
+    found = look_up(rows, Lookup(table, "key"), spread_by="no")
+    assert set(shuffled_rows(found)) == {"no", "key", "hot_value", "right_key", "value"}
+    assert by_key(found, "no", "value") == {1: 10, 2: 20, 3: None}
+
+
+def test_scratch_tables_are_stored_with_zstandard(spark):
+    (file,) = storage.materialise(spark.range(3), "numbers", row_count=3).inputFiles()
+    assert file.endswith(".zstd.parquet")
