@@ -214,3 +214,16 @@ def test_a_lookup_shuffles_no_hash(shuffling_spark):
 def test_scratch_tables_are_stored_with_zstandard(spark):
     (file,) = storage.materialise(spark.range(3), "numbers", row_count=3).inputFiles()
     assert file.endswith(".zstd.parquet")
+
+
+def test_the_response_model_writes_uncorrected_sales_once(spark, source_dir, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def counting(writer, *args, **options):
+        if "unit_price_eur" in writer._df.columns:
+            written.append(writer._df.count())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    models.marketing_response_model(spark, source_dir)
+    assert written == [1, SALES]
