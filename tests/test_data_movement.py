@@ -20,6 +20,7 @@ from tillhouse.plans import jobs as plans
 from tillhouse.plans import silver, star
 from tillhouse.privacy import audit
 from tillhouse.quality import jobs as quality
+from tillhouse.quality.constraints import foreign_key_orphans
 from tillhouse.reports import jobs as reports
 from tillhouse.reports.sales import cells_of, settings_reached, with_filters_off
 from tillhouse.settings import unless_set
@@ -227,3 +228,13 @@ def test_the_response_model_writes_uncorrected_sales_once(spark, source_dir, mon
     monkeypatch.setattr(DataFrameWriter, "parquet", counting)
     models.marketing_response_model(spark, source_dir)
     assert written == [1, SALES]
+
+
+def test_the_orphan_check_compares_neighbouring_keys_together(shuffling_spark, shuffled):
+    keys = [dimension.surrogate for dimension in star.DIMENSIONS.values()]
+    used = [*range(1000), 63, 63, 999, -1, -2, 2**40, None]
+    fact = frame(shuffling_spark, ", ".join(f"{key} bigint" for key in keys), [(value,) * 5 for value in used])
+    members = frame(shuffling_spark, "key bigint", [(value,) for value in (*range(960), 5, -2, None) if value != 63])
+    findings = foreign_key_orphans(fact, dict(zip(star.DIMENSIONS, map(members.toDF, keys), strict=True)))
+    assert (shuffled + shuffled_rows(findings))["foreign_key"] < len(used)
+    assert rows_of(findings) == [(key, 1007, 46, 43) for key in sorted(keys)]

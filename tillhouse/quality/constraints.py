@@ -1,7 +1,7 @@
 """Checks of keys and of the declared column rules.
 
-The key checks put all their columns into one long table and count it once, so a check of many keys is still
-one job, and the rows of a hot key are counted before they are shuffled.
+The key checks put all their columns into one long table and count them together, so more keys take no
+more jobs, and the rows of a hot key are counted before they are shuffled.
 """
 
 from __future__ import annotations
@@ -12,10 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import labels, union_all
+from tillhouse.operators.frames import labels, sums, union_all
+from tillhouse.operators.sieves import Sieve, key_hashes
 from tillhouse.plans.star import DIMENSIONS
+from tillhouse.sources.storage import materialise
 from tillhouse.warehouse.tables import DECLARED_TABLES, Declared
 
+_WORD = ["foreign_key", "key_range"]
+
 
 class KeyColumn(NamedTuple):
     """A column that should identify the rows of its table."""
@@ -53,24 +57,35 @@ def key_uniqueness(keys: Sequence[KeyColumn]) -> DataFrame:
 
 
 def foreign_key_orphans(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """For each of the five foreign keys: the fact rows, and the distinct keys, that have no dimension row."""
+    """For each of the five foreign keys: the fact rows, and the distinct keys, that have no dimension row.
+
+    Surrogate keys are whole numbers, so 64 neighbours are compared at once, as the bits of a word. The fact is
+    counted key by key only in words where some of the used keys have a dimension row and others have none.
+    """
     keys = {name: dimension.surrogate for name, dimension in DIMENSIONS.items()}
-    used = fact.unpivot([], list(keys.values()), "foreign_key", "value").withColumn("used", F.lit(True))
-    members = (
-        dimensions[name].selectExpr(f"'{key}' AS foreign_key", f"{key} AS value", "true AS known")
-        for name, key in keys.items()
+    used = _as_bits(fact.unpivot([], list(keys.values()), "foreign_key", "value"), "used")
+    members = union_all(
+        dimensions[name].selectExpr(f"'{key}' AS foreign_key", f"{key} AS value") for name, key in keys.items()
     )
-    findings = (
-        union_all([used, *members])
-        .groupBy("foreign_key", "value")
-        .agg(F.count("used").alias("uses"), F.expr("value IS NOT NULL AND count(known) = 0 AS orphaned"))
-        .groupBy("foreign_key")
-        .agg(
-            F.expr("sum(uses) AS checked_rows"),
-            F.expr("sum(uses) FILTER (WHERE orphaned) AS orphan_rows"),
-            F.expr("count_if(orphaned) AS orphan_keys"),
-        )
+    compared = union_all([used, _as_bits(members, "known")]).groupBy(*_WORD).agg(
+        F.count("used").alias("uses"),
+        F.expr("bit_or(used) & ~coalesce(bit_or(known), 0L) AS missing"),
+        F.expr("coalesce(bit_or(used) & bit_or(known), 0L) != 0 AS any_found"),
+    )
+    words = materialise(compared, "key-words")
+    counts = words.selectExpr(
+        "foreign_key",
+        "uses AS checked_rows",
+        "if(missing != 0 AND NOT any_found, uses, 0) AS orphan_rows",
+        "bit_count(missing) AS orphan_keys",
     )
+    mixed = words.where("missing != 0 AND any_found").select(*_WORD, "missing")
+    if not mixed.isEmpty():
+        doubtful, _ = Sieve(key_hashes(mixed, _WORD)).split(used, _WORD)
+        uses = doubtful.groupBy(*_WORD, "used").agg(F.count("*").alias("orphan_rows"))
+        orphans = uses.join(mixed, _WORD).where("(used & missing) != 0")
+        counts = union_all([counts, orphans.select("foreign_key", "orphan_rows")])
+    findings = counts.groupBy("foreign_key").agg(*sums("checked_rows", "orphan_rows", "orphan_keys"))
     return labels(fact.sparkSession, foreign_key=keys.values()).join(findings, "foreign_key", "left").fillna(0)
 
 
@@ -92,6 +107,12 @@ def column_rule_violations(star: Mapping[str, DataFrame]) -> DataFrame:
     return checks.select("table_name", "column_name", "rule_name", "row_count", "violations")
 
 
+def _as_bits(values: DataFrame, name: str) -> DataFrame:
+    """Each `value` as its `key_range` and a word `name` in which its bit is set. Null sets none."""
+    bit = "coalesce(shiftleft(1L, int(value & 63)), 0L)"
+    return values.selectExpr("foreign_key", "shiftright(bigint(value), 6) AS key_range", f"{bit} AS {name}")
+
+
 def _rules(column: Declared) -> Iterator[tuple[str, str]]:
     """The name of each rule of the column, and the condition under which a row breaks it."""
     if column.required:
