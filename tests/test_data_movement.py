@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -22,6 +22,7 @@ from tillhouse.privacy import audit
 from tillhouse.quality import jobs as quality
 from tillhouse.quality.constraints import foreign_key_orphans
 from tillhouse.reports import jobs as reports
+from tillhouse.reports.logistics import carrier_bottlenecks
 from tillhouse.reports.sales import cells_of, settings_reached, with_filters_off
 from tillhouse.settings import unless_set
 from tillhouse.sources import storage
@@ -238,3 +239,16 @@ def test_the_orphan_check_compares_neighbouring_keys_together(shuffling_spark, s
     findings = foreign_key_orphans(fact, dict(zip(star.DIMENSIONS, map(members.toDF, keys), strict=True)))
     assert (shuffled + shuffled_rows(findings))["foreign_key"] < len(used)
     assert rows_of(findings) == [(key, 1007, 46, 43) for key in sorted(keys)]
+
+
+@pytest.mark.parametrize("copies", [0, 5000])
+def test_sales_and_transport_records_meet_in_one_shuffle_that_hot_shipments_do_not_fill(shuffling_spark, copies):
+    ids = [*(f"LOG-{no}" for no in range(SALES)), *["LOG-0"] * copies]
+    shipments = frame(shuffling_spark, "shipping_id string", zip(ids))
+    sales = shipments.selectExpr("*", "DATE'2024-01-01' AS sale_date", "2 AS processing_time_days")
+    transport = shipments.selectExpr(
+        "*", "'Van' AS carrier", "DATE'2024-01-03' AS dispatch_date", "DATE'2024-01-06' AS delivery_date"
+    )
+    report = carrier_bottlenecks(sales, transport)
+    assert shuffled_rows(report)["shipping_id"] < 3 * SALES
+    assert rows_of(report) == [("Van", date(2024, 1, 1), SALES + copies, SALES, 2, 3, 5)]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import ratio, total_eur
-from tillhouse.operators.frames import grand_total
+from tillhouse.operators.frames import grand_total, sums
+from tillhouse.operators.joins import hot_key_tests
 from tillhouse.operators.picking import greatest_per_key
 from tillhouse.plans.marts import ALERT_QUANTILE, processing_times, raises_alert
 
@@ -58,26 +61,35 @@ def alert_breakdown(sales: DataFrame) -> DataFrame:
 def carrier_bottlenecks(sales: DataFrame, transport: DataFrame) -> DataFrame:
     """Processing, transit and 90th-percentile delivery time per carrier and month of sale.
 
-    A shipment's record is its usable one with the latest delivery. Sales are reduced to one row per shipment
-    and day before they meet it, and the percentile is taken over whole days, weighted by their sales.
+    A shipment's record is its usable one with the latest delivery. Sales and records are each shuffled once, by
+    shipment; those of a hot shipment are first reduced to one row per day and to one record. The percentile is taken
+    over whole days, weighted by their sales.
     """
+    ranked_by = ["delivery_date", "dispatch_date", "carrier"]
     usable = transport.where("shipping_id IS NOT NULL AND delivery_date >= dispatch_date")
-    records = greatest_per_key(usable, ["shipping_id"], ["delivery_date", "dispatch_date", "carrier"])
-    days = sales.groupBy("shipping_id", "sale_date").agg(
-        F.count("*").alias("orders"),
-        F.sum("processing_time_days").alias("days"),
-        F.count("processing_time_days").alias("timed"),
+    candidates = _hot_shipments_reduced(
+        usable.select("shipping_id", *ranked_by), lambda hot: greatest_per_key(hot, ["shipping_id"], ranked_by)
+    )
+    # Grouping before the shuffle would sort every input split, and hardly shrink it.
+    latest = candidates.repartition("shipping_id").groupBy("shipping_id").agg(F.max(F.struct(*ranked_by)).alias("kept"))
+    counted = sales.where("shipping_id IS NOT NULL").selectExpr(
+        "shipping_id", "sale_date", "1L AS orders", "bigint(processing_time_days) AS days",
+        "bigint(processing_time_days IS NOT NULL) AS timed",
+    )
+    days = _hot_shipments_reduced(
+        counted, lambda hot: hot.groupBy("shipping_id", "sale_date").agg(*sums("orders", "days", "timed"))
     )
+    records = latest.select("shipping_id", "kept.*")
     shipped = days.join(records, "shipping_id").withColumn("sale_month", month_start("sale_date"))
-    first_day = F.col("sale_date") == F.min("sale_date").over(Window.partitionBy("shipping_id", "sale_month"))
+    opens_month = F.row_number().over(Window.partitionBy("shipping_id", "sale_month").orderBy("sale_date")) == 1
     transit_days = F.datediff("delivery_date", "dispatch_date") * F.col("orders")
     delivery_days = F.datediff("delivery_date", "sale_date")
     return (
-        shipped.withColumn("first_day", first_day)
+        shipped.withColumn("opens_month", opens_month)
         .groupBy("carrier", "sale_month", delivery_days.alias("delivery_days"))
         .agg(
             F.sum("orders").alias("orders"),
-            F.count_if("first_day").alias("shipments"),
+            F.count_if("opens_month").alias("shipments"),
             F.sum("days").alias("days"),
             F.sum("timed").alias("timed"),
             F.sum(transit_days).alias("transit_days"),
@@ -91,3 +103,9 @@ def carrier_bottlenecks(sales: DataFrame, transport: DataFrame) -> DataFrame:
             F.percentile("delivery_days", float(ALERT_QUANTILE), F.col("orders")).alias("p90_delivery_days"),
         )
     )
+
+
+def _hot_shipments_reduced(rows: DataFrame, reduced: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`rows`, with `reduced` ones for the shipments that have enough of them to overload a task."""
+    (is_hot,) = hot_key_tests(rows, ["shipping_id"])
+    return rows.where(~is_hot).unionByName(reduced(rows.where(is_hot)))
