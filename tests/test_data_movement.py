@@ -26,6 +26,7 @@ from tillhouse.reports.logistics import carrier_bottlenecks
 from tillhouse.reports.sales import cells_of, settings_reached, with_filters_off
 from tillhouse.settings import unless_set
 from tillhouse.sources import storage
+from tillhouse.sources.csv_records import numbered_records
 from tillhouse.streaming import jobs as streaming
 from tillhouse.streaming.files import LandedSales
 
@@ -252,3 +253,11 @@ def test_sales_and_transport_records_meet_in_one_shuffle_that_hot_shipments_do_n
     report = carrier_bottlenecks(sales, transport)
     assert shuffled_rows(report)["shipping_id"] < 3 * SALES
     assert rows_of(report) == [("Van", date(2024, 1, 1), SALES + copies, SALES, 2, 3, 5)]
+
+
+def test_only_the_lines_of_broken_records_are_shuffled(spark, tmp_path, shuffled):
+    plain, broken, unclosed = [f"T{no},fine" for no in range(SALES)], 'A,"one\n\nthree"', 'B,"open' + "\nmore" * 2
+    (tmp_path / "notes.csv").write_text("\n".join([broken, *plain, unclosed]))
+    records = numbered_records(spark, [str(tmp_path / "notes.csv")]).select("line_no", "record")
+    assert (shuffled + shuffled_rows(records))["line"] < SALES / 4
+    assert rows_of(records) == [(1, broken), *enumerate([*plain, unclosed], 4)]
