@@ -261,3 +261,15 @@ def test_only_the_lines_of_broken_records_are_shuffled(spark, tmp_path, shuffled
     records = numbered_records(spark, [str(tmp_path / "notes.csv")]).select("line_no", "record")
     assert (shuffled + shuffled_rows(records))["line"] < SALES / 4
     assert rows_of(records) == [(1, broken), *enumerate([*plain, unclosed], 4)]
+
+
+@pytest.mark.parametrize("codes", [1, 100])
+def test_the_fact_shuffles_codes_for_traits_and_keeps_those_without_a_code(shuffling_spark, monkeypatch, codes):
+    monkeypatch.setattr(star, "_CODED_TRAITS", codes, raising=False)
+    unusual = sale("C", channel="Store", discount_code="SUMMER10", return_status="1", sale_date="2025-02-01")
+    cleaned = silver.clean_sales(raw_sales(shuffling_spark, sale("A"), sale("B"), unusual, sale("D")))
+    sales = storage.materialise(cleaned.withColumn("lead_source", F.expr("if(transaction_id < 'D', 'SEO', NULL)")), "s")
+    fact = star.fact_sales(sales, **{name: star.build_dimension(name, sales) for name in star.DIMENSIONS})
+    assert shuffled_rows(fact)["payment_method"] == 0
+    kept = [name for name in star.FACT_COLUMNS if name in sales.columns]
+    assert rows_of(fact.select(*kept, "sale_year")) == rows_of(sales.select(*kept, F.year("sale_date")))
