@@ -29,6 +29,7 @@ from tillhouse.sources import storage
 from tillhouse.sources.csv_records import numbered_records
 from tillhouse.streaming import jobs as streaming
 from tillhouse.streaming.files import LandedSales
+from tillhouse.streaming.sales import DemandSpikes
 
 SALES = 200
 
@@ -273,3 +274,12 @@ def test_the_fact_shuffles_codes_for_traits_and_keeps_those_without_a_code(shuff
     assert shuffled_rows(fact)["payment_method"] == 0
     kept = [name for name in star.FACT_COLUMNS if name in sales.columns]
     assert rows_of(fact.select(*kept, "sale_year")) == rows_of(sales.select(*kept, F.year("sale_date")))
+
+
+def test_the_demand_stream_keeps_only_fields_that_decide_demand(spark, tmp_path):
+    for version in (sale("T", quantity="2", city="Zell"), sale("T", quantity="3"), sale("T", quantity="3", city="Ulm")):
+        raw_sales(spark, version).write.mode("append").parquet(str(tmp_path / "feed"))
+        signals = streaming.stream_demand_spikes(spark, str(tmp_path / "feed"), str(tmp_path / "table"))
+        assert rows_of(signals.select("units_sold")) == [(int(version["quantity"]),)]
+    entries = DemandSpikes(spark, str(tmp_path / "table")).ledger.entries.read()
+    assert rows_of(entries.select("quantity", "sign", "city")) == [("2", -1, None), ("2", 1, None), ("3", 1, None)]

@@ -8,19 +8,19 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_eur, exact_sum
 from tillhouse.incremental.ledger import LEDGER_COLUMNS, SalesLedger
 from tillhouse.operators.frames import sums, union_all
-from tillhouse.operators.picking import greatest_per_key
 from tillhouse.plans.demand import UNIT_PARTS, unit_sums, with_signals
 from tillhouse.sources.batches import BatchTable, CompactedLog, KeyedTable
 from tillhouse.streaming.live import BatchedTable
 
 _TOTAL = "decimal(38,2)"
 _SIGNALS = "product_sku string, last_sale_date date, units_sold double, ma_7d double, ma_30d double, oos_risk boolean"
+_DEMAND_FIELDS = ("sale_date", "product_sku", "quantity")
 
 
 class LedgerTable(BatchedTable):
@@ -81,6 +81,12 @@ class DemandSpikes(LedgerTable):
         self.signals = KeyedTable(spark, f"{folder}/signals", _SIGNALS, keys=["product_sku"])
         self.last_written = self.signals.log
 
+    def transform(self, feed: DataFrame) -> DataFrame:
+        """Fields that rank after day, SKU and quantity only part versions with the same demand, so they stay blank."""
+        versions = super().transform(feed)
+        later = versions.schema.fields[max(map(LEDGER_COLUMNS.index, _DEMAND_FIELDS)) + 1 :]
+        return versions.withColumns({field.name: F.lit(None).cast(field.dataType) for field in later})
+
     def adjust(self, batch: int, changes: DataFrame) -> None:
         moved = (
             changes.where("product_sku IS NOT NULL")
@@ -88,11 +94,11 @@ class DemandSpikes(LedgerTable):
             .agg(F.sum("sign").alias("sales"), *unit_sums("quantity * sign"))
         )
         touched = self.moves.append(batch, moved).select("product_sku").distinct()
-        own_moves = self.moves.near(touched).join(touched, "product_sku", "left_semi")
-        selling_days = _daily_totals(own_moves).where("sales > 0")
-        latest = greatest_per_key(
-            with_signals(selling_days), ["product_sku"], ["sale_date", "units_sold", "ma_7d", "ma_30d", "oos_risk"]
-        )
+        # One shuffle by SKU serves the join, the totals and the windows.
+        own_moves = self.moves.near(touched).repartition("product_sku").join(touched, "product_sku", "left_semi")
+        days = with_signals(_daily_totals(own_moves).where("sales > 0"))
+        next_day = F.lead("sale_date").over(Window.partitionBy("product_sku").orderBy("sale_date"))
+        latest = days.withColumn("next_day", next_day).where("next_day IS NULL").drop("next_day", "critical")
         self.signals.update(batch, removed=touched, written=latest.withColumnRenamed("sale_date", "last_sale_date"))
 
     def read(self) -> DataFrame:
